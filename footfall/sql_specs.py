@@ -10,13 +10,13 @@ _PACKAGE = Path(__file__).parent
 _SHARED_SUFFIX = ".with.sql"
 
 
-def load_spec(path: Path) -> str:
-    """The statement in a file, made self-contained."""
+def with_shared_definitions(statement: str) -> str:
+    """The statement, made self-contained."""
     shared = ",\n".join(file.read_text("utf-8") for file in sorted(_PACKAGE.rglob(f"*{_SHARED_SUFFIX}")))
-    return f"WITH\n{shared}\nSELECT * FROM (\n{path.read_text('utf-8')})"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})"
 
 
 def sql_specs() -> dict[str, str]:
     """All statements of the package, by query name."""
     paths = sorted(path for path in _PACKAGE.rglob("*.sql") if not path.name.endswith(_SHARED_SUFFIX))
-    return {path.stem: load_spec(path) for path in paths}
+    return {path.stem: with_shared_definitions(path.read_text("utf-8")) for path in paths}

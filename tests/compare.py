@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from footfall.schemas import TABLES
+from footfall.sql_specs import with_shared_definitions
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -30,6 +31,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the package's shared definitions."""
+    return duck(data_dir).sql(with_shared_definitions(statement)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

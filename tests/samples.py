@@ -81,9 +81,10 @@ def append_file(folder: Path, rows: Iterable[Sequence], schema: str = RECORDS) -
     """Add a file that a stream over ``folder`` takes after all files already there."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    write_parquet(path, schema, rows)
-    os.utime(path, (1e9 + number, 1e9 + number))
+    hidden = folder / f"_part-{number}"
+    write_parquet(hidden, schema, rows)
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(folder / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
