@@ -10,65 +10,69 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING_MARK = "~"
+STRING_MARK = " "
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-# Everything up to the next string that is not a field name, then that string.
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+)"({_STRING_BODY})"'
 
 
-def parse_message(text: Column, row_type: str) -> Column:
+def parse_message(text: Column, row_type: str, marked: bool = False) -> Column:
     """``text`` as ``struct<data: array<row_type>, type: string>``.
 
     The struct is null unless the whole text is one JSON object, ``data`` is null unless it is an
     array, and an element is null unless it is an object.
+
+    Read into a string column, ``"1"`` and ``1`` look alike. If ``marked``, they do not: every JSON
+    string, field names included, then starts with ``STRING_MARK``, and ``unmark`` gives it back.
     """
-    regular = _whole_object(text, data_type=f"array<{row_type}>")
-    return F.coalesce(regular, _parse_irregular(text, row_type))
+    mark = STRING_MARK if marked else ""
+    text = _mark_strings(text) if marked else text
+    regular = _whole_object(text, f"array<{row_type}>", mark)
+    return F.coalesce(regular, _parse_irregular(text, row_type, mark))
 
 
-def mark_strings(text: Column) -> Column:
-    """JSON ``text`` with ``STRING_MARK`` put at the start of every string value.
+def unmark(string: Column) -> Column:
+    """A string of a ``marked`` message as it was sent."""
+    return F.replace(F.substr(string, F.lit(2)), F.lit(f'"{STRING_MARK}'), F.lit('"'))
 
-    Read into a string column, ``"1"`` and ``1`` look alike. Once marked they no longer do.
-    """
-    return F.regexp_replace(text, _UP_TO_STRING_VALUE, f'$1"{STRING_MARK}$2"')
+
+def _mark_strings(text: Column) -> Column:
+    """Put a space after every quote. After one that closes a string, the parser skips it."""
+    return F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
 
 
-def _parse_irregular(text: Column, row_type: str) -> Column:
+def _parse_irregular(text: Column, row_type: str, mark: str) -> Column:
     """The slow reading, for messages whose ``data`` is something other than an array of objects."""
-    elements = F.from_json(text, "data array<string>", _STRICT)["data"]
 
-    def as_row(element: Column, marked: Column) -> Column:
-        return F.when(marked.startswith("{"), F.from_json(element, row_type, _STRICT))
+    def field(source: Column, name: str, data_type: str) -> Column:
+        return F.from_json(source, f"`{name}` {data_type}", _STRICT)[name]
 
-    def as_message(marked: Column) -> Column:
-        rows = F.zip_with(elements, F.from_json(marked["data"], "array<string>", _STRICT), as_row)
-        kind = F.from_json(text, "type string", _STRICT)["type"]
-        return F.when(marked.isNotNull(), F.struct(rows.alias("data"), kind.alias("type")))
+    def as_row(element: Column, marked_element: Column) -> Column:
+        return F.when(marked_element.startswith("{"), F.from_json(element, row_type, _STRICT))
 
-    return _let(_whole_object(mark_strings(text), data_type="string"), as_message)
+    elements = field(text, f"{mark}data", "array<string>")
+    marked_elements = field(_mark_strings(text), f"{STRING_MARK}{mark}data", "array<string>")
+    rows = F.zip_with(elements, marked_elements, as_row)
+    return _let(_whole_object(text, "string", mark), lambda message: message.withField("data", rows))
 
 
-def _whole_object(text: Column, data_type: str) -> Column:
+def _whole_object(text: Column, data_type: str, mark: str) -> Column:
     """The ``data`` and ``type`` of ``text``; null if they do not fit or it is not exactly one object.
 
     The text is parsed as the first of two array elements. The parser reaches the second only if
     nothing else follows the first.
     """
     framed = F.concat(F.lit('{"frame":['), text, F.lit(',{"_end":""}]}'))
-    schema = f"frame array<struct<data {data_type}, type string, _end string>>, _corrupt string"
+    schema = f"frame array<struct<`{mark}data` {data_type}, `{mark}type` string, _end string>>, _corrupt string"
 
     def unframe(parsed: Column) -> Column:
         frame = parsed["frame"]
         message = F.get(frame, 0)
         is_whole = parsed["_corrupt"].isNull() & (F.size(frame) == 2) & F.get(frame, 1)["_end"].isNotNull()
-        fields = F.struct(message["data"].alias("data"), message["type"].alias("type"))
+        fields = F.struct(*(message[mark + name].alias(name) for name in ("data", "type")))
         return F.when(is_whole & message.isNotNull(), fields)
 
     return _let(F.from_json(framed, schema, _STRICT), unframe)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.decode import accepted, decode_elements
 from footfall.schemas import EVENT_FIELDS, RECORD_FIELDS, RECORD_KEY
 from footfall.sinks.files import replace_table
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_messages, read_table
 from footfall.storage import new_folder
 
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
@@ -51,7 +51,7 @@ def unmergeable(records: DataFrame) -> DataFrame:
 def change_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the detail table with the change feed merged in; quarantine what cannot be merged."""
     output_dir = output_dir or new_folder(spark, "change-merge")
-    records = read_table(spark, data_dir, "event_messages")
+    records = read_messages(spark, data_dir)
     replace_table(unmergeable(records), output_dir, "t_change_quarantine")
     merged = merge_changes(read_table(spark, data_dir, "event_history"), records)
     return replace_table(merged, output_dir, "t_event_detail_current")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.messages import STRING_MARK, mark_strings, parse_message
+from footfall.functions.messages import STRING_MARK, parse_message, unmark
 from footfall.functions.times import parse_time
 from footfall.operators.decode import accepted, classify, decode_elements, rejected
 from footfall.schemas import EVENT_FIELDS, RECORD_KEY, TIME_FIELDS
 from footfall.sinks.files import replace_table
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_messages
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -16,44 +16,60 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     A field is ``unknown``, ``missing``, ``not_text`` (neither string nor null) or a ``bad_time``.
     """
-    rows = parse_message(mark_strings(F.col("record_value")), "map<string, string>")["data"]
-    row = F.col("row")
-    expected, present = F.lit(list(EVENT_FIELDS)), F.map_keys(row)
-    not_text = F.map_keys(F.map_filter(row, lambda _, value: ~value.startswith(STRING_MARK)))
-
-    def is_bad_time(value: Column) -> Column:
-        return value.startswith(STRING_MARK) & parse_time(F.substr(value, F.lit(2))).isNull()
-
+    expected, present = F.lit(list(EVENT_FIELDS)), F.transform("present", unmark)
     fields_by_issue = {
         "unknown": F.array_except(present, expected),
         "missing": F.array_except(expected, present),
-        "not_text": F.array_intersect(expected, not_text),
-        "bad_time": F.filter(F.lit(list(TIME_FIELDS)), lambda name: is_bad_time(row[name])),
+        "not_text": F.array_intersect(expected, F.transform("not_text", unmark)),
+        "bad_time": F.array_compact("bad_time"),
     }
     issues = F.map_from_arrays(F.lit(list(fields_by_issue)), F.array(*fields_by_issue.values()))
+    return (
+        _row_shapes(records)
+        .select("*", F.explode(issues).alias("issue", "fields"))
+        .withColumn("field_name", F.explode("fields"))
+        .groupBy("record_date", "field_name", "issue")
+        .agg(F.sum("elements").alias("elements"), F.min("first_seen").alias("first_seen"))
+    )
+
+
+def _row_shapes(records: DataFrame) -> DataFrame:
+    """Each day's message rows, counted by the fields that are ``present``, ``not_text`` and a ``bad_time``.
+
+    Producers send few different shapes, so few rows are left to be compared with the schema.
+    """
+    row = F.col("row")
+
+    def if_bad_time(name: str) -> Column:
+        value = row[STRING_MARK + name]
+        return F.when(value.startswith(STRING_MARK) & parse_time(F.substr(value, F.lit(2))).isNull(), name)
+
+    rows = parse_message(F.col("record_value"), "map<string, string>", marked=True)["data"]
     return (
         records.select("record_time", F.explode(rows).alias("row"))
         .where(row.isNotNull())
-        .select("record_time", F.explode(issues).alias("issue", "fields"))
-        .select("record_time", "issue", F.explode_outer("fields").alias("field_name"))
-        .where(F.col("field_name").isNotNull())
-        .groupBy(F.col("record_time").cast("date").alias("record_date"), "field_name", "issue")
+        .groupBy(
+            F.col("record_time").cast("date").alias("record_date"),
+            F.map_keys(row).alias("present"),
+            F.map_keys(F.map_filter(row, lambda _, value: ~value.startswith(STRING_MARK))).alias("not_text"),
+            F.array(*map(if_bad_time, TIME_FIELDS)).alias("bad_time"),
+        )
         .agg(F.count("*").alias("elements"), F.min("record_time").alias("first_seen"))
     )
 
 
 def decode_all_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of each change message, not only the first, with its place in the log and the message."""
-    elements = accepted(decode_elements(read_table(spark, data_dir, "event_messages")))
+    elements = accepted(decode_elements(read_messages(spark, data_dir)))
     return elements.select(*RECORD_KEY, "element_no", "change_type", *EVENT_FIELDS)
 
 
 def bad_message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside each record that gives no event, unchanged and with the reason, for repair and replay."""
-    classified = classify(read_table(spark, data_dir, "event_messages"), ["id"])
+    classified = classify(read_messages(spark, data_dir), ["id"])
     return replace_table(rejected(classified), output_dir, "t_bad_message")
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where message rows depart from the event schema each day, which decoding would turn into nulls."""
-    return schema_drift(read_table(spark, data_dir, "event_messages"))
+    return schema_drift(read_messages(spark, data_dir))

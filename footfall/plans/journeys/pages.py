@@ -19,11 +19,11 @@ TOLERANCE = 0.001
 def transitions(events: DataFrame) -> DataFrame:
     """The moves from each page to the device's next one, with share and mean time; null is an exit."""
     views = events.where(has_time() & has_text("device_id") & has_text("page_id"))
-    seconds = micros_between(F.col("event_time"), F.col("next.event_time")) / MICROS_PER_SECOND
+    micros = micros_between(F.col("event_time"), F.col("next.event_time")).cast("double")
     moves = checkpointed(
         with_next_in_session(views, "device_id", ["id", "page_id"])
         .groupBy(F.col("page_id").alias("from_page"), F.col("next.page_id").alias("to_page"))
-        .agg(F.sum("events").alias("moves"), F.sum(seconds * F.col("events")).alias("seconds"))
+        .agg(F.sum("events").alias("moves"), F.sum(micros * F.col("events")).alias("micros"))
     )
     totals = moves.groupBy("from_page").agg(F.sum("moves").alias("all_moves"))
     return attach(moves, totals, ["from_page"]).select(
@@ -31,7 +31,7 @@ def transitions(events: DataFrame) -> DataFrame:
         "to_page",
         "moves",
         (F.col("moves") / F.col("all_moves")).alias("share"),
-        (F.col("seconds") / F.col("moves")).alias("mean_seconds"),
+        (F.col("micros") / F.col("moves") / MICROS_PER_SECOND).alias("mean_seconds"),
     )
 
 

@@ -56,7 +56,8 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.select("event_subject", "events", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for seed in range(ATTEMPTS):
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+        means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3, predictionCol="segment")
+        model = means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return checkpointed(model.transform(points).select("event_subject", "events", "segment"))
     raise RuntimeError(f"k-means left a segment empty in each of {ATTEMPTS} attempts")

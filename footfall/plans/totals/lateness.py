@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_date, has_time, text_or_null
 from footfall.operators.decode import decode_first
 from footfall.sinks.files import replace_partitions, replace_table
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_messages, read_table
 from footfall.storage import materialized, new_folder
 
 DAILY_TABLE = "t_daily_figures"
@@ -68,7 +68,7 @@ def _figures(device_days: DataFrame) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's event total fills up over the following days, to tell when it can be trusted."""
-    return arrival_profile(read_table(spark, data_dir, "event_messages"))
+    return arrival_profile(read_messages(spark, data_dir))
 
 
 def late_day_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,4 +76,4 @@ def late_day_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     output_dir = output_dir or new_folder(spark, DAILY_TABLE)
     history = read_table(spark, data_dir, "event_history")
     build_daily_figures(history, output_dir)
-    return restate_daily_figures(history, read_table(spark, data_dir, "event_messages"), output_dir)
+    return restate_daily_figures(history, read_messages(spark, data_dir), output_dir)

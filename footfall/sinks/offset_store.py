@@ -3,14 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.bounded import local_frame
 from footfall.schemas import POSITION_KEY, POSITIONS
 from footfall.sinks.database import Change, Database
 from footfall.sinks.ledger import Ledger
-from footfall.sources.logs import Positions, collect_positions, of_topics
+from footfall.sources.logs import Positions, collect_positions
 
 OFFSET_TABLE = "t_offset"
 
@@ -33,7 +33,8 @@ class OffsetStore(ABC):
 
     def load(self, group: str, topics: Sequence[str] = ()) -> Positions:
         """The group's positions in the given topics, or in all. A null position means the beginning."""
-        own = of_topics(self.read(), topics).where(F.col("groupid") == group)
+        own = self.read().where(_is_exactly("groupid", [group]))
+        own = own.where(_is_exactly("topic", topics)) if topics else own
         return collect_positions(own, F.coalesce("next_offset", F.lit(0)))
 
     def save(self, group: str, positions: Positions) -> None:
@@ -79,6 +80,11 @@ class DatabaseOffsetStore(OffsetStore):
         self._database.deliver([Change(OFFSET_TABLE, rows, POSITION_KEY, column_types=searchable)])
 
 
+def _is_exactly(name: str, values: Sequence[str]) -> Column:
+    """A database applies the first test, but may ignore case and trailing spaces. Spark applies the second."""
+    return F.col(name).isin(*values) & F.array_contains(F.lit(list(values)), F.col(name))
+
+
 def _last_writes(entries: DataFrame) -> DataFrame:
     last = F.max(F.struct("write_no", "next_offset", "last_commit_id")).alias("last")
     return entries.groupBy(*POSITION_KEY).agg(last).select(*POSITION_KEY, "last.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.bounded import collect_at_most, local_frame
 from footfall.schemas import PARTITION_KEY, RECORD_FIELDS, RECORDS
-from footfall.sources.tables import MAX_FILES_PER_BATCH, stream_parquet
+from footfall.sources.tables import MAX_FILES_PER_BATCH, spread_records, stream_parquet
 from footfall.storage import new_folder
 
 # An offset for each topic and partition.
@@ -22,6 +22,9 @@ Positions = dict[tuple[str, int], int]
 # Positions are held in memory, as Spark's Kafka source holds them. No consumer comes near this bound.
 MAX_PARTITIONS = 1_000_000
 
+# The offset range of an overloaded Kafka partition is split into tasks of this many records.
+MAX_RECORDS_PER_TASK = 20_000
+
 _KAFKA_EARLIEST = -2
 
 
@@ -52,21 +55,15 @@ class FileLog:
     def stream(self, spark: SparkSession, starts: Positions | None = None) -> DataFrame:
         limit = self.max_files_per_batch if starts is None or self.in_offset_order else None
         records = of_topics(stream_parquet(spark, self.path, RECORDS, limit), self.topics)
-        if not starts:
-            return records
-        rows = [(*partition, offset) for partition, offset in starts.items()]
-        first = local_frame(spark, rows, "topic string, partition_id bigint, start_offset bigint")
-        return (
-            records.join(F.broadcast(first), list(PARTITION_KEY), "left")
-            .where(F.col("record_offset") >= F.coalesce("start_offset", "record_offset"))
-            .select(*RECORD_FIELDS)
-        )
+        return spread_records(_from_positions(records, starts) if starts else records, self._scan(spark), limit)
 
     def end_offsets(self, spark: SparkSession) -> Positions:
-        records = of_topics(spark.read.schema(RECORDS).parquet(self.path), self.topics)
-        highest = records.groupBy(*PARTITION_KEY).agg(F.max("record_offset").alias("highest"))
+        highest = self._scan(spark).groupBy(*PARTITION_KEY).agg(F.max("record_offset").alias("highest"))
         return collect_positions(highest, F.col("highest") + 1)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return of_topics(spark.read.schema(RECORDS).parquet(self.path), self.topics)
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -83,6 +80,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(self.topics),
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
+            "maxRecordsPerPartition": str(MAX_RECORDS_PER_TASK),
             "startingOffsets": "latest",
             **self.options,
         }
@@ -105,9 +103,7 @@ class KafkaLog:
 
     @staticmethod
     def _load(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        """``minPartitions`` splits the offset range of an overloaded partition over several tasks."""
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return reader.options(**options).load()
+        return spark.readStream.format("kafka").options(**options).load()
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -148,3 +144,14 @@ def from_topics(topics: Mapping[str, Mapping[str, int]]) -> Positions:
         for topic, offsets in topics.items()
         for partition, offset in offsets.items()
     }
+
+
+def _from_positions(records: DataFrame, starts: Positions) -> DataFrame:
+    """The records at or after ``starts``, which are at most ``MAX_PARTITIONS`` and can be broadcast."""
+    rows = [(*partition, offset) for partition, offset in starts.items()]
+    first = local_frame(records.sparkSession, rows, "topic string, partition_id bigint, start_offset bigint")
+    return (
+        records.join(F.broadcast(first), list(PARTITION_KEY), "left")
+        .where(F.col("record_offset") >= F.coalesce("start_offset", "record_offset"))
+        .select(*RECORD_FIELDS)
+    )

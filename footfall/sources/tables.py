@@ -1,12 +1,16 @@
 """The Parquet tables of a data folder. Each is a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.schemas import TABLES
 from footfall.storage import Folder
 
 MAX_FILES_PER_BATCH = 1000
 
+# The rows of one scan task are dealt out to at most this many tasks, so that output files stay few.
+MAX_FAN_OUT = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,6 +29,31 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages, ready to be parsed on all cores."""
+    records = read_table(spark, data_dir, "event_messages")
+    return spread_records(records, records)
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages as a stream, ready to be parsed on all cores."""
+    stream = stream_table(spark, data_dir, "event_messages")
+    return spread_records(stream, read_table(spark, data_dir, "event_messages"))
+
+
+def spread_records(records: DataFrame, scan: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """Deal ``records`` out to more tasks if the ``scan`` of their files would leave most cores idle.
+
+    Parsing a message costs several times as much as moving it, and a Parquet row group cannot be
+    split. A log that is large enough to occupy the cluster is left where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores:
+        return records
+    busy = max(len(scan.select(F.spark_partition_id()).distinct().take(files_per_batch or cores)), 1)
+    return records.repartition(min(cores, busy * MAX_FAN_OUT), "record_offset") if 2 * busy < cores else records
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from footfall.operators.decode import decode_first
 from footfall.operators.joins import attach
 from footfall.operators.ranges import summarize_ranges
 from footfall.sinks.ledger import Ledger, add_up
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import stream_messages
 from footfall.streaming.history import on_same_days
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
 
@@ -132,9 +132,9 @@ def matches_job(
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for each moment at which an account has had five failed logins within ten minutes."""
-    return alerts_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().result()
+    return alerts_job(stream_messages(spark, data_dir), output_dir).catch_up().result()
 
 
 def stream_signup_login_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each streamed sign-up with the account's logins over the next 24 hours."""
-    return matches_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().result()
+    return matches_job(stream_messages(spark, data_dir), output_dir).catch_up().result()

@@ -8,7 +8,7 @@ from footfall.operators.decode import classify
 from footfall.operators.offsets import offset_ranges
 from footfall.schemas import PARTITION_KEY, RECORD_KEY
 from footfall.sinks.ledger import Ledger
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
 
 AUDIT_TABLE = "t_batch_audit"
@@ -48,5 +48,5 @@ def summarize_audit(entries: DataFrame) -> DataFrame:
 
 def stream_batch_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What the batches of the event stream read and rejected, summed up per partition."""
-    job = audit_job(stream_table(spark, data_dir, "event_messages"), output_dir)
+    job = audit_job(stream_messages(spark, data_dir), output_dir)
     return summarize_audit(job.catch_up().result())

@@ -14,7 +14,7 @@ from footfall.operators.decode import decode_first
 from footfall.schemas import TEAM_KEY
 from footfall.sinks.ledger import add_up
 from footfall.sources.logs import of_topics
-from footfall.sources.tables import read_table, stream_table
+from footfall.sources.tables import read_table, stream_messages, stream_table
 from footfall.sources.text import parse_group_lines
 from footfall.streaming.offset_jobs import KEEPER_INTERVAL, KEEPER_TOPIC
 from footfall.streaming.runner import StreamJob, table_job
@@ -82,7 +82,7 @@ def team_counts_job(events: DataFrame, member_lines: DataFrame, output_dir: str
 
 def stream_sliding_theme_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each theme's traffic per hour-long window, moving every quarter of an hour, for a live dashboard."""
-    return sliding_counts_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().result()
+    return sliding_counts_job(stream_messages(spark, data_dir), output_dir).catch_up().result()
 
 
 def batch_word_count(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import has_text, has_time
 from footfall.operators.decode import decode_first
 from footfall.schemas import RECORD_KEY, event_schema
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import StreamJob, table_job
 
 STATE_FIELDS = ("event_id", "event_subject", "app_version", "net_addr")
@@ -43,5 +43,5 @@ def _latest_states(states: DataFrame) -> DataFrame:
 
 def stream_device_latest_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each device's event count, first and last time and latest state, kept from the stream."""
-    job = device_state_job(stream_table(spark, data_dir, "event_messages"), output_dir)
+    job = device_state_job(stream_messages(spark, data_dir), output_dir)
     return job.catch_up().result().drop(*RECORD_KEY)

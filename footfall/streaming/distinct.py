@@ -13,7 +13,7 @@ from footfall.functions.events import ACCOUNT_FIELDS, event_date, has_text, has_
 from footfall.operators.decode import decode_first
 from footfall.operators.totals import COUNT_KEY
 from footfall.sinks.ledger import add_up
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import StreamJob, table_job
 
 
@@ -89,10 +89,10 @@ def _fold_unique_counts(entries: DataFrame) -> DataFrame:
 
 def stream_login_users_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distinct active, logged-in and signed-up users of each day, kept from the stream."""
-    return daily_users_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().result()
+    return daily_users_job(stream_messages(spark, data_dir), output_dir).catch_up().result()
 
 
 def stream_dedup_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily event counts in which resent, retried and updated events count once, and the number dropped."""
-    job = unique_counts_job(stream_table(spark, data_dir, "event_messages"), output_dir)
+    job = unique_counts_job(stream_messages(spark, data_dir), output_dir)
     return job.catch_up().result().select(*COUNT_KEY, "count", "duplicates")

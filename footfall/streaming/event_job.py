@@ -12,7 +12,7 @@ from footfall.schemas import EVENT_FIELDS, RECORDS, event_schema
 from footfall.sinks.database import Database
 from footfall.sinks.event_tables import deliver_events, totals_ledger
 from footfall.sinks.ledger import Ledger, add_up
-from footfall.sources.tables import read_table, stream_table
+from footfall.sources.tables import read_table, stream_messages
 from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder, table_job
 
 QUARANTINE_TABLE = "t_event_quarantine"
@@ -76,25 +76,25 @@ def totals_job(
 
 def realtime_event_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole event job over the message log, and return its three tables summed up per day."""
-    tables = event_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().tables
+    tables = event_job(stream_messages(spark, data_dir), output_dir).catch_up().tables
     detail_rows = tables[DETAIL_TABLE].read().groupBy(event_date()).agg(F.count("*").alias("detail_rows"))
     return daily_overview(detail_rows, tables[EVENT_COUNTS.name].read(), tables[LOGIN_COUNTS.name].read())
 
 
 def stream_event_detail_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every streamed event, field for field, and return the detail table."""
-    return event_job(stream_table(spark, data_dir, "event_messages"), output_dir, totals=()).catch_up().result()
+    return event_job(stream_messages(spark, data_dir), output_dir, totals=()).catch_up().result()
 
 
 def stream_event_count_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the streamed events to the stored counts per day, theme and kind, and return the totals."""
-    records = stream_table(spark, data_dir, "event_messages")
+    records = stream_messages(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_event_counts")
     return totals_job(records, EVENT_COUNTS, output_dir, stored).catch_up().result()
 
 
 def stream_login_signup_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the streamed logins and sign-ups to the stored daily numbers, and return the totals."""
-    records = stream_table(spark, data_dir, "event_messages")
+    records = stream_messages(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_login_counts")
     return totals_job(records, LOGIN_COUNTS, output_dir, stored).catch_up().result()

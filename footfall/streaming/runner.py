@@ -15,12 +15,14 @@ from footfall.storage import Folder, new_folder
 
 REFRESH_INTERVAL = timedelta(seconds=3)
 
-# State that is kept without a time limit outgrows the heap, so it goes to RocksDB.
-STATE_STORE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State that is kept without a time limit outgrows the heap, so it goes to RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached for seconds, and compressing it takes as long as decoding and writing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -67,7 +69,7 @@ class StreamJob:
             self.write_batch(Batch(rows, first_no + batch_id, f"{run_id}-{batch_id}"))
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with _defaults(self.stream.sparkSession, STATE_STORE_DEFAULTS):
+        with _defaults(self.stream.sparkSession, STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.checkpoint_dir}/stream")
 
     def _identity(self) -> tuple[int, str]:

@@ -14,7 +14,7 @@ from footfall.operators.decode import decode_first
 from footfall.operators.joins import attach
 from footfall.operators.sessions import SESSION_GAP, event_spans, merge_spans
 from footfall.sinks.ledger import Ledger, add_up
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import stream_messages
 from footfall.streaming.history import on_same_days
 from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder
 
@@ -58,4 +58,4 @@ def _near(entries: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's sessions, kept from the stream; a pause of more than 30 minutes starts a new one."""
-    return sessions_job(stream_table(spark, data_dir, "event_messages"), output_dir).catch_up().result()
+    return sessions_job(stream_messages(spark, data_dir), output_dir).catch_up().result()

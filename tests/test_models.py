@@ -60,7 +60,8 @@ def test_propensity_holds_up_on_later_devices_and_the_saved_model_scores_alike(s
         SELECT device_id, first_time < '2024-03-22', (signup_time <= first_time + INTERVAL 7 DAY) IS TRUE,
             coalesce(min(download_channel), '?')
         FROM (
-            SELECT *, min(event_time) OVER own AS first_time, min(event_time) FILTER (is_sign_up) OVER own AS signup_time
+            SELECT *, min(event_time) OVER own AS first_time,
+                min(event_time) FILTER (is_sign_up) OVER own AS signup_time
             FROM history WHERE device_id <> '' WINDOW own AS (PARTITION BY device_id)
         )
         WHERE event_time = first_time

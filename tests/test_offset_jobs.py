@@ -105,6 +105,7 @@ def test_kafka_starts_at_the_positions_or_at_the_end():
         "kafka.group.id": "g",
         "subscribe": "t",
         "maxOffsetsPerTrigger": "9000",
+        "maxRecordsPerPartition": "20000",
         "startingOffsets": "latest",
     }
     positions = {("t", 0): 15, ("t", 1): 0}

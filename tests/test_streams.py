@@ -18,7 +18,18 @@ from footfall.streaming.runner import StreamJob, stop_gracefully
 from footfall.streaming.sessions import sessions_job
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.crashes import crash_after
-from tests.samples import FAILED_LOGIN, LOGIN, SIGN_UP, START, append_file, at, message, odd_tables, records, write_parquet
+from tests.samples import (
+    FAILED_LOGIN,
+    LOGIN,
+    SIGN_UP,
+    START,
+    append_file,
+    at,
+    message,
+    odd_tables,
+    records,
+    write_parquet,
+)
 
 STREAMED_TABLES = {
     "realtime_event_job": "event_messages",
