@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = edges.limit(0).toDF("node", "component")
     for leaders in reversed(passes):
-        followed = attach(leaders, components.toDF("leader", "component"), ["leader"], "left")
+        followed = attach(leaders, components.toDF("leader", "component"), ["leader"])
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

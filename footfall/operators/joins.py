@@ -9,13 +9,13 @@ BROADCAST_ROWS = 500_000
 SALTS = 256
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key. Null keys match.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregate on the join keys does not. Joining on a struct of the keys gives that side a
     shuffle of its own, so a hot key is split over tasks, or the join becomes a broadcast if the
-    side turns out small.
+    side turns out small. A left join never broadcasts ``rows``, however low their estimated size.
     """
     key = F.struct(*keys)
     joined = rows.withColumn("_key", key).join(per_key.withColumn("_key", key).drop(*keys), "_key", how)

@@ -53,7 +53,7 @@ def count_without_scripts(events: DataFrame, scores: DataFrame) -> DataFrame:
     per_device = events.where(has_time()).groupBy(event_date(), "event_theme", "event_id", "device_id").count()
     automated = F.sum(F.when(F.col("is_automated"), F.col("count")).otherwise(0))
     return (
-        attach(per_device, scripts, ["device_id"], "left")
+        attach(per_device, scripts, ["device_id"])
         .groupBy(*COUNT_KEY)
         .agg((F.sum("count") - automated).alias("human_events"), automated.alias("automated_events"))
     )

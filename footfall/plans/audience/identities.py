@@ -26,7 +26,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
 
     user_members = uses.where(user.isNotNull()).select(F.lit("user"), user.alias("member"), user).distinct()
     members = user_members.union(devices.select(F.lit("device"), device, "owner")).toDF("kind", "member_id", "user")
-    members = attach(members, components, ["user"], "left")
+    members = attach(members, components, ["user"])
     members = checkpointed(members.withColumn("component", F.coalesce("component", user)))
     identities = (
         members.where(user.isNotNull())
@@ -37,7 +37,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
             F.count_if(F.col("kind") == "device").alias("devices"),
         )
     )
-    stitched = attach(members, identities, ["component"], "left").fillna({"users": 0, "devices": 1})
+    stitched = attach(members, identities, ["component"]).fillna({"users": 0, "devices": 1})
     return stitched.select("kind", "member_id", "identity_id", "users", "devices")
 
 

@@ -31,10 +31,12 @@ def frequent_paths(events: DataFrame, min_support: float) -> DataFrame:
     journeys = steps.select(*JOURNEY).distinct().count()
     needed = max(1, math.ceil(Fraction(str(min_support)) * journeys))
     kinds = steps.groupBy("event_id").agg((F.count_distinct(*JOURNEY) >= needed).alias("is_frequent"))
-    sequences = (
+    # Rare steps become one empty step, so that a journey of nothing else still counts towards the total.
+    time, kind = (F.when(F.col("is_frequent"), F.col(name)) for name in ("event_time", "event_id"))
+    sequences = checkpointed(
         attach(steps, kinds, ["event_id"])
-        .groupBy(*JOURNEY, F.when(F.col("is_frequent"), F.col("event_time")).alias("time"))
-        .agg(F.collect_list(F.when(F.col("is_frequent"), F.col("event_id"))).alias("kinds"))
+        .groupBy(*JOURNEY, time.alias("time"))
+        .agg(F.collect_list(kind).alias("kinds"))
         .groupBy(*JOURNEY)
         .agg(F.sort_array(F.collect_list(F.struct("time", "kinds")))["kinds"].alias("sequence"))
     )

@@ -44,7 +44,7 @@ def recommend(events: DataFrame, places: int) -> DataFrame:
     wanted = _wanted_ranks(attach(users, peers, ["favourite"]), places)
     best_first = Window.partitionBy("event_subject").orderBy(F.desc("score"), "event_target")
     return (
-        attach(wanted, _rankings(clicks, users), ["ranking", "rank"])
+        attach(wanted, _rankings(clicks, users), ["ranking", "rank"], "inner")
         .groupBy("event_subject", "event_target")
         .agg(F.max(F.col("support") / (F.col("peers") + PRIOR_PEERS)).alias("score"))
         .join(clicks, ["event_subject", "event_target"], "left_anti")
