@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -24,3 +25,46 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def default_settings(job: Callable) -> dict[str, object]:
+    """The settings of a query or stream: its parameters that have a default value."""
+    parameters = inspect.signature(job).parameters.values()
+    return {found.name: found.default for found in parameters if found.default not in (None, found.empty)}
+
+
+def parse_settings(job: Callable, assignments: Iterable[str]) -> dict[str, object]:
+    """Texts of the form ``name=value`` as arguments for the job, each typed like its default."""
+    defaults = default_settings(job)
+    texts = dict(assignment.split("=", 1) for assignment in assignments)
+    if unknown := texts.keys() - defaults.keys():
+        raise ValueError(f"unknown settings {sorted(unknown)}; {job.__name__} has {sorted(defaults)}")
+    return {name: _parse_like(defaults[name], text) for name, text in texts.items()}
+
+
+def describe(job: Callable) -> str:
+    """The job's settings, as ``parse_settings`` takes them, and the first line of its description."""
+    settings = " ".join(f"{name}={_written(value)}" for name, value in default_settings(job).items())
+    return f"{f' ({settings})' if settings else ''}: {job.__doc__.splitlines()[0]}"
+
+
+def _parse_like(default: object, text: str) -> object:
+    match default:
+        case tuple():
+            return tuple(_parse_like(default[0], part) for part in text.split(","))
+        case timedelta():
+            return timedelta(seconds=float(text.removesuffix("s")))
+        case date():
+            return date.fromisoformat(text)
+        case _:
+            return type(default)(text)
+
+
+def _written(value: object) -> str:
+    match value:
+        case tuple():
+            return ",".join(map(_written, value))
+        case timedelta():
+            return f"{value.total_seconds():g}s"
+        case _:
+            return str(value)

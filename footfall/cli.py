@@ -11,7 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.catalog import all_queries
+from footfall.catalog import all_queries, describe, parse_settings
 from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS
 from footfall.plans.teams.join import DEFAULT_COLLEGE, join_group_folders
 from footfall.sinks.database import Database
@@ -20,7 +20,7 @@ from footfall.sinks.offset_store import DatabaseOffsetStore, FolderOffsetStore,
 from footfall.sources.logs import FileLog, KafkaLog, RecordLog
 from footfall.sources.text import read_lines
 from footfall.sources.views import register_views
-from footfall.streaming import accounts, audit, counts, devices, distinct, sessions
+from footfall.streaming import accounts, audit, counts, devices, distinct, mirror, sessions
 from footfall.streaming.event_job import event_job
 from footfall.streaming.offset_jobs import EVENT_GROUP, KEEPER_GROUP, counting_job, keeper_job
 from footfall.streaming.runner import StreamJob, stop_gracefully
@@ -31,6 +31,7 @@ TABLE_STREAMS = {
     "audit": audit.audit_job,
     "daily-users": distinct.daily_users_job,
     "device-state": devices.device_state_job,
+    "mirror": mirror.mirror_job,
     "sessions": sessions.sessions_job,
     "signup-logins": accounts.matches_job,
     "theme-windows": counts.sliding_counts_job,
@@ -42,13 +43,26 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if getattr(args, "kafka", None) and not args.topic:
-        parser.error("--kafka needs --topic")
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"footfall {args.command}").getOrCreate(), args)
+    if args.command == "list":
+        _list()
+    else:
+        args.run(session(f"footfall {args.command}"), args)
+
+
+def session(name: str) -> SparkSession:
+    """The session as ``spark-submit`` configured it. Recording call sites would slow every batch down."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+
+
+def _list() -> None:
+    """describe the queries and streams, with their settings"""
+    for kind, jobs in (("query", all_queries()), ("stream", TABLE_STREAMS)):
+        for name, job in sorted(jobs.items()):
+            print(f"{kind} {name}{describe(job)}")
 
 
 def _event_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +87,17 @@ def _offset_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep one of the other streamed tables"""
-    _run(TABLE_STREAMS[args.name](_log(args).stream(spark), args.output), args)
+    make_job = TABLE_STREAMS[args.name]
+    _run(make_job(_log(args).stream(spark), args.output, **_settings(make_job, args)), args)
+
+
+def _offsets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """list a group's stored positions, after moving those that are given"""
+    store = _store(spark, args)
+    if args.set:
+        store.save(args.group, dict(args.set))
+    for (topic, partition), offset in sorted(store.load(args.group).items()):
+        print(f"{topic}:{partition}={offset}")
 
 
 def _group_join(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,8 +113,10 @@ def _export_text(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over the tables of a data folder"""
     query = all_queries()[args.name]
-    keeps_tables = "output_dir" in inspect.signature(query).parameters
-    _emit(query(spark, args.data, **({"output_dir": args.output} if keeps_tables else {})), args, args.name)
+    settings = _settings(query, args)
+    if "output_dir" in inspect.signature(query).parameters:
+        settings["output_dir"] = args.output
+    _emit(query(spark, args.data, **settings), args, args.name)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,25 +125,52 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(spark.sql(args.statement), args, "sql_result")
 
 
+def _settings(job: Callable, args: argparse.Namespace) -> dict[str, object]:
+    try:
+        return parse_settings(job, args.set)
+    except ValueError as error:
+        raise SystemExit(f"--set: {error}") from error
+
+
+def _position(text: str) -> tuple[tuple[str, int], int]:
+    place, offset = text.rsplit("=", 1)
+    topic, partition = place.rsplit(":", 1)
+    return (topic, int(partition)), int(offset)
+
+
 def _log(args: argparse.Namespace) -> RecordLog:
     if args.kafka:
+        if not args.topic:
+            raise SystemExit("--kafka needs --topic")
         options = dict(option.split("=", 1) for option in args.kafka_option)
         return KafkaLog(args.kafka, args.topic, args.max_records, options)
     return FileLog(args.log, args.topic, args.max_files, args.in_offset_order)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> OffsetStore:
-    database = None if args.store else Database.from_settings(spark)
-    return DatabaseOffsetStore(database) if database else FolderOffsetStore(spark, args.store or args.output)
+    if not args.store and (database := Database.from_settings(spark)):
+        return DatabaseOffsetStore(database)
+    if not (args.store or args.output):
+        raise SystemExit("name the offset store with --store or the database settings")
+    return FolderOffsetStore(spark, args.store or args.output)
 
 
 def _run(job: StreamJob, args: argparse.Namespace) -> None:
-    """Drain the stream, or run it until it fails or the process is told to stop."""
-    if args.catch_up:
-        job.catch_up()
-        return
+    """Run a stream in the way that the arguments ask for."""
     if args.interval:
         job = dataclasses.replace(job, interval=timedelta(seconds=args.interval))
+    if args.catch_up:
+        job.catch_up()
+    else:
+        _run_until_stopped(job)
+    if args.publish:
+        for name, table in job.tables.items():
+            if table.fold:
+                replace_table(table.read(), args.publish, f"{name}_published")
+
+
+def _run_until_stopped(job: StreamJob) -> None:
+    """Run the stream until it fails, or until the process is told to stop and the batch under way is done."""
     stopping = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stopping.set())
@@ -156,7 +209,13 @@ def _parser() -> argparse.ArgumentParser:
         consumer.add_argument("--store", help="folder of the offset store (default: the database, else --output)")
     for showing in (events, keeper):
         showing.add_argument("--show", action="store_true", help="print the first rows of each batch")
-    command("stream", _stream, streamed).add_argument("name", choices=TABLE_STREAMS)
+    stream = command("stream", _stream, streamed)
+    stream.add_argument("name", choices=TABLE_STREAMS)
+    offsets = command("offsets", _offsets)
+    offsets.set_defaults(output=None)
+    offsets.add_argument("--group", required=True)
+    offsets.add_argument("--store", help="folder of the offset store (default: the database)")
+    offsets.add_argument("--set", type=_position, action="append", metavar="TOPIC:PARTITION=OFFSET")
 
     join = command("group-join", _group_join, printed)
     join.add_argument("status_folder")
@@ -168,10 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--date", type=date.fromisoformat, help="yyyy-MM-dd (default: today)")
 
     query, sql = command("query", _query, printed), command("sql", _sql, printed)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the list command")
     sql.add_argument("statement")
     for reading in (query, sql):
         reading.add_argument("--data", required=True, help="folder of the Parquet tables")
+    for adjustable in (query, stream):
+        adjustable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
+    commands.add_parser("list", help=_list.__doc__)
     return parser
 
 
@@ -189,6 +251,7 @@ def _stream_arguments() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder for the job's tables and checkpoint")
     add("--interval", type=float, metavar="SECONDS", help="time between batches (default: 3; keeper: 5)")
     add("--catch-up", action="store_true", help="process what is waiting, then exit")
+    add("--publish", metavar="FOLDER", help="on exit, copy the keyed tables there as plain Parquet")
     return parser
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # Codes as the tracking clients send them.
 LOGIN_EVENT = "ztxx_dl"
 SIGN_UP_EVENT = "ztxx_zc"
+COURSE_VIEW_EVENT = "course_view"
+CART_EVENT = "cart_add"
+ORDER_EVENT = "order_submit"
+PAYMENT_EVENT = "order_pay"
 SUCCESS = "SUCCESS"
 SIGN_UP_SUCCESS = "注册成功"
 PLACEHOLDER_DEVICE = "0000000000000000"
@@ -55,3 +59,15 @@ def is_sign_up() -> Column:
     result, second_result = F.col("event_target_spare1"), F.col("event_target_spare2")
     succeeded = result.isin(SUCCESS, SIGN_UP_SUCCESS) | (second_result == SUCCESS)
     return is_sign_up_attempt() & succeeded.eqNullSafe(True)
+
+
+def is_payment() -> Column:
+    """Whether the event is a successful payment. Never null."""
+    return F.col("event_id").eqNullSafe(PAYMENT_EVENT) & F.col("extend7").eqNullSafe(SUCCESS)
+
+
+def price_cents() -> Column:
+    """The price on an order event, in hundredths; null unless it is a plain amount."""
+    price = F.col("extend3")
+    cents = (price.try_cast("decimal(11, 2)") * 100).cast("bigint")
+    return F.when(price.rlike(r"\A\d{1,9}(\.\d\d?)?\z"), cents).alias("price_cents")

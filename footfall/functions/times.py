@@ -45,5 +45,10 @@ def start_of_period(number: Column, length: timedelta) -> Column:
     return _epoch() + number * F.lit(length)
 
 
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def _epoch() -> Column:
     return F.expr("timestamp_ntz '1970-01-01 00:00:00'")

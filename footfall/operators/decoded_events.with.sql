@@ -47,6 +47,14 @@ message_rows AS (
     LEFT JOIN readable_times c ON c.written = m.create_time
     LEFT JOIN readable_times u ON u.written = m.update_time
 ),
+-- The inserts, updates and deletes of each id, numbered in the order in which they apply.
+feed_changes AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY record_time, topic, partition_id, record_offset, element_no
+    ) AS change_no
+    FROM message_rows
+    WHERE change_type IN ('INSERT', 'UPDATE', 'DELETE') AND id IS NOT NULL
+),
 -- The first rows of the messages and the rows of the history, with what they mean.
 all_events AS (
     SELECT *, CAST(event_time AS DATE) AS event_date,

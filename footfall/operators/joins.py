@@ -28,17 +28,18 @@ def join_on_few_keys(
     keys: Sequence[str],
     spread_by: Column,
     broadcast_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join for ``keys`` with so few values that a shuffle on them would idle most tasks.
+    """An inner or left join on ``keys`` with so few values that a shuffle on them would idle most tasks.
 
     A ``lookup`` of at most ``broadcast_rows`` rows is broadcast. A larger one is repeated under
     several salts, and each of ``rows`` picks its salt from ``spread_by``.
     """
     if lookup.offset(broadcast_rows).isEmpty():
-        return rows.join(F.broadcast(lookup), list(keys))
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, piece_sizes: Sequence[int] = (10**9, 10**4)) -> DataFrame:

@@ -52,10 +52,10 @@ def with_running(
     def run_over(window: Callable[[Running], WindowSpec]) -> dict[str, Column]:
         return {name: m.combine(name).over(window(m)) for name, m in measures.items()}
 
-    carried = summaries.withColumns({**run_over(other_blocks), "_is_row": F.lit(False)})
+    carried = summaries.withColumns(run_over(other_blocks)).dropna("all", subset=list(measures))
     return (
         rows.withColumn("_is_row", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
+        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         .withColumns(run_over(own_block))
         .where("_is_row")
         .drop("_block", "_is_row")

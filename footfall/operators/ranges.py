@@ -1,4 +1,4 @@
-"""Summaries of the points that lie in a time range around each anchor, without pairing the two."""
+"""As-of and range joins of points to anchors in time, which never pair the two."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -15,48 +15,62 @@ BLOCK = timedelta(minutes=30)
 _OPEN, _POINT, _CLOSE = range(3)
 
 
+def as_of(anchors: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each anchor with ``latest``: its key's last point at or before its ``event_time``, or null.
+
+    ``points`` holds one row per key and ``event_time``; ``latest`` is a struct of that time and the
+    point's other columns.
+    """
+    marks = anchors.withColumns({"_at": F.col("event_time"), "_side": F.lit(_CLOSE)})
+    return _scan(marks, points, keys, latest=Running(F.max, F.col("_point"))).select(*anchors.columns, "latest")
+
+
 def summarize_ranges(
     anchors: DataFrame,
     points: DataFrame,
     keys: Sequence[str],
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
+    weights: Sequence[str] = ("events",),
 ) -> DataFrame:
     """For each anchor, the key's points from ``before`` it to ``after`` it, both ends included.
 
-    ``anchors`` has the ``keys`` and ``event_time``; ``points`` has these, a weight ``events`` and
-    any other columns. Both hold one row per key and time. The result has the anchor's columns,
-    ``events`` (the summed weight), and ``first`` and ``last``: the earliest and the latest point as
-    structs, null if the range is empty.
+    Both inputs hold one row per key and ``event_time``. The result has the anchor's columns, the sum
+    of each of the points' ``weights``, and ``first`` and ``last``: the earliest and the latest point
+    as structs, null if the range is empty.
 
     The ends of each range are placed among the points in time order. A running sum read at both
     ends gives the weight, so the work is linear however many points a range holds.
     """
     time, side = F.col("event_time"), F.col("_side")
-    details = [name for name in points.columns if name not in (*keys, "event_time")]
-    ends = F.array(
-        F.struct((time - F.lit(before)).alias("_at"), F.lit(_OPEN).alias("_side")),
-        F.struct((time + F.lit(after)).alias("_at"), F.lit(_CLOSE).alias("_side")),
-    )
-    timeline = points.select(
-        *keys, time.alias("_at"), F.lit(_POINT).alias("_side"), F.struct(time, *details).alias("_point")
-    ).unionByName(anchors.select(*keys, time, F.inline(ends)), allowMissingColumns=True)
-    scanned = with_running(
-        timeline,
+    opens, closes = time - F.lit(before), time + F.lit(after)
+    ends = F.explode(F.create_map(F.lit(_OPEN), opens, F.lit(_CLOSE), closes)).alias("_side", "_at")
+    scanned = _scan(
+        anchors.select("*", ends),
+        points,
         keys,
-        ["_at", "_side"],
-        period_no(F.col("_at"), BLOCK),
-        so_far=Running(F.sum, F.coalesce("_point.events", F.lit(0))),
         last=Running(F.max, F.col("_point")),
         first=Running(F.min, F.col("_point"), backward=True),
+        **{name: Running(F.sum, F.coalesce(F.col("_point")[name], F.lit(0))) for name in weights},
+    )
+    ranges = scanned.groupBy(*anchors.columns).agg(
+        *(F.sum(F.when(side == _CLOSE, F.col(name)).otherwise(-F.col(name))).alias(name) for name in weights),
+        F.max(F.when(side == _OPEN, F.col("first"))).alias("first"),
+        F.max(F.when(side == _CLOSE, F.col("last"))).alias("last"),
     )
-    ranges = (
-        scanned.where(side != _POINT)
-        .groupBy(*keys, "event_time")
-        .agg(
-            F.sum(F.when(side == _CLOSE, F.col("so_far")).otherwise(-F.col("so_far"))).alias("events"),
-            F.max(F.when(side == _OPEN, F.col("first"))).alias("first"),
-            F.max(F.when(side == _CLOSE, F.col("last"))).alias("last"),
-        )
+    has_points = F.col("last.event_time") >= opens
+    return ranges.withColumns({end: F.when(has_points, F.col(end)) for end in ("first", "last")})
+
+
+def _scan(marks: DataFrame, points: DataFrame, keys: Sequence[str], **measures: Running) -> DataFrame:
+    """The ``marks``, placed by ``_at`` and ``_side``, with ``measures`` run over each key's ``_point`` structs."""
+    details = [name for name in points.columns if name not in (*keys, "event_time")]
+    packed = points.select(
+        *keys,
+        F.col("event_time").alias("_at"),
+        F.lit(_POINT).alias("_side"),
+        F.struct("event_time", *details).alias("_point"),
     )
-    return ranges.withColumns({end: F.when(F.col("events") > 0, F.col(end)) for end in ("first", "last")})
+    timeline = marks.unionByName(packed, allowMissingColumns=True)
+    scanned = with_running(timeline, keys, ["_at", "_side"], period_no(F.col("_at"), BLOCK), **measures)
+    return scanned.where(F.col("_side") != _POINT)

@@ -3,33 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.decode import accepted, decode_elements
-from footfall.schemas import EVENT_FIELDS, RECORD_FIELDS, RECORD_KEY
+from footfall.operators.changes import CHANGE_TYPES, decode_changes, is_delete, last_changes
+from footfall.operators.decode import decode_elements
+from footfall.schemas import EVENT_FIELDS, RECORD_FIELDS
 from footfall.sinks.files import replace_table
 from footfall.sources.tables import read_messages, read_table
 from footfall.storage import new_folder
 
-CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
-
 
 def merge_changes(history: DataFrame, records: DataFrame) -> DataFrame:
     """The current row of each id: its last change unless that deletes it, else its latest stored row.
 
     Stored rows and changes are versions of an id in one order, so the merge is a single aggregate
-    without a join. A stored row has a null ``change`` and thereby sorts before every change.
+    without a join. A stored row has no place in the log and thereby sorts before every change.
     """
-    change = F.struct("record_time", *RECORD_KEY, "element_no", "change_type").alias("change")
-    changes = accepted(decode_elements(records)).where(F.col("change_type").isin(*CHANGE_TYPES))
-    others = [name for name in EVENT_FIELDS if name not in ("id", "update_time")]
-    return (
-        history.unionByName(changes.select(*EVENT_FIELDS, change), allowMissingColumns=True)
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(F.struct("change", "update_time", *others)).alias("current"))
-        .select("id", "current.*")
-        .where(~F.col("change.change_type").eqNullSafe("DELETE"))
-        .select(*EVENT_FIELDS)
-    )
+    by_precedence = ["update_time", *(name for name in EVENT_FIELDS if name != "update_time")]
+    stored = history.where(F.col("id").isNotNull()).select(*by_precedence)
+    versions = stored.unionByName(decode_changes(records), allowMissingColumns=True)
+    return last_changes(versions).where(~is_delete()).select(*EVENT_FIELDS)
 
 
 def unmergeable(records: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.messages import STRING_MARK, parse_message, unmark
-from footfall.functions.times import parse_time
+from footfall.functions.times import MICROS_PER_SECOND, micros_between, parse_time
 from footfall.operators.decode import accepted, classify, decode_elements, rejected
 from footfall.schemas import EVENT_FIELDS, RECORD_KEY, TIME_FIELDS
 from footfall.sinks.files import replace_table
-from footfall.sources.tables import read_messages
+from footfall.sources.tables import read_messages, read_table
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -58,6 +58,32 @@ def _row_shapes(records: DataFrame) -> DataFrame:
     )
 
 
+def resends(records: DataFrame) -> DataFrame:
+    """Per topic and day of first sending, the distinct messages and the further copies of them in the log.
+
+    Messages are told apart by a digest, so their text is never shuffled.
+    """
+    value, extra = F.col("record_value"), F.col("copies") - 1
+    longest = F.max(micros_between(F.col("first_time"), F.col("last_time"))) / MICROS_PER_SECOND
+    return (
+        records.where(value != "")
+        .groupBy("topic", F.unhex(F.sha2(value, 256)), F.octet_length(value).alias("bytes"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("record_time").alias("first_time"),
+            F.max("record_time").alias("last_time"),
+        )
+        .groupBy("topic", F.col("first_time").cast("date").alias("record_date"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(extra > 0).alias("resent_messages"),
+            F.sum(extra).alias("extra_records"),
+            F.sum(extra * F.col("bytes")).alias("extra_bytes"),
+            longest.alias("longest_resend_seconds"),
+        )
+    )
+
+
 def decode_all_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of each change message, not only the first, with its place in the log and the message."""
     elements = accepted(decode_elements(read_messages(spark, data_dir)))
@@ -73,3 +99,8 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where message rows depart from the event schema each day, which decoding would turn into nulls."""
     return schema_drift(read_messages(spark, data_dir))
+
+
+def resent_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often producers send the very same message again, and how long after, to size a deduplication."""
+    return resends(read_table(spark, data_dir, "event_messages"))

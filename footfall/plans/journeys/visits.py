@@ -2,13 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import most_frequent
 from footfall.functions.events import has_text, has_time, is_login
+from footfall.functions.times import floor_div, period_no, start_of_period
 from footfall.operators.sessions import SESSION_GAP, event_spans, merge_spans
 from footfall.sources.tables import read_table
 
+MINUTE = timedelta(minutes=1)
+
 
 def visits(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session of a device, with its length, its first and last kind of event, and its logins."""
@@ -27,6 +31,36 @@ def visits(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return merge_spans(spans, "device_id", gap, measures)
 
 
+def hourly_concurrency(sessions: DataFrame) -> DataFrame:
+    """For each hour, the ``visits`` open in it, the most in one minute, and the first minute with that many.
+
+    A visit is open from the minute of its first event through that of its last. In each of its
+    hours it adds one where it opens and takes one away where it closes, so a running sum over at
+    most 61 totals gives the hour's course.
+    """
+    opens, closes = (period_no(F.col(name), MINUTE) for name in ("session_start", "session_end"))
+    hour, step = F.col("hour"), F.col("step")
+    steps = F.create_map(F.greatest(opens, hour * 60), F.lit(1), F.least(closes + 1, (hour + 1) * 60), F.lit(-1))
+    return (
+        sessions.withColumn("hour", F.explode(F.sequence(floor_div(opens, 60), floor_div(closes, 60))))
+        .select(start_of_period(hour * 60, MINUTE).alias("hour_start"), F.explode(steps).alias("minute", "step"))
+        .groupBy("hour_start", "minute")
+        .agg(F.sum(step).alias("change"), F.count_if(step > 0).alias("opened"))
+        .withColumn("open", F.sum("change").over(Window.partitionBy("hour_start").orderBy("minute")))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("opened").alias("visits"),
+            F.max("open").alias("peak_visits"),
+            start_of_period(most_frequent(F.col("minute"), F.col("open")), MINUTE).alias("peak_minute"),
+        )
+    )
+
+
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of each device; a pause of more than 30 minutes starts a new one."""
     return visits(read_table(spark, data_dir, "event_history"))
+
+
+def concurrent_visits_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak number of visits open at once in each hour, for sizing the service."""
+    return hourly_concurrency(visits(read_table(spark, data_dir, "event_history")))

@@ -65,13 +65,17 @@ def first_contacts(events: DataFrame) -> DataFrame:
 def fit_propensity(contacts: DataFrame) -> PipelineModel:
     """A ridge logistic regression on the hashed traits.
 
+    Equal contacts become one weighted case, so the passes of the fit do not grow with the devices.
     One traitless case of each outcome is added (Laplace smoothing), so that the model is defined
     even if the contacts lack an outcome.
     """
-    smoothing = local_frame(contacts.sparkSession, [([], 0.0), ([], 1.0)], "traits array<string>, label double")
-    cases = contacts.select("traits", F.col("signed_up").cast("double").alias("label")).union(smoothing.coalesce(1))
+    schema = "traits array<string>, label double, count bigint"
+    smoothing = local_frame(contacts.sparkSession, [([], 0.0, 1), ([], 1.0, 1)], schema)
+    observed = contacts.groupBy("traits", F.col("signed_up").cast("double").alias("label")).count()
+    cases = checkpointed(observed.union(smoothing.coalesce(1)))
+    penalty = RIDGE_PENALTY / cases.agg(F.sum("count")).first()[0]
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(regParam=RIDGE_PENALTY / cases.count(), standardization=False, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     return Pipeline(stages=[hashing, regression]).fit(cases)
 
 

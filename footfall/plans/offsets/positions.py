@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_on_few_keys
-from footfall.schemas import PARTITION_KEY, POSITION_KEY, RECORD_FIELDS
+from footfall.operators.offsets import value_bytes
+from footfall.schemas import PARTITION_KEY, POSITION_KEY, RECORD_FIELDS, RECORD_KEY
 from footfall.sinks.offset_store import FolderOffsetStore, OffsetStore
 from footfall.sources.tables import read_table, read_whole_log
 from footfall.storage import new_folder
@@ -52,6 +53,27 @@ def measure_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def releasable(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per partition, the records and bytes below ``keep_from``, the position of its ``slowest_group``.
+
+    A partition in which no group has a position releases nothing, since nobody is known to have read it.
+    """
+    position = F.struct(F.coalesce("next_offset", F.lit(0)).alias("keep_from"), F.col("groupid").alias("slowest_group"))
+    slowest = positions.groupBy(*PARTITION_KEY).agg(F.min(position).alias("lowest")).select(*PARTITION_KEY, "lowest.*")
+    sizes = records.select(*RECORD_KEY, value_bytes().alias("bytes"))
+    is_read = F.col("record_offset") < F.col("keep_from")
+    return (
+        join_on_few_keys(sizes, slowest, PARTITION_KEY, spread_by=F.col("record_offset"), how="left")
+        .groupBy(*slowest.columns)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("bytes").alias("value_bytes"),
+            F.count_if(is_read).alias("releasable_records"),
+            F.sum(F.when(is_read, F.col("bytes")).otherwise(0)).alias("releasable_bytes"),
+        )
+    )
+
+
 def apply_commits(store: OffsetStore, commits: DataFrame) -> None:
     """Set each position to the end of its last commit, even if that lies before the stored one."""
     last_commits = commits.groupBy(*POSITION_KEY).agg(
@@ -70,6 +92,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lag(read_whole_log(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"))
 
 
+def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each log partition all its consumer groups have read, and which group holds back the rest."""
+    return releasable(read_whole_log(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"))
+
+
 def offset_store_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the reported commits to a copy of the offset store, and return the store."""
     store = FolderOffsetStore(spark, output_dir or new_folder(spark, "offset-store"))

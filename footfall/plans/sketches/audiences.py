@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_date, has_text, has_time
+from footfall.functions.times import week_start
 from footfall.sinks.files import replace_table
 from footfall.sources.tables import read_table
 from footfall.storage import checkpointed
@@ -24,7 +25,7 @@ def daily_device_sketches(events: DataFrame) -> DataFrame:
 def devices_by_period(sketches: DataFrame) -> DataFrame:
     """Events and estimated devices of each theme per day, per week from Monday, and overall."""
     day = F.col("event_date")
-    starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "all": F.lit(None)}
+    starts = {"day": day, "week": week_start(day), "all": F.lit(None)}
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period_start"))
@@ -49,6 +50,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
         sketches.toDF("theme_a", "sketch_a")
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "theme_a")
         .withColumn("themes", sketches.agg(F.collect_list("event_theme")).scalar())
         .withColumn("theme_b", F.explode(later_themes))
         .join(sketches.toDF("theme_b", "sketch_b"), "theme_b")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.delimited import NULL_MARK
 from footfall.functions.times import floor_div
 from footfall.operators.joins import attach
 from footfall.schemas import TEAM_KEY
 from footfall.sources.tables import read_table
-from footfall.sources.text import NULL_MARK, parse_group_lines
+from footfall.sources.text import parse_group_lines
 
 MONTH_PATTERN = r"\A(?!0000)\d{4}(0[1-9]|1[0-2])\z"
 

@@ -27,6 +27,23 @@ def reconcile(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_logins(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Each day's stored ``login_on_num`` and ``sign_up_num``, each followed by its recount from ``events``."""
+    agree = (F.col("login_on_num") == F.col("login_on")) & (F.col("sign_up_num") == F.col("sign_up"))
+    state = (
+        F.when(F.col("login_on").isNull(), "only_stored")
+        .when(F.col("login_on_num").isNull(), "only_detail")
+        .when(agree, "equal")
+        .otherwise("different")
+    )
+    return (
+        stored.unionByName(count_logins(events), allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*(F.sum(name).alias(name) for name in ("login_on_num", "login_on", "sign_up_num", "sign_up")))
+        .withColumn("state", state)
+    )
+
+
 def event_count_day_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the count per day, theme and kind of event from the detail table; a rerun replaces it."""
     counts = count_events(read_table(spark, data_dir, "event_history"))
@@ -43,3 +60,9 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts against a recount of the detail, to find lost and doubled batches."""
     stored = read_table(spark, data_dir, "stored_event_counts")
     return reconcile(stored, read_table(spark, data_dir, "event_history"))
+
+
+def login_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily logins and sign-ups against a recount of the detail."""
+    stored = read_table(spark, data_dir, "stored_login_counts")
+    return reconcile_logins(stored, read_table(spark, data_dir, "event_history"))

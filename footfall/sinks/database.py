@@ -5,67 +5,21 @@ set-based SQL and records the batch's key, so the batch shows in all tables or i
 that is on record is not delivered again. Values never become part of SQL text.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.storage import new_folder, runs_on_one_machine
+from footfall.sinks.upserts import KEY_HASH, Change, Dialect
+from footfall.storage import new_folder
 
 SETTING_PREFIX = "spark.footfall.jdbc."
 DELIVERY_TABLE = "t_delivered_batch"
 STAGING_ATTEMPTS = 3
 
-# Keyed tables are matched on this digest of their key. Databases disagree on whether nulls, case
-# and trailing spaces tell keys apart; a digest does so in all of them.
-KEY_HASH = "key_hash"
-
-
-@dataclass(frozen=True)
-class Change:
-    """What a batch does to one table. A table that does not exist is created.
-
-    Without ``keys`` the rows are appended by column name. With them, there is one row per key:
-    new keys are inserted, and for known keys the other columns are replaced or, if ``additive``,
-    added to. ``column_types`` overrides the SQL types that Spark would choose.
-    """
-
-    table: str
-    rows: DataFrame
-    keys: Sequence[str] = ()
-    additive: bool = False
-    column_types: Mapping[str, str] = field(default_factory=dict)
-
-    def stored_rows(self) -> DataFrame:
-        if not self.keys:
-            return self.rows
-        return self.rows.withColumn(KEY_HASH, F.sha2(F.to_json(F.struct(*self.keys)), 256))
-
-    def stored_types(self) -> Mapping[str, str]:
-        return {**self.column_types, KEY_HASH: "CHAR(64)"} if self.keys else self.column_types
-
-    def statements(self, stage: str, quote: str) -> list[str]:
-        """The SQL that applies the staged rows, in a form common to the major databases."""
-        table, key = self.table, f"{quote}{KEY_HASH}{quote}"
-        columns = [f"{quote}{name}{quote}" for name in self.stored_rows().columns]
-        staged = ", ".join(f"s.{column}" for column in columns)
-        insert = f"INSERT INTO {table} ({', '.join(columns)}) SELECT {staged} FROM {stage} s"
-        if not self.keys:
-            return [insert]
-        assignments = ", ".join(
-            f"{column} = {f'{column} + ' if self.additive else ''}"
-            f"(SELECT s.{column} FROM {stage} s WHERE s.{key} = {table}.{key})"
-            for column in (f"{quote}{name}{quote}" for name in self.rows.columns if name not in self.keys)
-        )
-        return [
-            f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT {key} FROM {stage})",
-            f"{insert} LEFT JOIN {table} t ON t.{key} = s.{key} WHERE t.{key} IS NULL",
-        ]
-
 
 class Database:
     """A JDBC database. ``properties`` are Spark's JDBC options, such as user, password and driver."""
@@ -87,8 +41,8 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside the Spark process, for trying things out on one machine."""
-        if not runs_on_one_machine(spark):
+        """A new Derby database inside the Spark process, for trying things out in a local session."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SETTING_PREFIX}url: executors cannot reach an embedded database")
         folder = urlparse(new_folder(spark, "database")).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
@@ -117,9 +71,9 @@ class Database:
                 return False
             statements = []
             for change in changes:
-                if not session.has_table(change.table):
-                    self._create(session, change, change.table)
-                statements += change.statements(stages.enter_context(self._staged(session, change)), session.quote)
+                change = self._fit_table(session, change)
+                stage = stages.enter_context(self._staged(session, change))
+                statements += change.statements(stage, session.dialect)
             with session.transaction():
                 if batch_key is not None:
                     session.execute(f"INSERT INTO {DELIVERY_TABLE} VALUES (?)", batch_key)
@@ -132,6 +86,12 @@ class Database:
             session.execute(f"CREATE TABLE {DELIVERY_TABLE} (batch_key VARCHAR(190) NOT NULL PRIMARY KEY)")
         return session.count(f"{DELIVERY_TABLE} WHERE batch_key = ?", batch_key) > 0
 
+    def _fit_table(self, session: "_Session", change: Change) -> Change:
+        """The change as it applies to its table, which is created if it does not exist."""
+        if not session.has_table(change.table):
+            self._create(session, change, change.table)
+        return dataclasses.replace(change, hashed=session.has_table(change.table, with_column=KEY_HASH))
+
     @contextmanager
     def _staged(self, session: "_Session", change: Change) -> Iterator[str]:
         """A table with exactly the change's rows, dropped afterwards.
@@ -141,6 +101,8 @@ class Database:
         """
         stage, rows = f"t_stage_{uuid.uuid4().hex[:16]}", change.stored_rows()
         expected = rows.count()
+        # Inserts are the slow part, so bulk rows use all connections however few partitions they came in.
+        rows = rows if change.keys else rows.repartition(self.connections)
         self._create(session, change, stage)
         try:
             for _ in range(STAGING_ATTEMPTS):
@@ -160,7 +122,7 @@ class Database:
         if types := change.stored_types():
             writer.option("createTableColumnTypes", ", ".join(map(" ".join, types.items())))
         writer.save()
-        if change.keys:
+        if change.has_key_hash:
             kind = "UNIQUE INDEX" if table == change.table else "INDEX"
             session.execute(f"CREATE {kind} {table}_key ON {table} ({session.quote}{KEY_HASH}{session.quote})")
 
@@ -186,12 +148,16 @@ class _Session:
 
     def __init__(self, connection):
         self._connection = connection
-        self.quote = connection.getMetaData().getIdentifierQuoteString()
+        catalogue = connection.getMetaData()
+        self.quote = catalogue.getIdentifierQuoteString()
+        # In Derby, Spark stores text as CLOB, which cannot be compared.
+        is_derby = "Derby" in catalogue.getDatabaseProductName()
+        self.dialect = Dialect(self.quote, "CAST({} AS VARCHAR(32672))") if is_derby else Dialect(self.quote)
 
-    def has_table(self, table: str) -> bool:
+    def has_table(self, table: str, with_column: str = "%") -> bool:
         catalogue = self._connection.getMetaData()
         name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
-        found = catalogue.getTables(self._connection.getCatalog(), self._connection.getSchema(), name, None)
+        found = catalogue.getColumns(self._connection.getCatalog(), self._connection.getSchema(), name, with_column)
         with closing(found):
             return found.next()
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from footfall.functions.delimited import join_fields
 from footfall.storage import new_folder
 
 
@@ -20,6 +21,15 @@ def replace_partitions(rows: DataFrame, output_dir: str, name: str, *partition_b
     return _write(rows, f"{output_dir}/{name}", partition_by, "dynamic")
 
 
+def replace_text_table(rows: DataFrame, output_dir: str, name: str, partition_by: str) -> str:
+    """Make ``rows`` the whole content of a partitioned table of escaped warehouse text; return its path."""
+    path = f"{output_dir}/{name}"
+    line = join_fields(rows[column] for column in rows.columns if column != partition_by)
+    writer = rows.select(line.alias("line_text"), partition_by).write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy(partition_by).text(path)
+    return path
+
+
 def write_dated_text(lines: DataFrame, output_dir: str, run_date: date | None = None) -> str:
     """Write the ``line_text`` column into the folder of ``run_date`` (default today); return its path."""
     folder = f"{output_dir}/{(run_date or date.today()).isoformat()}"

@@ -74,7 +74,7 @@ class Ledger:
         """
         if self._is_committed(f"batch={batch_no}"):
             return False
-        if self.fold and len(self._current(before=batch_no)) > self.compact_every:
+        if self.fold and batch_no >= self._compacted_before() + self.compact_every:
             self.compact(before=batch_no)
         if note is not None:
             self._folder.write_text(f"_notes/{batch_no}", note)
@@ -88,7 +88,7 @@ class Ledger:
         Folders that the previous compaction superseded are removed if this object wrote them. The
         delay lets reads that are under way finish.
         """
-        previous = max(self._numbers("before"), default=0)
+        previous = self._compacted_before()
         if before <= previous:
             return
         rows = self.read(before)
@@ -127,6 +127,9 @@ class Ledger:
         batches = [number for number in self._numbers("batch") if max(base, default=0) <= number < limit]
         return [f"before={number}" for number in base] + [f"batch={number}" for number in batches]
 
+    def _compacted_before(self) -> int:
+        return max(self._numbers("before"), default=0)
+
     def _numbers(self, kind: str) -> list[int]:
         markers = self._folder.matching(f"{kind}=*/{_COMMITTED}")
         return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}=")) for marker in markers)

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.operators.bounded import local_frame
 from footfall.schemas import POSITION_KEY, POSITIONS
-from footfall.sinks.database import Change, Database
+from footfall.sinks.database import Database
 from footfall.sinks.ledger import Ledger
+from footfall.sinks.upserts import Change
 from footfall.sources.logs import Positions, collect_positions
 
 OFFSET_TABLE = "t_offset"
@@ -17,6 +19,8 @@ OFFSET_TABLE = "t_offset"
 # ``last_commit_id`` names the reported commit that set the position, if one did.
 STORE_SCHEMA = f"{POSITIONS}, last_commit_id bigint"
 
+_FROM_DATABASE = {"partition": "partition_id", "offset": "next_offset"}
+
 
 class OffsetStore(ABC):
     """Positions by topic, partition and group. The last write wins, even if it moves a position back."""
@@ -64,7 +68,11 @@ class FolderOffsetStore(OffsetStore):
 
 
 class DatabaseOffsetStore(OffsetStore):
-    """The store as a database table, which the jobs of many groups can share."""
+    """The store as a database table, which the jobs of many groups can share.
+
+    The table has the columns that Kafka consumers commonly use, ``topic``, ``partition``, ``groupid``
+    and ``offset``, so an existing one can be taken over. It does not keep commit ids.
+    """
 
     def __init__(self, database: Database):
         self.spark = database.spark
@@ -73,11 +81,13 @@ class DatabaseOffsetStore(OffsetStore):
             self.replace(local_frame(self.spark, [], STORE_SCHEMA))
 
     def read(self) -> DataFrame:
-        return self._database.read(OFFSET_TABLE)
+        rows = self._database.read(OFFSET_TABLE).withColumnsRenamed(_FROM_DATABASE)
+        return rows.to(StructType.fromDDL(STORE_SCHEMA))
 
     def replace(self, rows: DataFrame) -> None:
+        rows = rows.drop("last_commit_id").withColumnsRenamed({ours: its for its, ours in _FROM_DATABASE.items()})
         searchable = {"topic": "VARCHAR(255)", "groupid": "VARCHAR(255)"}
-        self._database.deliver([Change(OFFSET_TABLE, rows, POSITION_KEY, column_types=searchable)])
+        self._database.deliver([Change(OFFSET_TABLE, rows, ("topic", "partition", "groupid"), column_types=searchable)])
 
 
 def _is_exactly(name: str, values: Sequence[str]) -> Column:

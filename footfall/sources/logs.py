@@ -147,11 +147,18 @@ def from_topics(topics: Mapping[str, Mapping[str, int]]) -> Positions:
 
 
 def _from_positions(records: DataFrame, starts: Positions) -> DataFrame:
-    """The records at or after ``starts``, which are at most ``MAX_PARTITIONS`` and can be broadcast."""
-    rows = [(*partition, offset) for partition, offset in starts.items()]
+    """The records at or after ``starts``, which are at most ``MAX_PARTITIONS`` and can be broadcast.
+
+    Each topic's lowest start is also a plain filter, so that Parquet skips what was consumed long ago.
+    """
+    offset = F.col("record_offset")
+    for topic, offsets in by_topic(starts).items():
+        has_start = (F.col("topic") == topic) & F.col("partition_id").isin(*map(int, offsets))
+        records = records.where(~has_start | (offset >= min(offsets.values())))
+    rows = [(*partition, start) for partition, start in starts.items()]
     first = local_frame(records.sparkSession, rows, "topic string, partition_id bigint, start_offset bigint")
     return (
         records.join(F.broadcast(first), list(PARTITION_KEY), "left")
-        .where(F.col("record_offset") >= F.coalesce("start_offset", "record_offset"))
+        .where(offset >= F.coalesce("start_offset", offset))
         .select(*RECORD_FIELDS)
     )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from footfall.schemas import GROUP_FIELDS
-
-FIELD_SEPARATOR = "\x01"
-NULL_MARK = "\\N"
+from footfall.functions.delimited import FIELD_SEPARATOR, split_fields
+from footfall.operators.bounded import local_frame
+from footfall.schemas import GROUP_FIELDS, TEAM_KEY
+from footfall.storage import Folder
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +15,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).toDF("line_text")
 
 
+def read_text_table(spark: SparkSession, path: str, schema: str, partition_schema: str) -> DataFrame:
+    """A partitioned table of escaped text, as ``sinks.files.replace_text_table`` writes it."""
+    if not Folder(spark, path).matching("*=*"):
+        return local_frame(spark, [], f"{schema}, {partition_schema}")
+    lines = spark.read.schema(f"value string, {partition_schema}").text(path)
+    fields = [
+        F.get("fields", place).cast(field.dataType).alias(field.name)
+        for place, field in enumerate(StructType.fromDDL(schema))
+    ]
+    return lines.withColumn("fields", split_fields(F.col("value"))).select(*fields, *lines.columns[1:])
+
+
 def parse_group_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the seven group fields and ``field_count``.
 
@@ -23,3 +36,8 @@ def parse_group_lines(lines: DataFrame) -> DataFrame:
     fields = F.split("line_text", FIELD_SEPARATOR, -1)
     named = {name: F.get(fields, place) for place, name in enumerate(GROUP_FIELDS)}
     return lines.withColumns({**named, "field_count": F.size(fields)}).drop("line_text")
+
+
+def team_members(member_lines: DataFrame) -> DataFrame:
+    """The distinct teams of each ``employee_id`` in each ``year_month``."""
+    return parse_group_lines(member_lines).select("employee_id", "year_month", *TEAM_KEY).distinct()

@@ -1,9 +1,9 @@
 """Jobs that count an account's events in a time range around some of its other events.
 
 Spark's stream-stream join would emit every pair, and needs a watermark that drops late events.
-These jobs keep the events in a history table instead, and recompute the results around each new
-event. At the rim of that neighbourhood a result may miss some events. This is harmless: more events
-can only raise a count and bring a first time forward, so the result table keeps the extremes.
+These jobs keep the events in a history table instead. A batch recomputes and writes only the results
+whose range holds one of its events. More events can only raise a count and bring a first time
+forward, so of a result's entries the table keeps the extremes.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,9 @@ from footfall.sources.tables import stream_messages
 from footfall.streaming.history import on_same_days
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
 
+ALERT_FAILURES = 5
+ALERT_PERIOD = timedelta(minutes=10)
+
 HISTORY_KEY = ("event_subject", "event_time")
 HISTORY_SCHEMA = "event_subject string, event_time timestamp_ntz, anchors bigint, events bigint"
 
@@ -58,7 +61,7 @@ class RangeCount:
             history.write(history.fold(batch.rows), batch.number)
             news = history.batch(batch.number)
             nearby = self._nearby(history.entries(before=batch.number), news)
-            results.write(self._count(history.fold(news.unionByName(nearby))), batch.number)
+            results.write(self._changed_results(nearby, news), batch.number)
 
         stream = (
             decode_first(records, [*HISTORY_KEY, *ACCOUNT_FIELDS])
@@ -77,12 +80,17 @@ class RangeCount:
         recent = on_same_days(stored, news, "event_time", "event_time", reach).withColumn("period", period)
         return attach(recent, wanted.distinct(), wanted.columns, "left_semi").drop("period")
 
-    def _count(self, history: DataFrame) -> DataFrame:
-        anchors = history.where(F.col("anchors") > 0).select(*HISTORY_KEY)
-        points = history.where(F.col("events") > 0).select(*HISTORY_KEY, "events")
+    def _changed_results(self, nearby: DataFrame, news: DataFrame) -> DataFrame:
+        """The results of the new anchors, and of the stored ones that have a new event in range."""
+        marked = news.withColumns({"new_anchors": F.col("anchors"), "new_events": F.col("events")})
+        history = add_up(HISTORY_KEY)(marked.unionByName(nearby, allowMissingColumns=True))
+        is_new = (F.col("new_anchors") == F.col("anchors")).alias("is_new")
+        anchors = history.where(F.col("anchors") > 0).select(*HISTORY_KEY, is_new)
+        weights = ("events", "new_events")
+        points = history.where(F.col("events") > 0).select(*HISTORY_KEY, *weights)
         return (
-            summarize_ranges(anchors, points, ["event_subject"], self.before, self.after)
-            .where(F.col("events") >= self.at_least)
+            summarize_ranges(anchors, points, ["event_subject"], self.before, self.after, weights)
+            .where((F.col("is_new") | (F.col("new_events") > 0)) & (F.col("events") >= self.at_least))
             .select(*HISTORY_KEY, "events", "first.event_time")
             .toDF("event_subject", self.time_column, self.count_column, self.first_column)
         )
@@ -97,8 +105,8 @@ class RangeCount:
 def alerts_job(
     records: DataFrame,
     output_dir: str | None = None,
-    failures: int = 5,
-    within: timedelta = timedelta(minutes=10),
+    failures: int = ALERT_FAILURES,
+    within: timedelta = ALERT_PERIOD,
 ) -> StreamJob:
     """Raise an alert at each failed login that makes at least ``failures`` in less than ``within``."""
     alerts = RangeCount(
@@ -130,9 +138,15 @@ def matches_job(
     return matches.job(records, output_dir)
 
 
-def stream_failed_login_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_failed_login_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    failures: int = ALERT_FAILURES,
+    within: timedelta = ALERT_PERIOD,
+) -> DataFrame:
     """An alert for each moment at which an account has had five failed logins within ten minutes."""
-    return alerts_job(stream_messages(spark, data_dir), output_dir).catch_up().result()
+    return alerts_job(stream_messages(spark, data_dir), output_dir, failures, within).catch_up().result()
 
 
 def stream_signup_login_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

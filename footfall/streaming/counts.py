@@ -15,7 +15,8 @@ from footfall.schemas import TEAM_KEY
 from footfall.sinks.ledger import add_up
 from footfall.sources.logs import of_topics
 from footfall.sources.tables import read_table, stream_messages, stream_table
-from footfall.sources.text import parse_group_lines
+from footfall.sources.text import team_members
+from footfall.storage import materialized
 from footfall.streaming.offset_jobs import KEEPER_INTERVAL, KEEPER_TOPIC
 from footfall.streaming.runner import StreamJob, table_job
 
@@ -60,10 +61,11 @@ def word_count_job(
 def team_counts_job(events: DataFrame, member_lines: DataFrame, output_dir: str | None = None) -> StreamJob:
     """Keep the daily consultation events of each team, by the advising employee's teams that month.
 
-    Events of an employee without a team that month count under a null team.
+    Events of an employee without a team that month count under a null team. The member lines are
+    parsed once, when the job starts.
     """
     keys = ["event_date", *TEAM_KEY]
-    members = parse_group_lines(member_lines).select("employee_id", "year_month", *TEAM_KEY).distinct()
+    members = materialized(team_members(member_lines), "team-members")
 
     def count_teams(consultations: DataFrame) -> DataFrame:
         return (

@@ -120,7 +120,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     ]
     days = [START.date(), START.date() + timedelta(days=7), date(2020, 2, 29)]
     return {
-        "event_history": history + history[:1] * 450 + pick.sample(history, 60),
+        "event_history": history + history[:1] * 450 + pick.sample(history, 60) + _odd_sales(random.Random(seed)),
         "event_messages": event_log,
         "text_messages": text_log,
         "consumer_offsets": [(*key, offset) for key, offset in positions.items()],
@@ -181,6 +181,18 @@ def _odd_event(pick: random.Random) -> dict:
     }
 
 
+def _odd_sales(pick: random.Random) -> list:
+    def sale() -> dict:
+        return _odd_event(pick) | {
+            "event_id": pick.choice(["course_view", "cart_add", "order_submit", "order_pay", "order_pay"]),
+            "extend3": pick.choice([None, "", "799.00", "799", "0.5", "-1", "1e3", " 5", "free", "9" * 30]),
+            "extend7": pick.choice([None, "FAIL", "SUCCESS", "SUCCESS"]),
+        }
+
+    sales = [event_row(sale()) for _ in range(400)]
+    return sales + sales[:40]
+
+
 def _odd_message(pick: random.Random, event: dict) -> str:
     written = str(event["event_time"])
     dirt = [

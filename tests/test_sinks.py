@@ -12,9 +12,11 @@ from footfall.plans.teams.lines import archive_lines
 from footfall.plans.totals.database_load import database_sink_load
 from footfall.plans.totals.lateness import build_daily_figures, restate_daily_figures
 from footfall.schemas import TEXT_FIELDS
-from footfall.sinks.database import Change, Database
+from footfall.sinks.database import Database
 from footfall.sinks.event_tables import database_overview, deliver_events
 from footfall.sinks.ledger import Ledger, add_up
+from footfall.sinks.offset_store import DatabaseOffsetStore
+from footfall.sinks.upserts import Change
 from footfall.sources.logs import FileLog
 from footfall.streaming.event_job import event_job
 from tests.compare import assert_same_rows, rows_of
@@ -85,6 +87,34 @@ def test_database_totals_add_up_by_exact_key(spark, database):
     assert_same_rows(database.read(EVENT_COUNTS.name).select("event_theme", "count"), zip(themes, [2] * 5 + [1] * 2))
 
 
+def create_table(database, definition, *rows):
+    with database._connect() as session:
+        session.execute(f"CREATE TABLE {definition}")
+        session.execute(f"INSERT INTO {definition.split()[0]} VALUES {', '.join(rows)}")
+
+
+def test_totals_made_elsewhere_are_added_to_by_their_own_key(spark, database):
+    key = '"event_date", "event_theme", "event_id"'
+    columns = '"event_date" DATE, "event_theme" VARCHAR(40), "event_id" VARCHAR(40), "count" BIGINT'
+    stored = ["('2024-03-10', 'home', 'view', 10)", "('2024-03-10', NULL, 'view', 20)"]
+    create_table(database, f"{EVENT_COUNTS.name} ({columns}, UNIQUE ({key}))", *stored)
+    themes = [None, "home", "home ", "o'k", "o'k "]
+    events = [{"event_time": START, "event_theme": theme, "event_id": "view"} for theme in themes]
+    for _ in range(2):
+        deliver_events(database, events_frame(spark, events), "only")
+    totals = database.read(EVENT_COUNTS.name).selectExpr("rtrim(event_theme)", "count")
+    assert_same_rows(totals, [("home", 12), (None, 21), ("o'k", 2)])
+
+
+def test_an_offset_table_made_elsewhere_is_taken_over(database):
+    key = '"topic" VARCHAR(255) NOT NULL, "partition" INT NOT NULL, "groupid" VARCHAR(255) NOT NULL'
+    definition = f't_offset ({key}, "offset" BIGINT, PRIMARY KEY ("topic", "partition", "groupid"))'
+    create_table(database, definition, "('t', 0, 'g', 9)", "('t', 1, 'g', NULL)")
+    store = DatabaseOffsetStore(database)
+    store.save("g", {("t", 0): 4, ("t", 2): 2**40})
+    assert store.load("g") == {("t", 0): 4, ("t", 1): 0, ("t", 2): 2**40}
+
+
 def test_a_failed_delivery_leaves_no_trace(database, counts):
     database.deliver([Change("t_one", counts(("a", 1))), Change("t_two", counts(("a", 1)))])
     misfit = counts(("b", 1)).toDF("name", "unknown_column")

@@ -38,6 +38,7 @@ STREAMED_TABLES = {
     "stream_login_signup_day_upsert": "event_messages",
     "stream_dedup_event_counts": "event_messages",
     "stream_device_latest_state": "event_messages",
+    "stream_event_mirror": "event_messages",
     "stream_failed_login_alerts": "event_messages",
     "stream_login_users_day": "event_messages",
     "stream_signup_login_match": "event_messages",
@@ -101,6 +102,14 @@ def test_a_late_failure_raises_an_alert_in_the_past(spark, tmp_path):
     assert_same_rows(feed.events(FAILED_LOGIN, late), [("u", at(minutes=7), 5, START), ("u", at(minutes=10), 5, late)])
 
 
+def test_an_alert_is_written_again_only_if_it_changes(spark, tmp_path):
+    feed = Feed(spark, tmp_path, alerts_job)
+    feed.events(FAILED_LOGIN, *[START] * 5, at(minutes=2))
+    feed.events(FAILED_LOGIN, at(minutes=1))
+    written = feed.job().tables["t_login_alert"].batch(1)
+    assert_same_rows(written, [("u", at(minutes=1), 6, START), ("u", at(minutes=2), 7, START)])
+
+
 def test_a_login_may_arrive_before_its_sign_up(spark, tmp_path):
     feed = Feed(spark, tmp_path, matches_job)
     assert_same_rows(feed.events(LOGIN, at(seconds=-1), at(hours=24), at(hours=24, microseconds=1)), [])
