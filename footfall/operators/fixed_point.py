@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import attach
 from footfall.storage import checkpointed, materialized
 
-STEPS_PER_CHECK = 12
-MAX_STEPS = 6000
-
 # The latest terms of the series, oldest first. The column ``settled`` sums all terms before them.
 _TERMS = [f"term_{age}" for age in range(10)]
 
+# A check needs all these columns filled.
+STEPS_PER_CHECK = len(_TERMS) + 2
+MAX_STEPS = 6000
+
 
 def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     """Each ``node`` with the ``value`` that is its ``base`` plus the weighted values that flow to it.
@@ -41,14 +42,13 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float) -> D
         state = checkpointed(state)
         weights, residual = _extrapolation(state)
         if residual * (steps + 1) <= tolerance:
-            tail = _weighted_sum(weights, [F.col(name) for name in _TERMS[:-1]])
-            return state.select("node", (F.col("settled") + tail).alias("value"))
+            return state.select("node", (F.col("settled") + _weighted_sum(weights, _TERMS[:-1])).alias("value"))
     raise ArithmeticError(f"the series has not converged after {MAX_STEPS} terms")
 
 
 def _next_term(state: DataFrame, routes: DataFrame) -> DataFrame:
     return (
-        attach(routes, state.withColumnRenamed("node", "source"), ["source"])
+        attach(routes, state.withColumnRenamed("node", "source"), ["source"], "inner")
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.expr(f"sum(own * (settled + {_TERMS[0]})) AS settled"),
@@ -81,12 +81,12 @@ def _extrapolation(state: DataFrame) -> tuple[np.ndarray, float]:
     candidates = [np.linalg.lstsq(gram[1:, 1:], gram[0, 1:])[0], np.ones(len(drops))]
 
     def worst_residual(weights: np.ndarray) -> Column:
-        residual = F.col("oldest") - _weighted_sum(weights, [F.col(name) for name in drops])
+        residual = F.col("oldest") - _weighted_sum(weights, drops)
         return F.coalesce(F.max(F.abs(residual)), F.lit(0.0))
 
     residuals = relative.agg(*map(worst_residual, candidates)).first()
     return min(zip(candidates, residuals), key=lambda candidate: candidate[1])
 
 
-def _weighted_sum(weights: np.ndarray, columns: list[Column]) -> Column:
-    return sum(column * weight for column, weight in zip(columns, weights.tolist(), strict=True))
+def _weighted_sum(weights: np.ndarray, columns: list[str]) -> Column:
+    return sum(F.col(name) * weight for name, weight in zip(columns, weights.tolist(), strict=True))

@@ -2,14 +2,13 @@
 
 Each batch adds one folder of entries, which counts only once Spark has committed it::
 
-    <table>/batch=7/     the entries of batch 7
-    <table>/before=5/    the entries of all batches before 5, already combined
+    <table>/batch=17/       the entries of batch 17
+    <table>/batches=0_15/   the entries of batches 0 to 15, combined; it supersedes their folders
 
 Nothing committed is ever changed. So a batch takes effect wholly or not at all, a replayed batch is
 recognised by its number, and a batch costs as much as its own rows rather than as the table.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,13 @@ from pyspark.sql.types import StructType
 from footfall.operators.bounded import local_frame
 from footfall.storage import Folder
 
-# Combines entries into one row per key. It keeps the schema and can be applied to its own result.
+# Combines entries into one row per key. It keeps the schema and can be applied to its own results.
 Fold = Callable[[DataFrame], DataFrame]
 
-COMPACT_EVERY = 100
+COMPACT_EVERY = 16
 
 _COMMITTED = "_SUCCESS"
+_SEED_NO = -1
 
 
 def add_up(keys: Sequence[str]) -> Fold:
@@ -40,8 +40,10 @@ def add_up(keys: Sequence[str]) -> Fold:
 class Ledger:
     """A table with a single writer. Without a ``fold`` it is append-only; with one it is keyed.
 
-    A keyed table combines its entries every ``compact_every`` batches, which bounds the folders that
-    a read opens. Combined files are sorted by ``sort_by``, so that filters on it can skip data.
+    A keyed table combines every ``compact_every`` batches into one folder, as many of those into one
+    again, and so on. The folders that a read opens, and the times that an entry is rewritten, thus
+    grow only with the logarithm of the number of batches. Combined files are sorted by ``sort_by``,
+    so that filters on it can skip data.
     """
 
     def __init__(
@@ -59,48 +61,33 @@ class Ledger:
         self.sort_by = sort_by
         self.compact_every = compact_every
         self._folder = Folder(spark, path)
-        # What this object has written, each with the last batch that it covers.
-        self._written: dict[str, int] = {}
+        # The folders and notes that this object has written, each with its batches.
+        self._written: dict[str, range] = {}
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table from ``rows``. A table that already has content is left alone."""
-        if not self._numbers("before") and not self._numbers("batch"):
-            self._commit(rows, "before=0", last_batch_no=-1)
+        if not self._committed():
+            self._commit(rows, _only(_SEED_NO))
 
     def write(self, entries: DataFrame, batch_no: int, note: str | None = None) -> bool:
         """Add a batch's entries; return False, doing nothing, if the table already has the batch.
 
         A ``note`` takes effect together with the entries.
         """
-        if self._is_committed(f"batch={batch_no}"):
+        batch = _only(batch_no)
+        if self._folder.has(f"{_name(batch)}/{_COMMITTED}"):
             return False
-        if self.fold and batch_no >= self._compacted_before() + self.compact_every:
-            self.compact(before=batch_no)
+        if self.fold and batch_no > 0 and batch_no % self.compact_every == 0:
+            self._compact(before=batch_no)
         if note is not None:
             self._folder.write_text(f"_notes/{batch_no}", note)
-            self._written[f"_notes/{batch_no}"] = batch_no
-        self._commit(entries, f"batch={batch_no}", batch_no)
+            self._remember(f"_notes/{batch_no}", batch)
+        self._commit(entries, batch)
         return True
 
-    def compact(self, before: int) -> None:
-        """Store the combined entries of all batches before the given one.
-
-        Folders that the previous compaction superseded are removed if this object wrote them. The
-        delay lets reads that are under way finish.
-        """
-        previous = self._compacted_before()
-        if before <= previous:
-            return
-        rows = self.read(before)
-        rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-        self._commit(rows, f"before={before}", before - 1)
-        for name in [name for name, last_batch_no in self._written.items() if last_batch_no < previous]:
-            self._folder.remove(name)
-            del self._written[name]
-
     def batch(self, batch_no: int) -> DataFrame:
         """The entries of one batch."""
-        return self._load([f"batch={batch_no}"])
+        return self._load([_only(batch_no)])
 
     def entries(self, before: int | None = None) -> DataFrame:
         """All entries, not yet combined; with ``before``, as that batch found them."""
@@ -113,38 +100,72 @@ class Ledger:
 
     def next_batch_no(self) -> int:
         """The lowest number that comes after every batch in the table."""
-        return max([0, *self._numbers("before"), *(number + 1 for number in self._numbers("batch"))])
+        return max((batches.stop for batches in self._committed()), default=0)
 
     def last_note(self) -> str | None:
         """The note of the latest batch, if it has one."""
-        name = f"_notes/{max(self._numbers('batch'), default=None)}"
+        latest = max((batches.start for batches in self._committed() if len(batches) == 1), default=_SEED_NO)
+        name = f"_notes/{latest}"
         return self._folder.read_text(name) if self._folder.has(name) else None
 
-    def _current(self, before: int | None) -> list[str]:
-        """The latest combined folder and the batch folders after it."""
-        limit = math.inf if before is None else before
-        base = [number for number in self._numbers("before") if number <= limit][-1:]
-        batches = [number for number in self._numbers("batch") if max(base, default=0) <= number < limit]
-        return [f"before={number}" for number in base] + [f"batch={number}" for number in batches]
-
-    def _compacted_before(self) -> int:
-        return max(self._numbers("before"), default=0)
+    def _compact(self, before: int) -> None:
+        """Combine the longest run of batches that is due: ``compact_every``, or a power of it that ends here.
 
-    def _numbers(self, kind: str) -> list[int]:
-        markers = self._folder.matching(f"{kind}=*/{_COMMITTED}")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}=")) for marker in markers)
-
-    def _is_committed(self, name: str) -> bool:
-        return self._folder.has(f"{name}/{_COMMITTED}")
-
-    def _load(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+        Superseded folders are removed if this object wrote them, but only after the square of
+        ``compact_every`` batches. The delay lets reads that are under way finish.
+        """
+        length = self.compact_every
+        while before % (length * self.compact_every) == 0:
+            length *= self.compact_every
+        run, current = range(before - length, before), self._current(before)
+        if run not in current:
+            rows = self.fold(self._load([batches for batches in current if batches.start in run]))
+            self._commit(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, run)
+        self._remove_superseded(before - self.compact_every**2)
+
+    def _remove_superseded(self, before: int) -> None:
+        current = self._current(before)
+        for name, batches in list(self._written.items()):
+            if batches.stop <= before and batches not in current:
+                self._folder.remove(name)
+                del self._written[name]
+
+    def _current(self, before: int | None) -> list[range]:
+        """The batches of each folder that no other supersedes."""
+        current: list[range] = []
+        for batches in sorted(self._committed(), key=lambda batches: (batches.start, -batches.stop)):
+            if (before is None or batches.stop <= before) and not (current and batches.start in current[-1]):
+                current.append(batches)
+        return current
+
+    def _committed(self) -> list[range]:
+        return [_batches(marker.split("/")[-2]) for marker in self._folder.matching(f"batch*=*/{_COMMITTED}")]
+
+    def _load(self, parts: Sequence[range]) -> DataFrame:
+        if not parts:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder.child, names))
+        return self.spark.read.schema(self.schema).parquet(*(self._folder.child(_name(part)) for part in parts))
 
-    def _commit(self, rows: DataFrame, name: str, last_batch_no: int) -> None:
+    def _commit(self, rows: DataFrame, batches: range) -> None:
         """Write a folder, in place of whatever an attempt that failed has left in it."""
         writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder.child(name))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder.child(_name(batches)))
+        self._remember(_name(batches), batches)
+
+    def _remember(self, name: str, batches: range) -> None:
         if self.fold:
-            self._written[name] = last_batch_no
+            self._written[name] = batches
+
+
+def _only(batch_no: int) -> range:
+    return range(batch_no, batch_no + 1)
+
+
+def _name(batches: range) -> str:
+    return f"batch={batches[0]}" if len(batches) == 1 else f"batches={batches[0]}_{batches[-1]}"
+
+
+def _batches(name: str) -> range:
+    numbers = name.partition("=")[2].split("_")
+    return range(int(numbers[0]), int(numbers[-1]) + 1)

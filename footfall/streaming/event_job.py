@@ -13,7 +13,7 @@ from footfall.sinks.database import Database
 from footfall.sinks.event_tables import deliver_events, totals_ledger
 from footfall.sinks.ledger import Ledger, add_up
 from footfall.sources.tables import read_table, stream_messages
-from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder, table_job
+from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder, table_job, write_together
 
 QUARANTINE_TABLE = "t_event_quarantine"
 
@@ -41,21 +41,19 @@ def event_job(
             tables[total.name] = totals_ledger(spark, output_dir, total)
     tables[QUARANTINE_TABLE] = Ledger(spark, f"{output_dir}/{QUARANTINE_TABLE}", f"{RECORDS}, reason string")
 
-    def write_events(events: DataFrame, batch: Batch) -> None:
-        if show:
-            for rows in (events, *(total.of(events) for total in totals)):
-                rows.show()
-        if database is not None:
-            deliver_events(database, events, batch.key, totals, detail_table)
-            return
-        tables[detail_table].write(events, batch.number)
-        for total in totals:
-            tables[total.name].write(total.of(events), batch.number)
-
     def write_batch(batch: Batch) -> None:
         with cached(batch.rows) as decoded:
-            write_events(accepted(decoded).select(*EVENT_FIELDS), batch)
-            tables[QUARANTINE_TABLE].write(rejected(decoded), batch.number)
+            events = accepted(decoded).select(*EVENT_FIELDS)
+            entries = {tables[QUARANTINE_TABLE]: rejected(decoded)}
+            if show:
+                for rows in (events, *(total.of(events) for total in totals)):
+                    rows.show()
+            if database is None:
+                tables[detail_table].write(events, batch.number)
+                entries |= {tables[total.name]: total.of(events) for total in totals}
+            else:
+                deliver_events(database, events, batch.key, totals, detail_table)
+            write_together(batch, entries)
 
     # Only the quarantine needs the raw text, so the cached batch holds it for bad records alone.
     raw_if_bad = F.when(F.col("reason").isNotNull(), F.col("record_value"))

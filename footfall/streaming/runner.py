@@ -3,10 +3,12 @@
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,6 +126,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def write_together(batch: Batch, entries: Mapping[Ledger, DataFrame]) -> None:
+    """Write a batch's entries to several tables at once. Small writes spend their time waiting, not computing."""
+    session = batch.rows.sparkSession
+    with ThreadPoolExecutor(len(entries)) as pool:
+        # Each thread gets its own copy of the stream's job group, so that stopping the stream cancels it too.
+        writes = [
+            pool.submit(inheritable_thread_target(session)(table.write), rows, batch.number)
+            for table, rows in entries.items()
+        ]
+    for write in writes:
+        write.result()
+
+
 def stop_gracefully(query: StreamingQuery, patience: timedelta = timedelta(minutes=5)) -> None:
     """Stop once the batch under way is done. Work that is cut off is replayed at the next start."""
 

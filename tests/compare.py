@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -57,6 +58,16 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame, expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join of all rows with all, no Python worker, and no window without a key."""
+    unscalable = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (ASC|DESC) "
+    assert not re.search(unscalable, plan_of(frame))
+
+
 def _order(row: tuple) -> list:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return [repr(exact), [value for value in row if isinstance(value, float)]]

@@ -71,6 +71,17 @@ def test_compaction_keeps_totals_and_removes_only_its_own_folders(open_ledger, c
     assert (tmp_path / "batch=0").exists() and not (tmp_path / "batch=1").exists()
 
 
+def test_compaction_leaves_the_seed_alone_and_copes_with_skipped_batches(open_ledger, counts):
+    ledger = open_ledger()
+    ledger.seed(counts(("a", 100)))
+    seed_files = set(ledger.entries().inputFiles())
+    numbers = [1, 3, 4, 6, 7, 9, 12, 16, 17]
+    for number in numbers:
+        ledger.write(counts(("a", number)), number)
+    assert_same_rows(open_ledger().entries(), [("a", 100), ("a", sum(numbers[:-2])), ("a", 16), ("a", 17)])
+    assert seed_files <= set(ledger.entries().inputFiles())
+
+
 def test_all_columns_reach_the_database_unchanged(spark, database):
     full = {name: f"{name} o'k \"直播\" 😀" for name in TEXT_FIELDS}
     full |= {"event_time": at(hours=1.5, microseconds=1), "target_content": "长\n" * 30_000}

@@ -4,7 +4,7 @@ import pytest
 
 from footfall.catalog import all_queries
 from footfall.sql_specs import sql_specs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_scalable_plan
 from tests.samples import write_tables
 
 QUERIES = all_queries()
@@ -19,7 +19,9 @@ def test_every_statement_belongs_to_a_documented_query():
 @pytest.mark.parametrize("name", SPECS)
 def test_typical_tables(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, data_dir), SPECS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, SPECS[name], data_dir)
+    assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize("name", SPECS)
