@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_div
 from footfall.operators.ordered import Running, with_running
-from footfall.schemas import PARTITION_KEY, RECORD_KEY
+from footfall.schemas import PARTITION_KEY
 
 # Offsets are unique in a partition, so this bounds the records of a block.
 OFFSETS_PER_BLOCK = 1 << 14
@@ -30,20 +30,34 @@ def with_records_below(marks: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``records_below`` and ``records_from``: the partition's records on either side of a mark.
 
     ``marks`` has ``topic``, ``partition_id`` and a ``record_offset`` that need not hold a record.
-    Offsets have holes, so the records are counted, in one pass for all marks.
+    Offsets have holes, so the records must be counted. Before any shuffle they are packed into one
+    bit each, 64 offsets to a word, and the marks are placed among the words.
     """
-    weighted = marks.withColumn("_weight", F.lit(0)).unionByName(
-        records.select(*RECORD_KEY, F.lit(1).alias("_weight")), allowMissingColumns=True
-    )
-    counted = with_running(
-        weighted,
+    offset, bits = F.col("record_offset"), F.col("_bits")
+    word, bit = F.shiftright(offset, 6).alias("_word"), offset.bitwiseAND(63).cast("int")
+
+    def shifted(number: int) -> Column:
+        return F.call_function("shiftleft", F.lit(number).cast("bigint"), bit)
+
+    words = records.groupBy(*PARTITION_KEY, word).agg(F.bit_or(shifted(1)).alias("_bits"))
+    in_word = F.coalesce(F.bit_count(bits), F.lit(0))
+    # A mark has no bits, so it sorts just before the word of its own offset.
+    scanned = with_running(
+        marks.select("*", word).unionByName(words, allowMissingColumns=True),
         PARTITION_KEY,
-        ["record_offset", "_weight"],
-        offset_block(),
-        records_below=Running(F.sum, F.col("_weight")),
-        records_from=Running(F.sum, F.col("_weight"), backward=True),
+        ["_word", "_bits"],
+        offset_block("_word"),
+        earlier=Running(F.sum, in_word),
+        later=Running(F.sum, in_word, backward=True),
+        next=Running(F.min, F.when(bits.isNotNull(), F.struct("_word", bits)), backward=True),
+    )
+    own_bits = F.when(F.col("next._word") == F.col("_word"), F.col("next._bits")).otherwise(0)
+    just_below = F.bit_count(own_bits.bitwiseAND(F.bitwise_not(shifted(-1))))
+    return scanned.where(bits.isNull()).select(
+        *marks.columns,
+        (F.col("earlier") + just_below).alias("records_below"),
+        (F.col("later") - just_below).alias("records_from"),
     )
-    return counted.where(F.col("_weight") == 0).drop("_weight")
 
 
 def value_bytes() -> Column:

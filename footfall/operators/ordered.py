@@ -22,7 +22,7 @@ class Running:
     row if ``inclusive``.
     """
 
-    combine: Callable[[str], Column]
+    combine: Callable[[Column | str], Column]
     value: Column
     backward: bool = False
     inclusive: bool = True
@@ -38,8 +38,8 @@ def with_running(
 
     ``block`` must not fall as ``order`` rises. Null is a key like any other.
     """
-    rows = rows.withColumns({"_block": block, **{name: m.value for name, m in measures.items()}})
-    summaries = rows.groupBy(*keys, "_block").agg(*(m.combine(name).alias(name) for name, m in measures.items()))
+    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True)})
+    slots = {f"_{name}": measure for name, measure in measures.items()}
 
     def other_blocks(measure: Running) -> WindowSpec:
         by_key = Window.partitionBy(*keys).orderBy(measure.direction("_block"))
@@ -49,16 +49,21 @@ def with_running(
         by_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *map(measure.direction, order))
         return by_block.rowsBetween(Window.unboundedPreceding, 0 if measure.inclusive else -1)
 
-    def run_over(window: Callable[[Running], WindowSpec]) -> dict[str, Column]:
-        return {name: m.combine(name).over(window(m)) for name, m in measures.items()}
-
-    carried = summaries.withColumns(run_over(other_blocks)).dropna("all", subset=list(measures))
+    carried = (
+        rows.groupBy(*keys, "_block")
+        .agg(*(m.combine(m.value).alias(slot) for slot, m in slots.items()))
+        .withColumns({slot: m.combine(slot).over(other_blocks(m)) for slot, m in slots.items()})
+        .dropna("all", subset=list(slots))
+        .withColumn("_is_row", F.lit(False))
+    )
+    # Values often repeat columns of the row, so they are computed after the shuffle.
     return (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-        .withColumns(run_over(own_block))
+        rows.unionByName(carried, allowMissingColumns=True)
+        .repartition(*keys, "_block")
+        .withColumns({slot: F.when(F.col("_is_row"), m.value).otherwise(F.col(slot)) for slot, m in slots.items()})
+        .withColumns({name: m.combine(f"_{name}").over(own_block(m)) for name, m in measures.items()})
         .where("_is_row")
-        .drop("_block", "_is_row")
+        .drop("_block", "_is_row", *slots)
     )
 
 

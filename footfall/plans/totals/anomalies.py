@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.totals import COUNT_KEY, count_events
 from footfall.sources.tables import read_table
+from footfall.storage import checkpointed
 
 BASELINE_DAYS = 7
 
@@ -40,5 +41,5 @@ def event_count_anomalies(
     drop_factor: float = 0.5,
 ) -> DataFrame:
     """Spikes and drops in the daily event counts, as after a campaign or broken tracking."""
-    counts = count_events(read_table(spark, data_dir, "event_history"))
+    counts = checkpointed(count_events(read_table(spark, data_dir, "event_history")))
     return find_anomalies(counts, min_baseline, spike_factor, drop_factor)

@@ -11,8 +11,9 @@ from footfall.operators.bounded import collect_at_most, local_frame
 from footfall.operators.components import connected_components
 from footfall.operators.fixed_point import solve_fixed_point
 from footfall.operators.joins import attach, join_on_few_keys, repeat_rows
+from footfall.operators.offsets import with_records_below
 from footfall.operators.ordered import Running, with_running
-from footfall.operators.ranges import summarize_ranges
+from footfall.operators.ranges import as_of, summarize_ranges
 from tests.compare import assert_same_rows
 from tests.samples import at
 
@@ -39,6 +40,28 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_size):
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
+def test_records_are_counted_on_either_side_of_any_offset(spark):
+    pick = random.Random(0)
+    places = [base + step for base in (0, 2**20, 2**40) for step in range(-130, 130)]
+    offsets = {*pick.sample(places, 300), *range(64)} - {*range(64, 128)}
+    schema = "topic string, partition_id bigint, record_offset bigint"
+    marks = local_frame(spark, [("t", 0, place) for place in places * 2] + [("t", 1, 5)], schema)
+    counted = with_records_below(marks, local_frame(spark, [("t", 0, offset) for offset in offsets], schema))
+    below = {place: sum(offset < place for offset in offsets) for place in places}
+    expected = [("t", 0, place, below[place], len(offsets) - below[place]) for place in places * 2]
+    assert_same_rows(counted, [*expected, ("t", 1, 5, 0, 0)])
+
+
+def test_as_of_takes_the_last_point_at_or_before_each_anchor(spark):
+    points = [("a", at(days=day), f"point {day}") for day in (1, 3)]
+    anchors = [("a", at(days=day), f"anchor {day}") for day in (0, 1, 2, 2, 9)] + [("b", at(days=9), "other")]
+    schema = "name string, event_time timestamp_ntz, tag string"
+    frames = (local_frame(spark, rows, schema) for rows in (anchors, points))
+    first, second = (point[1:] for point in points)
+    latest = [None, first, first, first, second, None]
+    assert_same_rows(as_of(*frames, ["name"]), [(*anchor, point) for anchor, point in zip(anchors, latest)])
+
+
 def test_ranges_include_both_ends(spark):
     pick = random.Random(0)
     grid = [(name, at(minutes=10 * step)) for name in "ab" for step in range(60)]
