@@ -50,5 +50,15 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def instant_in(zone: str, time: Column) -> Column:
+    """The instant at which the clocks of ``zone`` show ``time``; an hour later if they skip it."""
+    return F.timestamp_micros(micros_between(_epoch(), F.convert_timezone(F.lit(zone), F.lit("UTC"), time)))
+
+
+def clock_in(zone: str, instant: Column) -> Column:
+    """The inverse of ``instant_in``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), start_of_period(F.unix_micros(instant), MICROSECOND))
+
+
 def _epoch() -> Column:
     return F.expr("timestamp_ntz '1970-01-01 00:00:00'")

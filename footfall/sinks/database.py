@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from footfall.functions.times import clock_in, instant_in
 from footfall.sinks.upserts import KEY_HASH, Change, Dialect
 from footfall.storage import new_folder
 
@@ -31,6 +32,9 @@ class Database:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        # JDBC passes a time as the instant at which the machine's clock shows it. Spark allows for that
+        # with some databases only, so zoneless times are converted here.
+        self._zone = spark._jvm.java.time.ZoneId.systemDefault().toString()
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -50,8 +54,9 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table or a parenthesised query, over one connection. Filters are pushed to the database."""
-        reader = self.spark.read.option("preferTimestampNTZ", True)
-        return reader.jdbc(self.url, table, properties=self.properties).drop(KEY_HASH)
+        rows = self.spark.read.jdbc(self.url, table, properties=self.properties).drop(KEY_HASH)
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return rows.withColumns({name: clock_in(self._zone, rows[name]) for name in times})
 
     def has_table(self, table: str) -> bool:
         with self._connect() as session:
@@ -127,6 +132,8 @@ class Database:
             session.execute(f"CREATE {kind} {table}_key ON {table} ({session.quote}{KEY_HASH}{session.quote})")
 
     def _insert(self, rows: DataFrame, table: str) -> None:
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        rows = rows.withColumns({name: instant_in(self._zone, rows[name]) for name in times})
         self._writer(rows, table).option("numPartitions", self.connections).mode("append").save()
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:

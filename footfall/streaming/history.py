@@ -1,13 +1,11 @@
 """Finding the part of a job's stored history that a batch can affect."""
 
-import operator
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import period_no, start_of_period
+from footfall.functions.times import period_no
 
 DAY = timedelta(days=1)
 
@@ -27,11 +25,12 @@ def on_same_days(stored: DataFrame, news: DataFrame, start: str, end: str, reach
     days = sorted(day for (day,) in news.select(F.explode(reached)).distinct().take(MAX_DAYS + 1))
     if len(days) > MAX_DAYS:
         return stored
-    overlaps = [
-        (F.col(end) >= start_of_period(F.lit(first), DAY)) & (F.col(start) < start_of_period(F.lit(last + 1), DAY))
-        for first, last in _runs(days)
-    ]
-    return stored.where(reduce(operator.or_, overlaps, F.lit(False)))
+    overlaps = (f"{end} >= {_midnight(first)} AND {start} < {_midnight(last + 1)}" for first, last in _runs(days))
+    return stored.where(" OR ".join(overlaps) or "false")
+
+
+def _midnight(day_no: int) -> str:
+    return f"CAST(date_from_unix_date({day_no}) AS timestamp_ntz)"
 
 
 def _runs(numbers: list[int]) -> list[tuple[int, int]]:

@@ -91,6 +91,22 @@ def test_all_columns_reach_the_database_unchanged(spark, database):
     assert_same_rows(database.read(DETAIL_TABLE), map(event_row, events))
 
 
+@pytest.fixture
+def machine_in_asia(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Shanghai"))
+    yield
+    zones.setDefault(original)
+
+
+def test_the_zone_of_the_machine_does_not_shift_stored_times(spark, machine_in_asia, database):
+    events = [{"event_time": at(hours=22.5, microseconds=1)}, {"event_time": at(hours=-0.5)}]
+    deliver_events(database, events_frame(spark, events), "only")
+    assert_same_rows(database.count_by_date(DETAIL_TABLE, "event_time"), [(START.date(), 2)])
+    assert_same_rows(database.read(DETAIL_TABLE), map(event_row, events))
+
+
 def test_database_totals_add_up_by_exact_key(spark, database):
     themes = [None, "", "null", "home", "home ", "Home", "o'k"]
     for key, batch in {"first": themes[:5], "second": themes}.items():
