@@ -1,12 +1,10 @@
 """The messages read as a change feed: inserts, updates and deletes of the rows that ``id`` names."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import period_no
 from footfall.operators.decode import decode_elements
 from footfall.schemas import EVENT_FIELDS, RECORD_KEY
 
@@ -29,17 +27,12 @@ def is_delete() -> Column:
     return F.col("change_type").eqNullSafe("DELETE")
 
 
-def change_block() -> Column:
-    """The block of a change, for ``operators.ordered``."""
-    return period_no(F.col("record_time"), timedelta(minutes=10))
-
-
 def decode_changes(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per change, with the columns of ``CHANGE_SCHEMA`` and the ``fields``, which must include ``id``."""
     return decode_elements(records, fields).where(is_change()).select(*CHANGE_ORDER, "change_type", *fields)
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """The last change of each id, even if it is a delete. The other columns decide ties, left to right."""
-    others = [name for name in changes.columns if name not in ("id", *CHANGE_ORDER)]
-    return changes.groupBy("id").agg(F.max(F.struct(*CHANGE_ORDER, *others)).alias("last")).select("id", "last.*")
+def last_changes(changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The last change of each key, even if it is a delete. The other columns decide ties, left to right."""
+    ranked = [name for name in dict.fromkeys([*CHANGE_ORDER, *changes.columns]) if name not in keys]
+    return changes.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("last")).select(*keys, "last.*")

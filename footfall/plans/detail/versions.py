@@ -1,19 +1,14 @@
 """The life of each row in the change feed: its versions, changes out of sequence, and their effect on counts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.changes import (
-    CHANGE_ORDER,
-    CHANGE_TYPES,
-    change_block,
-    decode_changes,
-    is_change,
-    is_delete,
-    last_changes,
-)
+from footfall.functions.times import period_no
+from footfall.operators.changes import CHANGE_ORDER, CHANGE_TYPES, decode_changes, is_change, is_delete, last_changes
 from footfall.operators.decode import accepted, decode_elements
-from footfall.operators.ordered import Running, with_previous, with_running
+from footfall.operators.ordered import with_next
 from footfall.operators.totals import COUNT_KEY, EVENT_COUNTS, count_events
 from footfall.schemas import EVENT_FIELDS
 from footfall.sinks.files import replace_table
@@ -21,40 +16,48 @@ from footfall.sources.tables import read_messages, read_table
 from footfall.storage import materialized
 
 
-def row_versions(changes: DataFrame) -> DataFrame:
-    """Each inserted or updated row, valid from its record's time until the id's next change, if any."""
-    next_time = Running(F.min, F.col("record_time"), backward=True, inclusive=False)
+def row_versions(records: DataFrame) -> DataFrame:
+    """Each inserted or updated row, valid from its record's time until the id's next change, if any.
+
+    Of an id's changes at one instant only the last was ever valid. The times are put in order on
+    their own, so the wide rows are shuffled once and never enter a window.
+    """
+    key = ["id", "record_time"]
+    instants = materialized(decode_changes(records, ["id"]).select(*key).distinct(), "change-times")
+    periods = with_next(instants, ["id"], ["record_time"], period_no(F.col("record_time"), timedelta(minutes=30)))
     return (
-        with_running(changes, ["id"], CHANGE_ORDER, change_block(), valid_until=next_time)
+        last_changes(decode_changes(records), key)
         .where(~is_delete())
-        .select(F.col("record_time").alias("valid_from"), "valid_until", "change_type", *EVENT_FIELDS)
+        .join(periods.where(F.col("next").isNotNull()), key, "left")
+        .withColumns({"valid_from": F.col("record_time"), "valid_until": F.col("next.record_time")})
+        .select("valid_from", "valid_until", "change_type", *EVENT_FIELDS)
     )
 
 
 def audit_sequence(history: DataFrame, records: DataFrame) -> DataFrame:
-    """Each day's changes by type, and how many of them do not fit what came before.
+    """The ids that the feed first changes on each day, and how many have changes that do not add up.
 
-    An insert should find no row of its id, and an update or a delete should find one, stored in
-    ``history`` or left by earlier changes. Repeated inserts point to replays, orphans to lost messages.
+    ``replayed_ids`` came into being, in ``history`` or by inserts, more often than their deletes allow.
+    ``orphan_ids`` are not stored and start with an update or a delete, as if the insert was lost.
+    ``revived_ids`` are updated after their last delete without having been inserted again.
     """
-    changes = materialized(decode_changes(records, ["id"]), "changes")
-    stored = history.select("id", F.lit("STORED").alias("change_type")).dropna().distinct()
-    timeline = changes.unionByName(stored, allowMissingColumns=True)
-    finds_row = (F.col("previous.change_type") != "DELETE").eqNullSafe(True)
-    inserts, updates, deletes = (F.col("change_type") == name for name in CHANGE_TYPES)
-    counts = {
-        "inserts": inserts,
-        "updates": updates,
-        "deletes": deletes,
-        "repeated_inserts": inserts & finds_row,
-        "orphan_updates": updates & ~finds_row,
-        "orphan_deletes": deletes & ~finds_row,
+    stored = history.select("id", F.lit(True).alias("is_stored")).dropna()
+    step = F.struct(*CHANGE_ORDER, "change_type")
+    inserts, updates, deletes = (F.when(F.col("change_type") == name, step) for name in CHANGE_TYPES)
+    first, is_stored = F.min(F.coalesce(inserts, updates, deletes)), F.count("is_stored") > 0
+    findings = {
+        "replayed_ids": is_stored.cast("int") + F.count(inserts) > F.count(deletes) + 1,
+        "orphan_ids": ~is_stored & (first["change_type"] != "INSERT"),
+        "revived_ids": (F.max(updates) > F.max(deletes)) & (F.max(F.coalesce(inserts, deletes)) == F.max(deletes)),
     }
     return (
-        with_previous(timeline, ["id"], [*CHANGE_ORDER, "change_type"], change_block())
-        .where(F.col("record_time").isNotNull())
-        .groupBy(F.col("record_time").cast("date").alias("record_date"))
-        .agg(*(F.count_if(applies).alias(name) for name, applies in counts.items()))
+        decode_changes(records, ["id"])
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(first["record_time"].cast("date").alias("record_date"), *(f.alias(name) for name, f in findings.items()))
+        .where(F.col("record_date").isNotNull())
+        .groupBy("record_date")
+        .agg(F.count("*").alias("ids"), *(F.count_if(name).alias(name) for name in findings))
     )
 
 
@@ -79,11 +82,11 @@ def net_counts(records: DataFrame) -> DataFrame:
 
 def event_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every version of the rows in the change feed, so that any past state can be queried."""
-    return replace_table(row_versions(decode_changes(read_messages(spark, data_dir))), output_dir, "t_event_version")
+    return replace_table(row_versions(read_messages(spark, data_dir)), output_dir, "t_event_version")
 
 
 def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the inserts of rows that exist and the updates and deletes of rows that do not."""
+    """Per day, the rows whose changes point to a replay, a lost insert, or an update after their deletion."""
     return audit_sequence(read_table(spark, data_dir, "event_history"), read_messages(spark, data_dir))
 
 
