@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalog import all_queries, describe, parse_settings
+from footfall.operators.decode import decode_first
 from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS
 from footfall.plans.teams.join import DEFAULT_COLLEGE, join_group_folders
 from footfall.sinks.database import Database
@@ -20,10 +21,10 @@ from footfall.sinks.offset_store import DatabaseOffsetStore, FolderOffsetStore,
 from footfall.sources.logs import FileLog, KafkaLog, RecordLog
 from footfall.sources.text import read_lines
 from footfall.sources.views import register_views
-from footfall.streaming import accounts, audit, counts, devices, distinct, mirror, sessions
+from footfall.streaming import accounts, archive, audit, counts, devices, distinct, mirror, sessions
 from footfall.streaming.event_job import event_job
 from footfall.streaming.offset_jobs import EVENT_GROUP, KEEPER_GROUP, counting_job, keeper_job
-from footfall.streaming.runner import StreamJob, stop_gracefully
+from footfall.streaming.runner import StreamJob, Triggered, stop_gracefully
 
 # The streams that need nothing but the records and an output folder.
 TABLE_STREAMS = {
@@ -31,6 +32,8 @@ TABLE_STREAMS = {
     "audit": audit.audit_job,
     "daily-users": distinct.daily_users_job,
     "device-state": devices.device_state_job,
+    "event-archive": archive.event_archive_job,
+    "log-archive": archive.log_archive_job,
     "mirror": mirror.mirror_job,
     "sessions": sessions.sessions_job,
     "signup-logins": accounts.matches_job,
@@ -85,6 +88,12 @@ def _offset_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(counting_job(_log(args), _store(spark, args), args.group, args.output), args)
 
 
+def _team_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep the daily consultation events of each advisory team"""
+    events = decode_first(_log(args).stream(spark), ["event_time", "extend1"])
+    _run(counts.team_counts_job(events, read_lines(spark, args.members), args.output), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep one of the other streamed tables"""
     make_job = TABLE_STREAMS[args.name]
@@ -155,7 +164,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> OffsetStore:
     return FolderOffsetStore(spark, args.store or args.output)
 
 
-def _run(job: StreamJob, args: argparse.Namespace) -> None:
+def _run(job: Triggered, args: argparse.Namespace) -> None:
     """Run a stream in the way that the arguments ask for."""
     if args.interval:
         job = dataclasses.replace(job, interval=timedelta(seconds=args.interval))
@@ -163,13 +172,13 @@ def _run(job: StreamJob, args: argparse.Namespace) -> None:
         job.catch_up()
     else:
         _run_until_stopped(job)
-    if args.publish:
+    if args.publish and isinstance(job, StreamJob):
         for name, table in job.tables.items():
             if table.fold:
                 replace_table(table.read(), args.publish, f"{name}_published")
 
 
-def _run_until_stopped(job: StreamJob) -> None:
+def _run_until_stopped(job: Triggered) -> None:
     """Run the stream until it fails, or until the process is told to stop and the batch under way is done."""
     stopping = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
@@ -209,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
         consumer.add_argument("--store", help="folder of the offset store (default: the database, else --output)")
     for showing in (events, keeper):
         showing.add_argument("--show", action="store_true", help="print the first rows of each batch")
+    teams = command("team-counts", _team_counts, streamed)
+    teams.add_argument("--members", required=True, help="warehouse text folder of the member detail")
     stream = command("stream", _stream, streamed)
     stream.add_argument("name", choices=TABLE_STREAMS)
     offsets = command("offsets", _offsets)

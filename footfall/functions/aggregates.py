@@ -1,10 +1,12 @@
-"""Aggregates with a fixed rule for ties, so that results do not depend on the order of rows."""
+"""Helpers for aggregates. Ties follow a fixed rule, so that results do not depend on the order of rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MICROSECOND, period_no
 
+MERGE_GROUPS = 256
+
 
 def most_frequent(value: Column, frequency: Column) -> Column:
     """The non-null ``value`` with the highest ``frequency``; the smallest on a tie."""
@@ -14,3 +16,8 @@ def most_frequent(value: Column, frequency: Column) -> Column:
 def most_recent(value: Column, time: Column) -> Column:
     """The non-null ``value`` with the latest ``time``; the smallest on a tie."""
     return most_frequent(value, period_no(time, MICROSECOND))
+
+
+def merge_group() -> Column:
+    """A key under which the sketches of a scan's tasks are merged first, so that no task merges them all."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.events import event_date
-from footfall.schemas import event_schema
+from footfall.schemas import EVENT_FIELDS, event_schema
 from footfall.sinks.files import replace_text_table
 from footfall.sources.tables import read_table
 from footfall.sources.text import read_text_table
@@ -15,6 +15,7 @@ def event_warehouse_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     Typed text can hold line breaks and separators; they are escaped, so every value survives.
     """
-    events = read_table(spark, data_dir, "event_history").select("*", event_date()).hint("rebalance", "event_date")
+    events = read_table(spark, data_dir, "event_history").select(*EVENT_FIELDS, event_date())
+    events = events.hint("rebalance", "event_date")
     path = replace_text_table(events, output_dir or new_folder(spark, "export"), "t_event_detail_text", "event_date")
     return read_text_table(spark, path, event_schema(), "event_date date")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import merge_group
 from footfall.functions.events import event_date, has_text, has_time
 from footfall.functions.times import week_start
 from footfall.sinks.files import replace_table
@@ -42,8 +43,11 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """
     sketches = checkpointed(
         events.where(has_text("event_theme") & has_text("event_subject"))
+        .select("event_theme", "event_subject", merge_group())
+        .groupBy("event_theme", "merge_group")
+        .agg(F.theta_sketch_agg("event_subject", SKETCH_BITS).alias("sketch"))
         .groupBy("event_theme")
-        .agg(F.theta_sketch_agg("event_subject", SKETCH_BITS))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS))
     )
     later_themes = F.filter("themes", lambda theme: theme > F.col("theme_a"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))

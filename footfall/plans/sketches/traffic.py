@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import merge_group
 from footfall.functions.events import has_text
 from footfall.functions.times import MICROS_PER_SECOND, micros_between
 from footfall.sources.tables import read_table
@@ -13,9 +14,6 @@ PERCENTILES = (50, 90, 99)
 # The rank of an estimated percentile is off by at most the number of rows divided by this.
 PERCENTILE_ACCURACY = 2000
 
-# The sketches of the scan's tasks are merged in this many groups first, so no task merges them all.
-MERGE_GROUPS = 256
-
 
 def delay_percentiles(events: DataFrame) -> DataFrame:
     """Per arrival day and terminal, percentiles of the seconds from the client's time to the server's."""
@@ -41,7 +39,7 @@ def heavy_addresses(events: DataFrame, share: float, error: float) -> DataFrame:
     tracked, reported = F.lit(math.ceil(4 * 3.5 / error)), F.lit(math.ceil(1 / (share - error)))
     partial = (
         events.where(has_text("net_addr"))
-        .select("net_addr", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .select("net_addr", merge_group())
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("net_addr"), tracked).alias("sketch"),

@@ -35,11 +35,13 @@ def restate_daily_figures(history: DataFrame, records: DataFrame, output_dir: st
     """Recompute and replace only the days on which ``records`` have events; return the whole table.
 
     The touched days are broadcast: parsed times have four-digit years, so the calendar bounds them.
+    Of a ``history`` that is divided by ``event_date``, only these days are read.
     """
     events = decode_first(records, ["event_time", "device_id"])
     news = materialized(_device_days(events, new=True), "late-events")
     touched = F.broadcast(news.select("event_date").distinct())
-    earlier = history.withColumn("event_date", event_date()).join(touched, "event_date", "left_semi")
+    dated = history if "event_date" in history.columns else history.withColumn("event_date", event_date())
+    earlier = dated.join(touched, "event_date", "left_semi")
     figures = _figures(_device_days(earlier, new=False).unionByName(news))
     return replace_partitions(figures, output_dir, DAILY_TABLE, "event_date")
 

@@ -9,9 +9,9 @@ Nothing committed is ever changed. So a batch takes effect wholly or not at all,
 recognised by its number, and a batch costs as much as its own rows rather than as the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +42,10 @@ class Ledger:
 
     A keyed table combines every ``compact_every`` batches into one folder, as many of those into one
     again, and so on. The folders that a read opens, and the times that an entry is rewritten, thus
-    grow only with the logarithm of the number of batches. Combined files are sorted by ``sort_by``,
-    so that filters on it can skip data.
+    grow only with the logarithm of the number of batches.
+
+    The ``index`` names bigint columns that are derived from each entry and stored with it. Combined
+    files are sorted by them, so that a filter on them can skip data.
     """
 
     def __init__(
@@ -52,13 +54,13 @@ class Ledger:
         path: str,
         schema: str,
         fold: Fold | None = None,
-        sort_by: str | None = None,
+        index: Mapping[str, Column] | None = None,
         compact_every: int = COMPACT_EVERY,
     ):
         self.spark = spark
         self.schema = schema
         self.fold = fold
-        self.sort_by = sort_by
+        self.index = dict(index or {})
         self.compact_every = compact_every
         self._folder = Folder(spark, path)
         # The folders and notes that this object has written, each with its batches.
@@ -89,9 +91,9 @@ class Ledger:
         """The entries of one batch."""
         return self._load([_only(batch_no)])
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """All entries, not yet combined; with ``before``, as that batch found them."""
-        return self._load(self._current(before))
+    def entries(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """The entries ``where`` a condition on the index holds; with ``before``, as that batch found them."""
+        return self._load(self._current(before), where)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
@@ -120,7 +122,7 @@ class Ledger:
         run, current = range(before - length, before), self._current(before)
         if run not in current:
             rows = self.fold(self._load([batches for batches in current if batches.start in run]))
-            self._commit(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, run)
+            self._commit(rows.sortWithinPartitions(*self.index.values()) if self.index else rows, run)
         self._remove_superseded(before - self.compact_every**2)
 
     def _remove_superseded(self, before: int) -> None:
@@ -141,14 +143,16 @@ class Ledger:
     def _committed(self) -> list[range]:
         return [_batches(marker.split("/")[-2]) for marker in self._folder.matching(f"batch*=*/{_COMMITTED}")]
 
-    def _load(self, parts: Sequence[range]) -> DataFrame:
+    def _load(self, parts: Sequence[range], where: str = "true") -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self._folder.child(_name(part)) for part in parts))
+        reader = self.spark.read.schema(", ".join([self.schema, *(f"{name} bigint" for name in self.index)]))
+        stored = reader.parquet(*(self._folder.child(_name(part)) for part in parts))
+        return stored.where(where).drop(*self.index)
 
     def _commit(self, rows: DataFrame, batches: range) -> None:
         """Write a folder, in place of whatever an attempt that failed has left in it."""
-        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
+        writer = rows.to(StructType.fromDDL(self.schema)).withColumns(self.index).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder.child(_name(batches)))
         self._remember(_name(batches), batches)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schemas import TABLES
+from footfall.schemas import RECORD_FIELDS, TABLES
 from footfall.storage import Folder
 
 MAX_FILES_PER_BATCH = 1000
@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all topics: change messages and plain text together."""
-    return read_table(spark, data_dir, "event_messages").union(read_table(spark, data_dir, "text_messages"))
+    events, texts = (read_table(spark, data_dir, name) for name in ("event_messages", "text_messages"))
+    return events.select(*RECORD_FIELDS).union(texts.select(*RECORD_FIELDS))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from footfall.operators.joins import attach
 from footfall.operators.ranges import summarize_ranges
 from footfall.sinks.ledger import Ledger, add_up
 from footfall.sources.tables import stream_messages
-from footfall.streaming.history import on_same_days
+from footfall.streaming.history import entries_near, hour_index
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
 
 ALERT_FAILURES = 5
@@ -55,12 +55,13 @@ class RangeCount:
             f"{self.count_column} bigint, {self.first_column} timestamp_ntz"
         )
         results = Ledger(spark, path, schema, self._extremes)
-        history = Ledger(spark, f"{path}_history", HISTORY_SCHEMA, add_up(HISTORY_KEY), sort_by="event_time")
+        index = hour_index("event_time", "event_time")
+        history = Ledger(spark, f"{path}_history", HISTORY_SCHEMA, add_up(HISTORY_KEY), index)
 
         def write_batch(batch: Batch) -> None:
             history.write(history.fold(batch.rows), batch.number)
             news = history.batch(batch.number)
-            nearby = self._nearby(history.entries(before=batch.number), news)
+            nearby = self._nearby(entries_near(history, batch.number, news, self._reach), news)
             results.write(self._changed_results(nearby, news), batch.number)
 
         stream = (
@@ -72,13 +73,16 @@ class RangeCount:
         tables = {self.name: results, f"{self.name}_history": history}
         return StreamJob(stream, write_batch, tables, checkpoint_folder(output_dir, self.name))
 
+    @property
+    def _reach(self) -> timedelta:
+        return self.before + self.after + MICROSECOND
+
     def _nearby(self, stored: DataFrame, news: DataFrame) -> DataFrame:
         """The stored events of the same accounts, in range-long periods that hold or adjoin a new one."""
-        reach = self.before + self.after + MICROSECOND
-        period = period_no(F.col("event_time"), reach)
+        period = period_no(F.col("event_time"), self._reach)
         wanted = news.select("event_subject", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        recent = on_same_days(stored, news, "event_time", "event_time", reach).withColumn("period", period)
-        return attach(recent, wanted.distinct(), wanted.columns, "left_semi").drop("period")
+        stored = stored.withColumn("period", period)
+        return attach(stored, wanted.distinct(), wanted.columns, "left_semi").drop("period")
 
     def _changed_results(self, nearby: DataFrame, news: DataFrame) -> DataFrame:
         """The results of the new anchors, and of the stored ones that have a new event in range."""

@@ -12,13 +12,13 @@ from footfall.functions.events import event_date, has_text, has_time
 from footfall.functions.times import round_down
 from footfall.operators.decode import decode_first
 from footfall.schemas import TEAM_KEY
+from footfall.sinks.files import replace_table
 from footfall.sinks.ledger import add_up
 from footfall.sources.logs import of_topics
 from footfall.sources.tables import read_table, stream_messages, stream_table
 from footfall.sources.text import team_members
-from footfall.storage import materialized
 from footfall.streaming.offset_jobs import KEEPER_INTERVAL, KEEPER_TOPIC
-from footfall.streaming.runner import StreamJob, table_job
+from footfall.streaming.runner import StreamJob, job_folder, table_job
 
 
 def sliding_counts_job(
@@ -64,8 +64,8 @@ def team_counts_job(events: DataFrame, member_lines: DataFrame, output_dir: str
     Events of an employee without a team that month count under a null team. The member lines are
     parsed once, when the job starts.
     """
-    keys = ["event_date", *TEAM_KEY]
-    members = materialized(team_members(member_lines), "team-members")
+    keys, output_dir = ["event_date", *TEAM_KEY], job_folder(events, output_dir, "team-counts")
+    members = replace_table(team_members(member_lines), output_dir, "t_team_member")
 
     def count_teams(consultations: DataFrame) -> DataFrame:
         return (

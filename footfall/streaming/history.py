@@ -1,41 +1,48 @@
-"""Finding the part of a job's stored history that a batch can affect."""
+"""Reading only the part of a job's stored history that a batch can affect.
 
+Spark cannot skip Parquet data by a filter on a zoneless timestamp, so a history is indexed by the
+numbers of the hours in which its rows start and end.
+"""
+
+import math
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import period_no
+from footfall.sinks.ledger import Ledger
+
+HOUR = timedelta(hours=1)
 
-DAY = timedelta(days=1)
+# A batch that is scattered more widely than this is matched against more of the history, or all of it.
+MAX_STRETCHES = 32
+MAX_HOURS = 20_000
 
-# A batch scattered more widely than this is matched against the whole history, unfiltered.
-MAX_DAYS = 200
 
+def hour_index(start: str, end: str) -> dict[str, Column]:
+    """The index of a table whose rows last from their ``start`` to their ``end`` column."""
+    return {"first_hour": period_no(F.col(start), HOUR), "last_hour": period_no(F.col(end), HOUR)}
 
-def on_same_days(stored: DataFrame, news: DataFrame, start: str, end: str, reach: timedelta) -> DataFrame:
-    """The ``stored`` rows on the days within ``reach`` of any of ``news``, and perhaps others.
 
-    Rows of both last from their ``start`` to their ``end`` column. The days become a literal filter,
-    which lets Parquet skip the rest of the history unread.
-    """
+def entries_near(table: Ledger, batch_no: int, news: DataFrame, reach: timedelta) -> DataFrame:
+    """The entries from before the batch that lie within ``reach`` of any of ``news``, and perhaps others."""
+    stored = table.entries(before=batch_no)
     if not stored.inputFiles():
         return stored
-    reached = F.sequence(period_no(F.col(start) - F.lit(reach), DAY), period_no(F.col(end) + F.lit(reach), DAY))
-    days = sorted(day for (day,) in news.select(F.explode(reached)).distinct().take(MAX_DAYS + 1))
-    if len(days) > MAX_DAYS:
+    margin = math.ceil(reach / HOUR)
+    reached = F.sequence(table.index["first_hour"] - margin, table.index["last_hour"] + margin)
+    hours = sorted(hour for (hour,) in news.select(F.explode(reached)).distinct().take(MAX_HOURS + 1))
+    if len(hours) > MAX_HOURS:
         return stored
-    overlaps = (f"{end} >= {_midnight(first)} AND {start} < {_midnight(last + 1)}" for first, last in _runs(days))
-    return stored.where(" OR ".join(overlaps) or "false")
-
-
-def _midnight(day_no: int) -> str:
-    return f"CAST(date_from_unix_date({day_no}) AS timestamp_ntz)"
+    overlaps = " OR ".join(f"last_hour >= {first} AND first_hour <= {last}" for first, last in stretches(hours))
+    return table.entries(before=batch_no, where=overlaps or "false")
 
 
-def _runs(numbers: list[int]) -> list[tuple[int, int]]:
-    """The first and last of each run of consecutive numbers in a sorted list."""
-    present = set(numbers)
-    firsts = [number for number in numbers if number - 1 not in present]
-    lasts = [number for number in numbers if number + 1 not in present]
-    return list(zip(firsts, lasts, strict=True))
+def stretches(numbers: list[int], at_most: int = MAX_STRETCHES) -> list[tuple[int, int]]:
+    """The first and last number of a few stretches that cover sorted ``numbers``, cut at the widest gaps."""
+    gaps = [(lower, upper) for lower, upper in pairwise(numbers) if upper > lower + 1]
+    cuts = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: at_most - 1]
+    ends = sorted(numbers[:1] + [end for cut in cuts for end in cut] + numbers[-1:])
+    return list(zip(ends[::2], ends[1::2], strict=True))

@@ -1,12 +1,15 @@
 """Starting, draining and stopping a stream whose batches are written to ledger tables."""
 
+import logging
 import time
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sinks.ledger import Fold, Ledger
 from footfall.storage import Folder, new_folder
 
+logger = logging.getLogger(__name__)
+
 REFRESH_INTERVAL = timedelta(seconds=3)
 
 STREAM_DEFAULTS = {
@@ -40,35 +45,50 @@ class Batch:
     key: str
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream, what to do with each of its batches, and the tables that this writes, result first."""
+class Triggered(ABC):
+    """A stream that can run live, or drain what is waiting."""
 
-    stream: DataFrame
-    write_batch: Callable[[Batch], None]
-    tables: Mapping[str, Ledger]
-    checkpoint_dir: str
-    interval: timedelta = REFRESH_INTERVAL
+    interval: timedelta
 
     def start(self) -> StreamingQuery:
         """Run in the background, taking one batch per ``interval``."""
         milliseconds = self.interval // timedelta(milliseconds=1)
         return self._start(processingTime=f"{milliseconds} milliseconds")
 
-    def catch_up(self) -> "StreamJob":
+    def catch_up(self) -> Self:
         """Process what is waiting, in as many batches as the intake limit requires, then stop."""
         self._start(availableNow=True).awaitTermination()
         return self
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The rows of the stream's main table."""
+
+    @abstractmethod
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the query with the given arguments of ``DataStreamWriter.trigger``."""
+
+
+@dataclass(frozen=True)
+class StreamJob(Triggered):
+    """A stream, what to do with each of its batches, and the tables that this writes, the main one first."""
+
+    stream: DataFrame
+    write_batch: Callable[[Batch], None]
+    tables: Mapping[str, Ledger]
+    checkpoint_dir: str
+    interval: timedelta = REFRESH_INTERVAL
+
     def result(self) -> DataFrame:
-        """The rows of the job's first table."""
         return next(iter(self.tables.values())).read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         first_no, run_id = self._identity()
 
         def write(rows: DataFrame, batch_id: int) -> None:
-            self.write_batch(Batch(rows, first_no + batch_id, f"{run_id}-{batch_id}"))
+            batch, begun = Batch(rows, first_no + batch_id, f"{run_id}-{batch_id}"), time.monotonic()
+            self.write_batch(batch)
+            logger.info("batch %d written in %.1f s", batch.number, time.monotonic() - begun)
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
         with _defaults(self.stream.sparkSession, STREAM_DEFAULTS):

@@ -15,7 +15,7 @@ from footfall.operators.joins import attach
 from footfall.operators.sessions import SESSION_GAP, event_spans, merge_spans
 from footfall.sinks.ledger import Ledger, add_up
 from footfall.sources.tables import stream_messages
-from footfall.streaming.history import on_same_days
+from footfall.streaming.history import entries_near, hour_index
 from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder
 
 SESSION_TABLE = "t_user_session"
@@ -25,12 +25,12 @@ SESSION_SCHEMA = "event_subject string, session_start timestamp_ntz, session_end
 def sessions_job(records: DataFrame, output_dir: str | None = None, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep one row per session of each user, open sessions included."""
     output_dir = job_folder(records, output_dir, SESSION_TABLE)
-    path = f"{output_dir}/{SESSION_TABLE}"
-    table = Ledger(records.sparkSession, path, SESSION_SCHEMA, _live_sessions, sort_by="session_start")
+    path, index = f"{output_dir}/{SESSION_TABLE}", hour_index("session_start", "session_end")
+    table = Ledger(records.sparkSession, path, SESSION_SCHEMA, _live_sessions, index)
 
     def write_batch(batch: Batch) -> None:
         with cached(event_spans(batch.rows, "event_subject", gap)) as spans:
-            touched = _live_sessions(_near(table.entries(before=batch.number), spans, gap))
+            touched = _live_sessions(_of_same_users(entries_near(table, batch.number, spans, gap), spans, gap))
             merged = merge_spans(spans.unionByName(touched), "event_subject", gap)
             cancelled = touched.withColumn("events", -F.col("events"))
             table.write(_live_sessions(merged.unionByName(cancelled)), batch.number)
@@ -45,15 +45,14 @@ def _live_sessions(entries: DataFrame) -> DataFrame:
     return add_up(["event_subject", "session_start", "session_end"])(entries).where(F.col("events") != 0)
 
 
-def _near(entries: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _of_same_users(entries: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The entries of the sessions that lie within the reach of their user's new ``spans``."""
     reach = spans.groupBy("event_subject").agg(
         (F.min("session_start") - F.lit(gap)).alias("earliest"),
         (F.max("session_end") + F.lit(gap)).alias("latest"),
     )
-    recent = on_same_days(entries, spans, "session_start", "session_end", gap)
     in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    return attach(recent, reach, ["event_subject"]).where(in_reach).select(*entries.columns)
+    return attach(entries, reach, ["event_subject"]).where(in_reach).select(*entries.columns)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from footfall.operators.totals import EVENT_COUNTS
 from footfall.sinks.event_tables import totals_ledger
 from footfall.sinks.ledger import Ledger
 from footfall.sinks.offset_store import FolderOffsetStore
+from footfall.streaming.runner import StreamJob
 from tests.compare import assert_same_rows
 from tests.samples import LOGIN, START, append_file, event_row, message, records, write_tables
 
-EVENT = {"event_time": START, "event_theme": "account", **LOGIN}
+EVENT = {"event_time": START, "event_theme": "account", "extend1": "e", **LOGIN}
 COUNTED = [(START.date(), "account", "ztxx_dl", 2)]
 
 
@@ -72,7 +73,7 @@ def test_a_signal_stops_a_running_job_after_its_batch(spark, run, tmp_path, monk
 def test_every_stream_has_tables_and_a_checkpoint_of_its_own(spark, run, tmp_path):
     stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/log").schema).parquet(f"{tmp_path}/log")
     jobs = [make_job(stream, f"{tmp_path}/out") for make_job in TABLE_STREAMS.values()]
-    names = [name for job in jobs for name in (job.checkpoint_dir, *job.tables)]
+    names = [name for job in jobs if isinstance(job, StreamJob) for name in (job.checkpoint_dir, *job.tables)]
     assert len(names) == len(set(names))
 
 
@@ -84,6 +85,13 @@ def test_text_folders_are_joined_and_archived(spark, run, tmp_path):
     assert spark.read.text(f"{tmp_path}/archive/2024-05-10").count() == 1
 
 
+def test_streamed_events_are_credited_to_the_teams_in_a_text_folder(spark, run, tmp_path):
+    (tmp_path / "members").write_text("\x01".join(["202403", "art", *"frtge"]))
+    run("team-counts --log ~/log --members ~/members --output ~/out --catch-up --publish ~/out")
+    counts = spark.read.parquet(f"{tmp_path}/out/t_team_event_count_published")
+    assert_same_rows(counts, [(START.date(), "art", "r", "t", 2)])
+
+
 def test_queries_run_by_name_with_settings_and_as_sql(spark, run, tmp_path):
     history = [event_row({**EVENT, "event_target": target}) for target in "aab"]
     write_tables(tmp_path, event_history=history, event_messages=records([message(EVENT)] * 2))

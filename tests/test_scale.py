@@ -1,19 +1,25 @@
 """Work is pushed down to the scan, and spread over tasks when one key or one file holds most of the rows."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from footfall.operators.bounded import local_frame
 from footfall.operators.sessions import with_next_in_session
 from footfall.operators.totals import count_events
+from footfall.plans.models.recommendations import recommend
 from footfall.plans.offsets.partitions import find_gaps
+from footfall.plans.totals.dashboard import rank_targets
+from footfall.sinks.ledger import Ledger
 from footfall.sources.logs import FileLog
 from footfall.sources.tables import read_messages, read_table
 from footfall.storage import checkpointed, materialized, shared_folder
-from tests.compare import assert_scalable_plan, plan_of
-from tests.samples import append_file, records
+from footfall.streaming.history import entries_near, hour_index, stretches
+from tests.compare import assert_same_rows, assert_scalable_plan, plan_of
+from tests.samples import append_file, at, records
 
 
 @pytest.fixture
@@ -36,7 +42,7 @@ def test_the_plan_check_notices_what_it_looks_for(spark):
             assert_scalable_plan(frame)
 
 
-def test_the_daily_count_reads_three_columns_and_filters_in_the_scan(spark, odd_dir):
+def test_the_daily_count_reads_only_three_columns(spark, odd_dir):
     plan = plan_of(count_events(read_table(spark, odd_dir, "event_history")))
     assert "PushedFilters: [IsNotNull(event_time)]" in plan
     assert "ReadSchema: struct<event_theme:string,event_id:string,event_time:timestamp_ntz>" in plan
@@ -58,6 +64,12 @@ def test_a_single_log_partition_is_searched_by_many_tasks(uncoalesced):
     assert gaps.count() == 49_999 and largest_task_share(gaps) < 0.25
 
 
+def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
+    events = read_table(spark, odd_dir, "event_history")
+    for top in (rank_targets(events, 10), recommend(events, 10)):
+        assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top))
+
+
 def test_messages_are_shuffled_only_if_their_files_leave_cores_idle(spark, tmp_path):
     def is_shuffled():
         return "Exchange" in plan_of(read_messages(spark, str(tmp_path)))
@@ -83,6 +95,26 @@ def test_a_resumed_file_log_skips_consumed_records_in_the_scan(spark, tmp_path,
     assert sorted(row.record_value for row in session.table("resumed").collect()) == ["d", "x"]
 
 
+def test_a_batch_leaves_the_distant_history_unread(spark, tmp_path):
+    def day(number):
+        return local_frame(spark, [(at(days=number),)], "event_time timestamp_ntz")
+
+    history = Ledger(spark, str(tmp_path), "event_time timestamp_ntz", index=hour_index("event_time", "event_time"))
+    for number in range(3):
+        history.write(day(number), number)
+    near = entries_near(history, 3, day(1), timedelta(minutes=10))
+    assert_same_rows(near, [(at(days=1),)])
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
+def test_stretches_cover_all_numbers_and_leave_out_the_widest_gaps():
+    numbers = [-9, 1, 2, 3, 5, 100]
+    assert stretches(numbers) == [(-9, -9), (1, 3), (5, 5), (100, 100)]
+    assert stretches(numbers, at_most=2) == [(-9, 5), (100, 100)]
+    assert stretches([]) == []
+
+
 def test_lineage_is_cut_in_the_shared_folder_that_the_session_names(spark):
     rows = spark.range(3)
     folder = shared_folder(spark).removeprefix("file:")

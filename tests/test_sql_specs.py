@@ -1,5 +1,8 @@
 """Every query that has an SQL statement returns what the statement does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from footfall.catalog import all_queries
@@ -14,6 +17,8 @@ SPECS = sql_specs()
 def test_every_statement_belongs_to_a_documented_query():
     assert SPECS.keys() <= QUERIES.keys()
     assert all(query.__doc__ for query in QUERIES.values())
+    listed = re.findall(r"^\| \[`(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8"), re.M)
+    assert sorted(listed) == sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", SPECS)

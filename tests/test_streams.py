@@ -12,6 +12,7 @@ from footfall.sinks.ledger import Ledger
 from footfall.sources.logs import FileLog
 from footfall.sql_specs import sql_specs
 from footfall.streaming.accounts import alerts_job, matches_job
+from footfall.streaming.archive import event_archive_job, log_archive_job
 from footfall.streaming.audit import audit_job, summarize_audit
 from footfall.streaming.event_job import QUARANTINE_TABLE, event_job, totals_job
 from footfall.streaming.runner import StreamJob, stop_gracefully
@@ -118,6 +119,19 @@ def test_a_login_may_arrive_before_its_sign_up(spark, tmp_path):
     assert_same_rows(feed.events(LOGIN, at(hours=-20)), [("u", START, 2, START)])
 
 
+def test_archives_grow_once_per_record_and_serve_as_a_data_folder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, log_archive_job)
+    for day in (0, -1):
+        feed.add(message({"event_time": at(days=day), **LOGIN}), message(SIGN_UP), "ping")
+        feed.job().catch_up()
+        Feed(spark, tmp_path, event_archive_job).job().catch_up()
+    queries, archive, days = all_queries(), str(tmp_path / "out"), [START.date(), at(days=-1).date()]
+    logins = [(day, 1, 0) for day in days] + [(None, 0, 2)]
+    assert_same_rows(queries["login_signup_day_backfill"](spark, archive), logins)
+    assert_same_rows(queries["stream_batch_audit_log"](spark, archive), [("t", 0, 0, 6, 6, 2, 2, 1)])
+    assert_same_rows(queries["late_day_restatement"](spark, archive), [(day, 2, 1, 0, "restated") for day in days])
+
+
 def test_the_audit_logs_each_batch_with_records_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, audit_job)
     feed.add(message({"event_time": START}), "ping", message({}))
