@@ -23,7 +23,8 @@ def segment_users(events: DataFrame, segments: int) -> DataFrame:
     """
     usable = events.where(has_text("event_subject") & has_text("event_theme"))
     counts = checkpointed(usable.groupBy("event_subject", "event_theme").count())
-    return _with_distances(_cluster(checkpointed(_profiles(counts)), segments), counts)
+    users = _cluster(checkpointed(_profiles(counts)), segments)
+    return _with_distances(checkpointed(users), counts)
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3, predictionCol="segment")
         model = means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return checkpointed(model.transform(points).select("event_subject", "events", "segment"))
+            return model.transform(points).select("event_subject", "events", "segment")
     raise RuntimeError(f"k-means left a segment empty in each of {ATTEMPTS} attempts")
 
 

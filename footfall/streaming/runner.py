@@ -1,6 +1,7 @@
 """Starting, draining and stopping a stream whose batches are written to ledger tables."""
 
 import logging
+import threading
 import time
 import uuid
 from abc import ABC, abstractmethod
@@ -32,6 +33,9 @@ STREAM_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# Starting a stream changes the session's settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -91,7 +95,7 @@ class StreamJob(Triggered):
             logger.info("batch %d written in %.1f s", batch.number, time.monotonic() - begun)
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with _defaults(self.stream.sparkSession, STREAM_DEFAULTS):
+        with _STARTING, _defaults(self.stream.sparkSession, STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.checkpoint_dir}/stream")
 
     def _identity(self) -> tuple[int, str]:

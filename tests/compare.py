@@ -65,7 +65,8 @@ def plan_of(frame: DataFrame) -> str:
 def assert_scalable_plan(frame: DataFrame) -> None:
     """No join of all rows with all, no Python worker, and no window without a key."""
     unscalable = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (ASC|DESC) "
-    assert not re.search(unscalable, plan_of(frame))
+    found = re.search(unscalable, plan_of(frame))
+    assert not found, f"the plan has {found[0]}"
 
 
 def _order(row: tuple) -> list:

@@ -1,6 +1,7 @@
-"""Every query that has an SQL statement returns what the statement does."""
+"""Every query that has an SQL statement returns what the statement does, and all cope with empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,29 +13,37 @@ from tests.samples import write_tables
 
 QUERIES = all_queries()
 SPECS = sql_specs()
+CASES = [(tables, name) for tables in ("typical", "odd") for name in SPECS] + [("empty", name) for name in QUERIES]
 
 
-def test_every_statement_belongs_to_a_documented_query():
-    assert SPECS.keys() <= QUERIES.keys()
-    assert all(query.__doc__ for query in QUERIES.values())
-    listed = re.findall(r"^\| \[`(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8"), re.M)
-    assert sorted(listed) == sorted(QUERIES)
+def check(spark, tables, name, data_dir):
+    result = QUERIES[name](spark.newSession(), data_dir)
+    if tables == "empty":
+        one_per_text_column = 36 if name == "event_column_profile" else 0
+        assert len(result.collect()) == one_per_text_column
+    else:
+        assert_matches_sql(result, SPECS[name], data_dir)
+    assert_scalable_plan(result)
 
 
-@pytest.mark.parametrize("name", SPECS)
-def test_typical_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, SPECS[name], data_dir)
-    assert_scalable_plan(result)
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, odd_dir, tmp_path_factory):
+    """The selected cases, run a few at a time, since a small query keeps only one core busy."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty-tables"))
+    folders = {"typical": f"{data_root}/sf0.01", "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(check, spark, *case, folders[case[0]]) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECS)
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SPECS[name], odd_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, tmp_path, name):
-    one_per_text_column = 36 if name == "event_column_profile" else 0
-    assert len(QUERIES[name](spark, write_tables(tmp_path)).collect()) == one_per_text_column
+def test_every_statement_belongs_to_a_query_and_every_query_is_documented():
+    assert SPECS.keys() <= QUERIES.keys()
+    assert all(query.__doc__ for query in QUERIES.values())
+    listed = re.findall(r"^\| \[`(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8"), re.M)
+    assert sorted(listed) == sorted(QUERIES)
