@@ -260,7 +260,7 @@ def _stream_arguments() -> argparse.ArgumentParser:
     add("--max-files", type=int, default=FileLog.max_files_per_batch, help="log files per batch")
     add("--in-offset-order", action="store_true", help="the log files were written in offset order")
     add("--output", required=True, help="folder for the job's tables and checkpoint")
-    add("--interval", type=float, metavar="SECONDS", help="time between batches (default: 3; keeper: 5)")
+    add("--interval", type=float, metavar="SECONDS", help="between batches (default: 3; keeper: 5; archives: 900)")
     add("--catch-up", action="store_true", help="process what is waiting, then exit")
     add("--publish", metavar="FOLDER", help="on exit, copy the keyed tables there as plain Parquet")
     return parser

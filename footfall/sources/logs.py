@@ -55,7 +55,7 @@ class FileLog:
     def stream(self, spark: SparkSession, starts: Positions | None = None) -> DataFrame:
         limit = self.max_files_per_batch if starts is None or self.in_offset_order else None
         records = of_topics(stream_parquet(spark, self.path, RECORDS, limit), self.topics)
-        return spread_records(_from_positions(records, starts) if starts else records, self._scan(spark), limit)
+        return spread_records(from_positions(records, starts or {}), self._scan(spark), limit)
 
     def end_offsets(self, spark: SparkSession) -> Positions:
         highest = self._scan(spark).groupBy(*PARTITION_KEY).agg(F.max("record_offset").alias("highest"))
@@ -146,11 +146,13 @@ def from_topics(topics: Mapping[str, Mapping[str, int]]) -> Positions:
     }
 
 
-def _from_positions(records: DataFrame, starts: Positions) -> DataFrame:
+def from_positions(records: DataFrame, starts: Positions) -> DataFrame:
     """The records at or after ``starts``, which are at most ``MAX_PARTITIONS`` and can be broadcast.
 
     Each topic's lowest start is also a plain filter, so that Parquet skips what was consumed long ago.
     """
+    if not starts:
+        return records
     offset = F.col("record_offset")
     for topic, offsets in by_topic(starts).items():
         has_start = (F.col("topic") == topic) & F.col("partition_id").isin(*map(int, offsets))

@@ -19,7 +19,7 @@ from footfall.schemas import POSITION_KEY, RECORD_KEY
 from footfall.sinks.event_tables import totals_ledger
 from footfall.sinks.ledger import Ledger
 from footfall.sinks.offset_store import FolderOffsetStore, OffsetStore
-from footfall.sources.logs import MAX_PARTITIONS, FileLog, Positions, RecordLog, by_topic, from_topics
+from footfall.sources.logs import MAX_PARTITIONS, FileLog, Positions, RecordLog, by_topic, from_positions, from_topics
 from footfall.sources.tables import read_table, table_path
 from footfall.storage import new_folder
 from footfall.streaming.runner import REFRESH_INTERVAL, Batch, StreamJob, cached
@@ -58,7 +58,9 @@ class Consumer:
 
     def records(self) -> DataFrame:
         """The stream from the stored positions on. A partition without one starts at its end."""
-        return self.log.stream(self.store.spark, self._reached)
+        records = self.log.stream(self.store.spark, self._reached)
+        not_yet_in_log = {key: offset for key, offset in self._stored.items() if key not in self._reached}
+        return from_positions(records, not_yet_in_log)
 
     def job(
         self, name: str, stream: DataFrame, entries_of: Callable[[Batch], DataFrame], interval: timedelta

@@ -65,6 +65,15 @@ def test_nothing_is_saved_if_nothing_is_consumed(log, store, tmp_path):
     assert store.load("g") == {("t", 0): 99}
 
 
+def test_a_partition_that_appears_after_the_start_keeps_its_stored_position(log, store, tmp_path):
+    store.save("g", {("t", 0): 0, ("t", 1): 2})
+    append_file(tmp_path / "log", records("a"))
+    job = keeper_job(log, store, "g", str(tmp_path))
+    append_file(tmp_path / "log", records("xyz", partition=1) + records("new", partition=2))
+    ranges = job.catch_up().result().select("partition_id", "from_offset", "until_offset")
+    assert_same_rows(ranges, [(0, 0, 1), (1, 2, 3), (2, 0, 3)])
+
+
 def test_the_keeper_obeys_a_rewind(log, store, tmp_path):
     store.save("g", {("t", 0): 0})
     append_file(tmp_path / "log", records("abc"))
