@@ -12,7 +12,7 @@ from footfall.sources.tables import read_table
 
 # The values at which regularity, pace and evidence each reach one half.
 HALF_VARIATION = 0.5
-HALF_PACE_SECONDS = 10.0
+HALF_PACE_SECONDS = 2.0
 HALF_EVIDENCE_PAUSES = 10
 
 SCRIPT_SCORE = 0.5
@@ -23,9 +23,9 @@ def score_devices(events: DataFrame, threshold: float = SCRIPT_SCORE) -> DataFra
 
     People's pauses spread over orders of magnitude and a script's do not, so pauses are measured on
     a log scale: ``typical_pause_seconds`` is their geometric mean and ``pause_variation`` their
-    standard deviation there. The score is the regularity of the pauses, lowered by up to a third for
-    a slow pace, and towards 0 if there are few. Events at the same instant are resends and make no
-    pause. The placeholder id mixes many clients and scores 0.
+    standard deviation there. The score is high if the pauses are either too regular or too short for
+    a person, and lowered towards 0 if there are few. Events at the same instant are resends and make
+    no pause. The placeholder id mixes many clients and scores 0.
     """
     seconds = micros_between(F.col("event_time"), F.col("next.event_time")) / MICROS_PER_SECOND
     log_pause = F.log(F.when(seconds > 0, seconds))
@@ -40,10 +40,10 @@ def score_devices(events: DataFrame, threshold: float = SCRIPT_SCORE) -> DataFra
         )
     )
     regularity = 1 / (1 + (F.col("pause_variation") / HALF_VARIATION) ** 4)
-    pace = 1 / (1 + F.col("typical_pause_seconds") / HALF_PACE_SECONDS)
+    pace = 1 / (1 + (F.col("typical_pause_seconds") / HALF_PACE_SECONDS) ** 4)
     evidence = F.col("pauses") / (F.col("pauses") + HALF_EVIDENCE_PAUSES)
     can_tell = (F.col("pauses") > 0) & (F.col("device_id") != PLACEHOLDER_DEVICE)
-    score = F.when(can_tell, regularity * (2 + pace) / 3 * evidence).otherwise(0.0)
+    score = F.when(can_tell, F.greatest(regularity, pace) * evidence).otherwise(0.0)
     return rhythms.withColumn("score", score).withColumn("is_automated", F.col("score") >= threshold)
 
 

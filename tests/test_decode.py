@@ -1,5 +1,6 @@
 """Decoding change messages. The messages, broken ones included, are made up for the tests."""
 
+import json
 from datetime import datetime
 
 from footfall.operators.decode import accepted, classify, decode_elements, decode_first
@@ -51,6 +52,38 @@ def test_each_bad_message_gets_the_first_reason_that_applies(spark):
     assert decoded(spark, reasons, "reason", ["id"]) == reasons
 
 
+def mutations(text):
+    """Every text that differs from ``text`` by one lost, added or replaced character, or by a cut."""
+    ends = [(text[:place], text[place + lost :]) for place in range(len(text) + 1) for lost in (0, 1, len(text))]
+    return {head + added + tail for head, tail in ends for added in ["", *'{}[]",:\\ \t0x-\x00\ufeff\xa0']}
+
+
+def read_with_python(text):
+    """The reason for the message's first element, and the places of the elements that are objects."""
+    try:
+        data = json.loads(text).get("data")
+    except (ValueError, AttributeError):
+        return "bad_json", []
+    if not isinstance(data, list):
+        return "no_data", []
+    objects = [place for place, element in enumerate(data) if isinstance(element, dict)]
+    return "empty_data" if not data else None if 0 in objects else "bad_element", objects
+
+
+def test_damaged_messages_are_judged_as_a_strict_json_parser_does(spark):
+    originals = [
+        '{"old":[{"a":"\\""}],"data":[{"id":"1","b":[1.5]},{}],"type":"U"}',
+        '{"data":["{}",[],"",{"id":2},null]}',
+        '{"data":"","ts":{}}',
+    ]
+    expected = {text: read_with_python(text) for original in originals for text in mutations(original)}
+    assert decoded(spark, expected, "reason", ["id"]) == {text: reason for text, (reason, _) in expected.items()}
+    messages = records_frame(spark, expected)
+    objects = [(text, place) for text, (_, places) in expected.items() for place in places]
+    assert_same_rows(accepted(decode_elements(messages, ["id"])).select("record_value", "element_no"), objects)
+    assert_same_rows(schema_drift(messages).where("field_name = 'page_id'").select("elements"), [(len(objects),)])
+
+
 def test_values_become_text(spark):
     texts = {
         '"\\u4e2d \\"a\\" "': '中 "a" ',

@@ -179,6 +179,7 @@ def test_scripts_are_flagged_and_people_are_not(spark):
     scripts = {
         "fast": [1] * 50,
         "jittery": [pick.uniform(3, 5) for _ in range(50)],
+        "fast but erratic": [pick.uniform(0.1, 2) for _ in range(100)],
         "slow": [300] * 100,
         "daily": ([2] * 10 + [86_400]) * 5,
     }
