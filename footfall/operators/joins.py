@@ -22,6 +22,14 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_key")
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join side that grows with the data from being broadcast.
+
+    Spark estimates sizes from the compressed files, and can take millions of rows for a few megabytes.
+    """
+    return side.hint("merge")
+
+
 def join_on_few_keys(
     rows: DataFrame,
     lookup: DataFrame,

@@ -42,12 +42,16 @@ def recommend(events: DataFrame, places: int) -> DataFrame:
     )
     peers = users.groupBy("favourite").agg(F.count("*").alias("peers"))
     wanted = _wanted_ranks(attach(users, peers, ["favourite"]), places)
+    pair, score = ["event_subject", "event_target"], F.col("support") / (F.col("peers") + PRIOR_PEERS)
+    is_candidate = F.max("score").isNotNull() & F.max("clicks").isNull()
     best_first = Window.partitionBy("event_subject").orderBy(F.desc("score"), "event_target")
     return (
-        attach(wanted, _rankings(clicks, users), ["ranking", "rank"], "inner")
-        .groupBy("event_subject", "event_target")
-        .agg(F.max(F.col("support") / (F.col("peers") + PRIOR_PEERS)).alias("score"))
-        .join(clicks, ["event_subject", "event_target"], "left_anti")
+        attach(wanted, _rankings(clicks, users), ["ranking", "rank"])
+        .select(*pair, score.alias("score"))
+        .unionByName(clicks, allowMissingColumns=True)
+        .groupBy(*pair)
+        .agg(F.max("score").alias("score"), is_candidate.alias("is_candidate"))
+        .where("is_candidate")
         .select("event_subject", F.row_number().over(best_first).alias("place"), "event_target", "score")
         .where(F.col("place") <= places)
     )

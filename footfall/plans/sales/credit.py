@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_date, has_text, has_time, is_payment, price_cents
-from footfall.operators.joins import attach
+from footfall.operators.joins import attach, shuffled
 from footfall.operators.ranges import as_of
 from footfall.schemas import TEAM_KEY
 from footfall.sources.tables import read_table
@@ -37,12 +37,12 @@ def revenue_by_team(orders: DataFrame, member_lines: DataFrame) -> DataFrame:
     """
     assignment = ["employee_id", "year_month"]
     members = team_members(member_lines)
-    parts = attach(members, members.groupBy(*assignment).agg(F.count("*").alias("teams")), assignment)
+    parts = attach(members, shuffled(members.groupBy(*assignment).agg(F.count("*").alias("teams"))), assignment)
     teams = F.coalesce("teams", F.lit(1))
     return (
         orders.groupBy("employee_id", F.date_format(event_date(), "yyyyMM").alias("year_month"))
         .agg(F.count("*").alias("orders"), F.sum(F.coalesce("price_cents", F.lit(0))).alias("cents"))
-        .join(parts, assignment, "left")
+        .join(shuffled(parts), assignment, "left")
         .groupBy("year_month", *TEAM_KEY)
         .agg(
             F.count("teams").alias("advisers"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.delimited import NULL_MARK
 from footfall.functions.times import floor_div
-from footfall.operators.joins import attach
+from footfall.operators.joins import attach, shuffled
 from footfall.schemas import TEAM_KEY
 from footfall.sources.tables import read_table
 from footfall.sources.text import parse_group_lines
@@ -58,7 +58,7 @@ def monthly_moves(detail: DataFrame) -> DataFrame:
         "departed": ~F.col("is_employed"),
     }
     return (
-        attach(in_team, in_any_team, ["month", "employee_id"])
+        attach(in_team, shuffled(in_any_team), ["month", "employee_id"])
         .groupBy("month", *TEAM_KEY)
         .agg(*(F.count_if(move).alias(name) for name, move in moves.items()))
         .join(comparable, "month", "left_semi")

@@ -37,6 +37,11 @@ def add_up(keys: Sequence[str]) -> Fold:
     return fold
 
 
+def keep_all(entries: DataFrame) -> DataFrame:
+    """The fold of a log whose entries are all different: it only gathers them in fewer files."""
+    return entries.hint("rebalance")
+
+
 class Ledger:
     """A table with a single writer. Without a ``fold`` it is append-only; with one it is keyed.
 

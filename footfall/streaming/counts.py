@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_date, has_text, has_time
 from footfall.functions.times import round_down
 from footfall.operators.decode import decode_first
+from footfall.operators.joins import shuffled
 from footfall.schemas import TEAM_KEY
 from footfall.sinks.files import replace_table
 from footfall.sinks.ledger import add_up
@@ -72,7 +73,7 @@ def team_counts_job(events: DataFrame, member_lines: DataFrame, output_dir: str
             consultations.groupBy("event_date", "employee_id")
             .count()
             .withColumn("year_month", F.date_format("event_date", "yyyyMM"))
-            .join(members, ["employee_id", "year_month"], "left")
+            .join(shuffled(members), ["employee_id", "year_month"], "left")
             .groupBy(*keys)
             .agg(F.sum("count").alias("events"))
         )

@@ -17,7 +17,7 @@ from footfall.operators.offsets import offset_ranges
 from footfall.operators.totals import EVENT_COUNTS
 from footfall.schemas import POSITION_KEY, RECORD_KEY
 from footfall.sinks.event_tables import totals_ledger
-from footfall.sinks.ledger import Ledger
+from footfall.sinks.ledger import Ledger, keep_all
 from footfall.sinks.offset_store import FolderOffsetStore, OffsetStore
 from footfall.sources.logs import MAX_PARTITIONS, FileLog, Positions, RecordLog, by_topic, from_positions, from_topics
 from footfall.sources.tables import read_table, table_path
@@ -108,7 +108,7 @@ def keeper_job(log: RecordLog, store: OffsetStore, group: str, output_dir: str,
 
     An empty batch saves nothing. ``show`` prints the first records of each batch.
     """
-    ranges = Ledger(store.spark, f"{output_dir}/{RANGE_TABLE}", RANGE_SCHEMA)
+    ranges = Ledger(store.spark, f"{output_dir}/{RANGE_TABLE}", RANGE_SCHEMA, keep_all)
     consumer = Consumer(log, store, group, ranges, rewindable=True)
 
     def entries_of(batch: Batch) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.plans.totals.lateness import build_daily_figures, restate_daily_fi
 from footfall.schemas import TEXT_FIELDS
 from footfall.sinks.database import Database
 from footfall.sinks.event_tables import database_overview, deliver_events
-from footfall.sinks.ledger import Ledger, add_up
+from footfall.sinks.ledger import Ledger, add_up, keep_all
 from footfall.sinks.offset_store import DatabaseOffsetStore
 from footfall.sinks.upserts import Change
 from footfall.sources.logs import FileLog
@@ -82,6 +82,20 @@ def test_compaction_leaves_the_seed_alone_and_copes_with_skipped_batches(open_le
     assert seed_files <= set(ledger.entries().inputFiles())
 
 
+def test_a_compacted_log_keeps_every_entry_and_its_last_note_through_a_crash(spark, counts, tmp_path):
+    def open_log():
+        return Ledger(spark, str(tmp_path), COUNTS, keep_all, compact_every=2)
+
+    for number in range(4):
+        open_log().write(counts(("a", number)), number, note=str(number))
+    with pytest.raises(Exception, match="crash for the test"):
+        open_log().write(counts(("a", 4)).repartition(1).where("raise_error('crash for the test') is null"), 4, "4")
+    assert (open_log().next_batch_no(), open_log().last_note()) == (4, "3")
+    open_log().write(counts(("a", 4)), 4, note="4")
+    assert_same_rows(open_log().read(), [("a", number) for number in range(5)])
+    assert len(open_log().entries().inputFiles()) == 2
+
+
 def test_all_columns_reach_the_database_unchanged(spark, database):
     full = {name: f"{name} o'k \"直播\" 😀" for name in TEXT_FIELDS}
     full |= {"event_time": at(hours=1.5, microseconds=1), "target_content": "长\n" * 30_000}
@@ -203,6 +217,11 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, odd_dir, tmp_p
     assert_same_rows(query(spark, odd_dir, str(tmp_path)), first)
 
 
+def test_the_compacted_detail_has_one_file_for_each_small_date(spark, odd_dir, tmp_path):
+    table = all_queries()["detail_compaction"](spark, odd_dir, str(tmp_path))
+    assert len(table.inputFiles()) == table.select("event_date").distinct().count()
+
+
 def test_an_export_replaces_only_its_own_date(spark, tmp_path):
     def export(run_date, *lines):
         return archive_lines(local_frame(spark, zip(lines), "line_text string"), str(tmp_path), run_date)
