@@ -40,9 +40,12 @@ def unmergeable(records: DataFrame) -> DataFrame:
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the detail table with the change feed merged in; quarantine what cannot be merged."""
+    """Write and return the detail table with the change feed merged in; quarantine what cannot be merged.
+
+    Such messages go to ``t_change_quarantine``, and stored rows without an id to ``t_event_without_id``.
+    """
     output_dir = output_dir or new_folder(spark, "change-merge")
-    records = read_messages(spark, data_dir)
+    history, records = read_table(spark, data_dir, "event_history"), read_messages(spark, data_dir)
     replace_table(unmergeable(records), output_dir, "t_change_quarantine")
-    merged = merge_changes(read_table(spark, data_dir, "event_history"), records)
-    return replace_table(merged, output_dir, "t_event_detail_current")
+    replace_table(history.where(F.col("id").isNull()).hint("rebalance"), output_dir, "t_event_without_id")
+    return replace_table(merge_changes(history, records), output_dir, "t_event_detail_current")

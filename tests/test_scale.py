@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from footfall.operators.totals import count_events
 from footfall.plans.models.recommendations import recommend
 from footfall.plans.offsets.partitions import find_gaps
 from footfall.plans.totals.dashboard import rank_targets
+from footfall.sinks.database import Database
 from footfall.sinks.ledger import Ledger
 from footfall.sources.logs import FileLog
 from footfall.sources.tables import read_messages, read_table
@@ -121,3 +123,11 @@ def test_lineage_is_cut_in_the_shared_folder_that_the_session_names(spark):
     assert all(folder in path for path in materialized(rows, "test").inputFiles())
     assert "ReliableCheckpointRDD" in checkpointed(rows).rdd.toDebugString().decode()
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    with pytest.raises(ValueError, match="spark.footfall.jdbc.url"):
+        Database.embedded(cluster)

@@ -19,7 +19,7 @@ from footfall.sinks.offset_store import DatabaseOffsetStore
 from footfall.sinks.upserts import Change
 from footfall.sources.logs import FileLog
 from footfall.streaming.event_job import event_job
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, exact, rows_of
 from tests.crashes import crash_after
 from tests.samples import LOGIN, START, append_file, at, event_row, events_frame, message, records, records_frame
 
@@ -222,6 +222,13 @@ def test_the_compacted_detail_has_one_file_for_each_small_date(spark, odd_dir, t
     assert len(table.inputFiles()) == table.select("event_date").distinct().count()
 
 
+def test_the_merge_sets_stored_rows_without_an_id_aside(spark, odd_dir, tmp_path):
+    all_queries()["change_feed_merge"](spark, odd_dir, str(tmp_path))
+    expected = exact(odd_dir, "SELECT * FROM event_history WHERE id IS NULL")
+    assert expected
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/t_event_without_id"), expected)
+
+
 def test_an_export_replaces_only_its_own_date(spark, tmp_path):
     def export(run_date, *lines):
         return archive_lines(local_frame(spark, zip(lines), "line_text string"), str(tmp_path), run_date)
