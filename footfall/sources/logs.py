@@ -11,8 +11,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.bounded import collect_at_most, local_frame
-from footfall.schemas import PARTITION_KEY, RECORD_FIELDS, RECORDS
+from footfall.operators.bounded import collect_at_most
+from footfall.schemas import PARTITION_KEY, RECORDS
 from footfall.sources.tables import MAX_FILES_PER_BATCH, spread_records, stream_parquet
 from footfall.storage import new_folder
 
@@ -147,20 +147,16 @@ def from_topics(topics: Mapping[str, Mapping[str, int]]) -> Positions:
 
 
 def from_positions(records: DataFrame, starts: Positions) -> DataFrame:
-    """The records at or after ``starts``, which are at most ``MAX_PARTITIONS`` and can be broadcast.
+    """The records at or after ``starts``, and all records of the partitions that have no start.
 
-    Each topic's lowest start is also a plain filter, so that Parquet skips what was consumed long ago.
+    Each topic's lowest start is a filter of its own, so that Parquet skips what was consumed long ago.
     """
-    if not starts:
-        return records
-    offset = F.col("record_offset")
+    partition, offset = F.col("partition_id"), F.col("record_offset")
     for topic, offsets in by_topic(starts).items():
-        has_start = (F.col("topic") == topic) & F.col("partition_id").isin(*map(int, offsets))
+        in_topic = F.col("topic") == topic
+        has_start = in_topic & partition.isin(*map(int, offsets))
+        by_partition = F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>")
+        start = F.when(in_topic, F.try_element_at(by_partition, partition.cast("string")))
         records = records.where(~has_start | (offset >= min(offsets.values())))
-    rows = [(*partition, start) for partition, start in starts.items()]
-    first = local_frame(records.sparkSession, rows, "topic string, partition_id bigint, start_offset bigint")
-    return (
-        records.join(F.broadcast(first), list(PARTITION_KEY), "left")
-        .where(offset >= F.coalesce("start_offset", offset))
-        .select(*RECORD_FIELDS)
-    )
+        records = records.where(offset >= F.coalesce(start, offset))
+    return records
