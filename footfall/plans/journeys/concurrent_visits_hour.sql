@@ -1,5 +1,6 @@
 WITH moments AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
     FROM (SELECT DISTINCT device_id, event_time FROM event_history WHERE event_time IS NOT NULL AND device_id <> '')
 ),
 visit_minutes AS (
