@@ -1,4 +1,5 @@
-WITH firsts AS (FROM memberships EXCEPT SELECT * REPLACE (month_start + INTERVAL 1 MONTH AS month_start) FROM memberships),
+WITH
+firsts AS (FROM memberships EXCEPT SELECT * REPLACE (month_start + INTERVAL 1 MONTH AS month_start) FROM memberships),
 lasts AS (FROM memberships EXCEPT SELECT * REPLACE (month_start - INTERVAL 1 MONTH AS month_start) FROM memberships)
 SELECT employee_id, college, region, team,
     strftime(f.month_start, '%Y%m') AS first_month,
