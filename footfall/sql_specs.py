@@ -17,6 +17,6 @@ def with_shared_definitions(statement: str) -> str:
 
 
 def sql_specs() -> dict[str, str]:
-    """All statements of the package, by query name."""
-    paths = sorted(path for path in _PACKAGE.rglob("*.sql") if not path.name.endswith(_SHARED_SUFFIX))
+    """The statements of all batch and streaming jobs, by query name."""
+    paths = sorted(path for folder in ("plans", "streaming") for path in (_PACKAGE / folder).rglob("*.sql"))
     return {path.stem: with_shared_definitions(path.read_text("utf-8")) for path in paths}

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,13 +42,25 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table.
 
     Readers can skip columns, and the optimizer sees the true size instead of an estimate that
-    grows with every join of a loop.
+    grows with every join of a loop. Spark drops the shuffle files behind the table once it is written.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
 
