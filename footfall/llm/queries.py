@@ -1,28 +1,100 @@
 """Each operator applied to the whole ``documents`` table of a data folder, with a row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import read_documents
+from footfall.llm.corpus import read_benchmark, read_documents, read_labels, words
+from footfall.llm.decontamination import flag_contaminated
+from footfall.llm.jaccard import similar_documents
 from footfall.llm.lines import remove_repeated_lines
 from footfall.llm.mixing import mix_sources, repeating_weights, taken_tokens
+from footfall.llm.pii import find_personal_data, fit_detector
+from footfall.llm.pii_examples import planted_examples
+from footfall.llm.quality_model import fit_quality_model
+from footfall.llm.quality_rules import MINIMAL, apply_policy, build_ledger
 from footfall.llm.sharding import assign_shards, record_size
+from footfall.llm.substrings import remove_repeated_substrings
+from footfall.llm.toxicity import fit_toxicity_model
 
+TOXIC_FROM, GOOD_FROM = 0.5, 0.7
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHARDS = 24
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each text is toxic. A fifth of the ids is held out of training."""
+    return _classified(spark, data_dir, fit_toxicity_model, "toxic", _id_checksum() % 5 == 0, TOXIC_FROM)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with its source's size and target."""
     docs = read_documents(spark, data_dir)
     return taken_tokens(mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each text, with counts and a digest of those that are certain."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs, certain = read_documents(spark, data_dir), F.filter("spans", lambda span: span.certain)
+    return find_personal_data(docs, fit_detector(planted_examples(docs))).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each text is of good quality. A quarter of the ids is held out of training."""
+    return _classified(spark, data_dir, fit_quality_model, "quality", _id_checksum() % 4 == 2, GOOD_FROM)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's main measurements, whether it fails the minimal policy, and whether the standard one keeps it."""
+    return apply_policy(build_ledger(read_documents(spark, data_dir))).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~MINIMAL.keeps()).alias("base_failed"),
+        "kept",
+        "failures",
+        "policy_version",
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each text loses to runs of 50 that an earlier document has, and a digest of the rest."""
+    cleaned = remove_repeated_substrings(read_documents(spark, data_dir), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(), " "), 256).alias("kept_sha256"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of three lines that occur earlier in the corpus."""
     return remove_repeated_lines(read_documents(spark, data_dir))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each text contains items of the ``benchmark`` table, and which."""
+    return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links, where a link is a Jaccard similarity of 0.9 on runs of three words."""
+    similar = similar_documents(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+    return similar.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of equal bytes, with its size and a checksum of its text."""
     return assign_shards(read_documents(spark, data_dir), shards=SHARDS).select(
@@ -34,3 +106,16 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, fit: Callable, label: str, held_out: Column, threshold: float
+) -> DataFrame:
+    docs = read_documents(spark, data_dir)
+    model = fit(docs, read_labels(spark, data_dir, label).where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
