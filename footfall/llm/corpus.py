@@ -5,7 +5,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import shuffled
 from footfall.sources.tables import table_path
+from footfall.storage import materialized
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,14 +51,14 @@ def doc_key(*also: str) -> Column:
 def rows_with_keys(docs: DataFrame, wanted: DataFrame, key: Column | None = None) -> DataFrame:
     """``wanted``, which has a ``doc_key``, with ``row``: a struct of one row of ``docs`` that has this key."""
     keyed = docs.select((doc_key() if key is None else key).alias("doc_key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["doc_key"]).join(wanted.hint("merge"), "doc_key")
+    return keyed.dropDuplicates(["doc_key"]).join(shuffled(wanted), "doc_key")
 
 
-def usable_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` per ``doc_id``. Labels other than 0 and 1 are left out; of two that disagree, 1 wins."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of the rows whose id is labelled 0 or 1. Of two labels that disagree, 1 wins."""
     label = F.col("label").cast("int")
-    known = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-    return known.groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    return docs.select("doc_id", "text").join(materialized(known, "labels"), "doc_id").drop("doc_id")
 
 
 def constant(value: object, schema: str) -> Column:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import apply_to_texts, partition_sum
 from footfall.llm.calibration import Calibration, fit_isotonic
-from footfall.llm.corpus import usable_labels
+from footfall.llm.corpus import labelled_texts
 from footfall.llm.measurements import measure
-from footfall.operators.joins import attach
 from footfall.storage import materialized
 
 # Each statistic is a measurement's share of another; the length and the word length come before these.
@@ -116,8 +115,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def as_lists(texts: pa.Array) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(document_statistics(texts).ravel(), N_STATISTICS)
 
-    known = materialized(usable_labels(labels), "quality-labels")
-    return attach(docs.select("doc_id", "text"), known, ["doc_id"], "inner").select(
+    return labelled_texts(docs, labels).select(
         apply_to_texts(as_lists, "array<double>", "text").alias("statistics"),
         "label",
         F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),

@@ -1,12 +1,14 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The scaling follows Wang and Manning, "Baselines and bigrams" (2012). Character n-grams also catch
-inflected and misspelled words. A feature says whether an n-gram occurs at all, so an insult weighs
-the same in a long text as in a short one. The counts and the regression run over all labelled rows.
+The scaling follows Wang and Manning, "Baselines and bigrams" (2012). N-grams lie within a word and the
+spaces around it, so they catch the inflections and misspellings of a stem. Only n-grams that are more
+common in toxic texts are used, so that friendly words cannot offset an insult. The counts and the
+regression run over all labelled rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,22 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import GOLDEN, owners_of, run_bounds
 from footfall.llm.batches import Columns, apply_to_texts, chunks, map_texts, partition_sum, valid_text
-from footfall.llm.corpus import usable_labels
+from footfall.llm.corpus import labelled_texts
 from footfall.llm.texts import code_points, simplified
-from footfall.operators.joins import attach
 from footfall.storage import materialized
 
-BUCKET_BITS = 20
+BUCKET_BITS = 21
+
+# Counts are divided by the square root of 1 + length / DAMPING_CHARS, since a long text has a little of everything.
+DAMPING_CHARS = 1000
+
+
+class Ngrams(NamedTuple):
+    """Sorted, distinct pairs of a text's number and a hash bucket, with the damped logarithm of their count."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -36,11 +48,11 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty text scores as the intercept says."""
+        """From 0 to 1, how toxic the whole text is. A null or empty text scores as one without a used n-gram."""
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            owners, buckets = present_ngrams(texts, self.orders, self.weights.value)
-            margins = self.intercept + np.bincount(owners, self.weights.value[buckets], len(texts))
+            owners, buckets, values = count_ngrams(texts, self.orders, self.weights.value)
+            margins = self.intercept + np.bincount(owners, self.weights.value[buckets] * values, len(texts))
             return (1 + np.tanh(margins / 2)) / 2
 
         return apply_to_texts(probabilities, "double", text)
@@ -49,69 +61,67 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    orders: Sequence[int] = (3, 4, 5),
-    smoothing: float = 0.5,
-    min_evidence: float = 10.0,
-    penalty: float = 10.0,
+    orders: Sequence[int] = (4, 5, 6, 7, 8),
+    smoothing: float = 1.0,
+    min_evidence: float = 6.63,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit to all documents that have a ``label`` in ``labels``: 1 for toxic, 0 for harmless.
 
-    ``orders`` are the n-gram lengths. An n-gram is used if the G statistic of its counts by label is
-    at least ``min_evidence``. ``penalty`` is the L2 weight against the summed log loss.
+    ``orders`` are the n-gram lengths. An n-gram is used if the G statistic of its counts by label is at
+    least ``min_evidence``; the default is the 1% level. ``penalty`` is the L2 weight against the summed
+    log loss. Both labels weigh the same in that sum, so a score of one half means even evidence.
 
     Rows with a null id or label are not learned from, a null text is empty, a repeated row counts as
     often as it occurs, and other columns are ignored. If no n-gram tells the labels apart, every text
     gets the share of toxic rows, which is 0 without labelled rows.
     """
     orders, broadcast = tuple(orders), docs.sparkSession.sparkContext.broadcast
-    known = materialized(usable_labels(labels), "toxicity-labels")
-    labelled = attach(docs.select("doc_id", "text"), known, ["doc_id"], "inner").select(valid_text().alias("text"), "label")
+    labelled = materialized(labelled_texts(docs, labels).withColumn("text", valid_text()), "toxicity-examples")
     n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def add_counts(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in chunks(batch["text"]):
-            owners, buckets = present_ngrams(batch["text"][part], orders)
+            owners, buckets, _ = count_ngrams(batch["text"][part], orders)
             np.add.at(counts.reshape(-1), (batch["label"][part].to_numpy()[owners] << BUCKET_BITS) + buckets, 1)
 
-    weights = np.zeros(2**BUCKET_BITS, np.float32)
+    ratios = np.zeros(2**BUCKET_BITS, np.float32)
     if 0 < n_toxic < n_rows:
         counts = partition_sum(labelled, add_counts, (2, 2**BUCKET_BITS), np.int64)
-        used = _evidence(counts, np.array([n_rows - n_toxic, n_toxic])) >= min_evidence
-        weights[used] = log_count_ratios(counts, smoothing)[used]
-    if not weights.any():
-        return ToxicityModel(orders, broadcast(weights), float(np.log((n_toxic + 1e-30) / (n_rows - n_toxic + 1e-15))))
+        ratios[:] = np.maximum(log_count_ratios(counts, smoothing), 0)
+        ratios[ratios > 0] *= _evidence(counts[:, ratios > 0], np.array([n_rows - n_toxic, n_toxic])) >= min_evidence
+    if not ratios.any():
+        share = np.clip(n_toxic / max(n_rows, 1), 1e-18, 1 - 1e-16)
+        return ToxicityModel(orders, broadcast(ratios), float(np.log(share / (1 - share))))
 
-    regression = LogisticRegression(regParam=penalty / n_rows, standardization=False, maxIter=100, tol=1e-5)
-    fitted = regression.fit(materialized(_scaled_features(labelled, orders, broadcast(weights)), "toxicity-features"))
-    scaled = weights.copy()
-    scaled[weights != 0] *= fitted.coefficients.toArray()
-    return ToxicityModel(orders, broadcast(scaled), fitted.intercept)
+    features = materialized(_scaled_features(labelled, orders, broadcast(ratios)), "toxicity-features")
+    balance = F.when(F.col("label") == 1, n_rows / n_toxic).otherwise(n_rows / (n_rows - n_toxic))
+    regression = LogisticRegression(regParam=penalty / n_rows, standardization=False, weightCol="balance", tol=1e-4)
+    fitted, weights = regression.fit(features.withColumn("balance", balance)), ratios.copy()
+    weights[ratios > 0] *= fitted.coefficients.toArray()
+    return ToxicityModel(orders, broadcast(weights), fitted.intercept)
 
 
-def present_ngrams(
-    texts: pa.Array, orders: Sequence[int], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text's number and the bucket of one of its n-grams.
+def count_ngrams(texts: pa.Array, orders: Sequence[int], wanted: np.ndarray | None = None) -> Ngrams:
+    """The n-grams of the texts, for lengths from 2 up; with ``wanted``, only of the buckets for which it is not 0.
 
-    Case is ignored, and punctuation and both ends of a text read as a space. If ``wanted`` is given,
-    the buckets for which it is 0 are left out. ``texts`` is one of ``chunks``, so a pair fits 32 bits.
+    Case is ignored, and punctuation and both ends of a text read as a space.
     """
     points, bounds = code_points(simplified(texts))
     points = np.maximum(np.concatenate([[32], points]), 32).astype(np.uint64)
-    owners = owners_of(bounds).astype(np.uint32)
-    hashes, pairs = points * GOLDEN, []
-    for order in range(1, max(orders) + 1):
-        if order > 1:
-            hashes = (hashes[:-1] + points[order - 1 :]) * GOLDEN
+    owners, in_word, used = owners_of(bounds), points != 32, None if wanted is None else wanted != 0
+    hashes, unbroken, pairs = points * GOLDEN, np.ones(len(points), bool), []
+    for order in range(2, max(orders) + 1):
+        hashes = (hashes[:-1] + points[order - 1 :]) * GOLDEN
+        unbroken = unbroken[:-1] & (order == 2 or in_word[order - 2 : -1])
         if order in orders:
-            count = min(len(hashes), len(owners))
-            buckets = (hashes[:count] >> (64 - BUCKET_BITS)).view(np.int64)
-            keep = owners[:count] == owners[len(owners) - count :]
-            if wanted is not None:
-                keep &= wanted[buckets] != 0
-            pairs.append(owners[:count][keep] << BUCKET_BITS | buckets[keep].astype(np.uint32))
+            buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
+            starts = np.flatnonzero(unbroken if used is None else unbroken & used.take(buckets))
+            pairs.append(owners[starts] << BUCKET_BITS | buckets[starts])
     pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[run_bounds(pairs)[:-1]].astype(np.int64), 2**BUCKET_BITS)
+    runs = run_bounds(pairs)
+    owners, buckets = pairs[runs[:-1]] >> BUCKET_BITS, pairs[runs[:-1]] & (2**BUCKET_BITS - 1)
+    return Ngrams(owners, buckets, np.log1p(np.diff(runs) / np.sqrt(1 + np.diff(bounds) / DAMPING_CHARS)[owners]))
 
 
 def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
@@ -119,32 +129,31 @@ def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
 
     Each label is smoothed in proportion to its size, so a bucket that was never seen has the ratio 0.
     """
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    harmless, toxic = np.log(counts / shares + 2 * smoothing)
+    harmless, toxic = (np.log(own * ((counts.sum() + 2) / (own.sum() + 1)) + 2 * smoothing) for own in counts)
     return toxic - harmless
 
 
 def _evidence(counts: np.ndarray, label_sizes: np.ndarray) -> np.ndarray:
     """Per bucket, the G statistic of the table of documents by label and by whether they have it."""
-    evidence, seen = np.zeros(counts.shape[1]), counts.any(axis=0)
-    for observed in (counts[:, seen], label_sizes[:, None] - counts[:, seen]):
-        expected = np.outer(label_sizes / label_sizes.sum(), observed.sum(axis=0))
-        evidence[seen] += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-30))).sum(axis=0)
+    evidence = np.zeros(counts.shape[1])
+    for observed in (counts, label_sizes[:, None] - counts):
+        expected = np.outer(label_sizes / label_sizes.sum(), np.maximum(observed.sum(axis=0), 1))
+        evidence += 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     return evidence
 
 
 def _scaled_features(labelled: DataFrame, orders: Sequence[int], ratios: Broadcast) -> DataFrame:
-    """``label`` and ``features``: a sparse vector with the ratio of each used bucket that the text has."""
+    """``label`` and ``features``: a sparse vector over the used buckets, each scaled by its ratio."""
     used = np.flatnonzero(ratios.value).astype(np.int32)
 
     def as_vectors(batch: pa.RecordBatch) -> Columns:
-        owners, buckets = present_ngrams(batch["text"], orders, ratios.value)
+        owners, buckets, values = count_ngrams(batch["text"], orders, ratios.value)
         bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
         sparse = {
             "type": np.zeros(len(batch), np.int8),
             "size": np.full(len(batch), len(used)),
             "indices": pa.ListArray.from_arrays(bounds, np.searchsorted(used, buckets)),
-            "values": pa.ListArray.from_arrays(bounds, ratios.value[buckets]),
+            "values": pa.ListArray.from_arrays(bounds, ratios.value[buckets] * values),
         }
         return {"label": batch["label"], "features": pa.StructArray.from_arrays(sparse.values(), list(sparse))}
 
