@@ -36,6 +36,8 @@ LAYOUTS = {
 # These are personal data only after a word that says so.
 CUED_LAYOUTS = {"phone": ("%#########", "%##-####", "%## %## ####", "0##########"), "ssn": ("1##%#%###", "4## %# %###")}
 
+CARD_EXPIRY = ("", "", "0#/2# ", "1# 2# ", "### ")
+
 LOOKALIKES = (
     "#######", "########", "#########", "##########", "###########", "############", "#############", "%##-####",
     "9###############", "1### #### #### ####", "4### #### #### ####", "### ## ####", "### ### ####", "## ### ###",
@@ -70,7 +72,7 @@ def _planted(chance: random.Random, snippet: str) -> tuple[str, list[tuple[str,
         opening, closing = chance.choice([("", " ")] * 6 + [("", ". "), ("", ", "), ("", "\n"), ("(", ") "), ('"', '" ')])
         text += (cue and cue + chance.choice((" ", ": ", " is ", " me on ", " number "))) + opening
         spans += [(kind, len(text), len(text) + len(value))] if kind else []
-        text += value + closing
+        text += value + closing + (_filled(chance, chance.choice(CARD_EXPIRY)) if kind == "card" else "")
     return text + " ".join(words[cut:]), spans
 
 
