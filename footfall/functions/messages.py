@@ -1,8 +1,8 @@
 """Strict parsing of change messages, ``{"data": [row, ...], "type": ...}``, with ``from_json``.
 
-On its own ``from_json`` accepts text after the closing brace, and gives up on a whole array when
-one element is not an object. The expressions here close both gaps, and still read a well-formed
-message only once.
+On its own ``from_json`` accepts text after the closing brace, gives up on a whole array when one
+element is not an object, and passes fractions through a double. The expressions here close these
+gaps, and still parse an ordinary message only once.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_MARK = " "
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A value that the parser would write differently: a number with a fraction or an exponent, or minus zero.
+_INEXACT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,\]}])"
+_UP_TO_INEXACT = rf'\G((?:[^"\d-]++|{JSON_STRING}|(?!{_INEXACT})[-+.\deE]++)*+)({_INEXACT})'
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -23,15 +28,26 @@ def parse_message(text: Column, row_type: str, marked: bool = False) -> Column:
     """``text`` as ``struct<data: array<row_type>, type: string>``.
 
     The struct is null unless the whole text is one JSON object, ``data`` is null unless it is an
-    array, and an element is null unless it is an object.
+    array, and an element is null unless it is an object. Numbers keep the digits they were written with.
 
     Read into a string column, ``"1"`` and ``1`` look alike. If ``marked``, they do not: every JSON
     string, field names included, then starts with ``STRING_MARK``, and ``unmark`` gives it back.
     """
-    mark = STRING_MARK if marked else ""
-    text = _mark_strings(text) if marked else text
-    regular = _whole_object(text, f"array<{row_type}>", mark)
-    return F.coalesce(regular, _parse_irregular(text, row_type, mark))
+    if marked:
+        return _parse(_mark_strings(text), row_type, STRING_MARK)
+    # Such numbers travel as strings between two tags, which no text can contain because they hold its hash.
+    needs_care = text.rlike(rf"[:,\[]\s*+{_INEXACT}")
+    before, after = F.concat(F.lit("<"), F.md5(text)), F.concat(F.md5(text), F.lit(">"))
+    as_string = F.concat(F.lit('$1"'), before, F.lit("$2"), after, F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_INEXACT), as_string)
+
+    def without_tags(message: Column) -> Column:
+        plain = F.to_json(message)
+        for tag in (F.concat(F.lit('\\"'), before), F.concat(after, F.lit('\\"')), before, after):
+            plain = F.replace(plain, tag)
+        return F.when(needs_care, F.from_json(plain, f"data array<{row_type}>, type string")).otherwise(message)
+
+    return _let(_let(F.when(needs_care, quoted).otherwise(text), lambda safe: _parse(safe, row_type, "")), without_tags)
 
 
 def unmark(string: Column) -> Column:
@@ -39,6 +55,10 @@ def unmark(string: Column) -> Column:
     return F.replace(F.substr(string, F.lit(2)), F.lit(f'"{STRING_MARK}'), F.lit('"'))
 
 
+def _parse(text: Column, row_type: str, mark: str) -> Column:
+    return F.coalesce(_whole_object(text, f"array<{row_type}>", mark), _parse_irregular(text, row_type, mark))
+
+
 def _mark_strings(text: Column) -> Column:
     """Put a space after every quote. After one that closes a string, the parser skips it."""
     return F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
@@ -63,15 +83,16 @@ def _whole_object(text: Column, data_type: str, mark: str) -> Column:
     """The ``data`` and ``type`` of ``text``; null if they do not fit or it is not exactly one object.
 
     The text is parsed as the first of two array elements. The parser reaches the second only if
-    nothing else follows the first.
+    nothing else follows the first, and the text cannot supply it itself, since it holds the text's hash.
     """
-    framed = F.concat(F.lit('{"frame":['), text, F.lit(',{"_end":""}]}'))
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"frame":['), text, F.lit(',{"_end":"'), seal, F.lit('"}]}'))
     schema = f"frame array<struct<`{mark}data` {data_type}, `{mark}type` string, _end string>>, _corrupt string"
 
     def unframe(parsed: Column) -> Column:
         frame = parsed["frame"]
         message = F.get(frame, 0)
-        is_whole = parsed["_corrupt"].isNull() & (F.size(frame) == 2) & F.get(frame, 1)["_end"].isNotNull()
+        is_whole = parsed["_corrupt"].isNull() & (F.size(frame) == 2) & (F.get(frame, 1)["_end"] == seal)
         fields = F.struct(*(message[mark + name].alias(name) for name in ("data", "type")))
         return F.when(is_whole & message.isNotNull(), fields)
 
