@@ -1,35 +1,68 @@
 """Recovering events from quarantined messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.messages import JSON_STRING
 from footfall.operators.decode import classify, decode_elements, rejected
 from footfall.schemas import EVENT_FIELDS, RECORD_KEY
 from footfall.sinks.files import replace_table
 from footfall.sources.tables import read_messages
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALUE = rf'(?:{_STRING}|[-+.\w]++|\{{(?:{_STRING}|[^{{}}"]++)*+\}})'
-# A field is whole only if what follows it has arrived too; a number could have lost digits otherwise.
-_WHOLE_FIELD = rf"\s*{_STRING}\s*:\s*{_VALUE}\s*(?=[,}}])"
-_UP_TO_LAST_WHOLE_FIELD = rf'\A\s*\{{\s*"data"\s*:\s*\[\s*\{{{_WHOLE_FIELD}(?:(?:,|\}}\s*,\s*\{{){_WHOLE_FIELD})*+'
+# The text up to and including the next bracket or comma outside strings. Matching ends at anything that is not JSON.
+_STRETCH = rf"\G(?:{JSON_STRING}|true|false|null|[-+.\deE:\s]++)*+[\[\]{{}},]"
+
+# The fields of a row lie this deep: in the message, in its array of rows, in the row.
+_ROW_DEPTH = 3
 
 
 def salvage(quarantined: DataFrame) -> DataFrame:
     """The rows with an id that can still be read from ``quarantined`` records, with the record's ``damage``.
 
     A message that was cut off is closed after its last whole field, and the fields that it lost are
-    null. Of a message that starts with something other than a row, the later rows are taken.
+    null; so is ``change_type`` if it was lost. Of a message that starts with something other than a
+    row, the later rows are taken.
     """
     text = F.col("record_value")
-    closed = F.concat(F.regexp_substr(text, F.lit(_UP_TO_LAST_WHOLE_FIELD)), F.lit("}]}"))
     repaired = quarantined.select(
         *RECORD_KEY,
         F.col("reason").alias("damage"),
-        F.when(F.col("reason") == "bad_json", closed).otherwise(text).alias("record_value"),
+        F.when(F.col("reason") == "bad_json", _closed(text)).otherwise(text).alias("record_value"),
     )
     rows = decode_elements(repaired).where(F.col("id").isNotNull())
-    return rows.select(*RECORD_KEY, "element_no", "damage", *EVENT_FIELDS)
+    return rows.select(*RECORD_KEY, "element_no", "damage", "change_type", *EVENT_FIELDS)
+
+
+def _closed(text: Column) -> Column:
+    """The text up to the last whole field of the message or of a row, with the brackets that are open there.
+
+    A field is whole only if what follows it has arrived too; a number could have lost digits otherwise.
+    """
+
+    def advance(state: Column, stretch: Column) -> Column:
+        mark, depth, read = F.right(stretch, F.lit(1)), state["depth"], state["read"] + F.length(stretch)
+        opens, is_shallow = mark.isin("{", "["), depth <= _ROW_DEPTH
+        pending = (
+            F.when(opens & (depth < _ROW_DEPTH), F.concat(F.translate(mark, "{[", "}]"), state["pending"]))
+            .when(mark.isin("}", "]") & is_shallow, F.substr(state["pending"], F.lit(2)))
+            .otherwise(state["pending"])
+        )
+        here = F.struct((read - 1).alias("length"), state["pending"].alias("closing"))
+        after = F.struct(
+            read.alias("read"),
+            (depth + F.when(opens, 1).when(mark == ",", 0).otherwise(-1)).alias("depth"),
+            pending.alias("pending"),
+            F.when(~opens & is_shallow, here).otherwise(state["cut"]).alias("cut"),
+        )
+        return F.when((depth > 0) | (state["read"] == 0), after).otherwise(state)
+
+    nothing_read = F.expr("struct(0 AS read, 0 AS depth, '' AS pending, struct(0 AS length, '' AS closing) AS cut)")
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_STRETCH), 0),
+        nothing_read,
+        advance,
+        lambda state: F.concat(F.left(text, state["cut"]["length"]), state["cut"]["closing"]),
+    )
 
 
 def bad_message_salvage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

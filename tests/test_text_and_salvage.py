@@ -55,6 +55,23 @@ def test_a_message_cut_anywhere_gives_exactly_its_whole_fields(spark):
     assert_same_rows(salvaged(spark, cuts, "record_offset", "element_no", "id", "uuid", "extend5"), expected)
 
 
+def test_salvage_reads_past_nested_values_and_keeps_the_type_wherever_it_stands(spark):
+    values = [
+        '{"data":[{"extend5":[1],"id":"1","extend4":{"a":{"b":[{}]}}},{"id":"2","extend5":[3,',
+        '{"type":"DELETE","old":[{"id":"0"}],"data":[{"id":"3","extend5":"x',
+        '{"data":[{"id":"4"}],"type":"UPDATE","old":[{"id":"5",',
+    ]
+    assert_same_rows(
+        salvaged(spark, values, "id", "change_type", "extend5", "extend4"),
+        [
+            ("1", None, "[1]", '{"a":{"b":[{}]}}'),
+            ("2", None, None, None),
+            ("3", "DELETE", None, None),
+            ("4", "UPDATE", None, None),
+        ],
+    )
+
+
 def test_only_rows_with_an_id_are_salvaged_and_never_from_good_messages(spark):
     values = [*BROKEN_MESSAGES, message({"id": "good"}), message(None, {"uuid": "no id"})]
     expected = [("bad_json", "1"), ("bad_json", "1"), ("bad_element", "2"), ("bad_element", "5")]
