@@ -7,14 +7,18 @@ terms: they get the weights that leave the smallest residual (reduced rank extra
 The residual also bounds the error. Let ``s`` be the sum of the first ``n`` terms. Solving for ``s``
 in place of ``b`` gives at most ``n x``, so a residual within ``e s`` at every node means an error
 within ``e n x``.
+
+Long chains and loops defeat the extrapolation. When progress stalls, the nodes with few neighbours are
+eliminated exactly and the rest is solved anew. Each stall widens what counts as few, so this always ends.
 """
 
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.elimination import eliminate, substitute_back
 from footfall.operators.joins import attach
 from footfall.storage import checkpointed, materialized
 
@@ -23,27 +27,45 @@ _TERMS = [f"term_{age}" for age in range(10)]
 
 # A check needs all these columns filled.
 STEPS_PER_CHECK = len(_TERMS) + 2
-MAX_STEPS = 6000
+
+# The series has stalled if a check finds more than this share of the residual of the one before.
+STALLED = 0.25
 
 
-def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float, max_fill: int = 16) -> DataFrame:
     """Each ``node`` with the ``value`` that is its ``base`` plus the weighted values that flow to it.
 
     ``nodes`` has ``node`` and ``base``; ``edges`` has ``source``, ``target`` and ``weight``.
     """
+    if (values := _sum_series(nodes, edges, tolerance)) is not None:
+        return values
+    constants = nodes.select(F.col("node").alias("target"), F.col("base").alias("weight"))
+    rest, rounds = eliminate(edges.unionByName(constants, allowMissingColumns=True), max_fill)
+    is_constant = F.col("source").isNull()
+    nodes = rest.where(is_constant).select("target", "weight").toDF("node", "base")
+    if rest.where(~is_constant).isEmpty():
+        return substitute_back(nodes.toDF("node", "value"), rounds)
+    return substitute_back(solve_fixed_point(nodes, rest.where(~is_constant), tolerance, 16 * max_fill), rounds)
+
+
+def _sum_series(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame | None:
+    """The solution, or None if the series stalls."""
     # A weightless loop at each node carries its own columns along, so a step reads the state once.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(1.0).alias("own"))
     routes = materialized(edges.unionByName(loops, allowMissingColumns=True).fillna(0.0), "routes")
     zeros = (F.lit(0.0).alias(name) for name in ("settled", *_TERMS[:-1]))
     state = nodes.select("node", *zeros, F.col("base").alias(_TERMS[-1]))
-    for steps in range(STEPS_PER_CHECK, MAX_STEPS + 1, STEPS_PER_CHECK):
+    previous = np.inf
+    for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
         for _ in range(STEPS_PER_CHECK):
             state = _next_term(state, routes)
         state = checkpointed(state)
         weights, residual = _extrapolation(state)
         if residual * (steps + 1) <= tolerance:
             return state.select("node", (F.col("settled") + _weighted_sum(weights, _TERMS[:-1])).alias("value"))
-    raise ArithmeticError(f"the series has not converged after {MAX_STEPS} terms")
+        if residual > STALLED * previous:
+            return None
+        previous = residual
 
 
 def _next_term(state: DataFrame, routes: DataFrame) -> DataFrame:

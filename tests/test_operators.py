@@ -94,6 +94,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 GRAPHS = {
     "tiny values down a chain": [(node, node + 1, 0.1) for node in range(29)],
     "a nearly closed ring": [(0, 1, 1.0), (1, 2, 1.0), (2, 0, 0.9999), (0, 3, 0.5), (4, 3, 0.5), (3, 29, 1.0)],
+    "a long ring with a chord": [(node, node + 1, 1.0) for node in range(27)] + [(27, 0, 0.98), (20, 7, 0.01)],
     "no edges": [],
 }
 
