@@ -12,6 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.storage import materialized
+
+# Heavy blocks are found in a sample of this many rows per shuffle partition, and of no more than the maximum.
+SAMPLES_PER_TASK, MAX_SAMPLES = 32, 100_000
+HEAVY_SAMPLES = 4
+
 
 @dataclass(frozen=True)
 class Running:
@@ -76,3 +82,30 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block:
     """Add ``next``: a struct of the ``order`` columns of the key's row after; null for the last."""
     following = Running(F.min, F.struct(*order), backward=True, inclusive=False)
     return with_running(rows, keys, order, block, next=following)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that numbers different ``rows`` from 0 without gaps, in the order of a hash."""
+    drawn, stretch = rows.withColumn("_lot", F.xxhash64(*rows.columns)), F.shiftright("_lot", 52)
+    counted = with_running(drawn, [], ["_lot", *rows.columns], stretch, _count=Running(F.sum, F.lit(1)))
+    return counted.select(*rows.columns, (F.col("_count") - 1).alias(name))
+
+
+def split_heavy_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+    """Add ``part``, which rises with ``order`` and cuts a block with a large share of all rows into small ones.
+
+    It is null in other blocks. The cuts are the rows of a bounded sample; they only decide where rows go.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_samples, place = min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES), F.struct(*order)
+    located = rows.withColumn("_where", F.struct(*keys, block.alias("block")))
+    sample = located.select("_where", place.alias("cut"), F.rand(0).alias("lot")).orderBy("lot").limit(n_samples)
+    cuts = sample.groupBy("_where").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+    cuts = materialized(cuts.where(F.size("_cuts") >= HEAVY_SAMPLES), "block-cuts")
+
+    def leap(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_cuts", passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**power for power in reversed(range(n_samples.bit_length()))])
+    part = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), leap))
+    return located.join(F.broadcast(cuts), "_where", "left").select(*rows.columns, part.alias("part"))

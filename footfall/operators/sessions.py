@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import period_no
-from footfall.operators.ordered import with_next
+from footfall.operators.ordered import split_heavy_blocks, with_next
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -55,12 +55,15 @@ def with_next_in_session(
     """Each event with the ``next`` one of its session, null for the last, in order of time and ``then_by``.
 
     The result has ``key``, the order columns, ``next`` as a struct of the same, and the number of
-    ``events`` that the row stands for. Equal events are counted before they are ordered: one of
-    them is followed by the next different event, and the others by their own like.
+    ``events`` that the row stands for. A burst on one key is cut into parts, in which equal events are
+    counted before they are ordered: one of them is followed by the next different event, and the others
+    by their own like. All other rows are shuffled once.
     """
-    order = ["event_time", *then_by]
-    distinct = events.groupBy(key, *order).agg(F.count("*").alias("copies"))
-    chained = with_next(distinct, [key], order, period_no(F.col("event_time"), gap))
+    order, period, part = ["event_time", *then_by], period_no(F.col("event_time"), gap), F.col("part")
+    rows = split_heavy_blocks(events.select(key, *order), [key], order, period)
+    bursts = rows.where(part.isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    counted = bursts.union(rows.where(part.isNull()).withColumn("copies", F.lit(1)))
+    chained = with_next(counted, [key], order, F.struct(period.alias("period"), part))
     in_session = F.col("next.event_time") <= F.col("event_time") + F.lit(gap)
     successors = F.array(
         F.struct(F.when(in_session, F.col("next")).alias("next"), F.lit(1).alias("events")),

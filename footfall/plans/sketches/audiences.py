@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import merge_group
 from footfall.functions.events import event_date, has_text, has_time
 from footfall.functions.times import week_start
+from footfall.operators.joins import shuffled
 from footfall.sinks.files import replace_table
 from footfall.sources.tables import read_table
 from footfall.storage import checkpointed
 
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
+THEMES_PER_BLOCK = 64
 
 
 def daily_device_sketches(events: DataFrame) -> DataFrame:
@@ -35,11 +37,12 @@ def devices_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(events: DataFrame) -> DataFrame:
+def audience_overlap(events: DataFrame, themes_per_block: int = THEMES_PER_BLOCK) -> DataFrame:
     """For each pair of themes, the estimated users of either and of both.
 
     Users are never paired: the events are reduced to one theta sketch per theme, and only these are
-    combined, once for each row of the result.
+    combined, once for each row of the result. Themes are dealt into blocks by hash and two blocks meet in
+    one join key, so a sketch is shuffled once per block rather than once per pair.
     """
     sketches = checkpointed(
         events.where(has_text("event_theme") & has_text("event_subject"))
@@ -49,15 +52,15 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("event_theme")
         .agg(F.theta_union_agg("sketch", SKETCH_BITS))
     )
-    later_themes = F.filter("themes", lambda theme: theme > F.col("theme_a"))
+    blocks = sketches.count() // themes_per_block + 1
+    own_block, any_block = F.pmod(F.hash("event_theme"), F.lit(blocks)), F.sequence(F.lit(0), F.lit(blocks - 1))
+    dealt = sketches.select("*", own_block, F.explode(any_block))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        sketches.toDF("theme_a", "sketch_a")
-        .repartition(events.sparkSession.sparkContext.defaultParallelism, "theme_a")
-        .withColumn("themes", sketches.agg(F.collect_list("event_theme")).scalar())
-        .withColumn("theme_b", F.explode(later_themes))
-        .join(sketches.toDF("theme_b", "sketch_b"), "theme_b")
+        dealt.toDF("theme_a", "sketch_a", "block_a", "block_b")
+        .join(shuffled(dealt.toDF("theme_b", "sketch_b", "block_b", "block_a")), ["block_a", "block_b"])
+        .where(F.col("theme_a") < F.col("theme_b"))
         .select("theme_a", "theme_b", either.alias("either_users"), F.least(both, either).alias("both_users"))
     )
 

@@ -13,6 +13,7 @@ from footfall.operators.sessions import with_next_in_session
 from footfall.operators.totals import count_events
 from footfall.plans.models.recommendations import recommend
 from footfall.plans.offsets.partitions import find_gaps
+from footfall.plans.sketches.audiences import audience_overlap
 from footfall.plans.totals.dashboard import rank_targets
 from footfall.sinks.database import Database
 from footfall.sinks.ledger import Ledger
@@ -58,6 +59,23 @@ def test_the_events_of_a_single_device_are_ordered_by_many_tasks(uncoalesced):
     assert chained.count() == 49_999 and largest_task_share(chained) < 0.25
 
 
+@pytest.mark.parametrize("pause", ["0.001", "0"], ids=["burst", "stuck clock"])
+def test_a_flood_of_different_rows_within_a_minute_is_ordered_by_many_tasks(uncoalesced, pause):
+    events = uncoalesced.range(50_000).selectExpr(
+        "'hot' AS device_id", f"timestamp_ntz '2024-03-01 00:00:00' + id * interval {pause} seconds AS event_time", "id"
+    )
+    chained = with_next_in_session(events, "device_id", ["id"]).where("next.id = id + 1")
+    assert chained.count() == 49_999 and largest_task_share(chained) < 0.25
+
+
+def test_themes_are_paired_across_blocks_without_a_list_of_them(spark):
+    events = spark.range(12).selectExpr("string(id) AS event_theme", "string(id % 2) AS event_subject")
+    pairs = audience_overlap(events, themes_per_block=3)
+    alike = {(str(a), str(b)): int(a % 2 == b % 2) for a in range(12) for b in range(12) if str(a) < str(b)}
+    assert_same_rows(pairs, [(*themes, 2 - both, both) for themes, both in alike.items()])
+    assert not re.search("collect_list|[Ss]ubquery", plan_of(pairs))
+
+
 def test_a_single_log_partition_is_searched_by_many_tasks(uncoalesced):
     log = uncoalesced.range(50_000).selectExpr(
         "'t' AS topic", "0 AS partition_id", "id * 200 AS record_offset", "timestamp_ntz '2024-03-01' AS record_time"
