@@ -66,8 +66,7 @@ def is_payment() -> Column:
     return F.col("event_id").eqNullSafe(PAYMENT_EVENT) & F.col("extend7").eqNullSafe(SUCCESS)
 
 
-def price_cents() -> Column:
-    """The price on an order event, in hundredths; null unless it is a plain amount."""
-    price = F.col("extend3")
-    cents = (price.try_cast("decimal(11, 2)") * 100).cast("bigint")
-    return F.when(price.rlike(r"\A\d{1,9}(\.\d\d?)?\z"), cents).alias("price_cents")
+def price() -> Column:
+    """The price on an order event; null unless it is a plain amount."""
+    written = F.col("extend3")
+    return F.when(written.rlike(r"\A\d+(\.\d+)?\z"), written.try_cast("decimal(38, 12)")).alias("price")

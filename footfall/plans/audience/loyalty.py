@@ -32,10 +32,10 @@ def streaks(events: DataFrame) -> DataFrame:
 
 
 def weekly_lifecycle(events: DataFrame) -> DataFrame:
-    """Each active week's users as ``new``, ``retained`` from the week before or ``returned`` after a pause.
+    """Each week's active users as ``new``, ``retained`` from the week before or ``returned`` after a pause.
 
     ``lapsed`` users were active the week before but are not now, so the change in active users is
-    new + returned - lapsed.
+    new + returned - lapsed. A week in which everyone lapsed is listed too, up to the last week with data.
     """
     week, own_weeks = F.col("week_start"), Window.partitionBy("event_subject").orderBy("week_start")
     pause = F.datediff(week, F.lag(week).over(own_weeks))
@@ -43,15 +43,15 @@ def weekly_lifecycle(events: DataFrame) -> DataFrame:
     lapses = ~F.lead(week).over(own_weeks).eqNullSafe(F.date_add(week, 7))
     stages = F.create_map(week, "stage", F.date_add(week, 7), F.when(F.col("lapses"), "lapsed"))
     counts = (F.count_if(F.col("stage") == name).alias(name) for name in ("new", "retained", "returned", "lapsed"))
+    usable = events.where(has_time() & has_text("event_subject"))
+    visits = usable.select("event_subject", week_start(event_date()).alias("week_start"))
     return (
-        events.where(has_time() & has_text("event_subject"))
-        .select("event_subject", week_start(event_date()).alias("week_start"))
-        .distinct()
+        visits.distinct()
         .withColumns({"stage": stage, "lapses": lapses})
         .select(F.explode(stages).alias("week_start", "stage"))
+        .where(F.col("stage").isNotNull() & (week <= visits.agg(F.max(week)).scalar()))
         .groupBy(week)
         .agg(F.count_if(F.col("stage") != "lapsed").alias("active"), *counts)
-        .where(F.col("active") > 0)
     )
 
 

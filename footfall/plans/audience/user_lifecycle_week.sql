@@ -11,7 +11,8 @@ totals AS (
     LEFT JOIN user_weeks b ON b.event_subject = w.event_subject AND b.week_start = w.week_start - 7
     GROUP BY 1
 )
-SELECT t.week_start, t.active, t."new", t.retained, t.active - t."new" - t.retained AS returned,
-    coalesce(b.active, 0) - t.retained AS lapsed
-FROM totals t
-LEFT JOIN totals b ON b.week_start = t.week_start - 7
+SELECT week_start, coalesce(active, 0) AS active, coalesce("new", 0) AS "new", coalesce(retained, 0) AS retained,
+    coalesce(active - "new" - retained, 0) AS returned, coalesce(active_before, 0) - coalesce(retained, 0) AS lapsed
+FROM totals
+FULL JOIN (SELECT week_start + 7 AS week_start, active AS active_before FROM totals) USING (week_start)
+WHERE week_start <= (SELECT max(week_start) FROM totals)

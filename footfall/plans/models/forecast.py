@@ -14,15 +14,17 @@ Period = tuple[date, date]
 
 TRAINING = (date(2024, 3, 1), date(2024, 4, 4))
 HORIZON = (date(2024, 4, 5), date(2024, 4, 11))
-LEVEL_DAYS = 21
+HALF_LIFE = timedelta(days=14)
 
 
-def forecast_counts(events: DataFrame, training: Period, horizon: Period) -> DataFrame:
+def forecast_counts(
+    events: DataFrame, training: Period, horizon: Period, half_life: timedelta = HALF_LIFE
+) -> DataFrame:
     """The ``forecast`` and ``actual`` count on each day of the ``horizon``, for each series seen in ``training``.
 
     All series share one weekly rhythm: the median total of each weekday. A series' level is its
-    median share of that rhythm over the last three training weeks. Medians keep a campaign day or
-    an outage from carrying into the forecast.
+    median share of that rhythm over all training days, of which one a ``half_life`` older weighs half
+    as much. Medians keep a campaign day or an outage from carrying into the forecast.
     """
     day = F.col("event_date")
     time = F.col("event_time").cast("date")
@@ -42,8 +44,12 @@ def forecast_counts(events: DataFrame, training: Period, horizon: Period) -> Dat
     def usual_on(when: Column) -> Column:
         return F.try_element_at("rhythm", F.weekday(when))
 
-    recent = (max(training[0], training[1] - timedelta(days=LEVEL_DAYS - 1)), training[1])
-    shares = F.transform(_days(recent), lambda when: count_on(when) / usual_on(when))
+    def weighted_share(when: Column) -> Column:
+        weight = F.pow(0.5, F.datediff(F.lit(training[1]), when) / (half_life / timedelta(days=1)))
+        share = count_on(when) / usual_on(when)
+        return F.when(share.isNotNull(), F.struct(share.alias("value"), weight.alias("weight")))
+
+    shares = F.transform(_days(training), weighted_share)
     return (
         counts.groupBy("event_theme", "event_id")
         .agg(
@@ -53,13 +59,14 @@ def forecast_counts(events: DataFrame, training: Period, horizon: Period) -> Dat
         .where("is_known")
         .withColumn("rhythm", rhythm)
         .withColumn("shares", F.sort_array(F.array_compact(shares)))
+        .withColumn("level", _weighted_median(F.col("shares")))
         .withColumn("event_date", F.explode(_days(horizon)))
         .select(
             "event_theme",
             "event_id",
             day,
             count_on(day).alias("actual"),
-            F.coalesce(_middle(F.col("shares")) * usual_on(day), F.lit(0.0)).alias("forecast"),
+            F.coalesce(F.col("level") * usual_on(day), F.lit(0.0)).alias("forecast"),
         )
     )
 
@@ -69,14 +76,24 @@ def _days(period: Period) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit((last - first).days)), lambda ahead: F.date_add(F.lit(first), ahead))
 
 
-def _middle(ascending: Column) -> Column:
-    """The median of a sorted array; null if it is empty."""
-    size = F.size(ascending)
-    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
+def _weighted_median(ascending: Column) -> Column:
+    """The ``value`` at which a sorted array passes half of its ``weight``; null if it is empty."""
+
+    def walk(state: Column, point: Column) -> Column:
+        onward = F.struct((state["ahead"] - point["weight"]).alias("ahead"), point["value"].alias("value"))
+        return F.when(state["ahead"] > 0, onward).otherwise(state)
+
+    half = F.aggregate(ascending["weight"], F.lit(0.0), lambda total, weight: total + weight / 2)
+    start = F.struct(half.alias("ahead"), F.lit(None).cast("double").alias("value"))
+    return F.aggregate(ascending, start, walk)["value"]
 
 
 def event_count_forecast(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, horizon: Period = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    horizon: Period = HORIZON,
+    half_life: timedelta = HALF_LIFE,
 ) -> DataFrame:
     """A week's forecast of the daily count of each theme and kind of event, beside what happened."""
-    return forecast_counts(read_table(spark, data_dir, "event_history"), training, horizon)
+    return forecast_counts(read_table(spark, data_dir, "event_history"), training, horizon, half_life)

@@ -1,18 +1,17 @@
 """Segments of users who spread their activity over the themes in a similar way."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.events import has_text
 from footfall.operators.joins import attach
+from footfall.operators.ordered import numbered
 from footfall.sources.tables import read_table
-from footfall.storage import checkpointed
+from footfall.storage import checkpointed, materialized
 
-# The most used themes are axes of their own for k-means. Any others share as many further axes by
-# hash, which bounds the vectors. Reported distances are always over the true themes.
-OWN_AXES = 128
 ATTEMPTS = 10
 
 
@@ -28,25 +27,19 @@ def segment_users(events: DataFrame, segments: int) -> DataFrame:
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """``event_subject``, ``events`` and the ``profile`` as an array."""
-    most_used = counts.groupBy("event_theme").count().orderBy(F.desc("count"), "event_theme")
-    themes = [row.event_theme for row in most_used.take(OWN_AXES)]
-    axes = 2 * OWN_AXES if len(themes) == OWN_AXES else len(themes)
-    own_axis = F.array_position(F.lit(themes).cast("array<string>"), F.col("event_theme"))
-    shared_axis = OWN_AXES + 1 + F.pmod(F.hash("event_theme"), F.lit(OWN_AXES))
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(axes)),
-        lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("events"),
+    """``event_subject``, ``events`` and the ``profile``: the fields of a sparse vector with an axis per theme."""
+    axes = materialized(numbered(counts.select("event_theme").distinct(), "axis"), "theme-axes")
+    profile = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("counts.axis").alias("indices"),
+        F.transform("counts.count", lambda count: count / F.col("events")).alias("values"),
     )
     return (
-        counts.groupBy("event_subject", F.when(own_axis > 0, own_axis).otherwise(shared_axis).alias("axis"))
-        .agg(F.sum("count").alias("count"))
+        attach(counts, axes, ["event_theme"])
         .groupBy("event_subject")
-        .agg(
-            F.sum("count").alias("events"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
-        )
-        .select("event_subject", "events", shares.alias("profile"))
+        .agg(F.sum("count").alias("events"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"))
+        .select("event_subject", "events", profile.alias("profile"))
     )
 
 
@@ -55,7 +48,9 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     wanted = len(profiles.select("profile").distinct().take(segments))
     if wanted < 2:
         return profiles.select("event_subject", "events", F.lit(0).alias("segment"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # The JSON reader is the one built-in way from a struct to a sparse vector.
+    as_vector = F.from_json(F.to_json(F.struct("profile")), StructType().add("profile", VectorUDT()))
+    points = checkpointed(profiles.select("event_subject", "events", as_vector["profile"].alias("features")))
     for seed in range(ATTEMPTS):
         means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3, predictionCol="segment")
         model = means.fit(points)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import event_date, has_text, has_time, is_payment, price_cents
+from footfall.functions.events import event_date, has_text, has_time, is_payment, price
 from footfall.operators.joins import attach, shuffled
 from footfall.operators.ranges import as_of
 from footfall.schemas import TEAM_KEY
@@ -19,7 +19,7 @@ def credit_orders(events: DataFrame, lookback: timedelta) -> DataFrame:
     Payments that agree in user, time, course and price are one order, sent more than once.
     """
     events = events.where(has_time() & has_text("event_subject"))
-    payments = events.where(is_payment()).select("event_subject", "event_time", "event_target", price_cents())
+    payments = events.where(is_payment()).select("event_subject", "event_time", "event_target", price())
     consultations = (
         events.where(has_text("extend1"))
         .groupBy("event_subject", "event_time")
@@ -34,6 +34,7 @@ def revenue_by_team(orders: DataFrame, member_lines: DataFrame) -> DataFrame:
     """Monthly ``orders`` and ``revenue`` of each team; what cannot be credited goes to a null team.
 
     An employee in several teams earns each an equal part, so the teams add up to the whole.
+    ``unpriced_orders`` are those among the orders whose price cannot be read, and is missing from the revenue.
     """
     assignment = ["employee_id", "year_month"]
     members = team_members(member_lines)
@@ -41,13 +42,18 @@ def revenue_by_team(orders: DataFrame, member_lines: DataFrame) -> DataFrame:
     teams = F.coalesce("teams", F.lit(1))
     return (
         orders.groupBy("employee_id", F.date_format(event_date(), "yyyyMM").alias("year_month"))
-        .agg(F.count("*").alias("orders"), F.sum(F.coalesce("price_cents", F.lit(0))).alias("cents"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("price").isNull()).alias("unpriced"),
+            F.coalesce(F.sum(F.col("price").cast("double")), F.lit(0.0)).alias("amount"),
+        )
         .join(shuffled(parts), assignment, "left")
         .groupBy("year_month", *TEAM_KEY)
         .agg(
             F.count("teams").alias("advisers"),
             F.sum(F.col("orders") / teams).alias("orders"),
-            (F.sum(F.col("cents") / teams) / 100).alias("revenue"),
+            F.sum(F.col("amount") / teams).alias("revenue"),
+            F.sum(F.col("unpriced") / teams).alias("unpriced_orders"),
         )
     )
 

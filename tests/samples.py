@@ -185,7 +185,9 @@ def _odd_sales(pick: random.Random) -> list:
     def sale() -> dict:
         return _odd_event(pick) | {
             "event_id": pick.choice(["course_view", "cart_add", "order_submit", "order_pay", "order_pay"]),
-            "extend3": pick.choice([None, "", "799.00", "799", "0.5", "-1", "1e3", " 5", "free", "9" * 30]),
+            "extend3": pick.choice(
+                [None, "", "799.00", "799", "0.125", "12345678901", "-1", "1e3", " 5", "free", "9" * 30]
+            ),
             "extend7": pick.choice([None, "FAIL", "SUCCESS", "SUCCESS"]),
         }
 

@@ -12,6 +12,8 @@ from pyspark.ml import PipelineModel
 
 from footfall.functions.events import PLACEHOLDER_DEVICE
 from footfall.plans.audience.automation import count_without_scripts, score_devices
+from footfall.plans.audience.loyalty import weekly_lifecycle
+from footfall.plans.journeys.pages import sign_up_chances
 from footfall.plans.models import propensity, recommendations
 from footfall.plans.models.forecast import event_count_forecast, forecast_counts
 from footfall.plans.models.segments import segment_users
@@ -48,6 +50,38 @@ def test_the_forecast_follows_the_week_and_ignores_a_spike_and_the_future(spark)
     )
 
 
+def test_the_forecast_weighs_all_training_days(spark):
+    counts = {"a": [9] * 42 + [1] * 21, "b": [1] * 42 + [9] * 21}
+    events = [
+        {"event_time": at(days=day), "event_id": kind}
+        for kind in counts
+        for day in range(63)
+        for _ in range(counts[kind][day])
+    ]
+    periods = (START.date(), at(days=62).date()), (at(days=63).date(), at(days=63).date())
+    for half_life, expected in (
+        (timedelta(days=365), [("a", 9.0), ("b", 1.0)]), (timedelta(days=7), [("a", 1.0), ("b", 9.0)])
+    ):
+        forecast = forecast_counts(events_frame(spark, events), *periods, half_life)
+        assert_same_rows(forecast.select("event_id", "forecast"), expected)
+
+
+@pytest.mark.parametrize("pages, laps", [(12, 100), (20, 50)])
+def test_a_visit_that_circles_before_it_signs_up_is_certain_to(spark, pages, laps):
+    steps = [{"page_id": f"p{step % pages}"} for step in range(pages * laps)] + [SIGN_UP]
+    events = [{"device_id": "d", "event_time": at(seconds=second), **step} for second, step in enumerate(steps)]
+    chances = [row.probability for row in sign_up_chances(events_frame(spark, events)).collect()]
+    assert chances == pytest.approx([1] * pages, rel=1e-3)
+
+
+def test_a_week_in_which_everyone_lapsed_is_listed(spark):
+    events = events_frame(spark, [{"event_subject": "u", "event_time": at(days=day)} for day in (1, 15)])
+    weeks = [
+        (at(days=1).date(), 1, 1, 0, 0, 0), (at(days=8).date(), 0, 0, 0, 0, 1), (at(days=15).date(), 1, 0, 0, 1, 0)
+    ]
+    assert_same_rows(weekly_lifecycle(events), weeks)
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
@@ -164,8 +198,9 @@ def test_segments_of_typical_and_odd_users(spark, large_dir, odd_dir):
         ["a", "ab", "aabb", "b"],
         ["a"] * 500 + ["a" * 50 + "b", "a" * 51 + "b", "b", "c"],
         [[f"rare{user}", f"rare{user + 1}"] + [f"common{user % 5}"] * 4 for user in range(400)],
+        [[f"common{theme}" for theme in range(128)]] * 12 + [[f"rare{group}"] for group in range(6)] * 10,
     ],
-    ids=["one profile", "three profiles", "one dominant profile", "hundreds of themes"],
+    ids=["one profile", "three profiles", "one dominant profile", "hundreds of themes", "groups on rare themes"],
 )
 def test_segments_of_lopsided_users(spark, histories):
     events = [{"event_subject": f"u{user}", "event_theme": t} for user, themes in enumerate(histories) for t in themes]
@@ -200,3 +235,17 @@ def test_scripts_are_flagged_and_people_are_not(spark):
     automated = sum(len(own) + 1 for own in scripts.values())
     totals = count_without_scripts(events, scores).groupBy().sum("human_events", "automated_events")
     assert_same_rows(totals, [(events.count() - automated, automated)])
+
+
+def test_scripted_events_are_taken_out_of_their_own_day_theme_and_kind(spark):
+    script = [
+        {"device_id": "s", "event_time": at(seconds=second), "event_id": "ab"[second % 2]} for second in range(60)
+    ]
+    people = [
+        {"device_id": "p", "event_time": START, "event_id": "a"}, {"event_time": at(days=1), "event_theme": "t"}, {}
+    ]
+    events = events_frame(spark, script + people)
+    assert_same_rows(
+        count_without_scripts(events, score_devices(events)),
+        [(START.date(), None, "a", 1, 30), (START.date(), None, "b", 0, 30), (at(days=1).date(), "t", None, 1, 0)],
+    )
