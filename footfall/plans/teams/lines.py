@@ -37,8 +37,15 @@ def group_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def dated_text_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = EXTRACT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Archive the raw group status lines in the folder of ``run_date``; None means today."""
+    """Archive the raw group status lines in a folder named for the run date, by default today."""
     lines = read_table(spark, data_dir, "group_status_lines")
     return archive_lines(lines, output_dir or new_folder(spark, "status-archive"), run_date)
+
+
+def extract_text_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extract_date: date = EXTRACT_DATE
+) -> DataFrame:
+    """Archive the raw group status lines after the fact, under the day on which they were extracted."""
+    return dated_text_export(spark, data_dir, output_dir, extract_date)

@@ -1,12 +1,18 @@
 """Output tables of batch jobs. Each is a folder with a fixed name inside the job's output folder."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.delimited import join_fields
 from footfall.storage import new_folder
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_TEXT_FILES = 100_000
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def replace_table(rows: DataFrame, output_dir: str | None, name: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the whole content of a Parquet table, and return the table.
@@ -21,6 +27,23 @@ def replace_partitions(rows: DataFrame, output_dir: str, name: str, *partition_b
     return _write(rows, f"{output_dir}/{name}", partition_by, "dynamic")
 
 
+def partition_name(column: str) -> Column:
+    """A date or number as it is written in the name of its partition's folder."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+
+
+def partition_names(rows: DataFrame, column: str) -> set[str]:
+    return {name for (name,) in rows.select(partition_name(column)).distinct().collect()}
+
+
+def rewrite_partitions(rows: DataFrame, path: str, column: str, also: Collection[str] = ()) -> None:
+    """Make ``rows`` the content of their partitions, in few files. Those named in ``also`` may be left empty."""
+    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    for emptied in set(also) - partition_names(rows, column) if also else ():
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={emptied}")
+
+
 def replace_text_table(rows: DataFrame, output_dir: str, name: str, partition_by: str) -> str:
     """Make ``rows`` the whole content of a partitioned table of escaped warehouse text; return its path."""
     path = f"{output_dir}/{name}"
@@ -33,7 +56,11 @@ def replace_text_table(rows: DataFrame, output_dir: str, name: str, partition_by
 def write_dated_text(lines: DataFrame, output_dir: str, run_date: date | None = None) -> str:
     """Write the ``line_text`` column into the folder of ``run_date`` (default today); return its path."""
     folder = f"{output_dir}/{(run_date or date.today()).isoformat()}"
-    lines.select("line_text").write.mode("overwrite").text(folder)
+    # Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
+    line, opens_file = F.col("line_text"), F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    by_file = lines.coalesce(MAX_TEXT_FILES).select(F.concat(mark, line))
+    by_file.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
     return folder
 
 
