@@ -1,51 +1,107 @@
 """Applying the inserts, updates and deletes of the change feed to the detail table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.changes import CHANGE_TYPES, decode_changes, is_delete, last_changes
+from footfall.functions.events import event_date
+from footfall.operators.changes import CHANGE_ORDER, CHANGE_TYPES, is_change, is_delete, last_changes
 from footfall.operators.decode import decode_elements
-from footfall.schemas import EVENT_FIELDS, RECORD_FIELDS
-from footfall.sinks.files import replace_table
+from footfall.schemas import EVENT_FIELDS, RECORD_FIELDS, event_schema
+from footfall.sinks.files import partition_name, partition_names, replace_table, rewrite_partitions
 from footfall.sources.tables import read_messages, read_table
-from footfall.storage import new_folder
+from footfall.storage import Folder, materialized, new_folder
+
+CURRENT_TABLE = "t_event_detail_current"
+
+
+def read_feed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse: the changes, and once per ``reason`` the records that are unreadable or cannot be applied.
 
+    Readable messages of other types, such as heartbeats, are not meant to be merged and are in neither.
+    """
+    reason = F.coalesce("reason", F.when(F.col("id").isNull(), "no_id"))
+    is_meant = F.col("reason").isin("null_value", "bad_json") | F.col("change_type").isin(*CHANGE_TYPES)
+    elements = decode_elements(records).where(is_meant).withColumn("reason", reason)
+    is_bad = F.col("reason").isNotNull()
+    parsed = materialized(elements.withColumn("record_value", F.when(is_bad, F.col("record_value"))), "feed")
+    changes = parsed.where(is_change()).select(*CHANGE_ORDER, "change_type", *EVENT_FIELDS)
+    return changes, parsed.where(is_bad).select(*RECORD_FIELDS, "reason").distinct()
 
-def merge_changes(history: DataFrame, records: DataFrame) -> DataFrame:
+
+def merge_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The current row of each id: its last change unless that deletes it, else its latest stored row.
 
-    Stored rows and changes are versions of an id in one order, so the merge is a single aggregate
-    without a join. A stored row has no place in the log and thereby sorts before every change.
+    The ids with a change or several stored rows are found from the id columns alone, and only their
+    rows are ranked. A stored row has no place in the log and thereby sorts before every change.
     """
     by_precedence = ["update_time", *(name for name in EVENT_FIELDS if name != "update_time")]
     stored = history.where(F.col("id").isNotNull()).select(*by_precedence)
-    versions = stored.unionByName(decode_changes(records), allowMissingColumns=True)
-    return last_changes(versions).where(~is_delete()).select(*EVENT_FIELDS)
+    repeated = stored.groupBy("id").count().where("count > 1").select("id")
+    contested = materialized(repeated.union(changes.select("id")).distinct(), "contested-ids")
+    versions = stored.join(contested, "id", "left_semi").unionByName(changes, allowMissingColumns=True)
+    decided = last_changes(versions).where(~is_delete()).select(*EVENT_FIELDS)
+    return decided.unionByName(stored.join(contested, "id", "left_anti"))
 
 
-def unmergeable(records: DataFrame) -> DataFrame:
-    """The records that are unreadable or hold a change that cannot be applied, once per ``reason``.
+class CurrentTable:
+    """The merged detail table in a job's output folder: one row per id, divided by event date."""
 
-    Readable messages of other types, such as heartbeats, are not meant to be merged and are not listed.
-    """
-    reason = F.coalesce("reason", F.when(F.col("id").isNull(), "no_id"))
-    is_unreadable = F.col("reason").isin("null_value", "bad_json")
-    return (
-        decode_elements(records, ["id"])
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull() & (is_unreadable | F.col("change_type").isin(*CHANGE_TYPES)))
-        .select(*RECORD_FIELDS, "reason")
-        .distinct()
-    )
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark, self._output = spark, Folder(spark, output_dir)
+        for marker in self._output.matching("_rewrites/*/_dates"):
+            self._finish(f"_rewrites/{marker.split('/')[-2]}")
+
+    def exists(self) -> bool:
+        return self._output.has(f"{CURRENT_TABLE}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        return self._load(CURRENT_TABLE)
+
+    def create(self, rows: DataFrame) -> None:
+        dated = rows.select(*EVENT_FIELDS, event_date()).hint("rebalance", "event_date")
+        replace_table(dated, self._output.path, CURRENT_TABLE, "event_date")
+
+    def apply(self, changes: DataFrame) -> None:
+        """Rewrite only the dates that lose or gain a row.
+
+        Their new content is staged first, so that the next run can finish a rewrite that was interrupted.
+        """
+        last, current = materialized(last_changes(changes), "last-changes"), self.read()
+        added = last.where(~is_delete()).select(*EVENT_FIELDS, event_date())
+        dates = partition_names(current.join(last, "id", "left_semi").unionByName(added), "event_date")
+        kept = current.where(partition_name("event_date").isin(*dates)).join(last, "id", "left_anti")
+        staged = f"_rewrites/{uuid.uuid4().hex}"
+        kept.unionByName(added).write.parquet(self._output.child(staged))
+        self._output.write_text(f"{staged}/_dates", " ".join(dates) + "\n")
+        self._finish(staged)
+        self._output.remove(staged)
+
+    def _finish(self, staged: str) -> None:
+        """Move a rewrite into the table, unless its list of dates is incomplete or has been cleared as done."""
+        if (dates := self._output.read_text(f"{staged}/_dates")).endswith("\n"):
+            rewrite_partitions(self._load(staged), self._output.child(CURRENT_TABLE), "event_date", dates.split())
+            self._output.write_text(f"{staged}/_dates", "")
+
+    def _load(self, name: str) -> DataFrame:
+        return self._spark.read.schema(f"{event_schema()}, event_date date").parquet(self._output.child(name))
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the detail table with the change feed merged in; quarantine what cannot be merged.
 
     Such messages go to ``t_change_quarantine``, and stored rows without an id to ``t_event_without_id``.
+    The first run into a folder starts from the history, and later ones from the table that it left.
     """
     output_dir = output_dir or new_folder(spark, "change-merge")
-    history, records = read_table(spark, data_dir, "event_history"), read_messages(spark, data_dir)
-    replace_table(unmergeable(records), output_dir, "t_change_quarantine")
-    replace_table(history.where(F.col("id").isNull()).hint("rebalance"), output_dir, "t_event_without_id")
-    return replace_table(merge_changes(history, records), output_dir, "t_event_detail_current")
+    changes, unmergeable = read_feed(read_messages(spark, data_dir))
+    replace_table(unmergeable, output_dir, "t_change_quarantine")
+    table = CurrentTable(spark, output_dir)
+    if table.exists():
+        table.apply(changes)
+    else:
+        history = read_table(spark, data_dir, "event_history")
+        replace_table(history.where(F.col("id").isNull()).hint("rebalance"), output_dir, "t_event_without_id")
+        table.create(merge_changes(history, changes))
+    return table.read().select(*EVENT_FIELDS)

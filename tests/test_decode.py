@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from footfall.operators.decode import accepted, classify, decode_elements, decode_first
-from footfall.plans.detail.merge import unmergeable
+from footfall.plans.detail.merge import read_feed
 from footfall.plans.detail.messages import schema_drift
 from footfall.schemas import EVENT_FIELDS
 from tests.compare import assert_same_rows
@@ -28,6 +28,8 @@ def test_each_bad_message_gets_the_first_reason_that_applies(spark):
         '{"data":[{}]}]}': "bad_json",
         '{"data":[{}]},{}': "bad_json",
         '{"data":[{}]}{"data":[{}]}': "bad_json",
+        '{"data":[{"id":"1"}]},{"_end":""}]} junk': "bad_json",
+        '{"data":[{1.5:2.5}]}': "bad_json",
         '{"data":[{}],}': "bad_json",
         "{'data':[{}]}": "bad_json",
         '{"data":[{"other":NaN}]}': "bad_json",
@@ -93,7 +95,10 @@ def test_values_become_text(spark):
         "-1.25": "-1.25",
         "true": "true",
         '{"z": 1, "a": ["b"]}': '{"z":1,"a":["b"]}',
+        '{"p": 1.50, "q": ["[1.50]", -0, "\\"", 2E+3 ]}': '{"p":1.50,"q":["[1.50]",-0,"\\"",2E+3]}',
+        '"a:1.50,"': "a:1.50,",
     }
+    texts |= {number: number for number in ("199.00", "12345678.5", "0.0001", "1234567890123456789.25", "1e999", "-0")}
     for rest in ("", ", 0"):
         expected = {f'{{"data":[{{"ID":"x","id":{value}}}{rest}]}}': text for value, text in texts.items()}
         assert decoded(spark, expected, "id", ["id"]) == expected
@@ -167,5 +172,5 @@ def test_the_merge_quarantines_what_it_cannot_apply(spark):
         message({"id": "1"}),
         message({}, kind="ALTER"),
     ]
-    quarantined = unmergeable(records_frame(spark, values)).select("record_offset", "reason")
+    quarantined = read_feed(records_frame(spark, values))[1].select("record_offset", "reason")
     assert_same_rows(quarantined, [(0, "bad_json"), (2, "no_data"), (3, "no_id")])
