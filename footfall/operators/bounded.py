@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,14 @@ def collect_at_most(rows: DataFrame, bound: int) -> list[Row]:
     return fetched
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A text that tells tables apart by their rows alone, whatever their order, files or path."""
+    columns = [rows[name] for name in rows.columns]
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    return "-".join(map(str, rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Passed as Arrow, it has a known size and needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -20,28 +20,32 @@ from footfall.storage import new_folder
 SETTING_PREFIX = "spark.footfall.jdbc."
 DELIVERY_TABLE = "t_delivered_batch"
 STAGING_ATTEMPTS = 3
+CONNECTIONS = 8
 
 
 class Database:
-    """A JDBC database. ``properties`` are Spark's JDBC options, such as user, password and driver."""
+    """A JDBC database. ``properties`` are Spark's JDBC options, such as user, password and batchsize."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        # While staging tables are reused: the empty one for each table and set of columns.
+        self._spare_stages: dict[tuple[str, ...], str] | None = None
         # JDBC passes a time as the instant at which the machine's clock shows it. Spark allows for that
         # with some databases only, so zoneless times are converted here.
         self._zone = spark._jvm.java.time.ZoneId.systemDefault().toString()
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """The database that ``spark.footfall.jdbc.url`` (``.user``, ``.password``, ``.driver``) names."""
-        names = ("url", "user", "password", "driver")
+        """The database that ``spark.footfall.jdbc.url`` names, with the other settings under that prefix."""
+        names = ("url", "user", "password", "driver", "batchsize", "connections")
         settings = {name: value for name in names if (value := spark.conf.get(SETTING_PREFIX + name, None))}
-        return cls(spark, settings.pop("url"), settings) if "url" in settings else None
+        url, connections = settings.pop("url", None), int(settings.pop("connections", CONNECTIONS))
+        return cls(spark, url, settings, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -86,6 +90,18 @@ class Database:
                     session.execute(statement)
             return True
 
+    @contextmanager
+    def reusing_stages(self) -> Iterator["Database"]:
+        """Keep the staging tables from one delivery to the next, and drop them at the end of the block."""
+        self._spare_stages = {}
+        try:
+            yield self
+        finally:
+            spare, self._spare_stages = self._spare_stages, None
+            with self._connect() as session:
+                for stage in spare.values():
+                    session.execute(f"DROP TABLE {stage}")
+
     def _is_delivered(self, session: "_Session", batch_key: str) -> bool:
         if not session.has_table(DELIVERY_TABLE):
             session.execute(f"CREATE TABLE {DELIVERY_TABLE} (batch_key VARCHAR(190) NOT NULL PRIMARY KEY)")
@@ -99,16 +115,18 @@ class Database:
 
     @contextmanager
     def _staged(self, session: "_Session", change: Change) -> Iterator[str]:
-        """A table with exactly the change's rows, dropped afterwards.
+        """A table with exactly the change's rows, dropped or emptied afterwards.
 
         A task that is lost after its commit runs again and stages its rows twice. Equal rows are
         legitimate, so the surplus shows only in the count, and the remedy is to stage afresh.
         """
-        stage, rows = f"t_stage_{uuid.uuid4().hex[:16]}", change.stored_rows()
-        expected = rows.count()
+        rows = change.stored_rows()
+        layout, expected = (change.table, *rows.columns), rows.count()
         # Inserts are the slow part, so bulk rows use all connections however few partitions they came in.
         rows = rows if change.keys else rows.repartition(self.connections)
-        self._create(session, change, stage)
+        if not (stage := (self._spare_stages or {}).pop(layout, None)):
+            stage = f"t_stage_{uuid.uuid4().hex[:16]}"
+            self._create(session, change, stage)
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._insert(rows, stage)
@@ -119,7 +137,10 @@ class Database:
                 raise RuntimeError(f"could not stage exactly {expected} rows for {change.table}")
             yield stage
         finally:
-            session.execute(f"DROP TABLE {stage}")
+            is_kept = self._spare_stages is not None and layout not in self._spare_stages
+            session.execute(f"{'TRUNCATE' if is_kept else 'DROP'} TABLE {stage}")
+            if is_kept:
+                self._spare_stages[layout] = stage
 
     def _create(self, session: "_Session", change: Change, table: str) -> None:
         """Create an empty table, leaving the choice of SQL types to Spark's dialect for the database."""
