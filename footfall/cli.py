@@ -6,7 +6,8 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,20 @@ from footfall.sources.logs import FileLog, KafkaLog, RecordLog
 from footfall.sources.text import read_lines
 from footfall.sources.views import register_views
 from footfall.streaming import accounts, archive, audit, counts, devices, distinct, mirror, sessions
-from footfall.streaming.event_job import event_job
-from footfall.streaming.offset_jobs import EVENT_GROUP, KEEPER_GROUP, counting_job, keeper_job
+from footfall.streaming.consumer import MAX_BATCH_BYTES, RESET_RULES
+from footfall.streaming.event_job import event_job, totals_job
+from footfall.streaming.offset_jobs import (
+    EVENT_GROUP,
+    KEEPER_GROUP,
+    REPORT_GROUP,
+    counting_job,
+    delivery_job,
+    keeper_job,
+)
 from footfall.streaming.runner import StreamJob, Triggered, stop_gracefully
+from footfall.streaming.sql_job import Statement, sql_job
+
+TOTALS = {"events": EVENT_COUNTS, "logins": LOGIN_COUNTS}
 
 # The streams that need nothing but the records and an output folder.
 TABLE_STREAMS = {
@@ -74,24 +86,45 @@ def _event_job(spark: SparkSession, args: argparse.Namespace) -> None:
         dataclasses.replace(EVENT_COUNTS, name=args.count_table),
         dataclasses.replace(LOGIN_COUNTS, name=args.login_table),
     )
-    records, database = _log(args).stream(spark), Database.from_settings(spark)
-    _run(event_job(records, args.output, totals, args.detail_table, database, args.show), args)
+    with _database(spark) as database:
+        _run(event_job(_log(args).stream(spark), args.output, totals, args.detail_table, database, args.show), args)
+
+
+def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep both daily totals, or one of them, without the detail table"""
+    totals = [TOTALS[args.only]] if args.only else list(TOTALS.values())
+    with _database(spark) as database:
+        _run(totals_job(_log(args).stream(spark), totals, args.output, database=database), args)
+
+
+def _stream_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run SQL statements over each batch, which is the view event, and keep their rows in tables"""
+    statements = [Statement(table, sql) for table, sql in args.append]
+    statements += [Statement(table, sql, keys.split(",")) for table, keys, sql in args.add]
+    if not statements:
+        raise SystemExit("give a statement with --append or --add")
+    _run(sql_job(_log(args).stream(spark), statements, args.output), args)
 
 
 def _offset_keeper(spark: SparkSession, args: argparse.Namespace) -> None:
     """consume a topic from the positions in the offset store, and save the new ones"""
-    _run(keeper_job(_log(args), _store(spark, args), args.group, args.output, args.show), args)
+    _consume(spark, args, keeper_job, show=args.show)
 
 
 def _offset_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the daily event counts in step with the positions in the offset store"""
-    _run(counting_job(_log(args), _store(spark, args), args.group, args.output), args)
+    _consume(spark, args, counting_job)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """append the records that follow a group's positions to a table, as after an outage"""
+    _consume(spark, args, delivery_job)
 
 
 def _team_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the daily consultation events of each advisory team"""
     events = decode_first(_log(args).stream(spark), ["event_time", "extend1"])
-    _run(counts.team_counts_job(events, read_lines(spark, args.members), args.output), args)
+    _run(counts.team_counts_job(events, lambda: read_lines(spark, args.members), args.output), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,11 +135,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _offsets(spark: SparkSession, args: argparse.Namespace) -> None:
     """list a group's stored positions, after moving those that are given"""
-    store = _store(spark, args)
-    if args.set:
-        store.save(args.group, dict(args.set))
-    for (topic, partition), offset in sorted(store.load(args.group).items()):
-        print(f"{topic}:{partition}={offset}")
+    with _store(spark, args) as store:
+        if args.set:
+            store.save(args.group, dict(args.set))
+        for (topic, partition), offset in sorted(store.load(args.group).items()):
+            print(f"{topic}:{partition}={offset}")
 
 
 def _group_join(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,15 +186,28 @@ def _log(args: argparse.Namespace) -> RecordLog:
             raise SystemExit("--kafka needs --topic")
         options = dict(option.split("=", 1) for option in args.kafka_option)
         return KafkaLog(args.kafka, args.topic, args.max_records, options)
-    return FileLog(args.log, args.topic, args.max_files, args.in_offset_order)
+    return FileLog(args.log, args.topic, args.max_files, args.in_offset_order, args.max_file_bytes)
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database | None]:
+    database = Database.from_settings(spark)
+    return database.reusing_stages() if database else nullcontext()
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> OffsetStore:
-    if not args.store and (database := Database.from_settings(spark)):
-        return DatabaseOffsetStore(database)
-    if not (args.store or args.output):
-        raise SystemExit("name the offset store with --store or the database settings")
-    return FolderOffsetStore(spark, args.store or args.output)
+@contextmanager
+def _store(spark: SparkSession, args: argparse.Namespace) -> Iterator[OffsetStore]:
+    with nullcontext() if args.store else _database(spark) as database:
+        if not (database or args.store or args.output):
+            raise SystemExit("name the offset store with --store or the database settings")
+        yield DatabaseOffsetStore(database) if database else FolderOffsetStore(spark, args.store or args.output)
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace, make_job: Callable[..., StreamJob], **options) -> None:
+    if args.max_files and not args.in_offset_order:
+        raise SystemExit("--max-files needs --in-offset-order here; otherwise bound the batches with --batch-bytes")
+    settings = {"reset": args.reset, "max_batch_bytes": args.batch_bytes}
+    with _store(spark, args) as store:
+        _run(make_job(_log(args), store, args.group, args.output, **options, **settings), args)
 
 
 def _run(job: Triggered, args: argparse.Namespace) -> None:
@@ -172,10 +218,8 @@ def _run(job: Triggered, args: argparse.Namespace) -> None:
         job.catch_up()
     else:
         _run_until_stopped(job)
-    if args.publish and isinstance(job, StreamJob):
-        for name, table in job.tables.items():
-            if table.fold:
-                replace_table(table.read(), args.publish, f"{name}_published")
+    if isinstance(job, StreamJob):
+        job.publish()
 
 
 def _run_until_stopped(job: Triggered) -> None:
@@ -211,9 +255,23 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--detail-table", default=DETAIL_TABLE)
     events.add_argument("--count-table", default=EVENT_COUNTS.name)
     events.add_argument("--login-table", default=LOGIN_COUNTS.name)
+    command("totals", _totals, streamed).add_argument("--only", choices=TOTALS)
+    add = command("stream-sql", _stream_sql, streamed).add_argument
+    add("--append", nargs=2, action="append", default=[], metavar=("TABLE", "SQL"), help="append the rows")
+    add(
+        "--add",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "KEY,KEY", "SQL"),
+        help="add the rows up by key",
+    )
     keeper = command("offset-keeper", _offset_keeper, streamed)
     counter = command("offset-counts", _offset_counts, streamed)
-    for consumer, group in ((keeper, KEEPER_GROUP), (counter, EVENT_GROUP)):
+    deliverer = command("deliver", _deliver, streamed)
+    for consumer, group in ((keeper, KEEPER_GROUP), (counter, EVENT_GROUP), (deliverer, REPORT_GROUP)):
+        consumer.add_argument("--reset", choices=RESET_RULES, help="rule for positions that the log does not have")
+        consumer.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="bytes of values per batch")
         consumer.add_argument("--group", default=group, help="consumer group (default: %(default)s)")
         consumer.add_argument("--store", help="folder of the offset store (default: the database, else --output)")
     for showing in (events, keeper):
@@ -257,12 +315,12 @@ def _stream_arguments() -> argparse.ArgumentParser:
     add("--topic", action="append", default=[], help="topic to read; may be repeated")
     add("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="option of the Kafka source")
     add("--max-records", type=int, default=KafkaLog.max_records_per_batch, help="Kafka records per batch")
-    add("--max-files", type=int, default=FileLog.max_files_per_batch, help="log files per batch")
+    add("--max-file-bytes", type=int, default=FileLog.max_bytes_per_batch, help="bytes of log files per batch")
+    add("--max-files", type=int, help="log files per batch, instead of a limit on their bytes")
     add("--in-offset-order", action="store_true", help="the log files were written in offset order")
     add("--output", required=True, help="folder for the job's tables and checkpoint")
     add("--interval", type=float, metavar="SECONDS", help="between batches (default: 3; keeper: 5; archives: 900)")
     add("--catch-up", action="store_true", help="process what is waiting, then exit")
-    add("--publish", metavar="FOLDER", help="on exit, copy the keyed tables there as plain Parquet")
     return parser
 
 

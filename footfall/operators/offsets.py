@@ -60,6 +60,28 @@ def with_records_below(marks: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def with_steps(records: DataFrame, max_bytes: int, max_records: int) -> DataFrame:
+    """Add ``step``, a number that rises with each partition's offsets and cuts the records into bounded batches.
+
+    No step of several records exceeds either limit. Filling each to the brim would take a sequential
+    pass, so steps begin at multiples of half the bytes, and a record above that half is a step of its own.
+    """
+    half, size = max_bytes // 2, value_bytes()
+    is_large = (size > half).cast("int")
+    counted = with_running(
+        records,
+        [],
+        ["record_offset"],
+        F.struct(*PARTITION_KEY, offset_block()),
+        bytes_so_far=Running(F.sum, size),
+        large_so_far=Running(F.sum, is_large),
+        records_so_far=Running(F.sum, F.lit(1)),
+    )
+    by_size = floor_div(F.col("bytes_so_far") - size, max(half, 1)) + 2 * F.col("large_so_far") - is_large
+    by_count = floor_div(F.col("records_so_far") - 1, max_records)
+    return counted.select(*records.columns, (by_size + by_count).alias("step"))
+
+
 def value_bytes() -> Column:
     """The UTF-8 size of a record's value; 0 for null."""
     return F.coalesce(F.octet_length("record_value"), F.lit(0))

@@ -37,11 +37,6 @@ def add_up(keys: Sequence[str]) -> Fold:
     return fold
 
 
-def keep_all(entries: DataFrame) -> DataFrame:
-    """The fold of a log whose entries are all different: it only gathers them in fewer files."""
-    return entries.hint("rebalance")
-
-
 class Ledger:
     """A table with a single writer. Without a ``fold`` it is append-only; with one it is keyed.
 
@@ -88,7 +83,7 @@ class Ledger:
             self._compact(before=batch_no)
         if note is not None:
             self._folder.write_text(f"_notes/{batch_no}", note)
-            self._remember(f"_notes/{batch_no}", batch)
+            self._written[f"_notes/{batch_no}"] = batch
         self._commit(entries, batch)
         return True
 
@@ -102,8 +97,10 @@ class Ledger:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
-        entries = self.entries(before)
-        return self.fold(entries).select(*entries.columns) if self.fold else entries
+        return self._folded(self.entries(before))
+
+    def publish(self) -> None:
+        """Bring the copy for other readers up to date. Only the tables of ``live_tables`` have one."""
 
     def next_batch_no(self) -> int:
         """The lowest number that comes after every batch in the table."""
@@ -128,15 +125,19 @@ class Ledger:
         if run not in current:
             rows = self.fold(self._load([batches for batches in current if batches.start in run]))
             self._commit(rows.sortWithinPartitions(*self.index.values()) if self.index else rows, run)
-        self._remove_superseded(before - self.compact_every**2)
+        settled = before - self.compact_every**2
+        current = self._current(settled)
+        self._remove_written(lambda batches: batches.stop <= settled and batches not in current)
 
-    def _remove_superseded(self, before: int) -> None:
-        current = self._current(before)
+    def _remove_written(self, is_needless: Callable[[range], bool]) -> None:
         for name, batches in list(self._written.items()):
-            if batches.stop <= before and batches not in current:
+            if is_needless(batches):
                 self._folder.remove(name)
                 del self._written[name]
 
+    def _folded(self, entries: DataFrame) -> DataFrame:
+        return self.fold(entries).select(*entries.columns) if self.fold else entries
+
     def _current(self, before: int | None) -> list[range]:
         """The batches of each folder that no other supersedes."""
         current: list[range] = []
@@ -160,11 +161,7 @@ class Ledger:
         writer = rows.to(StructType.fromDDL(self.schema)).withColumns(self.index).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder.child(_name(batches)))
-        self._remember(_name(batches), batches)
-
-    def _remember(self, name: str, batches: range) -> None:
-        if self.fold:
-            self._written[name] = batches
+        self._written[_name(batches)] = batches
 
 
 def _only(batch_no: int) -> range:

@@ -6,19 +6,23 @@ Both give a stream with the columns of ``schemas.RECORDS``.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.bounded import collect_at_most
+from footfall.operators.offsets import offset_ranges
 from footfall.schemas import PARTITION_KEY, RECORDS
-from footfall.sources.tables import MAX_FILES_PER_BATCH, spread_records, stream_parquet
-from footfall.storage import new_folder
+from footfall.sources.tables import MAX_FILE_BYTES_PER_BATCH, spread_records, stream_parquet
+from footfall.storage import Folder, new_folder
 
 # An offset for each topic and partition.
 Positions = dict[tuple[str, int], int]
 
+# The offsets from the first record to the end of each topic and partition.
+Extents = dict[tuple[str, int], range]
+
 # Positions are held in memory, as Spark's Kafka source holds them. No consumer comes near this bound.
 MAX_PARTITIONS = 1_000_000
 
@@ -30,36 +34,41 @@ _KAFKA_EARLIEST = -2
 
 class RecordLog(Protocol):
     topics: Sequence[str]
+    default_reset: ClassVar[str]
 
     def stream(self, spark: SparkSession, starts: Positions | None = None) -> DataFrame:
         """The records from ``starts`` on. A partition that appears later is read from its beginning."""
 
-    def end_offsets(self, spark: SparkSession) -> Positions:
-        """The offset after the last record of each partition."""
+    def extents(self, spark: SparkSession, settled: Positions) -> Extents:
+        """What each partition holds. Records before the ``settled`` positions may be disregarded."""
 
 
 @dataclass(frozen=True)
 class FileLog:
     """A log archived as Parquet: the given ``topics`` of it, or all.
 
-    A saved position means that everything before it has been read. Files can therefore be split
-    over batches only if they were written ``in_offset_order``; otherwise a stream that starts from
-    positions takes all waiting files in one batch.
+    A batch has ``max_files_per_batch`` if that is given, else files of ``max_bytes_per_batch``. But a
+    saved position means that everything before it has been read. Unless the files were written
+    ``in_offset_order``, a stream from positions therefore offers all that are waiting at once, and the
+    consumer cuts them into batches by offset. Files may still be on their way, so no position is reset.
     """
 
     path: str
     topics: Sequence[str] = ()
-    max_files_per_batch: int = MAX_FILES_PER_BATCH
+    max_files_per_batch: int | None = None
     in_offset_order: bool = False
+    max_bytes_per_batch: int = MAX_FILE_BYTES_PER_BATCH
+    default_reset: ClassVar[str] = "keep"
 
     def stream(self, spark: SparkSession, starts: Positions | None = None) -> DataFrame:
-        limit = self.max_files_per_batch if starts is None or self.in_offset_order else None
-        records = of_topics(stream_parquet(spark, self.path, RECORDS, limit), self.topics)
-        return spread_records(from_positions(records, starts or {}), self._scan(spark), limit)
+        by_file = starts is None or self.in_offset_order
+        max_bytes, max_files = (self.max_bytes_per_batch, self.max_files_per_batch) if by_file else (None, None)
+        records = of_topics(stream_parquet(spark, self.path, RECORDS, max_bytes, max_files), self.topics)
+        return spread_records(from_positions(records, starts or {}), self._scan(spark), max_files)
 
-    def end_offsets(self, spark: SparkSession) -> Positions:
-        highest = self._scan(spark).groupBy(*PARTITION_KEY).agg(F.max("record_offset").alias("highest"))
-        return collect_positions(highest, F.col("highest") + 1)
+    def extents(self, spark: SparkSession, settled: Positions) -> Extents:
+        ranges = collect_at_most(offset_ranges(from_positions(self._scan(spark), settled)), MAX_PARTITIONS)
+        return {(row.topic, row.partition_id): range(row.from_offset, row.until_offset) for row in ranges}
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return of_topics(spark.read.schema(RECORDS).parquet(self.path), self.topics)
@@ -67,12 +76,16 @@ class FileLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """Live topics. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
+    """Live topics. Needs the ``spark-sql-kafka-0-10`` package on the class path.
+
+    A broker refuses a position that it does not have, so consumers move such a one to the nearest that it has.
+    """
 
     brokers: str
     topics: Sequence[str]
     max_records_per_batch: int = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict)
+    default_reset: ClassVar[str] = "nearest"
 
     def source_options(self, starts: Positions | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source. Without positions, a new stream starts at the end."""
@@ -93,13 +106,19 @@ class KafkaLog:
     def stream(self, spark: SparkSession, starts: Positions | None = None) -> DataFrame:
         return from_kafka_columns(self._load(spark, self.source_options(starts)))
 
-    def end_offsets(self, spark: SparkSession) -> Positions:
-        """Ask the brokers, through a stream that starts at the end and reports where that is."""
-        records = self._load(spark, {**self.source_options(), "startingOffsets": "latest"})
-        writer = records.writeStream.format("noop").option("checkpointLocation", new_folder(spark, "log-ends"))
-        probe = writer.trigger(availableNow=True).start()
-        probe.awaitTermination()
-        return from_topics(json.loads(probe.lastProgress.json)["sources"][0]["endOffset"])
+    def extents(self, spark: SparkSession, settled: Positions) -> Extents:
+        firsts, ends = self._offsets_at(spark, "earliest"), self._offsets_at(spark, "latest")
+        return {partition: range(firsts.get(partition, 0), end) for partition, end in ends.items()}
+
+    def _offsets_at(self, spark: SparkSession, end: str) -> Positions:
+        """Ask the brokers, through a stream that reads next to nothing and notes in its checkpoint where it began."""
+        records = self._load(spark, {**self.source_options(), "startingOffsets": end, "maxOffsetsPerTrigger": "1"})
+        checkpoint = Folder(spark, new_folder(spark, "log-extents"))
+        probe = records.writeStream.format("noop").start(checkpointLocation=checkpoint.path)
+        while not checkpoint.has("sources/0/0") and not probe.awaitTermination(1):
+            continue
+        probe.stop()
+        return from_topics(json.loads(checkpoint.read_text("sources/0/0").splitlines()[-1]))
 
     @staticmethod
     def _load(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from footfall.schemas import RECORD_FIELDS, TABLES
 from footfall.storage import Folder
 
-MAX_FILES_PER_BATCH = 1000
+# Messages compress about tenfold, so this is some 1 GB of them.
+MAX_FILE_BYTES_PER_BATCH = 2**27
 
 # The rows of one scan task are dealt out to at most this many tasks, so that output files stay few.
 MAX_FAN_OUT = 8
@@ -56,12 +57,19 @@ def spread_records(records: DataFrame, scan: DataFrame, files_per_batch: int | N
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    max_bytes: int | None = MAX_FILE_BYTES_PER_BATCH,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """A Parquet file, or a growing folder of them, as a stream that takes the oldest files first."""
+    """A Parquet file, or a growing folder of them, as a stream that takes the oldest files first.
+
+    A batch has ``max_files`` if that is given, else files of up to ``max_bytes`` together, and at least one.
+    """
     reader = spark.readStream.schema(schema)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if max_files or max_bytes:
+        reader.option("maxFilesPerTrigger" if max_files else "maxBytesPerTrigger", max_files or max_bytes)
     parent, _, name = path.rstrip("/").rpartition("/")
     folder = Folder(spark, parent or ".")
     # The file source refuses the path of a single file, but takes a pattern that matches only it.

@@ -18,6 +18,7 @@ from footfall.operators.decode import decode_first
 from footfall.operators.joins import attach
 from footfall.operators.ranges import summarize_ranges
 from footfall.sinks.ledger import Ledger, add_up
+from footfall.sinks.live_tables import KeyedTable, by_date, ledger_folder
 from footfall.sources.tables import stream_messages
 from footfall.streaming.history import entries_near, hour_index
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
@@ -49,14 +50,13 @@ class RangeCount:
 
     def job(self, records: DataFrame, output_dir: str | None) -> StreamJob:
         spark, output_dir = records.sparkSession, job_folder(records, output_dir, self.name)
-        path = f"{output_dir}/{self.name}"
         schema = (
             f"event_subject string, {self.time_column} timestamp_ntz, "
             f"{self.count_column} bigint, {self.first_column} timestamp_ntz"
         )
-        results = Ledger(spark, path, schema, self._extremes)
-        index = hour_index("event_time", "event_time")
-        history = Ledger(spark, f"{path}_history", HISTORY_SCHEMA, add_up(HISTORY_KEY), index)
+        results = KeyedTable(spark, output_dir, self.name, schema, self._extremes, by_date(self.time_column))
+        path, index = ledger_folder(output_dir, f"{self.name}_history"), hour_index("event_time", "event_time")
+        history = Ledger(spark, path, HISTORY_SCHEMA, add_up(HISTORY_KEY), index)
 
         def write_batch(batch: Batch) -> None:
             history.write(history.fold(batch.rows), batch.number)

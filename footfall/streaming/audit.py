@@ -7,7 +7,7 @@ from footfall.functions.events import has_time
 from footfall.operators.decode import classify
 from footfall.operators.offsets import offset_ranges
 from footfall.schemas import PARTITION_KEY, RECORD_KEY
-from footfall.sinks.ledger import Ledger, keep_all
+from footfall.sinks.live_tables import AppendedTable
 from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder
 
@@ -21,7 +21,7 @@ AUDIT_SCHEMA = (
 def audit_job(records: DataFrame, output_dir: str | None = None) -> StreamJob:
     """Log, for each batch and partition, the offsets read and how many records were unusable."""
     output_dir = job_folder(records, output_dir, AUDIT_TABLE)
-    audit = Ledger(records.sparkSession, f"{output_dir}/{AUDIT_TABLE}", AUDIT_SCHEMA, keep_all)
+    audit = AppendedTable(records.sparkSession, output_dir, AUDIT_TABLE, AUDIT_SCHEMA)
 
     def write_batch(batch: Batch) -> None:
         if batch.rows.isEmpty():

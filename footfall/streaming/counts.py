@@ -3,23 +3,27 @@
 They need no state besides the table, so no watermark, and a late event counts like any other.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_date, has_text, has_time
-from footfall.functions.times import round_down
+from footfall.functions.times import period_no, round_down
+from footfall.operators.bounded import content_digest
 from footfall.operators.decode import decode_first
 from footfall.operators.joins import shuffled
 from footfall.schemas import TEAM_KEY
-from footfall.sinks.files import replace_table
 from footfall.sinks.ledger import add_up
+from footfall.sinks.live_tables import KeyedTable, by_date
 from footfall.sources.logs import of_topics
 from footfall.sources.tables import read_table, stream_messages, stream_table
 from footfall.sources.text import team_members
 from footfall.streaming.offset_jobs import KEEPER_INTERVAL, KEEPER_TOPIC
-from footfall.streaming.runner import StreamJob, job_folder, table_job
+from footfall.streaming.runner import Batch, StreamJob, checkpoint_folder, job_folder, table_job
+
+TEAM_TABLE = "t_team_event_count"
 
 
 def sliding_counts_job(
@@ -35,7 +39,7 @@ def sliding_counts_job(
     fields = ["event_time", "event_theme"]
     events = decode_first(records, fields).where(has_time()).select(*fields)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, event_theme string, events bigint"
-    return table_job(events, output_dir, "t_theme_window", schema, add_up(keys), count_windows)
+    return table_job(events, output_dir, "t_theme_window", schema, add_up(keys), count_windows, by_date("window_start"))
 
 
 def word_count_job(
@@ -56,31 +60,52 @@ def word_count_job(
         return words.groupBy("batch_start", "word").agg(F.count("*").alias("word_count"))
 
     schema = "batch_start timestamp_ntz, word string, word_count bigint"
-    return table_job(stream, output_dir, "t_word_count", schema, add_up(["batch_start", "word"]), count_words)
+    # A day of these counts is too much to rewrite for each batch, so a partition holds 120 periods.
+    stretches = ("stretch", period_no(F.col("batch_start"), 120 * period))
+    return table_job(
+        stream, output_dir, "t_word_count", schema, add_up(["batch_start", "word"]), count_words, stretches
+    )
 
 
-def team_counts_job(events: DataFrame, member_lines: DataFrame, output_dir: str | None = None) -> StreamJob:
-    """Keep the daily consultation events of each team, by the advising employee's teams that month.
+class _TeamCounts(KeyedTable):
+    """Stores the counts per employee and shows them per team, so that they follow changes of the members."""
 
-    Events of an employee without a team that month count under a null team. The member lines are
-    parsed once, when the job starts.
-    """
-    keys, output_dir = ["event_date", *TEAM_KEY], job_folder(events, output_dir, "team-counts")
-    members = replace_table(team_members(member_lines), output_dir, "t_team_member")
+    def __init__(self, spark: SparkSession, output_dir: str, member_lines: Callable[[], DataFrame]):
+        schema, fold = "event_date date, employee_id string, events bigint", add_up(["event_date", "employee_id"])
+        super().__init__(spark, output_dir, TEAM_TABLE, schema, fold, by_date(), view=self._per_team)
+        self._member_lines, self._published_members = member_lines, None
+
+    def publish(self, everything: bool = False) -> None:
+        members = content_digest(self._member_lines())
+        super().publish(everything or members != self._published_members)
+        self._published_members = members
 
-    def count_teams(consultations: DataFrame) -> DataFrame:
+    def _per_team(self, per_employee: DataFrame) -> DataFrame:
         return (
-            consultations.groupBy("event_date", "employee_id")
-            .count()
-            .withColumn("year_month", F.date_format("event_date", "yyyyMM"))
-            .join(shuffled(members), ["employee_id", "year_month"], "left")
-            .groupBy(*keys)
-            .agg(F.sum("count").alias("events"))
+            per_employee.withColumn("year_month", F.date_format("event_date", "yyyyMM"))
+            .join(shuffled(team_members(self._member_lines())), ["employee_id", "year_month"], "left")
+            .groupBy("event_date", *TEAM_KEY)
+            .agg(F.sum("events").alias("events"))
         )
 
-    stream = events.where(has_time() & has_text("extend1")).select(event_date(), F.col("extend1").alias("employee_id"))
-    schema = "event_date date, college string, region string, team string, events bigint"
-    return table_job(stream, output_dir, "t_team_event_count", schema, add_up(keys), count_teams)
+
+def team_counts_job(
+    events: DataFrame, member_lines: Callable[[], DataFrame], output_dir: str | None = None
+) -> StreamJob:
+    """Keep the daily consultation events of each team, by the advising employee's teams that month.
+
+    Events of an employee without a team that month count under a null team. ``member_lines`` is called
+    anew for every batch, so lines that arrive later get their events then.
+    """
+    output_dir = job_folder(events, output_dir, "team-counts")
+    table = _TeamCounts(events.sparkSession, output_dir, member_lines)
+
+    def write_batch(batch: Batch) -> None:
+        table.write(table.fold(batch.rows), batch.number)
+
+    consultations = events.where(has_time() & has_text("extend1"))
+    stream = consultations.select(event_date(), F.col("extend1").alias("employee_id"), F.lit(1).alias("events"))
+    return StreamJob(stream, write_batch, {TEAM_TABLE: table}, checkpoint_folder(output_dir, TEAM_TABLE))
 
 
 def stream_sliding_theme_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,5 +124,5 @@ def batch_word_count(
 def stream_team_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Streamed consultation events per day, credited to the advising employee's teams of that month."""
     events = stream_table(spark, data_dir, "event_history")
-    member_lines = read_table(spark, data_dir, "group_detail_lines")
-    return team_counts_job(events, member_lines, output_dir).catch_up().result()
+    job = team_counts_job(events, lambda: read_table(spark, data_dir, "group_detail_lines"), output_dir)
+    return job.catch_up().result()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import has_text, has_time
 from footfall.operators.decode import decode_first
 from footfall.schemas import RECORD_KEY, event_schema
+from footfall.sinks.live_tables import HASHED_PUBLISH_EVERY, by_hash
 from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import StreamJob, table_job
 
@@ -16,7 +17,9 @@ STATE_SCHEMA = (
 )
 
 
-def device_state_job(records: DataFrame, output_dir: str | None = None) -> StreamJob:
+def device_state_job(
+    records: DataFrame, output_dir: str | None = None, publish_every: int = HASHED_PUBLISH_EVERY
+) -> StreamJob:
     """Keep one row per device with the fields of its latest event.
 
     "Latest" goes by event time and then by place in the log, both of which stay in the table, so
@@ -29,7 +32,8 @@ def device_state_job(records: DataFrame, output_dir: str | None = None) -> Strea
         .withColumns({"events": F.lit(1), "first_time": time, "last_time": time})
         .select("device_id", "events", "first_time", "last_time", *STATE_FIELDS, *RECORD_KEY)
     )
-    return table_job(states, output_dir, "t_device_state", STATE_SCHEMA, _latest_states)
+    layout = {"partitioning": by_hash("device_id"), "publish_every": publish_every}
+    return table_job(states, output_dir, "t_device_state", STATE_SCHEMA, _latest_states, **layout)
 
 
 def _latest_states(states: DataFrame) -> DataFrame:

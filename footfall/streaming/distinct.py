@@ -1,7 +1,8 @@
 """Streamed counts of distinct things, which cannot be added up batch by batch.
 
 Spark's state store remembers what has been seen, without a time limit. A batch adds only what it
-sees for the first time, and that does add up.
+sees for the first time, and that does add up. The tables are therefore of no use without the
+checkpoint, and a job refuses to go on with one whose checkpoint is lost.
 """
 
 from collections.abc import Sequence
@@ -46,7 +47,7 @@ def daily_users_job(records: DataFrame, output_dir: str | None = None) -> Stream
 
     stream = sightings(users, users.columns).where("is_new").select("event_date", "role")
     schema = "event_date date, active_users bigint, login_users bigint, sign_up_users bigint"
-    return table_job(stream, output_dir, "t_user_count_day", schema, add_up(["event_date"]), count_users)
+    return table_job(stream, output_dir, "t_user_count_day", schema, add_up(["event_date"]), count_users, stateful=True)
 
 
 def unique_counts_job(records: DataFrame, output_dir: str | None = None) -> StreamJob:
@@ -70,21 +71,22 @@ def unique_counts_job(records: DataFrame, output_dir: str | None = None) -> Stre
     stream = sightings(events, [*COUNT_KEY, "uuid"], *running).select(
         *COUNT_KEY, is_new_uuid.cast("bigint").alias("uuids"), "without_uuid", "arrivals"
     )
-    schema = (
-        "event_date date, event_theme string, event_id string, count bigint, duplicates bigint, "
-        "uuids bigint, without_uuid bigint, arrivals bigint"
-    )
-    return table_job(stream, output_dir, "t_unique_event_count_day", schema, _fold_unique_counts)
+    schema = "event_date date, event_theme string, event_id string, uuids bigint, without_uuid bigint, arrivals bigint"
+    name = "t_unique_event_count_day"
+    return table_job(stream, output_dir, name, schema, _fold_tallies, stateful=True, view=_unique_counts)
 
 
-def _fold_unique_counts(entries: DataFrame) -> DataFrame:
-    folded = entries.groupBy(*COUNT_KEY).agg(
+def _fold_tallies(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*COUNT_KEY).agg(
         F.sum("uuids").alias("uuids"),
         F.max("without_uuid").alias("without_uuid"),
         F.max("arrivals").alias("arrivals"),
     )
+
+
+def _unique_counts(tallies: DataFrame) -> DataFrame:
     count = F.col("uuids") + F.col("without_uuid")
-    return folded.withColumns({"count": count, "duplicates": F.col("arrivals") - count})
+    return tallies.select(*COUNT_KEY, count.alias("count"), (F.col("arrivals") - count).alias("duplicates"))
 
 
 def stream_login_users_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,5 +96,4 @@ def stream_login_users_day(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_dedup_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily event counts in which resent, retried and updated events count once, and the number dropped."""
-    job = unique_counts_job(stream_messages(spark, data_dir), output_dir)
-    return job.catch_up().result().select(*COUNT_KEY, "count", "duplicates")
+    return unique_counts_job(stream_messages(spark, data_dir), output_dir).catch_up().result()

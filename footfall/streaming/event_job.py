@@ -1,6 +1,6 @@
 """The event job: change messages feed the detail table and the two tables of daily totals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from footfall.operators.decode import accepted, classify, decode_first, rejected
 from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS, Totals, daily_overview
 from footfall.schemas import EVENT_FIELDS, RECORDS, event_schema
 from footfall.sinks.database import Database
-from footfall.sinks.event_tables import deliver_events, totals_ledger
-from footfall.sinks.ledger import Ledger, add_up
+from footfall.sinks.event_tables import carry_over_totals, deliver_events, totals_table
+from footfall.sinks.live_tables import AppendedTable, by_date
 from footfall.sources.tables import read_table, stream_messages
-from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder, table_job, write_together
+from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder, write_together
 
 QUARANTINE_TABLE = "t_event_quarantine"
+QUARANTINE_SCHEMA = f"{RECORDS}, reason string"
 
 
 def event_job(
@@ -36,10 +37,11 @@ def event_job(
     spark, output_dir = records.sparkSession, job_folder(records, output_dir, "event-job")
     tables = {}
     if database is None:
-        tables[detail_table] = Ledger(spark, f"{output_dir}/{detail_table}", event_schema())
+        tables[detail_table] = AppendedTable(spark, output_dir, detail_table, event_schema(), by_date("event_time"))
         for total in totals:
-            tables[total.name] = totals_ledger(spark, output_dir, total)
-    tables[QUARANTINE_TABLE] = Ledger(spark, f"{output_dir}/{QUARANTINE_TABLE}", f"{RECORDS}, reason string")
+            tables[total.name] = totals_table(spark, output_dir, total)
+    by_record_date = by_date("record_time", "record_date")
+    tables[QUARANTINE_TABLE] = AppendedTable(spark, output_dir, QUARANTINE_TABLE, QUARANTINE_SCHEMA, by_record_date)
 
     def write_batch(batch: Batch) -> None:
         with cached(batch.rows) as decoded:
@@ -49,8 +51,7 @@ def event_job(
                 for rows in (events, *(total.of(events) for total in totals)):
                     rows.show()
             if database is None:
-                tables[detail_table].write(events, batch.number)
-                entries |= {tables[total.name]: total.of(events) for total in totals}
+                entries |= {tables[detail_table]: events} | {tables[total.name]: total.of(events) for total in totals}
             else:
                 deliver_events(database, events, batch.key, totals, detail_table)
             write_together(batch, entries)
@@ -62,14 +63,36 @@ def event_job(
 
 
 def totals_job(
-    records: DataFrame, totals: Totals, output_dir: str | None = None, stored: DataFrame | None = None
+    records: DataFrame,
+    totals: Sequence[Totals] = (EVENT_COUNTS, LOGIN_COUNTS),
+    output_dir: str | None = None,
+    stored: Mapping[str, DataFrame] | None = None,
+    database: Database | None = None,
 ) -> StreamJob:
-    """Keep one table of totals. A new table starts from ``stored``, whose columns match by position."""
-    events = decode_first(records, totals.fields).select(*totals.fields)
-    job = table_job(events, output_dir, totals.name, totals.schema, add_up([*totals.keys]), totals.of)
-    if stored is not None:
-        job.tables[totals.name].seed(stored.toDF(*totals.columns))
-    return job
+    """Keep tables of totals without the detail, in the ``database`` if there is one, else in ``output_dir``.
+
+    A new table starts from the rows ``stored`` under its name, whose columns match by position.
+    """
+    spark, output_dir, stored = records.sparkSession, job_folder(records, output_dir, "totals"), stored or {}
+    tables = {} if database else {total.name: totals_table(spark, output_dir, total) for total in totals}
+    for total in (total for total in totals if total.name in stored):
+        if database:
+            carry_over_totals(database, total, stored[total.name])
+        else:
+            tables[total.name].seed(stored[total.name].toDF(*total.columns))
+
+    def write_batch(batch: Batch) -> None:
+        with cached(batch.rows) as events:
+            if database:
+                deliver_events(database, events, batch.key, totals, detail_table=None)
+            else:
+                write_together(batch, {tables[total.name]: total.of(events) for total in totals})
+
+    fields = sorted({field for total in totals for field in total.fields})
+    checkpoint_dir = checkpoint_folder(output_dir, "-".join(sorted(total.name for total in totals)))
+    read_result = database and (lambda: database.read(totals[0].name))
+    stream = decode_first(records, fields).select(*fields)
+    return StreamJob(stream, write_batch, tables, checkpoint_dir, read_result=read_result)
 
 
 def realtime_event_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,12 +110,12 @@ def stream_event_detail_append(spark: SparkSession, data_dir: str, output_dir: s
 def stream_event_count_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the streamed events to the stored counts per day, theme and kind, and return the totals."""
     records = stream_messages(spark, data_dir)
-    stored = read_table(spark, data_dir, "stored_event_counts")
-    return totals_job(records, EVENT_COUNTS, output_dir, stored).catch_up().result()
+    stored = {EVENT_COUNTS.name: read_table(spark, data_dir, "stored_event_counts")}
+    return totals_job(records, [EVENT_COUNTS], output_dir, stored).catch_up().result()
 
 
 def stream_login_signup_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the streamed logins and sign-ups to the stored daily numbers, and return the totals."""
     records = stream_messages(spark, data_dir)
-    stored = read_table(spark, data_dir, "stored_login_counts")
-    return totals_job(records, LOGIN_COUNTS, output_dir, stored).catch_up().result()
+    stored = {LOGIN_COUNTS.name: read_table(spark, data_dir, "stored_login_counts")}
+    return totals_job(records, [LOGIN_COUNTS], output_dir, stored).catch_up().result()

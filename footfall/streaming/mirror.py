@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.changes import CHANGE_SCHEMA, decode_changes, is_delete, last_changes
 from footfall.schemas import EVENT_FIELDS, event_schema
+from footfall.sinks.live_tables import HASHED_PUBLISH_EVERY, by_hash
 from footfall.sources.tables import stream_messages
 from footfall.streaming.runner import StreamJob, table_job
 
 
-def mirror_job(records: DataFrame, output_dir: str | None = None) -> StreamJob:
-    """Keep the last change of each id.
+def mirror_job(
+    records: DataFrame, output_dir: str | None = None, publish_every: int = HASHED_PUBLISH_EVERY
+) -> StreamJob:
+    """Keep the current version of each id.
 
-    Deletes stay in the table, so that an older change which arrives after one cannot bring the row back.
+    Deletes stay in the table's ledger, so that an older change which arrives after one cannot bring the row back.
     """
-    schema = f"{CHANGE_SCHEMA}, {event_schema()}"
-    return table_job(decode_changes(records), output_dir, "t_event_mirror", schema, last_changes)
+    schema, changes = f"{CHANGE_SCHEMA}, {event_schema()}", decode_changes(records)
+    layout = {"partitioning": by_hash("id"), "publish_every": publish_every, "shrinks": True}
+    return table_job(changes, output_dir, "t_event_mirror", schema, last_changes, view=_not_deleted, **layout)
+
+
+def _not_deleted(changes: DataFrame) -> DataFrame:
+    return changes.where(~is_delete()).select(*EVENT_FIELDS)
 
 
 def stream_event_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current version of each row that the stream has inserted or updated, and not deleted since."""
-    changes = mirror_job(stream_messages(spark, data_dir), output_dir).catch_up().result()
-    return changes.where(~is_delete()).select(*EVENT_FIELDS)
+    return mirror_job(stream_messages(spark, data_dir), output_dir).catch_up().result()

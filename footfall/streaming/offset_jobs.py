@@ -1,37 +1,32 @@
-"""Consumers that keep their positions in the offset store instead of in a Spark checkpoint.
+"""The jobs that read from, and save, positions in the offset store. Their ``settings`` are those of ``Consumer``."""
 
-Other tools can then read and move the positions, and a job restarts from its tables alone.
-"""
-
-import json
-import logging
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.bounded import collect_at_most
-from footfall.operators.decode import classify
-from footfall.operators.offsets import offset_ranges
+from footfall.operators.bounded import local_frame
+from footfall.operators.decode import decode_first
+from footfall.operators.offsets import offset_ranges, value_bytes
 from footfall.operators.totals import EVENT_COUNTS
-from footfall.schemas import POSITION_KEY, RECORD_KEY
-from footfall.sinks.event_tables import totals_ledger
-from footfall.sinks.ledger import Ledger, keep_all
+from footfall.schemas import PARTITION_KEY, POSITION_KEY, RECORDS
+from footfall.sinks.event_tables import totals_table
+from footfall.sinks.live_tables import AppendedTable
 from footfall.sinks.offset_store import FolderOffsetStore, OffsetStore
-from footfall.sources.logs import MAX_PARTITIONS, FileLog, Positions, RecordLog, by_topic, from_positions, from_topics
+from footfall.sources.logs import FileLog, RecordLog, collect_positions, from_positions
 from footfall.sources.tables import read_table, table_path
 from footfall.storage import new_folder
-from footfall.streaming.runner import REFRESH_INTERVAL, Batch, StreamJob, cached
-
-logger = logging.getLogger(__name__)
+from footfall.streaming.consumer import Consumer, position_state, start_offset
+from footfall.streaming.runner import REFRESH_INTERVAL, StreamJob
 
-# The topic and the consumer groups under which the positions of the two jobs are stored.
+# The topic and the consumer groups under which the positions of the jobs are stored.
 KEEPER_TOPIC = "test"
 KEEPER_GROUP = "SparkKafkaDemo"
 EVENT_GROUP = "commerce-consumer-group"
+REPORT_GROUP = "weekly-report"
 
 KEEPER_INTERVAL = timedelta(seconds=5)
+DELIVERY_TABLE = "t_delivered_record"
 RANGE_TABLE = "t_consumed_range"
 RANGE_SCHEMA = (
     "batch_no bigint, topic string, partition_id bigint, groupid string, "
@@ -39,93 +34,45 @@ RANGE_SCHEMA = (
 )
 
 
-class Consumer:
-    """One group's progress through a log, kept in step with the table that its batches go to.
-
-    A batch is written to the table with a note of the positions that it reaches; then the store is
-    updated. After a crash between the two, the note shows that the store is behind.
-
-    If the job is ``rewindable``, positions that someone else has moved back are obeyed. Otherwise
-    the table never receives a record twice.
-    """
-
-    def __init__(self, log: RecordLog, store: OffsetStore, group: str, table: Ledger, rewindable: bool):
-        self.log, self.store, self.group, self.table = log, store, group, table
-        self._stored = store.load(group, log.topics)
-        self._recover(rewindable)
-        ends = log.end_offsets(store.spark)
-        self._reached = {partition: self._stored.get(partition, end) for partition, end in ends.items()}
-
-    def records(self) -> DataFrame:
-        """The stream from the stored positions on. A partition without one starts at its end."""
-        records = self.log.stream(self.store.spark, self._reached)
-        not_yet_in_log = {key: offset for key, offset in self._stored.items() if key not in self._reached}
-        return from_positions(records, not_yet_in_log)
-
-    def job(
-        self, name: str, stream: DataFrame, entries_of: Callable[[Batch], DataFrame], interval: timedelta
-    ) -> StreamJob:
-        """A job over ``stream``, which must have the key columns of every one of the ``records``."""
-
-        def write_batch(batch: Batch) -> None:
-            with cached(batch.rows):
-                if ends := self._report(batch):
-                    self._commit(entries_of(batch), batch.number, {**self._reached, **ends})
-
-        return StreamJob(stream, write_batch, {name: self.table}, new_folder(self.store.spark, name), interval)
-
-    def _report(self, batch: Batch) -> Positions:
-        """Log the batch's size and offset ranges, and return where they end."""
-        ranges = collect_at_most(offset_ranges(batch.rows), MAX_PARTITIONS)
-        logger.info("batch %d of %s: %d records", batch.number, self.group, sum(row.records for row in ranges))
-        for row in ranges:
-            logger.info("%s-%d: offsets [%d, %d)", row.topic, row.partition_id, row.from_offset, row.until_offset)
-        return {(row.topic, row.partition_id): row.until_offset for row in ranges}
-
-    def _commit(self, entries: DataFrame, batch_no: int, reached: Positions) -> None:
-        note = {"group": self.group, "from": by_topic(self._stored), "to": by_topic(reached)}
-        self.table.write(entries, batch_no, json.dumps(note))
-        self._save(reached)
-        self._reached = reached
-
-    def _recover(self, rewindable: bool) -> None:
-        note = json.loads(self.table.last_note() or "{}")
-        if note.get("group") != self.group:
-            return
-        if rewindable and from_topics(note["from"]) != self._stored:
-            return
-        reached = from_topics(note["to"])
-        if unsaved := {key: offset for key, offset in reached.items() if offset > self._stored.get(key, -1)}:
-            self._save(unsaved)
-
-    def _save(self, positions: Positions) -> None:
-        self.store.save(self.group, positions)
-        self._stored = {**self._stored, **positions}
-
-
-def keeper_job(log: RecordLog, store: OffsetStore, group: str, output_dir: str, show: bool = False) -> StreamJob:
+def keeper_job(
+    log: RecordLog, store: OffsetStore, group: str, output_dir: str, show: bool = False, **settings
+) -> StreamJob:
     """Consume a topic, list each batch's offset ranges in a table, and save the new positions.
 
     An empty batch saves nothing. ``show`` prints the first records of each batch.
     """
-    ranges = Ledger(store.spark, f"{output_dir}/{RANGE_TABLE}", RANGE_SCHEMA, keep_all)
-    consumer = Consumer(log, store, group, ranges, rewindable=True)
 
-    def entries_of(batch: Batch) -> DataFrame:
+    def entries_of(records: DataFrame, batch_no: int) -> DataFrame:
         if show:
-            batch.rows.show()
-        return offset_ranges(batch.rows).withColumns({"batch_no": F.lit(batch.number), "groupid": F.lit(group)})
+            records.show()
+        return offset_ranges(records).withColumns({"batch_no": F.lit(batch_no), "groupid": F.lit(group)})
 
-    records = consumer.records() if show else consumer.records().select(*RECORD_KEY)
-    return consumer.job(RANGE_TABLE, records, entries_of, KEEPER_INTERVAL)
+    ranges = AppendedTable(store.spark, output_dir, RANGE_TABLE, RANGE_SCHEMA)
+    consumer = Consumer(log, store, group, ranges, rewindable=True, **settings)
+    return consumer.job(RANGE_TABLE, entries_of, KEEPER_INTERVAL)
 
 
-def counting_job(log: RecordLog, store: OffsetStore, group: str, output_dir: str) -> StreamJob:
+def counting_job(log: RecordLog, store: OffsetStore, group: str, output_dir: str, **settings) -> StreamJob:
     """Keep the daily event counts. Bad records count nothing, but the positions move past them."""
-    totals = totals_ledger(store.spark, output_dir, EVENT_COUNTS)
-    consumer = Consumer(log, store, group, totals, rewindable=False)
-    events = classify(consumer.records(), EVENT_COUNTS.fields).select(*RECORD_KEY, *EVENT_COUNTS.fields)
-    return consumer.job(EVENT_COUNTS.name, events, lambda batch: EVENT_COUNTS.of(batch.rows), REFRESH_INTERVAL)
+
+    def entries_of(records: DataFrame, batch_no: int) -> DataFrame:
+        return EVENT_COUNTS.of(decode_first(records, EVENT_COUNTS.fields))
+
+    totals = totals_table(store.spark, output_dir, EVENT_COUNTS)
+    consumer = Consumer(log, store, group, totals, rewindable=False, **settings)
+    return consumer.job(EVENT_COUNTS.name, entries_of, REFRESH_INTERVAL)
+
+
+def delivery_job(log: RecordLog, store: OffsetStore, group: str, output_dir: str, **settings) -> StreamJob:
+    """Append every record once to a table, unchanged and with the ``batch_no`` that delivered it."""
+
+    def entries_of(records: DataFrame, batch_no: int) -> DataFrame:
+        return records.withColumn("batch_no", F.lit(batch_no))
+
+    schema = f"{RECORDS}, batch_no bigint"
+    target = AppendedTable(store.spark, output_dir, DELIVERY_TABLE, schema)
+    consumer = Consumer(log, store, group, target, rewindable=False, **settings)
+    return consumer.job(DELIVERY_TABLE, entries_of, REFRESH_INTERVAL)
 
 
 def offset_keeper_job(
@@ -153,3 +100,50 @@ def event_counts_with_offset_store(
     store = FolderOffsetStore(spark, output_dir).seed(read_table(spark, data_dir, "consumer_offsets"))
     log = FileLog(table_path(data_dir, "event_messages"))
     return counting_job(log, store, group, output_dir).catch_up().result()
+
+
+def consumer_recovery_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    group: str = REPORT_GROUP,
+    reset: str = "latest",
+    batch_share: float = 0.25,
+) -> DataFrame:
+    """Reset the positions that the log does not have, deliver the backlog in bounded batches, and report on both.
+
+    No batch of several records holds more than ``batch_share`` of the backlog's bytes.
+    """
+    output_dir = output_dir or new_folder(spark, "recovery")
+    initial, log = read_table(spark, data_dir, "consumer_offsets"), FileLog(table_path(data_dir, "event_messages"))
+    found = collect_positions(initial.where(F.col("groupid") == group), F.coalesce("next_offset", F.lit(0)))
+    extents = log.extents(spark, settled={})
+    starts = {key: start_offset(found.get(key), extent, reset) for key, extent in extents.items()}
+    backlog = from_positions(read_table(spark, data_dir, "event_messages"), starts).agg(F.sum(value_bytes())).first()[0]
+
+    store, limit = FolderOffsetStore(spark, output_dir).seed(initial), int((backlog or 0) * batch_share)
+    delivered = delivery_job(log, store, group, output_dir, reset=reset, max_batch_bytes=limit).catch_up().result()
+    checked = [(*key, position_state(found.get(key), extent), starts[key]) for key, extent in extents.items()]
+    reached = store.read().where(F.col("groupid") == group).select(*PARTITION_KEY, "next_offset")
+    return (
+        local_frame(spark, checked, "topic string, partition_id bigint, state string, start_offset bigint")
+        .join(reached, list(PARTITION_KEY))
+        .join(_deliveries(delivered), list(PARTITION_KEY), "left")
+        .fillna(0)
+    )
+
+
+def _deliveries(delivered: DataFrame) -> DataFrame:
+    """Per partition, what was delivered, in how many batches, and the whole size of the largest of those."""
+    return (
+        delivered.groupBy("batch_no", *PARTITION_KEY)
+        .agg(F.count("*").alias("records"), F.sum(value_bytes()).alias("value_bytes"))
+        .withColumn("batch_bytes", F.sum("value_bytes").over(Window.partitionBy("batch_no")))
+        .groupBy(*PARTITION_KEY)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("value_bytes").alias("value_bytes"),
+            F.count("*").alias("batches"),
+            F.max("batch_bytes").alias("max_batch_bytes"),
+        )
+    )

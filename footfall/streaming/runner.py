@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sinks.ledger import Fold, Ledger
+from footfall.sinks.live_tables import KeyedTable, Partitioning, by_date
 from footfall.storage import Folder, new_folder
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A batch is cached for seconds, and compressing it takes as long as decoding and writing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A small batch still writes a file for each of many dates, which should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
 # Starting a stream changes the session's settings for a moment, so streams start one at a time.
@@ -75,16 +78,35 @@ class Triggered(ABC):
 
 @dataclass(frozen=True)
 class StreamJob(Triggered):
-    """A stream, what to do with each of its batches, and the tables that this writes, the main one first."""
+    """A stream, what to do with each of its batches, and the tables that this writes, the main one first.
+
+    A ``stateful`` stream keeps in its checkpoint what it needs to go on with the tables. ``read_result``
+    reads a main table that is kept elsewhere.
+    """
 
     stream: DataFrame
     write_batch: Callable[[Batch], None]
     tables: Mapping[str, Ledger]
     checkpoint_dir: str
     interval: timedelta = REFRESH_INTERVAL
+    stateful: bool = False
+    read_result: Callable[[], DataFrame] | None = None
+
+    def start(self) -> StreamingQuery:
+        self.publish()
+        return super().start()
+
+    def catch_up(self) -> Self:
+        super().catch_up().publish()
+        return self
+
+    def publish(self) -> None:
+        """Publish whatever batches the tables have taken but do not show yet."""
+        for table in self.tables.values():
+            table.publish()
 
     def result(self) -> DataFrame:
-        return next(iter(self.tables.values())).read()
+        return (self.read_result or next(iter(self.tables.values())).read)()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         first_no, run_id = self._identity()
@@ -105,9 +127,14 @@ class StreamJob(Triggered):
         checkpoint would take the new batches for replays and skip them.
         """
         folder = Folder(self.stream.sparkSession, self.checkpoint_dir)
+        next_no = max((table.next_batch_no() for table in self.tables.values()), default=0)
+        if self.stateful and next_no and not folder.has(f"stream/offsets/{next_no - 1}"):
+            raise RuntimeError(
+                f"{', '.join(self.tables)} was built with state that {self.checkpoint_dir} does not hold; "
+                "restore the checkpoint, or rebuild the table in a new folder"
+            )
         if not folder.matching("run-*"):
-            first_no = max(table.next_batch_no() for table in self.tables.values())
-            folder.write_text(f"run-{first_no}-{uuid.uuid4().hex}", "")
+            folder.write_text(f"run-{next_no}-{uuid.uuid4().hex}", "")
         _, first_no, run_id = folder.matching("run-*")[0].rsplit("-", 2)
         return int(first_no), run_id
 
@@ -128,17 +155,23 @@ def table_job(
     schema: str,
     fold: Fold,
     entries_of: Callable[[DataFrame], DataFrame] | None = None,
+    partitioning: Partitioning | None = None,
+    stateful: bool = False,
+    **table_options,
 ) -> StreamJob:
-    """A job that keeps one keyed table. ``entries_of`` reduces a batch; by default ``fold`` does."""
+    """A job that keeps one ``KeyedTable``, by default divided by its ``event_date``.
+
+    ``entries_of`` reduces a batch; by default ``fold`` does.
+    """
     output_dir = job_folder(stream, output_dir, name)
-    table = Ledger(stream.sparkSession, f"{output_dir}/{name}", schema, fold)
+    table = KeyedTable(stream.sparkSession, output_dir, name, schema, fold, partitioning or by_date(), **table_options)
 
     def write_batch(batch: Batch) -> None:
-        if not table.write((entries_of or fold)(batch.rows), batch.number):
+        if not table.write((entries_of or fold)(batch.rows), batch.number) and stateful:
             # Stateful operators save their state only when the batch is computed, also on a replay.
             batch.rows.write.format("noop").mode("append").save()
 
-    return StreamJob(stream, write_batch, {name: table}, checkpoint_folder(output_dir, name))
+    return StreamJob(stream, write_batch, {name: table}, checkpoint_folder(output_dir, name), stateful=stateful)
 
 
 @contextmanager

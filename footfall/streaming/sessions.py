@@ -13,7 +13,8 @@ from footfall.functions.events import has_text, has_time
 from footfall.operators.decode import decode_first
 from footfall.operators.joins import attach
 from footfall.operators.sessions import SESSION_GAP, event_spans, merge_spans
-from footfall.sinks.ledger import Ledger, add_up
+from footfall.sinks.ledger import add_up
+from footfall.sinks.live_tables import KeyedTable, by_date
 from footfall.sources.tables import stream_messages
 from footfall.streaming.history import entries_near, hour_index
 from footfall.streaming.runner import Batch, StreamJob, cached, checkpoint_folder, job_folder
@@ -24,9 +25,11 @@ SESSION_SCHEMA = "event_subject string, session_start timestamp_ntz, session_end
 
 def sessions_job(records: DataFrame, output_dir: str | None = None, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep one row per session of each user, open sessions included."""
-    output_dir = job_folder(records, output_dir, SESSION_TABLE)
-    path, index = f"{output_dir}/{SESSION_TABLE}", hour_index("session_start", "session_end")
-    table = Ledger(records.sparkSession, path, SESSION_SCHEMA, _live_sessions, index)
+    spark, output_dir = records.sparkSession, job_folder(records, output_dir, SESSION_TABLE)
+    days, hours = by_date("session_start"), hour_index("session_start", "session_end")
+    table = KeyedTable(
+        spark, output_dir, SESSION_TABLE, SESSION_SCHEMA, _live_sessions, days, shrinks=True, index=hours
+    )
 
     def write_batch(batch: Batch) -> None:
         with cached(event_spans(batch.rows, "event_subject", gap)) as spans:
@@ -41,7 +44,7 @@ def sessions_job(records: DataFrame, output_dir: str | None = None, gap: timedel
 
 
 def _live_sessions(entries: DataFrame) -> DataFrame:
-    """A superseded session has a second entry with its events negated, so the two cancel out."""
+    """In the ledger a superseded session has a second entry with its events negated, so the two cancel out."""
     return add_up(["event_subject", "session_start", "session_end"])(entries).where(F.col("events") != 0)
 
 

@@ -6,8 +6,7 @@ import time
 import pytest
 
 from footfall.cli import TABLE_STREAMS, main
-from footfall.operators.totals import EVENT_COUNTS
-from footfall.sinks.event_tables import totals_ledger
+from footfall.operators.totals import EVENT_COUNTS, LOGIN_COUNTS
 from footfall.sinks.ledger import Ledger
 from footfall.sinks.offset_store import FolderOffsetStore
 from footfall.streaming.runner import StreamJob
@@ -35,26 +34,36 @@ def test_the_event_job_takes_its_tables_from_an_argument_file(spark, run, tmp_pa
     (tmp_path / "job.args").write_text(f"--log={tmp_path}/log\n--output={tmp_path}/out\n--detail-table=detail")
     assert "login_on_num" in run("event-job @~/job.args --catch-up --show")
     assert spark.read.parquet(f"{tmp_path}/out/detail").count() == 2
-    assert_same_rows(totals_ledger(spark, f"{tmp_path}/out", EVENT_COUNTS).read(), COUNTED)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{EVENT_COUNTS.name}").select(*EVENT_COUNTS.columns), COUNTED)
 
 
 def test_offsets_can_be_set_consumed_from_and_listed(spark, run, tmp_path):
-    for group, command in (("a", "offset-keeper"), ("b", "offset-counts")):
+    for group, command in (("a", "offset-keeper"), ("b", "offset-counts"), ("c", "deliver --reset earliest")):
         run(f"offsets --store ~/store --group {group} --set t:0=0")
         run(f"{command} --log ~/log --store ~/store --group {group} --output ~/out --catch-up")
         assert FolderOffsetStore(spark, f"{tmp_path}/store").load(group) == {("t", 0): 3}
     assert run("offsets --store ~/store --group a") == "t:0=3\n"
-    assert_same_rows(totals_ledger(spark, f"{tmp_path}/out", EVENT_COUNTS).read(), COUNTED)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{EVENT_COUNTS.name}").select(*EVENT_COUNTS.columns), COUNTED)
 
 
-def test_a_streamed_table_can_be_published_as_plain_parquet(spark, run, tmp_path):
+def test_a_streamed_table_can_be_read_as_plain_parquet(spark, run, tmp_path):
     for offset in (3, 4):
         append_file(tmp_path / "log", records(["ping"], offset))
-        run("stream words --log ~/log --output ~/out --catch-up --publish ~/plain")
-    words = spark.read.parquet(f"{tmp_path}/plain/t_word_count_published")
+        run("stream words --log ~/log --output ~/out --catch-up")
+    words = spark.read.parquet(f"{tmp_path}/out/t_word_count").drop("stretch")
     assert_same_rows(words.where("word = 'ping'"), [(START, "ping", 3)])
 
 
+def test_one_total_and_own_statements_are_kept_from_the_stream(spark, run, tmp_path):
+    run("totals --only logins --log ~/log --output ~/out --catch-up")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{LOGIN_COUNTS.name}"), [(2, 0, START.date())])
+    assert not (tmp_path / "out" / EVENT_COUNTS.name).exists()
+    added = ("--add", "themes", "event_theme", "select event_theme, count(*) events from event group by 1;")
+    run("stream-sql --log ~/log --output ~/out --catch-up --append ids", "select event_id from event", *added)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/ids").select("event_id"), [("ztxx_dl",)] * 2)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/themes").select("event_theme", "events"), [("account", 2)])
+
+
 def test_a_signal_stops_a_running_job_after_its_batch(spark, run, tmp_path, monkeypatch):
     handlers, write = {}, Ledger.write
 
@@ -87,9 +96,9 @@ def test_text_folders_are_joined_and_archived(spark, run, tmp_path):
 
 def test_streamed_events_are_credited_to_the_teams_in_a_text_folder(spark, run, tmp_path):
     (tmp_path / "members").write_text("\x01".join(["202403", "art", *"frtge"]))
-    run("team-counts --log ~/log --members ~/members --output ~/out --catch-up --publish ~/out")
-    counts = spark.read.parquet(f"{tmp_path}/out/t_team_event_count_published")
-    assert_same_rows(counts, [(START.date(), "art", "r", "t", 2)])
+    run("team-counts --log ~/log --members ~/members --output ~/out --catch-up")
+    counts = spark.read.parquet(f"{tmp_path}/out/t_team_event_count")
+    assert_same_rows(counts, [("art", "r", "t", 2, START.date())])
 
 
 def test_queries_run_by_name_with_settings_and_as_sql(spark, run, tmp_path):
@@ -109,6 +118,8 @@ def test_queries_run_by_name_with_settings_and_as_sql(spark, run, tmp_path):
         "event-job --kafka broker.example:9092 --output ~/out",
         "query top_targets_day --data ~ --set unknown=1",
         "offsets --group g",
+        "offset-keeper --log ~/log --output ~/out --max-files 1",
+        "stream-sql --log ~/log --output ~/out",
     ],
 )
 def test_incomplete_command_lines_are_refused(run, line):

@@ -1,17 +1,26 @@
 """Consumers that restart from the offset store alone."""
 
 import json
+import logging
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
+from footfall.operators.bounded import local_frame
+from footfall.operators.offsets import with_steps
+from footfall.schemas import RECORDS
 from footfall.sinks.database import Database
 from footfall.sinks.ledger import Ledger
+from footfall.sinks.live_tables import AppendedTable
 from footfall.sinks.offset_store import DatabaseOffsetStore, FolderOffsetStore, OffsetStore
 from footfall.sources.logs import FileLog, KafkaLog, by_topic, from_kafka_columns, from_topics
-from footfall.streaming.offset_jobs import counting_job, keeper_job
+from footfall.streaming.consumer import start_offset
+from footfall.streaming.offset_jobs import DELIVERY_TABLE, consumer_recovery_job, counting_job, keeper_job
+from footfall.streaming.runner import StreamJob
 from tests.compare import assert_same_rows
 from tests.crashes import crash_after
-from tests.samples import START, append_file, message, records, records_frame
+from tests.samples import START, append_file, message, records, records_frame, write_tables
 
 EVENT = message({"event_time": START, "event_id": "view"})
 
@@ -107,6 +116,90 @@ def test_totals_and_positions_agree_after_a_crash_between_them(log, store, tmp_p
     assert_same_rows(count(), [(START.date(), None, "view", 3)])
 
 
+def test_a_late_file_with_lower_offsets_does_not_move_the_position_back(store, tmp_path):
+    def job():
+        return counting_job(FileLog(str(tmp_path / "log")), store, "g", str(tmp_path))
+
+    store.save("g", {("t", 0): 0})
+    append_file(tmp_path / "log", records([EVENT] * 2, first_offset=2))
+    query = replace(job(), interval=timedelta(seconds=0.1)).start()
+    try:
+        query.processAllAvailable()
+        append_file(tmp_path / "log", records([EVENT] * 2))
+        while sum(progress["numInputRows"] > 0 for progress in query.recentProgress) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.load("g") == {("t", 0): 4}
+    assert_same_rows(job().catch_up().result(), [(START.date(), None, "view", 4)])
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1, 9, 40])
+def test_steps_follow_the_offsets_and_respect_both_limits(spark, max_bytes):
+    values = [None, "", "a", "é" * 3, "b" * 50, "cc", None, None, None, None, "dddd", "e" * 9] * 2
+    log = records(values, first_offset=16_375) + records(values, partition=1)
+    rows = sorted(with_steps(local_frame(spark, log, RECORDS), max_bytes, 4).collect(), key=lambda row: row[:3])
+    assert [row[:-1] for row in rows] == log and [row.step for row in rows] == sorted(row.step for row in rows)
+    for step in {row.step for row in rows}:
+        sizes = [len((row.record_value or "").encode()) for row in rows if row.step == step]
+        assert len(sizes) == 1 or (len(sizes) <= 4 and sum(sizes) <= max_bytes)
+
+
+def test_a_backlog_is_reset_and_worked_off_in_bounded_batches_across_a_crash(spark, tmp_path, caplog):
+    log = [record for partition in range(4) for record in records(["ab", None, "cd", "é"], 10, partition)]
+    stored = [("t", 0, "g", 11), ("t", 1, "g", None), ("t", 2, "g", 99), ("t", 0, "other", 5)]
+    data_dir, store = write_tables(tmp_path, event_messages=log, consumer_offsets=stored), f"{tmp_path}/out"
+
+    def recover():
+        return consumer_recovery_job(spark, data_dir, store, "g", reset="earliest", batch_share=0.6)
+
+    with crash_after(AppendedTable, "write", calls=3):
+        recover()
+    assert "t-2: the position of g is ahead; reset to 10" in caplog.messages
+    assert FolderOffsetStore(spark, store).load("g") == {("t", 0): 14, ("t", 1): 11, ("t", 2): 10, ("t", 3): 10}
+    report = recover()
+    assert_same_rows(
+        report.drop("topic", "batches", "max_batch_bytes"),
+        [
+            (0, "valid", 11, 14, 3, 4),
+            (1, "expired", 10, 14, 4, 6),
+            (2, "ahead", 10, 14, 4, 6),
+            (3, "unset", 10, 14, 4, 6),
+        ],
+    )
+    assert all(row.batches >= 1 and 0 < row.max_batch_bytes <= 0.6 * 22 for row in report.collect())
+    assert_same_rows(spark.read.parquet(f"{store}/{DELIVERY_TABLE}").drop("batch_no", "run"), log[1:])
+    assert FolderOffsetStore(spark, store).load("other") == {("t", 0): 5}
+
+
+def test_each_reset_rule_places_unset_expired_valid_and_too_high_positions():
+    expected = {
+        "keep": [20, 3, 15, 99], "nearest": [20, 10, 15, 20], "earliest": [10, 10, 15, 10], "latest": [20, 20, 15, 20]
+    }
+    for rule, starts in expected.items():
+        assert [start_offset(position, range(10, 20), rule) for position in (None, 3, 15, 99)] == starts
+
+
+def test_kafka_is_only_asked_for_positions_that_the_brokers_have(spark, store, tmp_path, monkeypatch):
+    asked = []
+    offsets = {"earliest": {("t", 0): 10, ("t", 1): 10}, "latest": {("t", 0): 20, ("t", 1): 20}}
+    monkeypatch.setattr(KafkaLog, "_offsets_at", lambda log, spark, end: offsets[end])
+    monkeypatch.setattr(KafkaLog, "stream", lambda log, spark, starts: asked.append(starts))
+    store.save("g", {("t", 0): 3, ("t", 1): 99})
+    keeper_job(KafkaLog("broker.example:9092", ["t"]), store, "g", str(tmp_path))
+    assert asked == [store.load("g")] == [{("t", 0): 10, ("t", 1): 20}]
+
+
+def test_the_keeper_reports_each_batch_and_runs_every_five_seconds(log, store, tmp_path, caplog, monkeypatch):
+    store.save("g", {("t", 0): 1})
+    append_file(tmp_path / "log", records("abc"))
+    with caplog.at_level(logging.INFO, "footfall"):
+        consume(log, store, tmp_path)
+    assert {"batch 0 of g: 2 records", "t-0: offsets [1, 3)"} <= set(caplog.messages)
+    monkeypatch.setattr(StreamJob, "_start", lambda job, **trigger: trigger)
+    assert keeper_job(log, store, "g", str(tmp_path)).start() == {"processingTime": "5000 milliseconds"}
+
+
 def test_kafka_starts_at_the_positions_or_at_the_end():
     kafka = KafkaLog("broker.example:9092", ["t"], 9000, {"kafka.group.id": "g"})
     assert kafka.source_options() == {

@@ -7,21 +7,32 @@ from py4j.protocol import Py4JJavaError
 
 from footfall.catalog import all_queries
 from footfall.operators.bounded import local_frame
-from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS
-from footfall.plans.teams.lines import archive_lines
+from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS
+from footfall.plans.teams.lines import archive_lines, dated_text_export
 from footfall.plans.totals.database_load import database_sink_load
 from footfall.plans.totals.lateness import build_daily_figures, restate_daily_figures
 from footfall.schemas import TEXT_FIELDS
 from footfall.sinks.database import Database
 from footfall.sinks.event_tables import database_overview, deliver_events
-from footfall.sinks.ledger import Ledger, add_up, keep_all
+from footfall.sinks.ledger import Ledger, add_up
 from footfall.sinks.offset_store import DatabaseOffsetStore
 from footfall.sinks.upserts import Change
 from footfall.sources.logs import FileLog
-from footfall.streaming.event_job import event_job
+from footfall.streaming.event_job import event_job, totals_job
 from tests.compare import assert_same_rows, exact, rows_of
 from tests.crashes import crash_after
-from tests.samples import LOGIN, START, append_file, at, event_row, events_frame, message, records, records_frame
+from tests.samples import (
+    LOGIN,
+    START,
+    append_file,
+    at,
+    event_row,
+    events_frame,
+    message,
+    records,
+    records_frame,
+    write_tables,
+)
 
 COUNTS = "name string, amount bigint"
 
@@ -84,7 +95,7 @@ def test_compaction_leaves_the_seed_alone_and_copes_with_skipped_batches(open_le
 
 def test_a_compacted_log_keeps_every_entry_and_its_last_note_through_a_crash(spark, counts, tmp_path):
     def open_log():
-        return Ledger(spark, str(tmp_path), COUNTS, keep_all, compact_every=2)
+        return Ledger(spark, str(tmp_path), COUNTS, lambda entries: entries.coalesce(1), compact_every=2)
 
     for number in range(4):
         open_log().write(counts(("a", number)), number, note=str(number))
@@ -186,6 +197,37 @@ def test_the_database_comes_from_the_settings_and_a_second_load_adds_nothing(spa
     assert_same_rows(database_overview(database), first)
 
 
+def test_a_load_is_known_by_its_rows_or_its_key_but_not_by_its_path(spark, database, tmp_path):
+    def load(name, *events, **settings):
+        (tmp_path / name).mkdir(exist_ok=True)
+        data_dir = write_tables(tmp_path / name, event_history=list(map(event_row, events)))
+        return database_sink_load(spark, data_dir, database, **settings).first().detail_rows
+
+    assert load("here", {"id": "1"}, {"id": "2"}) == load("there", {"id": "2"}, {"id": "1"}) == 2
+    assert load("here", {"id": "1"}, {"uuid": "2"}) == 4
+    assert load("here", {"id": "1"}, {"uuid": "2"}, batch_key="sent on purpose") == 6
+
+
+def test_connections_and_batch_size_are_settings(spark):
+    session = spark.newSession()
+    for name, value in {"url": "jdbc:derby:unused", "connections": "3", "batchsize": "50"}.items():
+        session.conf.set(f"spark.footfall.jdbc.{name}", value)
+    database = Database.from_settings(session)
+    assert (database.connections, database.properties) == (3, {"batchsize": "50"})
+
+
+def test_one_table_of_totals_is_kept_in_a_database_through_one_staging_table(spark, database, tmp_path, monkeypatch):
+    create, created = database._create, []
+    monkeypatch.setattr(database, "_create", lambda *args: (created.append(args[-1]), create(*args)))
+    for offset in range(3):
+        append_file(tmp_path / "log", records([message({"event_time": START, **LOGIN})], offset))
+    stream = FileLog(str(tmp_path / "log"), max_files_per_batch=1).stream(spark)
+    with database.reusing_stages():
+        job = totals_job(stream, [LOGIN_COUNTS], str(tmp_path / "out"), database=database).catch_up()
+    assert_same_rows(job.result(), [(START.date(), 3, 0)])
+    assert len(created) == 2 and not database.has_table("t_stage_%") and not database.has_table(DETAIL_TABLE)
+
+
 def test_the_event_job_delivers_a_replayed_batch_once(spark, database, tmp_path):
     def run():
         stream = FileLog(str(tmp_path / "log"), max_files_per_batch=1).stream(spark)
@@ -209,6 +251,7 @@ def test_the_event_job_delivers_a_replayed_batch_once(spark, database, tmp_path)
         "group_lines_load",
         "offset_store_replace",
         "offset_keeper_job",
+        "lost_batch_repair",
     ],
 )
 def test_a_second_run_into_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, name):
@@ -235,11 +278,24 @@ def test_an_export_replaces_only_its_own_date(spark, tmp_path):
 
     earlier = export(date(2020, 1, 1), "kept")
     export(None, "replaced")
-    lines = ["", "", " a\x01\\N\x01\x01"]
+    lines = ["\ufeffa", "", "", "\ufeff", " a\x01\\N\x01\x01"]
     assert_same_rows(export(None, *lines), [(date.today().isoformat(), line) for line in lines])
     assert_same_rows(earlier, [("2020-01-01", "kept")])
 
 
+def test_the_export_is_dated_today_unless_told_otherwise(spark, odd_dir):
+    assert {row.folder_name for row in dated_text_export(spark, odd_dir).collect()} == {date.today().isoformat()}
+
+
+def test_a_repair_recovers_the_lost_events_even_without_a_time(spark, tmp_path):
+    events = [{"id": "read"}, {"id": "lost"}, {"id": "lost too", "event_time": START}, {"id": "read"}, {"id": "unread"}]
+    commits = [(1, "g", "t", 0, 0, 1, START), (2, "g", "t", 0, 3, 4, START)]
+    write_tables(tmp_path, event_messages=records(map(message, events)), offset_commits=commits)
+    corrections = all_queries()["lost_batch_repair"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(corrections, [("g", START.date(), None, None, 1, 0, 1)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/t_lost_event"), [["g", *event_row(e)] for e in events[1:3]])
+
+
 def test_a_restatement_rewrites_only_the_days_touched(spark, tmp_path):
     history = events_frame(spark, [{"event_time": at(days=day), "device_id": "d"} for day in (0, 1)])
     late = records_frame(spark, [message({"event_time": at(days=day), "device_id": "d"}) for day in (1, 2)])

@@ -1,19 +1,24 @@
 """However a stream is cut into batches, stopped or crashed, its tables equal the one-shot result."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from footfall.catalog import all_queries
+from footfall.operators.decode import decode_first
 from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS
 from footfall.schemas import TABLES
 from footfall.sinks.ledger import Ledger
 from footfall.sources.logs import FileLog
+from footfall.sources.text import read_lines
 from footfall.sql_specs import sql_specs
 from footfall.streaming.accounts import alerts_job, matches_job
 from footfall.streaming.archive import event_archive_job, log_archive_job
 from footfall.streaming.audit import audit_job, summarize_audit
+from footfall.streaming.counts import TEAM_TABLE, team_counts_job
+from footfall.streaming.distinct import daily_users_job, unique_counts_job
 from footfall.streaming.event_job import QUARANTINE_TABLE, event_job, totals_job
 from footfall.streaming.runner import StreamJob, stop_gracefully
 from footfall.streaming.sessions import sessions_job
@@ -44,6 +49,7 @@ STREAMED_TABLES = {
     "stream_login_users_day": "event_messages",
     "stream_signup_login_match": "event_messages",
     "stream_sliding_theme_counts": "event_messages",
+    "stream_sql_job": "event_messages",
     "stream_user_sessions": "event_messages",
     "stream_team_event_counts": "event_history",
     "batch_word_count": "text_messages",
@@ -82,8 +88,13 @@ class Feed:
         return self.make_job(stream, str(self.folder / "out"))
 
     def events(self, kind, *times):
+        """The job's table after these events, which a plain reader must find too."""
         self.add(*(message({"event_subject": "u", "event_time": time, **kind}) for time in times))
-        return self.job().catch_up().result()
+        job = self.job().catch_up()
+        rows, table = job.result(), next(iter(job.tables.values()))
+        published = self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+        assert_same_rows(published, rows.collect())
+        return rows
 
 
 def test_a_late_event_bridges_two_sessions(spark, tmp_path):
@@ -95,6 +106,12 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
     assert_same_rows(feed.events({}, at(hours=22.1)), [("u", at(hours=22), at(hours=23), 4), far])
 
 
+def test_a_session_that_moves_to_the_day_before_leaves_no_row_behind(spark, tmp_path):
+    feed = Feed(spark, tmp_path, sessions_job)
+    feed.events({}, at(hours=23.1))
+    assert_same_rows(feed.events({}, at(hours=22.9)), [("u", at(hours=22.9), at(hours=23.1), 2)])
+
+
 def test_a_late_failure_raises_an_alert_in_the_past(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts_job)
     times = [at(minutes=minute) for minute in (0, 3, 5, 7, 10)]
@@ -160,7 +177,7 @@ def test_the_event_job_survives_a_crash_between_its_writes(spark, tmp_path, writ
 
 
 def test_a_running_job_takes_new_files_and_stops_gracefully(spark, tmp_path):
-    feed = Feed(spark, tmp_path, lambda stream, folder: totals_job(stream, LOGIN_COUNTS, folder))
+    feed = Feed(spark, tmp_path, lambda stream, folder: totals_job(stream, [LOGIN_COUNTS], folder))
     feed.add(message(LOGIN))
     job, begun, finished = feed.job(), [], []
 
@@ -181,8 +198,54 @@ def test_a_running_job_takes_new_files_and_stops_gracefully(spark, tmp_path):
 
 
 def test_a_new_checkpoint_adds_to_the_tables_of_an_old_one(spark, tmp_path):
-    feed = Feed(spark, tmp_path, lambda stream, folder: totals_job(stream, LOGIN_COUNTS, folder))
+    feed = Feed(spark, tmp_path, lambda stream, folder: totals_job(stream, [LOGIN_COUNTS], folder))
     feed.add(message(LOGIN))
     job = feed.job().catch_up()
     StreamJob(job.stream, job.write_batch, job.tables, str(tmp_path / "other-checkpoint")).catch_up()
     assert_same_rows(job.result(), [(None, 2, 0)])
+
+
+@pytest.mark.parametrize("make_job", [unique_counts_job, daily_users_job])
+def test_a_stateful_job_refuses_a_table_whose_checkpoint_is_lost(spark, tmp_path, make_job):
+    feed = Feed(spark, tmp_path, make_job)
+    feed.events({"uuid": "a"}, START)
+    with pytest.raises(RuntimeError, match="restore the checkpoint"):
+        replace(feed.job(), checkpoint_dir=str(tmp_path / "other-checkpoint")).catch_up()
+
+
+def test_member_lines_that_arrive_while_the_job_runs_get_their_events(spark, tmp_path):
+    def make_job(stream, folder):
+        return team_counts_job(decode_first(stream), lambda: read_lines(spark, str(tmp_path / "members")), folder)
+
+    def teams():
+        return spark.read.parquet(f"{tmp_path}/out/{TEAM_TABLE}").select("event_date", "team", "events")
+
+    (tmp_path / "members").mkdir()
+    feed = Feed(spark, tmp_path, make_job)
+    feed.add(message({"event_time": START, "extend1": "e"}))
+    query = replace(feed.job(), interval=timedelta(seconds=0.1)).start()
+    try:
+        query.processAllAvailable()
+        assert_same_rows(teams(), [(START.date(), None, 1)])
+        (tmp_path / "members" / "march").write_text("\x01".join(["202403", *"afrtge"]))
+        feed.add(message({"event_time": at(days=1), "extend1": "e"}))
+        while sum(progress["numInputRows"] for progress in query.recentProgress) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(teams(), [(START.date(), "t", 1), (at(days=1).date(), "t", 1)])
+
+
+def test_a_batch_of_files_is_bounded_by_their_bytes(spark, tmp_path):
+    for offset in range(3):
+        append_file(tmp_path / "log", records(["ping"], offset))
+    two_files = 2 * (tmp_path / "log" / "part-0.parquet").stat().st_size + 100
+    stream = FileLog(str(tmp_path / "log"), max_bytes_per_batch=two_files).stream(spark)
+    assert_same_rows(audit_job(stream).catch_up().result().select("batch_no", "records"), [(0, 2), (1, 1)])
+
+
+def test_the_event_job_refreshes_every_three_seconds(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, event_job)
+    feed.add()
+    monkeypatch.setattr(StreamJob, "_start", lambda job, **trigger: trigger)
+    assert feed.job().start() == {"processingTime": "3000 milliseconds"}
