@@ -1,6 +1,6 @@
 """Preparing a corpus for language-model training: scoring, cleaning, deduplicating, mixing and sharding.
 
-The operators take a DataFrame with an integer ``doc_id`` and a ``text``. ``docs/corpus.md`` describes them.
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``. ``README.md`` in this folder describes them.
 """
 
 import sys

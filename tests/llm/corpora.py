@@ -3,12 +3,14 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.bounded import local_frame
 from tests.compare import assert_scalable_plan, plan_of
+from tests.samples import write_parquet
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LAST = 2**63 - 1
@@ -72,6 +74,14 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) ->
     return local_frame(spark, full, DOCUMENTS).coalesce(partitions)
 
 
+def write_corpus(folder: Path) -> str:
+    """A data folder whose tables are empty."""
+    labels, benchmark = "doc_id bigint, quality bigint, toxic bigint", "item_id bigint, text string"
+    for name, schema in {"documents": DOCUMENTS, "labels": labels, "benchmark": benchmark}.items():
+        write_parquet(folder / f"{name}.parquet", schema, [])
+    return str(folder)
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
