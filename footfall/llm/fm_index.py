@@ -7,7 +7,6 @@ full-text indexes", 2010).
 """
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from footfall.llm.arrays import bounds_of, owners_of, run_bounds

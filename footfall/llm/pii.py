@@ -91,7 +91,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def _labelled_candidates(batch: pa.RecordBatch) -> Columns:
-    marked = [{(span["kind"], span["start"], span["end"]) for span in spans or ()} for spans in batch["spans"].to_pylist()]
+    marked = [
+        {(span["kind"], span["start"], span["end"]) for span in spans or ()} for spans in batch["spans"].to_pylist()
+    ]
     proposed = list(candidates(batch["text"]))
     return {
         "lot": [batch["lot"][row] for row, _, _ in proposed],
@@ -111,7 +113,8 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 def _without_redundant(found: list[tuple[Span, float]]) -> list[tuple[Span, float]]:
     """All certain spans, then from the likeliest and longest on each that covers something new."""
     covered, kept = np.zeros(max(span.end for span, _ in found), bool), []
-    for span, probability in sorted(found, key=lambda pair: (not pair[0].certain, -pair[1], pair[0].start - pair[0].end)):
+    by_priority = sorted(found, key=lambda pair: (not pair[0].certain, -pair[1], pair[0].start - pair[0].end))
+    for span, probability in by_priority:
         if span.certain or not covered[span.start : span.end].all():
             covered[span.start : span.end] = True
             kept.append((span, probability))

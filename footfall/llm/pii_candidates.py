@@ -94,7 +94,8 @@ class Generator:
 _MANY_DIGITS = r"[0-9](?:[^0-9A-Za-z]{0,3}[0-9]){6}"
 _AT = r"(?: ?[\[({<](?i:at|@)[\])}>] ?| (?i:at) | ?[@＠] ?)"
 _DOT = r"(?: ?[\[({<](?i:dot|\.)[\])}>] ?| (?i:dot) |\.)"
-_GAP = r"[ ./ ‐-–-]"
+_NAME = r"[\w%+-]{1,64}+"
+_GAP = r"[ ./\xa0‐-–-]"
 
 # (*SKIP) resumes a failed match after the run that it has read, which keeps the search linear.
 GENERATORS = (
@@ -105,7 +106,7 @@ GENERATORS = (
     Generator(
         "email",
         r"(?i)[@＠]|[\[({<](?:at|dot|\.)[\])}>]| dot ",
-        rf"(?<![\w%+-])[\w%+-]{{1,64}}+(?:{_DOT}[\w%+-]{{1,64}}+){{0,3}}{_AT}(?:[\w-]{{1,63}}+{_DOT}){{1,4}}\pL{{2,24}}\b",
+        rf"(?<![\w%+-]){_NAME}(?:{_DOT}{_NAME}){{0,3}}{_AT}(?:[\w-]{{1,63}}+{_DOT}){{1,4}}\pL{{2,24}}\b",
     ),
     Generator("ip", r"[0-9] ?[\[({<]|[0-9] (?i:dot)", rf"\b[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}\b", _has_octets),
     Generator("ip", "(?i):[0-9a-f]{0,4}:", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])", _is_ipv6),

@@ -41,12 +41,16 @@ CARD_EXPIRY = ("", "", "0#/2# ", "1# 2# ", "### ")
 LOOKALIKES = (
     "#######", "########", "#########", "##########", "###########", "############", "#############", "%##-####",
     "9###############", "1### #### #### ####", "4### #### #### ####", "### ## ####", "### ### ####", "## ### ###",
-    "20##-0#-1#", "20##-0#-2# 1#:##:##", "1#.0#.20##", "0#/2#/19##", "19##-20##", "19## 19## 20## 20##", "(19##) ###-###",
-    "#.###.###", "###.######", "##.#######", "### ### ###", "# ### ### ###", "## ## # ### ## #", "#####-####",
-    "978-#-###-#####-#", "#-###-#####-#", "##.#.#####.####", "&&:&&:&&:&&:&&:&&", "&&&&&&&&-####-####-####-&&&&&&&&&&&&",
-    "^^##^^^^####^^##", "^^################", "~ at ~.com", "~ at ~.~", "&&&::&&&", "####-####", "######/##",
+    "20##-0#-1#", "20##-0#-2# 1#:##:##", "1#.0#.20##", "0#/2#/19##", "19##-20##", "19## 19## 20## 20##",
+    "(19##) ###-###", "#.###.###", "###.######", "##.#######", "### ### ###", "# ### ### ###", "## ## # ### ## #",
+    "#####-####", "978-#-###-#####-#", "#-###-#####-#", "##.#.#####.####", "&&:&&:&&:&&:&&:&&",
+    "&&&&&&&&-####-####-####-&&&&&&&&&&&&", "^^##^^^^####^^##", "^^################", "~ at ~.com", "~ at ~.~",
+    "&&&::&&&", "####-####", "######/##",
 )
 
+# What stands right before and after a value.
+FRAMES = [("", " ")] * 6 + [("", ". "), ("", ", "), ("", "\n"), ("(", ") "), ('"', '" ')]
+
 
 def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
     """``count`` short texts with the ``spans`` of personal data planted in them, as ``fit_detector`` takes them.
@@ -69,7 +73,7 @@ def _planted(chance: random.Random, snippet: str) -> tuple[str, list[tuple[str,
     text, spans = " ".join([*words[:cut], ""]), []
     for _ in range(chance.choice((1, 1, 1, 2))):
         kind, cue, value = _personal(chance) if chance.random() < 0.45 else _harmless(chance)
-        opening, closing = chance.choice([("", " ")] * 6 + [("", ". "), ("", ", "), ("", "\n"), ("(", ") "), ('"', '" ')])
+        opening, closing = chance.choice(FRAMES)
         text += (cue and cue + chance.choice((" ", ": ", " is ", " me on ", " number "))) + opening
         spans += [(kind, len(text), len(text) + len(value))] if kind else []
         text += value + closing + (_filled(chance, chance.choice(CARD_EXPIRY)) if kind == "card" else "")
@@ -90,7 +94,8 @@ def _personal(chance: random.Random) -> tuple[str, str, str]:
 
 
 def _harmless(chance: random.Random) -> tuple[None, str, str]:
-    return None, chance.choice(COUNTER_CUES) if chance.random() < 0.4 else "", _filled(chance, chance.choice(LOOKALIKES))
+    cue = chance.choice(COUNTER_CUES) if chance.random() < 0.4 else ""
+    return None, cue, _filled(chance, chance.choice(LOOKALIKES))
 
 
 def _filled(chance: random.Random, layout: str) -> str:

@@ -107,7 +107,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ledger with ``kept``, ``policy_version`` and the names of all ``failed_rules``."""
     names = (F.when(F.bit_get("failures", F.lit(rule.bit)) == 1, rule.name) for rule in RULES)
     failed_rules = F.array_compact(F.array(*names))
-    return ledger.withColumns({"kept": policy.keeps(), "policy_version": F.lit(policy.version), "failed_rules": failed_rules})
+    return ledger.withColumns(
+        {"kept": policy.keeps(), "policy_version": F.lit(policy.version), "failed_rules": failed_rules}
+    )
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -30,7 +30,9 @@ def test_ngrams_stay_within_words_and_ignore_case_punctuation_and_neighbouring_t
     padded = [f" {word} " for word in ("aa", "aab", "école")]
     counts = Counter(word[at : at + size] for word in padded for size in (3, 4) for at in range(len(word) - size + 1))
     damping = math.sqrt(1 + (len(texts[0]) + 1) / DAMPING_CHARS)
-    assert sorted(values[owners == 0]) == pytest.approx(sorted(math.log1p(count / damping) for count in counts.values()))
+    assert sorted(values[owners == 0]) == pytest.approx(
+        sorted(math.log1p(count / damping) for count in counts.values())
+    )
     assert buckets[owners == 0].tolist() == buckets[owners == 3].tolist()
     assert np.bincount(owners)[1:3].tolist() == [0, 1]
 
@@ -52,7 +54,10 @@ def test_the_isotonic_fit_is_the_max_min_of_weighted_means():
     counts = chance.integers(1, 9, 30)
     positives = chance.binomial(counts, np.linspace(0, 1, 30))
     expected = [
-        max(min(positives[low:high].sum() / counts[low:high].sum() for high in range(at + 1, 31)) for low in range(at + 1))
+        max(
+            min(positives[low:high].sum() / counts[low:high].sum() for high in range(at + 1, 31))
+            for low in range(at + 1)
+        )
         for at in range(30)
     ]
     order = chance.permutation(30)
@@ -107,7 +112,9 @@ def test_awkward_rows_are_scored_and_the_end_of_a_long_text_counts(spark, data_r
     assert (round(scores[-1]), round(scores[-2])) == (1 - flagged, flagged)
 
 
-@pytest.mark.parametrize("label, given, expected", [("toxic", [], 0), ("toxic", [1], 1), ("quality", [], 1), ("quality", [0], 0)])
+@pytest.mark.parametrize(
+    "label, given, expected", [("toxic", [], 0), ("toxic", [1], 1), ("quality", [], 1), ("quality", [0], 0)]
+)
 def test_without_both_labels_every_text_gets_the_same_score(spark, label, given, expected):
     docs = frame(spark, [(1, "some words"), (2, None)], partitions=1)
     model = FITS[label](docs, labels_frame(spark, [(1, value) for value in given]))

@@ -49,7 +49,9 @@ def families():
 def test_components_and_link_counts_are_those_of_all_pairs(spark, width, threshold, block_shingles):
     rows, threshold = families(), Fraction(threshold)
     result = similar_documents(with_clashing_columns(frame(spark, rows)), width, float(threshold), block_shingles)
-    assert_same_rows(result.select("doc_id", "n_shingles", "component_id", "n_links"), all_pairs(rows, width, threshold))
+    assert_same_rows(
+        result.select("doc_id", "n_shingles", "component_id", "n_links"), all_pairs(rows, width, threshold)
+    )
 
 
 def test_a_similarity_of_exactly_the_threshold_links_and_the_least_id_stays_once(spark):

@@ -105,7 +105,9 @@ def test_harmless_numbers_are_left_alone(detector):
 
 def test_redaction_covers_whole_texts_and_awkward_rows(spark, detector):
     long_text = "7" * 50_000 + " " + "a" * 50_000 + "@ " + "1." * 2000 + "999.999.999 😀"
-    rows = [*awkward_rows(), (1, "😀 a.b@example.com, +1 (202) 555-0143 and 10.0.0.1"), (2, long_text + " z@example.org")]
+    rows = [
+        *awkward_rows(), (1, "😀 a.b@example.com, +1 (202) 555-0143 and 10.0.0.1"), (2, long_text + " z@example.org")
+    ]
     result = find_personal_data(with_clashing_columns(frame(spark, rows)), detector).collect()
     dotted = [("ip", 100_003 + 8 * number, 100_010 + 8 * number) for number in range(500)]
     expected = {1: plain_spans(rows[-2][1]), 2: [*dotted, ("email", len(long_text) + 1, len(rows[-1][1]))]}

@@ -10,8 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.measurements import MEASUREMENTS, measure
-from footfall.llm.quality_rules import MINIMAL, RULES, STANDARD, STRICT, ablations, apply_policy, build_ledger
-from footfall.llm.quality_rules import policy_changes, rule_mask
+from footfall.llm.quality_rules import (
+    MINIMAL,
+    RULES,
+    STANDARD,
+    STRICT,
+    ablations,
+    apply_policy,
+    build_ledger,
+    policy_changes,
+    rule_mask,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpora import awkward_rows, frame, prose, with_clashing_columns, words_of
 
@@ -26,7 +35,9 @@ def by_definition(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(map(text.count, "#*$%&|<>")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+        ),
         "n_letters": sum(map(str.isalpha, text)),
         "n_capitals": sum(map(str.isupper, text)),
         "n_digits": sum(map(str.isdecimal, text)),
@@ -51,7 +62,9 @@ PIECES = ["a ", "a ", "b ", "É", "long-enough-word ", " ", "\n", "\n", "\r", "
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=5))
 def test_measurements_follow_their_definitions(texts):
     counts = measure(pa.array(texts))
-    assert [{name: counts[name][row] for name in counts} for row in range(len(texts))] == list(map(by_definition, texts))
+    assert [
+        {name: counts[name][row] for name in counts} for row in range(len(texts))
+    ] == list(map(by_definition, texts))
 
 
 def test_the_ledger_measures_awkward_rows(spark):

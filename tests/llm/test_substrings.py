@@ -32,7 +32,9 @@ def test_matching_statistics_are_the_longest_matches_with_earlier_owners(indexed
     for text, before in streamed:
         for start in range(len(text)):
             prefixes = [text[start:end] for end in range(start + 1, min(start + depth, len(text)) + 1)]
-            found = [(len(part), -owner) for part in prefixes for own, owner in indexed if owner < before and part in own]
+            found = [
+                (len(part), -owner) for part in prefixes for own, owner in indexed if owner < before and part in own
+            ]
             expected.append(max(found, default=(0, 0)))
     assert list(zip(lengths, -owners * (lengths > 0))) == expected
 
@@ -75,7 +77,9 @@ def test_passages_copies_and_awkward_rows_lose_exactly_their_repeated_words(spar
     chance = random.Random(2)
     passages = [prose(chance, length) for length in (30, 49, 50, 51, 80, 200)]
     texts = [
-        " ".join(edited(chance, chance.choice(passages), chance.choice((0, 0, 1))) + " " + prose(chance, 5) for _ in "ab")
+        " ".join(
+            edited(chance, chance.choice(passages), chance.choice((0, 0, 1))) + " " + prose(chance, 5) for _ in "ab"
+        )
         for _ in range(120)
     ]
     rows = list(enumerate(texts + texts[:10])) + awkward_rows()
