@@ -1,8 +1,8 @@
 """Exact elimination of nodes from ``x = b + A x``, where it adds few edges.
 
 Equations are rows of ``source``, ``target`` and ``weight``. A null source stands for the constant 1,
-and every node has such a row. Each round takes out a set of nodes of which no two are neighbours, and
-puts their equations in their place. A chain or loop of n nodes is gone after about log n rounds.
+and every node has such a row. Each pass takes out a set of nodes of which no two are neighbours, and
+puts their equations in their place. A chain or loop of n nodes is gone after about log n passes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,22 +13,22 @@ from footfall.storage import materialized
 
 
 def eliminate(equations: DataFrame, max_fill: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The equations left once every node would add over ``max_fill`` edges, and those taken out in each round."""
-    equations, rounds = _without_loops(equations), []
-    while not (chosen := _choose(equations, max_fill, seed=len(rounds))).isEmpty():
+    """The equations left once every node would add over ``max_fill`` edges, and those taken out in each pass."""
+    equations, passes = _without_loops(equations), []
+    while not (chosen := _choose(equations, max_fill, seed=len(passes))).isEmpty():
         solved = materialized(attach(equations, chosen, ["target"], "left_semi"), "solved")
         substitutes = solved.select("target", "source", "weight").toDF("source", "origin", "factor")
         paths = attach(equations, chosen, ["target"], "left_anti").join(shuffled(substitutes), "source", "left")
         source = F.when(F.col("factor").isNull(), F.col("source")).otherwise(F.col("origin"))
         weight = F.col("weight") * F.coalesce("factor", F.lit(1.0))
         equations = _without_loops(paths.select(source.alias("source"), "target", weight.alias("weight")))
-        rounds.append(solved)
-    return equations, rounds
+        passes.append(solved)
+    return equations, passes
 
 
-def substitute_back(values: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+def substitute_back(values: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """Add the ``node`` and ``value`` of all that ``eliminate`` took out. Relative errors do not grow."""
-    for solved in reversed(rounds):
+    for solved in reversed(passes):
         known = attach(solved, values.toDF("source", "value"), ["source"])
         found = known.groupBy("target").agg(F.sum(F.col("weight") * F.coalesce("value", F.lit(1.0))).alias("value"))
         values = values.union(materialized(found, "values"))

@@ -40,12 +40,12 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float, max_
     if (values := _sum_series(nodes, edges, tolerance)) is not None:
         return values
     constants = nodes.select(F.col("node").alias("target"), F.col("base").alias("weight"))
-    rest, rounds = eliminate(edges.unionByName(constants, allowMissingColumns=True), max_fill)
+    rest, passes = eliminate(edges.unionByName(constants, allowMissingColumns=True), max_fill)
     is_constant = F.col("source").isNull()
     nodes = rest.where(is_constant).select("target", "weight").toDF("node", "base")
     if rest.where(~is_constant).isEmpty():
-        return substitute_back(nodes.toDF("node", "value"), rounds)
-    return substitute_back(solve_fixed_point(nodes, rest.where(~is_constant), tolerance, 16 * max_fill), rounds)
+        return substitute_back(nodes.toDF("node", "value"), passes)
+    return substitute_back(solve_fixed_point(nodes, rest.where(~is_constant), tolerance, 16 * max_fill), passes)
 
 
 def _sum_series(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame | None:
