@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import shuffled
+from footfall.operators.joins import BROADCAST_ROWS, shuffled
 from footfall.sources.tables import table_path
 from footfall.storage import materialized
 
@@ -55,10 +55,15 @@ def rows_with_keys(docs: DataFrame, wanted: DataFrame, key: Column | None = None
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the rows whose id is labelled 0 or 1. Of two labels that disagree, 1 wins."""
+    """``text`` and ``label`` of the rows whose id is labelled 0 or 1. Of two labels that disagree, 1 wins.
+
+    Labels are broadcast if a count shows them to be few; otherwise the texts are shuffled to meet them.
+    """
     label = F.col("label").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return docs.select("doc_id", "text").join(materialized(known, "labels"), "doc_id").drop("doc_id")
+    known = materialized(known, "labels")
+    side = F.broadcast(known) if known.count() <= BROADCAST_ROWS else shuffled(known)
+    return docs.select("doc_id", "text").join(side, "doc_id").drop("doc_id")
 
 
 def constant(value: object, schema: str) -> Column:

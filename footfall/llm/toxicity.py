@@ -63,14 +63,18 @@ def fit_toxicity_model(
     labels: DataFrame,
     orders: Sequence[int] = (4, 5, 6, 7, 8),
     smoothing: float = 1.0,
+    min_ratio: float = 2.0,
     min_evidence: float = 6.63,
+    max_features: int = 8192,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit to all documents that have a ``label`` in ``labels``: 1 for toxic, 0 for harmless.
 
-    ``orders`` are the n-gram lengths. An n-gram is used if the G statistic of its counts by label is at
-    least ``min_evidence``; the default is the 1% level. ``penalty`` is the L2 weight against the summed
-    log loss. Both labels weigh the same in that sum, so a score of one half means even evidence.
+    ``orders`` are the n-gram lengths. An n-gram is used if it is ``min_ratio`` times as common in toxic
+    texts and the G statistic of its counts is at least ``min_evidence``, by default the 1% level, and
+    among the ``max_features`` highest.
+    ``penalty`` is the L2 weight against the summed log loss. Both labels weigh the same in that sum, so
+    a score of one half means even evidence.
 
     Rows with a null id or label are not learned from, a null text is empty, a repeated row counts as
     often as it occurs, and other columns are ignored. If no n-gram tells the labels apart, every text
@@ -88,8 +92,11 @@ def fit_toxicity_model(
     ratios = np.zeros(2**BUCKET_BITS, np.float32)
     if 0 < n_toxic < n_rows:
         counts = partition_sum(labelled, add_counts, (2, 2**BUCKET_BITS), np.int64)
-        ratios[:] = np.maximum(log_count_ratios(counts, smoothing), 0)
-        ratios[ratios > 0] *= _evidence(counts[:, ratios > 0], np.array([n_rows - n_toxic, n_toxic])) >= min_evidence
+        all_ratios = log_count_ratios(counts, smoothing)
+        telling = np.flatnonzero(all_ratios > max(np.log(min_ratio), 0))
+        evidence = _evidence(counts[:, telling], np.array([n_rows - n_toxic, n_toxic]))
+        used = telling[np.argsort(-evidence, kind="stable")[: min(max_features, (evidence >= min_evidence).sum())]]
+        ratios[used] = all_ratios[used]
     if not ratios.any():
         share = np.clip(n_toxic / max(n_rows, 1), 1e-18, 1 - 1e-16)
         return ToxicityModel(orders, broadcast(ratios), float(np.log(share / (1 - share))))
