@@ -12,24 +12,28 @@ and verified at its own.
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import window_hashes
+from footfall.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, run_bounds, window_hashes
 from footfall.llm.batches import Columns, map_texts, valid_text
 from footfall.llm.corpus import doc_key
 from footfall.llm.shingles import shingle_sets
-from footfall.llm.simhash import HammingIndex, SlidingSimHash
+from footfall.llm.simhash import HammingIndex, window_fingerprints
 from footfall.llm.texts import Words, simplified
 from footfall.storage import materialized
 
 # An item's entries in the tables count as this many bytes of text.
 ITEM_OVERHEAD = 256
 
-_WINDOWS_AT_ONCE = 2**14
+# Shorter words are the same in every text. If they shaped the fingerprints, unrelated windows would come close.
+MIN_VOTER_BYTES = 4
+
+_WINDOWS_AT_ONCE, _SHINGLES_AT_ONCE = 2**15, 2**20
 _MATCH = "doc_id bigint, doc_key struct<id: bigint, tag: bigint>, item_id bigint, start int, end int, similarity double"
 
 
@@ -64,7 +68,7 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """A row per input row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and their best ``similarity``, or 0."""
+    """A row per input row: ``doc_id``, ``contaminated``, its ``item_ids`` and their best ``similarity``, or 0."""
     per_doc = benchmark_matches(docs, benchmark, **settings).groupBy("doc_key")
     found = per_doc.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("best"))
     return docs.select("doc_id", doc_key().alias("doc_key")).join(found, "doc_key", "left").select(
@@ -103,7 +107,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     items = items.withColumn("wording", F.xxhash64("text"))
     held = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
     weighted = held.join(held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
-    shingles = weighted.groupBy("wording").agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
+    shingles = weighted.groupBy("wording").agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
     return items.drop("shingles").join(shingles, "wording").drop("wording")
 
 
@@ -114,48 +118,69 @@ class _ItemIndex:
         words, shingles = Words.of(items["text"].combine_chunks()), items["shingles"].combine_chunks()
         self.item_ids, self.lengths = items["item_id"].combine_chunks(), words.counts
         self.shingle_words, self.threshold = shingle_words, threshold
-        self.shingle_bounds = shingles.offsets.to_numpy()
-        self.shingles, self.weights = (column.to_numpy() for column in shingles.values.flatten())
-
-        entries = {}
-        for item, hashes in enumerate(np.split(words.hashes(), words.bounds[1:])[:-1]):
-            length = window_length(len(hashes))
-            fingerprints = SlidingSimHash(hashes, length).fingerprints(length).view(np.int64)
-            entries.setdefault(length, []).extend((fingerprints[at], item, at) for at in {0, len(fingerprints) - 1})
+        owners = owners_of(shingles.offsets.to_numpy())
+        hashes, weights = (column.to_numpy() for column in shingles.flatten().flatten())
+        self.shingles, order = np.unique(_keyed(hashes.view(np.uint64), owners), return_index=True)
+        self.weights = weights[order]
+        self.totals = np.bincount(owners[order], self.weights)
+
+        entries, hashes, voters = {}, words.hashes(), _voters(words)
+        for item, (first, last) in enumerate(pairwise(words.bounds.tolist())):
+            length = window_length(last - first)
+            prints = window_fingerprints(hashes[first:last], voters[first:last], [length])[length].view(np.int64)
+            entries.setdefault(length, []).extend((prints[at], item, at) for at in {0, len(prints) - 1})
         self.by_length = {}
         for length, rows in entries.items():
-            fingerprints, numbers, offsets = np.array(rows, np.int64).T.copy()
-            self.by_length[length] = HammingIndex(fingerprints.view(np.uint64), radius), numbers, offsets
+            prints, numbers, offsets = np.array(rows, np.int64).T.copy()
+            self.by_length[length] = HammingIndex(prints.view(np.uint64), radius), numbers, offsets
 
     def matches(self, batch: pa.RecordBatch) -> Columns:
         words = Words.of(simplified(batch["text"]))
-        hashes, best = words.hashes(), {}
-        shingles = window_hashes(hashes, self.shingle_words).view(np.int64)
-        for row, item, start in sorted(set(self._candidates(hashes, words.bounds))):
-            first, last = max(start, words.bounds[row]), min(start + self.lengths[item], words.bounds[row + 1])
-            similarity = self._similarity(item, shingles[first : max(last - self.shingle_words + 1, first)])
-            if similarity >= self.threshold and similarity > best.get((row, item), (0,))[0]:
-                best[row, item] = similarity, first - words.bounds[row], last - words.bounds[row]
-        rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        found = {"doc_id": batch["doc_id"].take(rows), "doc_key": batch["doc_key"].take(rows)}
-        windows = zip(("similarity", "start", "end"), np.array(list(best.values())).reshape(-1, 3).T, strict=True)
-        return found | {"item_id": self.item_ids.take(items)} | dict(windows)
-
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item, and the word at which the item would start, for every close window within a text."""
-        longest = max(self.by_length, default=1)
+        hashes = words.hashes()
+        shingles, found = window_hashes(hashes, self.shingle_words), [np.empty((5, 0))]
+        for rows, items, starts in self._candidates(hashes, words):
+            first = np.maximum(starts, words.bounds[rows])
+            end = np.minimum(starts + self.lengths[items], words.bounds[rows + 1])
+            similarity = self._similarity(shingles, items, first, end)
+            verified = np.stack([rows, items, first - words.bounds[rows], end - words.bounds[rows], similarity])
+            found.append(verified[:, similarity >= self.threshold])
+
+        found = np.concatenate(found, axis=1)
+        (rows, items, starts, ends), similarity = found[:4].astype(np.int64), found[4]
+        order = np.lexsort([starts, -similarity, items, rows])
+        best = order[run_bounds(rows[order], items[order])[:-1]]
+        located = {"start": starts[best], "end": ends[best], "similarity": similarity[best]}
+        identities = {name: batch[name].take(rows[best]) for name in ("doc_id", "doc_key")}
+        return identities | {"item_id": self.item_ids.take(items[best])} | located
+
+    def _candidates(self, hashes: np.ndarray, words: Words) -> Iterator[np.ndarray]:
+        """For close windows within a text, in bounded portions: the text, the item, and where the item would start."""
+        longest, voters = max(self.by_length, default=1), _voters(words)
         for skipped in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            simhash = SlidingSimHash(hashes[skipped : skipped + _WINDOWS_AT_ONCE + longest - 1], longest)
+            stretch = slice(skipped, skipped + _WINDOWS_AT_ONCE + longest - 1)
+            prints = window_fingerprints(hashes[stretch], voters[stretch], self.by_length)
+            close = [np.empty((3, 0), np.int64)]
             for length, (index, items, offsets) in self.by_length.items():
-                windows, entries = index.search(simhash.fingerprints(length))
-                rows = np.searchsorted(bounds, skipped + windows, "right") - 1
-                inside = skipped + windows + length <= bounds[rows + 1]
-                located = np.stack([rows, items[entries], skipped + windows - offsets[entries]], axis=1)
-                yield from map(tuple, located[inside].tolist())
-
-    def _similarity(self, item: int, window: np.ndarray) -> float:
-        own = slice(*self.shingle_bounds[item : item + 2])
-        shingles, weights = self.shingles[own], self.weights[own]
-        places, present = np.minimum(np.searchsorted(shingles, window), len(shingles) - 1), np.zeros(len(shingles), bool)
-        present[places[shingles[places] == window]] = True
-        return weights[present].sum() / weights.sum()
+                windows, entries = index.search(prints[length])
+                rows = np.searchsorted(words.bounds, skipped + windows, "right") - 1
+                inside = skipped + windows + length <= words.bounds[rows + 1]
+                close.append(np.stack([rows, items[entries], skipped + windows - offsets[entries]])[:, inside])
+            distinct = np.unique(np.concatenate(close, axis=1), axis=1)
+            yield from np.array_split(distinct, distinct.shape[1] * longest // _SHINGLES_AT_ONCE + 1, axis=1)
+
+    def _similarity(self, shingles: np.ndarray, items: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The share of each item's weight that the words from ``first`` to ``end`` hold."""
+        counts = np.maximum(end - first - self.shingle_words + 1, 0)
+        windows = owners_of(bounds_of(counts))
+        keys = _keyed(shingles[ranges(first, counts)], items[windows])
+        places = np.searchsorted(self.shingles[:-1], keys)
+        held = np.unique((windows << 32 | places)[self.shingles[places] == keys])
+        return np.bincount(held >> 32, self.weights[held & 0xFFFFFFFF], len(items)) / self.totals[items]
+
+
+def _voters(words: Words) -> np.ndarray:
+    return words.ends - words.starts >= MIN_VOTER_BYTES
+
+
+def _keyed(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return shingles + items.astype(np.uint64) * GOLDEN

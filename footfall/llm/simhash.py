@@ -1,61 +1,72 @@
 """SimHash fingerprints of sliding windows, and an index that finds all fingerprints within a Hamming radius."""
 
+from collections.abc import Collection, Iterator
+
 import numpy as np
 
 from footfall.llm.arrays import bounds_of, ranges
 
 BLOCKS, BLOCK_BITS = 4, 16
-_PAIRS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE, _WORDS_IN_CACHE = 2**20, 2000
 
 
-class SlidingSimHash:
-    """Fingerprints of windows of up to ``longest`` words: each bit is the majority of that bit of their hashes.
+def window_fingerprints(hashes: np.ndarray, voters: np.ndarray, lengths: Collection[int]) -> dict[int, np.ndarray]:
+    """For each length, the fingerprint of that many words from each position on: the bitwise majority of its voters.
 
-    Votes are summed once from the start, so a window costs one subtraction whatever its length. Several
-    counters share a 64-bit integer, and their carries cancel in that subtraction.
+    A voter gives each bit 0 or 2 points and any other word 1. Points are summed once along the text, so a
+    window costs one subtraction whatever its length. Several counters share a 64-bit integer, and their
+    carries cancel in that subtraction.
     """
-
-    def __init__(self, hashes: np.ndarray, longest: int):
-        self.counter = np.min_scalar_type(longest)
-        votes = np.unpackbits(np.concatenate([np.zeros(1, np.uint64), hashes]).view(np.uint8)).reshape(-1, 64)
-        self.totals = np.cumsum(votes.astype(self.counter, copy=False).view(np.uint64), axis=0)
-
-    def fingerprints(self, length: int) -> np.ndarray:
-        """The fingerprint of the ``length`` words from each position on."""
-        votes = (self.totals[length:] - self.totals[:-length]).view(self.counter)
-        return np.packbits(votes.reshape(-1) > length // 2).view(np.uint64)
+    longest = max(lengths, default=1)
+    counter, step = np.min_scalar_type(2 * longest), max(_WORDS_IN_CACHE, longest)
+    prints = {length: np.empty(max(len(hashes) - length + 1, 0), np.uint64) for length in lengths}
+    for first in range(0, len(hashes), step):
+        own = slice(first, first + step + longest - 1)
+        points = np.ones((len(hashes[own]) + 1, 64), counter)
+        points[1:][voters[own]] = 2 * np.unpackbits(hashes[own][voters[own]].view(np.uint8)).reshape(-1, 64)
+        totals = np.cumsum(points.view(np.uint64), axis=0)
+        for length in lengths:
+            in_window = (totals[length:][:step] - totals[:-length][:step]).view(counter)
+            prints[length][first : first + step] = np.packbits(in_window > length).view(np.uint64)
+    return prints
 
 
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012), which misses no fingerprint within ``radius``.
 
     Two such fingerprints differ by at most ``radius // BLOCKS`` bits in one of their blocks. So each
-    block has a table, in which a fingerprint is listed under every value that close to its own.
+    block has a table, in which a fingerprint is listed under every value that close to its own. The
+    tables are built by the first search, so an index is small when it is sent to a task.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        flips = np.flatnonzero(np.bitwise_count(np.arange(2**BLOCK_BITS)) <= radius // BLOCKS).astype(np.uint16)
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            listed = np.argsort(keys, kind="stable") // len(flips)
-            bounds = bounds_of(np.bincount(keys, minlength=2**BLOCK_BITS))
-            self.tables.append((bounds[1:] > bounds[:-1], bounds.astype(np.int32), listed.astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the query and of the indexed fingerprint for all close pairs, some more than once."""
+        self.tables = self.tables or list(map(self._table, _blocks(self.fingerprints)))
         close = [np.empty((2, 0), np.int64)]
         for block, (occupied, bounds, listed) in zip(_blocks(queries), self.tables, strict=True):
             hits = np.flatnonzero(occupied.take(block))
-            keys = block[hits].astype(np.intp)
-            starts, counts = bounds[keys], bounds[keys + 1] - bounds[keys]
+            keys = block.take(hits)
+            starts = bounds.take(keys)
+            counts = bounds[1:].take(keys) - starts
             parts = counts.sum() // _PAIRS_AT_ONCE + 1
             for part in (slice(first, None, parts) for first in range(parts)):
-                asked, entries = np.repeat(hits[part], counts[part]), listed[ranges(starts[part], counts[part])]
-                near = np.flatnonzero(np.bitwise_count(queries[asked] ^ self.fingerprints.take(entries)) <= self.radius)
-                close.append(np.stack([asked[near], entries[near]]))
+                asked, entries = np.repeat(hits[part], counts[part]), listed.take(ranges(starts[part], counts[part]))
+                differing = np.bitwise_count(queries.take(asked) ^ self.fingerprints.take(entries))
+                if len(near := np.flatnonzero(differing <= self.radius)):
+                    close.append(np.stack([asked[near], entries[near]]))
         return tuple(np.concatenate(close, axis=1))
 
+    def _table(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each value of a block, whether it lists anything, and its bounds in the list of all entries."""
+        flips = np.flatnonzero(np.bitwise_count(np.arange(2**BLOCK_BITS)) <= self.radius // BLOCKS)
+        keys = (block[:, None] ^ flips).astype(np.uint16).ravel()
+        listed = np.argsort(keys, kind="stable") // len(flips)
+        bounds = bounds_of(np.bincount(keys, minlength=2**BLOCK_BITS))
+        return bounds[1:] > bounds[:-1], bounds.astype(np.int32), listed.astype(np.int32)
+
 
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T
+def _blocks(fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+    return (block.astype(np.intp) for block in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T)

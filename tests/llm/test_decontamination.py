@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from footfall.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
-from footfall.llm.simhash import HammingIndex, SlidingSimHash
+from footfall.llm.simhash import HammingIndex, window_fingerprints
 from footfall.operators.bounded import local_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import awkward_rows, edited, frame, prose, with_clashing_columns
@@ -16,12 +16,15 @@ def benchmark(spark, items):
     return with_clashing_columns(local_frame(spark, items, "item_id bigint, text string").coalesce(1))
 
 
-@pytest.mark.parametrize("length", [1, 14, 255, 300])
-def test_a_fingerprint_is_the_majority_of_each_bit(length):
-    hashes = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64) | np.uint64(0xFF00)
-    bits = np.lib.stride_tricks.sliding_window_view(hashes, length)[:, :, None] >> np.arange(64, dtype=np.uint64) & 1
-    expected = ((2 * bits.sum(axis=1) > length) << np.arange(64, dtype=np.uint64)).sum(axis=1)
-    assert SlidingSimHash(hashes, length).fingerprints(length).tolist() == expected.tolist()
+@pytest.mark.parametrize("length", [1, 14, 127, 300])
+def test_a_fingerprint_is_the_majority_of_the_voters_on_each_bit(length):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 4500, np.uint64) | np.uint64(0xFF00)
+    voters, places = np.arange(4500) % 500 < 400, np.arange(64, dtype=np.uint64)
+    votes = np.where(hashes[:, None] >> places & 1, 1, -1) * voters[:, None]
+    majorities = np.lib.stride_tricks.sliding_window_view(votes, length, axis=0).sum(axis=2) > 0
+    assert window_fingerprints(
+        hashes, voters, [3, length]
+    )[length].tolist() == (majorities << places).sum(axis=1).tolist()
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 11])
@@ -48,7 +51,7 @@ def test_planted_items_are_found_as_a_scan_of_all_windows_finds_them(spark):
     items = [prose(chance, length) for length in [*range(5, 75), 130, 300]]
     plants = [(number, edits) for number in range(len(items)) for edits in (0, 1, 1, 2, 6)]
     texts = [
-        f"{prose(chance, chance.randrange(30))} {edited(chance, items[number], edits)} {prose(chance, chance.randrange(30))}"
+        f" {edited(chance, items[number], edits)} ".join(prose(chance, chance.randrange(30)) for _ in range(2))
         for number, edits in plants
     ]
     matches = benchmark_matches(frame(spark, enumerate(texts)), benchmark(spark, enumerate(items)), block_bytes=20_000)
@@ -63,10 +66,12 @@ def test_form_is_ignored_but_fragments_and_shared_templates_do_not_count(spark):
     chance = random.Random(8)
     item, template = prose(chance, 40), prose(chance, 60)
     questions = [f"{template} {prose(chance, 10)}" for _ in range(8)]
-    items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, "n o i d s"), *enumerate(questions, 10)])
+    items = benchmark(
+        spark, [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, "n o i d s"), *enumerate(questions, 10)]
+    )
     rows = [
         (1, "«" + item.upper().replace(" ", ",\n ") + "»"),
-        (2, f"{prose(chance, 16_370)} {item} {prose(chance, 20_000)} {questions[3]}"),
+        (2, f"{prose(chance, 65_480)} {item} {prose(chance, 20_000)} {questions[3]}"),
         (3, " ".join(item.split()[:20])),
         (4, " ".join(item.split()[20:])),
         (5, f"{template} {prose(chance, 30)}"),
