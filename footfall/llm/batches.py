@@ -6,11 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from footfall.storage import SHUFFLE_CLEANUP_SETTING, setting
+
 # Working arrays are many times the size of their texts; for chunks this small they stay in the CPU's cache.
 CHUNK_BYTES, CHUNK_ROWS = 2**18, 2**12
 STRIPE = 2**13
@@ -31,7 +33,9 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def apply_to_texts(compute: Callable[..., pa.Array | np.ndarray | list], kind: str, text: Column | str, *more) -> Column:
+def apply_to_texts(
+    compute: Callable[..., pa.Array | np.ndarray | list], kind: str, text: Column | str, *more
+) -> Column:
     """A column of type ``kind`` that ``compute`` makes from chunks of ``valid_text`` and of ``more`` columns."""
     spark_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
@@ -82,14 +86,13 @@ def partition_sum(
     so that a single array is collected whatever the number of partitions.
     """
 
-    def add_stripes(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for start, values in zip(batch["start"].to_pylist(), batch["values"], strict=True):
-            total.reshape(-1)[start : start + STRIPE] += np.frombuffer(values.as_buffer(), dtype)
+    def add_stripe(total: np.ndarray, stripe: Row | dict) -> None:
+        total.reshape(-1)[stripe["start"] : stripe["start"] + STRIPE] += np.frombuffer(stripe["values"], dtype)
 
-    def added(add: Callable, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    def added(add: Callable, parts: Iterable) -> np.ndarray:
         total = np.zeros(shape, dtype)
-        for batch in batches:
-            add(total, batch)
+        for part in parts:
+            add(total, part)
         return total
 
     def stripes(total: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -97,10 +100,13 @@ def partition_sum(
             if (stripe := total.reshape(-1)[start : start + STRIPE]).any():
                 yield pa.record_batch({"start": [start], "values": [stripe.tobytes()]})
 
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return stripes(added(add_stripe, (stripe for batch in batches for stripe in batch.to_pylist())))
+
     schema = "start bigint, values binary"
     partial = rows.mapInArrow(lambda batches: stripes(added(add_batch, batches)), schema)
-    merged = partial.repartition("start").mapInArrow(lambda batches: stripes(added(add_stripes, batches)), schema)
-    return added(add_stripes, merged.toArrow().to_batches())
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return added(add_stripe, partial.repartition("start").mapInArrow(merge, schema).collect())
 
 
 def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
