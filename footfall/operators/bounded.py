@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,20 @@ def collect_at_most(rows: DataFrame, bound: int) -> list[Row]:
     return fetched
 
 
+def bounded_sample(rows: DataFrame, size: int, lot: Column) -> DataFrame:
+    """At most ``size`` rows: those with the lowest ``lot``, which must be spread evenly from 0 to 1.
+
+    A plain top-k would gather ``size`` rows from every partition, so the rows are thinned out first.
+    """
+    drawn = rows.withColumn("_lot", lot).where(F.col("_lot") < 2 * size / max(rows.count(), 1))
+    return drawn.orderBy("_lot").limit(size).drop("_lot")
+
+
+def hash_lot(*columns: Column | str) -> Column:
+    """A lot for ``bounded_sample`` that depends on the columns alone."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def content_digest(rows: DataFrame) -> str:
     """A text that tells tables apart by their rows alone, whatever their order, files or path."""
     columns = [rows[name] for name in rows.columns]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.operators.bounded import bounded_sample
 from footfall.storage import materialized
 
 # Heavy blocks are found in a sample of this many rows per shuffle partition, and of no more than the maximum.
@@ -99,7 +100,7 @@ def split_heavy_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_samples, place = min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES), F.struct(*order)
     located = rows.withColumn("_where", F.struct(*keys, block.alias("block")))
-    sample = located.select("_where", place.alias("cut"), F.rand(0).alias("lot")).orderBy("lot").limit(n_samples)
+    sample = bounded_sample(located.select("_where", place.alias("cut")), n_samples, F.rand(0))
     cuts = sample.groupBy("_where").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     cuts = materialized(cuts.where(F.size("_cuts") >= HEAVY_SAMPLES), "block-cuts")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.bounded import collect_at_most, local_frame
+from footfall.operators.bounded import bounded_sample, collect_at_most, hash_lot, local_frame
 from footfall.operators.components import connected_components
 from footfall.operators.fixed_point import solve_fixed_point
 from footfall.operators.joins import attach, join_on_few_keys, repeat_rows
@@ -141,3 +141,9 @@ def test_a_bounded_collect_fails_instead_of_cutting(spark):
     assert len(collect_at_most(spark.range(3), 3)) == 3
     with pytest.raises(ValueError, match="at most 2"):
         collect_at_most(spark.range(3), 2)
+
+
+def test_a_bounded_sample_is_the_lowest_lots_or_everything(spark):
+    rows = spark.range(10_000)
+    assert_same_rows(bounded_sample(rows, 100, hash_lot("id")), rows.orderBy(hash_lot("id")).take(100))
+    assert bounded_sample(rows, 20_000, hash_lot("id")).count() == 10_000
