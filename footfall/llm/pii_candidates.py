@@ -52,7 +52,7 @@ def iban_remainder(value: str) -> int:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
 
 
-def _is_card(value: str) -> bool:
+def is_card(value: str) -> bool:
     return 14 <= len(digits := digits_of(value)) <= 19 and passes_luhn(digits)
 
 
@@ -101,7 +101,7 @@ _GAP = r"[ ./\xa0‐-–-]"
 GENERATORS = (
     Generator("email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", certain=True),
     Generator("ip", r"\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_octets, certain=True),
-    Generator("card", _MANY_DIGITS, r"[0-9](?:[ -]?[0-9])++", _is_card, certain=True),
+    Generator("card", _MANY_DIGITS, r"[0-9](?:[ -]?[0-9])++", is_card, certain=True),
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, certain=True),
     Generator(
         "email",
@@ -110,8 +110,8 @@ GENERATORS = (
     ),
     Generator("ip", r"[0-9] ?[\[({<]|[0-9] (?i:dot)", rf"\b[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}\b", _has_octets),
     Generator("ip", "(?i):[0-9a-f]{0,4}:", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])", _is_ipv6),
-    Generator("card", _MANY_DIGITS, rf"\b[0-9]{{4}}({_GAP}?)(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}\b", _is_card),
-    Generator("card", _MANY_DIGITS, rf"\b[0-9]{{4}}({_GAP}?)[0-9]{{6}}\1[0-9]{{4,5}}\b", _is_card),
+    Generator("card", _MANY_DIGITS, rf"\b[0-9]{{4}}({_GAP}?)(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}\b", is_card),
+    Generator("card", _MANY_DIGITS, rf"\b[0-9]{{4}}({_GAP}?)[0-9]{{6}}\1[0-9]{{4,5}}\b", is_card),
     Generator("phone", _MANY_DIGITS, rf"(?<!\w)[+(]?[0-9](?:\)?{_GAP}?\(?[0-9]){{6,14}}\b", _is_phone),
     Generator("phone", _MANY_DIGITS, rf"(?<!\w)(?:\+1{_GAP}?)?\(?[0-9]{{3}}\)?{_GAP}[0-9]{{3}}{_GAP}[0-9]{{4}}\b"),
     Generator("ssn", _MANY_DIGITS, r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b", _is_ssn),

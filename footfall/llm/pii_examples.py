@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import valid_text
-from footfall.llm.pii_candidates import COUNTER_CUES, CUES, digits_of, iban_remainder, passes_luhn
+from footfall.llm.pii_candidates import COUNTER_CUES, CUES, iban_remainder, is_card
 from footfall.operators.bounded import local_frame
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -26,7 +26,8 @@ LAYOUTS = {
     "ip": ("!.!.!.!", "![.]![.]![.]!", "!.!.![.]!", "2&&&:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2&&&:&&&:0:0:0:0:&&:&&&&",
            "2&&&:&&&&:&&&:0:0:0:0:&", "fe80:0:0:0:&&&&:&&&&:&&&&:&&&&"),
     "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####",
-             "37## ###### #####", "5###############", "6011 #### #### ####"),
+             "37## ###### #####", "5###############", "4### #### #### ####", "5###-####-####-####",
+             "6011 #### #### ####"),
     "phone": ("+1 (%##) %##-####", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####",
               "+%# ### #######", "0%## ### ####", "0% ## ## ## ##", "0%#/########", "+%#/###/#######"),
     "ssn": ("1##-%#-%###", "5##-%#-%###", "0%#-%#-%###"),
@@ -85,7 +86,7 @@ def _personal(chance: random.Random) -> tuple[str, str, str]:
     kind, layout = chance.choice([(kind, layout) for kind in layouts for layout in layouts[kind]])
     value = _filled(chance, layout)
     if kind == "card":
-        value = next(value[:-1] + last for last in digits if passes_luhn(digits_of(value[:-1] + last)))
+        value = next(value[:-1] + last for last in digits if is_card(value[:-1] + last))
     elif kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
     elif kind == "ip" and ":" in value:
@@ -95,7 +96,10 @@ def _personal(chance: random.Random) -> tuple[str, str, str]:
 
 def _harmless(chance: random.Random) -> tuple[None, str, str]:
     cue = chance.choice(COUNTER_CUES) if chance.random() < 0.4 else ""
-    return None, cue, _filled(chance, chance.choice(LOOKALIKES))
+    layout = chance.choice(LOOKALIKES)
+    while is_card(value := _filled(chance, layout)):
+        continue
+    return None, cue, value
 
 
 def _filled(chance: random.Random, layout: str) -> str:
