@@ -60,8 +60,7 @@ def similar_documents(
 
     postings = materialized(_shared_postings(signed, threshold), "jaccard-postings")
     members = materialized(_cell_members(sets, postings, threshold), "jaccard-members")
-    tiles = materialized(_tiles(members, block_shingles), "jaccard-tiles")
-    seated = rows_with_keys(texts.drop("doc_id"), tiles, F.col("doc_key"))
+    seated = rows_with_keys(texts.drop("doc_id"), _tiles(members, block_shingles), F.col("doc_key"))
     seated = seated.select(F.inline("seats"), "set", "group", "copies", "row.text")
     join_tiles = partial(_join_tiles, rule=rule)
     links = map_groups(seated, "tile", join_tiles, "set binary, root binary, n_links bigint", CHUNK_BYTES)
@@ -105,8 +104,8 @@ def _token_order(texts: DataFrame, shingle_words: int) -> Broadcast:
 def _signatures(batch: pa.RecordBatch, rule: _Rule) -> Columns:
     sets = shingle_sets(batch["text"], rule.shingle_words)
     prefix = prefixes(sets, rule.threshold, rule.ranks.value)
-    described = {"set": sets.digests(), "size": sets.sizes, "prefix": pa.ListArray.from_arrays(prefix.bounds, prefix.items)}
-    return {"doc_id": batch["doc_id"], "doc_key": batch["doc_key"]} | described
+    described = {"doc_id": batch["doc_id"], "doc_key": batch["doc_key"], "set": sets.digests(), "size": sets.sizes}
+    return described | {"prefix": pa.ListArray.from_arrays(prefix.bounds, prefix.items)}
 
 
 def _shared_postings(signed: DataFrame, threshold: Fraction) -> DataFrame:
@@ -134,18 +133,20 @@ def _may_pair() -> Column:
 
 def _cell_members(sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that meet in each ``cell`` that has a candidate pair, and whether each is a ``visitor`` there."""
-    homes = postings.groupBy("group").agg(F.max(F.struct("popularity", "token")).alias("home"))
-    homes = materialized(homes, "jaccard-homes")
+    least_overlap = F.call_function("div", F.col("size") * threshold.numerator, F.lit(threshold.denominator))
+    has_enough_tokens = F.col("count") >= F.least(least_overlap, F.lit(SPARE_TOKENS + 1))
+    home = F.max(F.struct("popularity", "token")).alias("home")
+    homes = postings.groupBy("group", "size").agg(home, F.count("*").alias("count")).where(has_enough_tokens)
+    homes = materialized(homes.select("group", "home"), "jaccard-homes")
     settled = postings.join(shuffled(homes), "group")
     hosts = settled.groupBy("token", F.col("home").alias("cell")).agg(F.count("*").alias("holders"), *_extremes())
     has_other = (F.col("home") < F.col("cell")) | ((F.col("home") == F.col("cell")) & (F.col("holders") > 1))
-    least_overlap = F.call_function("div", F.col("size") * threshold.numerator, F.lit(threshold.denominator))
     calls = (
         settled.join(shuffled(hosts), "token")
         .where(has_other & _may_pair())
         .groupBy("group", "size", "cell", (F.col("home") != F.col("cell")).alias("visitor"))
         .count()
-        .where(F.col("count") >= F.least(least_overlap, F.lit(SPARE_TOKENS + 1)))
+        .where(has_enough_tokens)
     )
     calls = materialized(calls.select("group", "cell", "visitor"), "jaccard-calls")
 
@@ -153,7 +154,7 @@ def _cell_members(sets: DataFrame, postings: DataFrame, threshold: Fraction) ->
     own_cell = F.struct(F.lit(0).cast("bigint").alias("popularity"), F.col("group").alias("token"))
     residents = attach(sets, homes, ["group"]).withColumn("cell", F.coalesce("home", own_cell)).drop("home")
     active = residents.groupBy("cell", "group").count().where("count > 1").select("cell").union(calls.select("cell"))
-    residents = residents.join(shuffled(active.distinct()), "cell", "left_semi").withColumn("visitor", F.lit(False))
+    residents = attach(residents, active.distinct(), ["cell"], "left_semi").withColumn("visitor", F.lit(False))
     return residents.unionByName(sets.join(shuffled(calls.where("visitor")), "group"))
 
 
@@ -232,15 +233,15 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
 
 def _label_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``set`` with the ``first_key`` of its component, and the ``n_links`` of any document that has it."""
-    components = connected_components(links.select("set", "root")).toDF("set", "component")
-    facts = links.drop("root").unionByName(components, allowMissingColumns=True)
-    linked = facts.groupBy("set").agg(F.sum("n_links").alias("n_links"), F.max("component").alias("component"))
-    placed = sets.join(shuffled(linked), "set", "left").select(
-        "set",
-        "doc_key",
-        F.coalesce("component", "set").alias("component"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    placed = materialized(placed.where("n_links > 0"), "jaccard-components")
+    roots = F.sort_array(F.collect_set("root")).alias("roots")
+    linked = sets.join(shuffled(links.groupBy("set").agg(F.sum("n_links").alias("n_links"), roots)), "set", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    own_roots = F.coalesce("roots", F.array("set"))
+    linked = linked.select("set", "doc_key", n_links.alias("n_links"), own_roots.alias("roots"))
+    linked = materialized(linked.where("n_links > 0"), "jaccard-linked").withColumn("node", F.col("roots")[0])
+
+    # The tiles have found the trees; what remains is to join those that have a set in common.
+    joined_trees = materialized(connected_components(linked.select("node", F.explode("roots"))), "jaccard-trees")
+    placed = attach(linked, joined_trees, ["node"]).withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("doc_key").alias("first_key"))
     return attach(placed, firsts, ["component"]).select("set", "first_key", "n_links")
