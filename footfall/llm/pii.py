@@ -18,6 +18,8 @@ from footfall.llm.batches import Columns, apply_to_texts, map_texts, valid_text
 from footfall.llm.boosting import BoostedTrees, fit_boosted_trees
 from footfall.llm.calibration import Calibration, fit_isotonic
 from footfall.llm.pii_candidates import KINDS, Span, candidates
+from footfall.operators.bounded import bounded_sample, hash_lot
+from footfall.storage import materialized
 
 FOUND_SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, probability: double>>"
 
@@ -67,7 +69,7 @@ def fit_detector(annotated: DataFrame, precision: float = 0.97, max_candidates:
     """
     texts = annotated.select(valid_text().alias("text"), "spans", F.xxhash64("text").alias("lot"))
     labelled = map_texts(texts, _labelled_candidates, "lot bigint, kind string, label boolean, features array<double>")
-    sample = labelled.orderBy(*labelled.columns).limit(max_candidates).toArrow()
+    sample = bounded_sample(materialized(labelled, "pii-candidates"), max_candidates, hash_lot("lot")).toArrow()
     lots, kinds, labels = (sample[name].to_numpy() for name in ("lot", "kind", "label"))
     held_out = lots % 4 == 0
     if held_out.all() or not held_out.any():

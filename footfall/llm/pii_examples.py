@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import valid_text
 from footfall.llm.pii_candidates import COUNTER_CUES, CUES, iban_remainder, is_card
-from footfall.operators.bounded import local_frame
+from footfall.operators.bounded import bounded_sample, hash_lot, local_frame
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 SNIPPET_CHARS = 120
@@ -59,10 +59,10 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataF
     Snippets come from a sample of ``count`` documents. They lose their digits and at signs, so that no
     real personal data goes unmarked. An empty table gives values without surroundings.
     """
-    lot = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(lot, F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))) + 1
-    sample = docs.select(lot.alias("lot"), F.substr(valid_text(), start, F.lit(SNIPPET_CHARS)).alias("snippet"))
-    snippets = [re.sub("[0-9@]", "", row.snippet) for row in sample.orderBy("lot").limit(count).collect()] or [""]
+    start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))) + 1
+    cut_out = docs.select("doc_id", F.substr(valid_text(), start, F.lit(SNIPPET_CHARS)).alias("snippet"))
+    sample = bounded_sample(cut_out, count, hash_lot(F.lit(seed), "doc_id"))
+    snippets = sorted(re.sub("[0-9@]", "", row.snippet) for row in sample.collect()) or [""]
     chance = random.Random(seed)
     return local_frame(docs.sparkSession, [_planted(chance, chance.choice(snippets)) for _ in range(count)], ANNOTATED)
 
