@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import constant, doc_key, rows_with_keys, words
 from footfall.operators.bounded import collect_at_most
+from footfall.operators.joins import shuffled
 from footfall.operators.ordered import Running, with_running
 from footfall.storage import materialized
 
@@ -27,7 +28,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 MAX_SOURCES = 100_000
-SHUFFLE_ROUNDS = 32
+SWAP_TURNS = 32
 TICKETS_PER_ROW = 2**14
 
 
@@ -114,7 +115,7 @@ def draw_source_counts(quotas: DataFrame, n_slots: int, shard_blocks: int, seed:
     tickets = (
         quotas.where(draws > 0)
         .withColumn("ticket", F.explode(F.sequence(F.lit(0), draws - 1, F.lit(TICKETS_PER_ROW))))
-        .repartition(int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "ticket")
+        .transform(_spread, "source_no", "ticket")
         .withColumn("ticket", F.explode(F.sequence(ticket, F.least(ticket + TICKETS_PER_ROW, draws) - 1)))
     )
     slot = permuted(F.col("first_ticket") + ticket, F.lit(max(n_slots, 1)), F.lit(seed))
@@ -131,12 +132,12 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(*key, turn), size) - position, size)
         return F.when(F.xxhash64(*key, turn, F.greatest(position, partner)) < 0, partner).otherwise(position)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index.cast("bigint"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_TURNS)), index.cast("bigint"), swap_or_not)
 
 
 def taken_tokens(mix: Mix) -> DataFrame:
     """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` with repeats, and ``source``."""
-    placed = _pieces(mix.packed, mix.block_tokens).join(mix.slots.hint("merge"), ["source_no", "block"], "left")
+    placed = _pieces(mix.packed, mix.block_tokens).join(shuffled(mix.slots), ["source_no", "block"], "left")
     per_doc = placed.groupBy("source_no", "doc_no", "doc_id", "size", "source_size", "target", "source")
     taken = F.sum(F.greatest(F.least("piece_end", F.coalesce("length", F.lit(0))) - F.col("piece_start"), F.lit(0)))
     return per_doc.agg(taken.alias("taken")).select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -156,7 +157,7 @@ def mixed_blocks(mix: Mix) -> DataFrame:
     )
     tokens = F.slice(F.flatten("pieces.tokens"), 1, F.col("length"))
     doc_ids = F.filter("pieces", lambda piece: piece["piece_start"] < F.col("length"))["doc_id"]
-    filled = mix.slots.join(blocks.hint("merge"), ["source_no", "block"])
+    filled = mix.slots.join(shuffled(blocks), ["source_no", "block"])
     return filled.select("shard", "slot", "source", "epoch", "block", tokens.alias("tokens"), doc_ids.alias("doc_ids"))
 
 
@@ -167,7 +168,7 @@ def mixed_documents(mix: Mix) -> DataFrame:
     """
     middle = F.col("start") + _div(F.col("size"), 2)
     anchored = mix.packed.where("size > 0").withColumn("block", _div(middle, mix.block_tokens))
-    drawn = anchored.join(mix.slots.hint("merge"), ["source_no", "block"])
+    drawn = anchored.join(shuffled(mix.slots), ["source_no", "block"])
     copies = drawn.where(middle % mix.block_tokens < F.col("length")).groupBy("doc_key").count()
     rows = rows_with_keys(mix.docs, copies, doc_key("source"))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
@@ -213,7 +214,8 @@ def _slots(counts: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) -
     blocks, shard = F.col("blocks"), F.col("shard")
     ranges = with_running(counts, ["source_no"], ["shard"], _div(shard, 1024), draw_end=Running(F.sum, blocks))
     slots = (
-        ranges.withColumn("slot_end", F.sum(blocks).over(in_shard.orderBy("source_no")))
+        _spread(ranges, "shard")
+        .withColumn("slot_end", F.sum(blocks).over(in_shard.orderBy("source_no")))
         .withColumn("shard_size", F.sum(blocks).over(in_shard))
         .withColumn("back", F.explode(F.sequence(F.lit(1), blocks)))
         .join(F.broadcast(quotas), "source_no")
@@ -243,5 +245,10 @@ def _pieces(packed: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be expanded. Left to itself, Spark would gather so few in one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
