@@ -76,7 +76,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each text loses to runs of 50 that an earlier document has, and a digest of the rest."""
     cleaned = remove_repeated_substrings(read_documents(spark, data_dir), window=50)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(), " "), 256).alias("kept_sha256"))
+    digest = F.sha2(F.array_join(words(), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +98,10 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of equal bytes, with its size and a checksum of its text."""
-    return assign_shards(read_documents(spark, data_dir), shards=SHARDS).select(
-        "doc_id",
-        record_size().alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_documents(spark, data_dir).withColumns({"size": record_size(), "text_crc32": checksum})
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(docs, shards=SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def _id_checksum() -> Column:

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -23,7 +23,7 @@ from footfall.storage import materialized
 
 RECORD_OVERHEAD = 8
 MAX_SHARDS = 2**18
-BINS = 1024
+BINS = 4096
 
 # A point's key along a dimension is its coordinate followed by a hash, so a cut can divide equal values.
 COORDINATE_BITS, TIE_BITS = 20, 42
@@ -78,14 +78,16 @@ def assign_shards(
     """
     dimensions = ("lang", "source", F.log(record_size())) if dimensions is None else dimensions
     text = F.coalesce("text", F.lit(""))
+    # The input's columns travel under names that cannot clash, and Spark drops those that nobody asks for.
+    carried = {f"column_{place}": name for place, name in enumerate(docs.drop("shard", "slot").columns)}
     described = docs.select(
-        F.struct(*(docs[f"`{name}`"] for name in docs.drop("shard", "slot").columns)).alias("row"),
+        *(docs[f"`{name.replace('`', '``')}`"].alias(alias) for alias, name in carried.items()),
         F.col("doc_id"),
         record_size().alias("bytes"),
         F.xxhash64(text).alias("digest"),
         _as_numbers(docs, dimensions).alias("values"),
     )
-    narrow = materialized(described.drop("row"), "shard-sizes")
+    narrow = materialized(described.drop(*carried), "shard-sizes")
     whole = narrow.agg(F.sum("bytes").alias("bytes"), *_bounding_box("values", len(dimensions))).first()
     total = whole.bytes or 0
     shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
@@ -97,11 +99,12 @@ def assign_shards(
     levels = _grow_tree(points, shards, len(dimensions))
     leaves = constant([node.first for node in levels[-1]], "array<int>")
     placed = _descend(_located(described, groups, whole), levels[:-1]).select(
-        "row", "doc_id", "digest", leaves[F.col("node")].alias("shard"), F.xxhash64("doc_id", "digest").alias("lot")
+        *carried, "doc_id", "digest", leaves[F.col("node")].alias("shard"), F.xxhash64("doc_id", "digest").alias("lot")
     )
     order, stretch = ["lot", "doc_id", "digest"], F.shiftright("lot", 54)
     numbered = with_running(placed, ["shard"], order, stretch, number=Running(F.sum, F.lit(1)))
-    return numbered.select("row.*", "shard", (F.col("number") - 1).alias("slot"))
+    restored = (F.col(alias).alias(name) for alias, name in carried.items())
+    return numbered.select(*restored, "shard", (F.col("number") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -188,13 +191,22 @@ def _median_bins(points: DataFrame, searches: Sequence[_Search | None]) -> list[
     schema = "array<struct<axis: int, low: bigint, high: bigint, wanted: bigint>>"
     search = constant([search and asdict(search) for search in searches], schema)[F.col("node")]
     key, width = F.col("key"), F.call_function("div", search["high"] - search["low"], F.lit(BINS)) + 1
-    bins = (
+    # Keys out of range fall in a null bin. A filter would be pushed below the descent, and repeat it.
+    offset = F.when(key.between(search["low"], search["high"]), key - search["low"])
+    filled = F.when(F.col("bin").isNotNull(), F.struct("low", "high", "bytes"))
+    histograms = (
         points.withColumn("key", F.col("keys")[search["axis"]])
-        .withColumn("bin", F.when(key.between(search["low"], search["high"]), key - search["low"]))
-        .groupBy("node", F.call_function("div", "bin", width).alias("bin"))
+        .groupBy("node", F.call_function("div", offset, width).alias("bin"))
         .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("bytes").alias("bytes"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(filled)).alias("bins"))
+        .where(F.size("bins") > 0)
     )
-    # Keys out of range fall in a last, null bin. A filter would be pushed below the descent, and repeat it.
-    before = F.sum("bytes").over(Window.partitionBy("node").orderBy(F.asc_nulls_last("bin"))) - F.col("bytes")
-    located = bins.withColumn("wanted", search["wanted"] - before)
-    return located.where(F.col("wanted").between(0, F.col("bytes") - 1)).collect()
+
+    def walk(current: Column, following: Column) -> Column:
+        beyond = current["wanted"] - current["bytes"]
+        return F.when(beyond >= 0, following.withField("wanted", beyond)).otherwise(current)
+
+    first = F.col("bins")[0].withField("wanted", search["wanted"])
+    median = F.aggregate(F.slice("bins", 2, BINS), first, walk)
+    return histograms.select("node", median.alias("median")).select("node", "median.*").collect()
