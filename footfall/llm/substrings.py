@@ -34,7 +34,7 @@ _TEXT_KEY, _PIECE_KEY = ["id", "tag"], ["anchor", "digest"]
 _HELD_PIECE = "anchor bigint, digest bigint, first_doc bigint, last_doc bigint"
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 50, crowd: int = 4096) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window: int = 50, crowd: int = 256) -> DataFrame:
     """Remove every word in a run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
 
     Returns a row per input row: ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``,
@@ -82,11 +82,20 @@ def _earlier_windows(texts: DataFrame, window: int, anchor_widths: Sequence[int]
     matches = map_groups(distinct.where(~crowded), "anchor", search, schema, SHARD_BYTES)
     if not distinct.where(crowded).isEmpty():
         as_texts = distinct.where(crowded).drop("crowded").withColumnsRenamed(dict(zip(_PIECE_KEY, _TEXT_KEY)))
-        matches = matches.union(_earlier_windows(as_texts, window, anchor_widths[1:], crowd))
+        dissolved = _as_runs(_earlier_windows(as_texts, window, anchor_widths[1:], crowd))
+        matches = matches.union(materialized(dissolved, "substring-runs"))
     found = shared.drop("n_windows").join(shuffled(matches), _PIECE_KEY).where("owner < last_doc")
     return found.select(*_TEXT_KEY, (F.col("start") + F.col("skipped")).alias("start"), "n_windows", "owner")
 
 
+def _as_runs(repeats: DataFrame) -> DataFrame:
+    """Join adjacent windows with one owner, so that a piece's many holders get a row per run and not per window."""
+    span = F.struct("start", (F.col("start") + F.col("n_windows")).alias("end"))
+    by_owner = repeats.groupBy(*_TEXT_KEY, "owner").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    runs = by_owner.select(*_TEXT_KEY, "owner", F.inline(merge_spans(F.col("spans"))))
+    return runs.select(*_TEXT_KEY, "start", (F.col("end") - F.col("start")).alias("n_windows"), "owner")
+
+
 def _holders() -> tuple[Column, Column]:
     return F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
 
@@ -98,7 +107,8 @@ def _distinct_pieces(texts: DataFrame, pieces: DataFrame, window: int, crowd: in
     crowds = distinct.groupBy("anchor").agg((F.count("place") > crowd).alias("crowded")).where("crowded")
     crowded = F.col("crowded").isNotNull().alias("crowded")
     piece = F.struct(*_PIECE_KEY, "first_doc", "last_doc", crowded, "place.start", "place.n_windows")
-    wanted = attach(distinct, crowds, ["anchor"]).groupBy("place.id", "place.tag").agg(F.collect_list(piece).alias("pieces"))
+    by_text = attach(distinct, crowds, ["anchor"]).groupBy("place.id", "place.tag")
+    wanted = by_text.agg(F.collect_list(piece).alias("pieces"))
     sources = texts.select(*_TEXT_KEY, "text").dropDuplicates(_TEXT_KEY).join(shuffled(wanted), _TEXT_KEY)
     return map_texts(sources, partial(_copy_pieces, window=window), f"{_HELD_PIECE}, crowded boolean, text string")
 
@@ -157,4 +167,5 @@ def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
     kept = np.ones(len(words.data), bool)
     kept[ranges(begins, sizes)] = kept[text_ends] = False
     lengths = text_ends - words.offsets[:-1] - np.bincount(owners, sizes, len(texts)).astype(np.int64)
-    return pa.StructArray.from_arrays([from_utf8(words.data[kept], bounds_of(lengths)), words.counts], ["text", "n_words"])
+    remaining = from_utf8(words.data[kept], bounds_of(lengths))
+    return pa.StructArray.from_arrays([remaining, words.counts], ["text", "n_words"])
