@@ -45,9 +45,13 @@ def parse_message(text: Column, row_type: str, marked: bool = False) -> Column:
         plain = F.to_json(message)
         for tag in (F.concat(F.lit('\\"'), before), F.concat(after, F.lit('\\"')), before, after):
             plain = F.replace(plain, tag)
-        return F.when(needs_care, F.from_json(plain, f"data array<{row_type}>, type string")).otherwise(message)
+        return F.from_json(plain, f"data array<{row_type}>, type string")
 
-    return _let(_let(F.when(needs_care, quoted).otherwise(text), lambda safe: _parse(safe, row_type, "")), without_tags)
+    def parsed(tagged: Column) -> Column:
+        message = _parse(F.coalesce(tagged, text), row_type, "")
+        return _let(message, lambda found: F.when(tagged.isNull(), found).otherwise(without_tags(found)))
+
+    return _let(F.when(needs_care, quoted), parsed)
 
 
 def unmark(string: Column) -> Column:
