@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.catalog import all_queries, describe, parse_settings
 from footfall.operators.decode import decode_first
 from footfall.operators.totals import DETAIL_TABLE, EVENT_COUNTS, LOGIN_COUNTS
+from footfall.plans.detail.erasure import write_erased
 from footfall.plans.teams.join import DEFAULT_COLLEGE, join_group_folders
 from footfall.sinks.database import Database
 from footfall.sinks.files import replace_table, write_dated_text
@@ -152,6 +153,12 @@ def _export_text(spark: SparkSession, args: argparse.Namespace) -> None:
     print(write_dated_text(read_lines(spark, args.folder), args.output, args.date))
 
 
+def _erase_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write a new version of a detail table without the requested users; the old one is left to be retired"""
+    detail, requests = spark.read.parquet(args.detail), spark.read.parquet(args.requests)
+    print(write_erased(detail, requests, args.output, args.partition_by))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over the tables of a data folder"""
     query = all_queries()[args.name]
@@ -294,6 +301,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--output", required=True, help="folder that holds the dated folders")
     export.add_argument("--date", type=date.fromisoformat, help="yyyy-MM-dd (default: today)")
+    erase = command("erase-users", _erase_users)
+    erase.add_argument("--detail", required=True, help="Parquet folder of the detail table")
+    erase.add_argument("--requests", required=True, help="Parquet table with the column event_subject")
+    erase.add_argument("--output", required=True, help="folder that holds the versions of the table")
+    erase.add_argument("--partition-by", action="append", default=[], metavar="COLUMN", help="may be repeated")
 
     query, sql = command("query", _query, printed), command("sql", _sql, printed)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the list command")
