@@ -3,16 +3,20 @@
 Every stage takes all that the one before it kept, and all but the last return the columns of their input.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.cli import session
 from footfall.llm.corpus import read_benchmark, read_documents, read_labels
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard import drop_similar_documents
 from footfall.llm.mixing import mix_sources, mixed_documents, repeating_weights
 from footfall.llm.quality_model import fit_quality_model
 from footfall.llm.queries import GOOD_FROM, MAX_EPOCHS, MIX_VOLUME, SHARDS, SOURCE_WEIGHTS
-from footfall.llm.sharding import assign_shards
-from footfall.storage import materialized
+from footfall.llm.sharding import assign_shards, write_shards
+from footfall.llm.stages import funnel, run_stages
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each result is written to the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(read_documents(spark, sf_dir), STAGES, sf_dir)["sharding"]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser("corpus_pipeline", description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and the other tables")
+    parser.add_argument("--output", required=True, help="new folder for the shards and the funnel")
+    parser.add_argument("--work", help="folder for the stages' results; give it again to resume a run")
+    args = parser.parse_args(argv)
+    docs = read_documents(session("footfall corpus pipeline"), args.data)
+    results = run_stages(docs, STAGES, args.data, args.work)
+    write_shards(results["sharding"], f"{args.output}/shards")
+    funnel({"input": docs} | results).write.parquet(f"{args.output}/funnel")
+
+
+if __name__ == "__main__":
+    main()
