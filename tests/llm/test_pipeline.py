@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from footfall.llm.corpus import read_benchmark, read_documents, read_labels
 from footfall.storage import materialized
 from tests.llm.corpora import awkward_rows, edited, frame, with_clashing_columns, words_of, write_corpus
@@ -44,6 +44,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_the_rest(spark, da
     assert sharded == mixed and len({(row.shard, row.slot) for row in outputs[4]}) == len(outputs[4])
 
 
+def test_the_command_writes_the_shards_and_accounts_for_every_stage(spark, data_root, tmp_path):
+    main(["--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/out", "--work", f"{tmp_path}/work"])
+    kept = dict(spark.read.parquet(f"{tmp_path}/out/funnel").groupBy("stage").sum("documents").collect())
+    assert kept["input"] > kept["quality_classifier"] > kept["jaccard_join"] >= kept["decontamination"]
+    assert kept["source_mixing"] == kept["sharding"] == spark.read.parquet(f"{tmp_path}/out/shards").count()
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
     sharded = run(spark, write_corpus(tmp_path))
     assert sharded.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"] and sharded.isEmpty()
