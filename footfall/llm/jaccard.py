@@ -10,8 +10,12 @@ the *cell* of its most widely shared prefix token, where most of its family live
 larger cells in which it may have a partner. Every candidate pair so meets in exactly one cell. A cell
 is cut into tiles of bounded size, which run as separate tasks: each filters its pairs of groups,
 expands and verifies their members, and reports link counts and a spanning forest.
+
+Counting links takes every pair of a family. Finding components does not: a crowded cell is first
+compared with one block of its residents, and what that connects is never compared again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -32,16 +36,24 @@ from footfall.storage import materialized
 
 MAX_BLOCK_SETS = 512
 
+# Up to this many blocks of residents, comparing them all costs less than another pass over the texts.
+CROWDED_BLOCKS = 16
+
 
 def similar_documents(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 2**18
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 2**18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
     lead to), ``n_links`` (the other rows linked with it), its ``doc_key`` and the ``first_key`` of its
     component. Shingles are runs of words with A-Z in lower case; a text with fewer words than a shingle
-    is a single one. ``block_shingles`` sizes the tiles, and does not affect the result.
+    is a single one. ``block_shingles`` sizes the tiles, and does not affect the result. Without
+    ``count_links`` there is no ``n_links``, and the same components take far less work in large families.
 
     A null, empty or blank text links with nothing. Repeated rows link with each other. A null id comes
     after all others, so a component id is null only if no member has an id. Other columns are ignored,
@@ -60,14 +72,12 @@ def similar_documents(
 
     postings = materialized(_shared_postings(signed, threshold), "jaccard-postings")
     members = materialized(_cell_members(sets, postings, threshold), "jaccard-members")
-    seated = rows_with_keys(texts.drop("doc_id"), _tiles(members, block_shingles), F.col("doc_key"))
-    seated = seated.select(F.inline("seats"), "set", "group", "copies", "row.text")
-    join_tiles = partial(_join_tiles, rule=rule)
-    links = map_groups(seated, "tile", join_tiles, "set binary, root binary, n_links bigint", CHUNK_BYTES)
+    compare = partial(_compare, texts=texts, rule=rule, block_shingles=block_shingles)
+    links = compare(members) if count_links else _spanning_links(sets, members, compare, block_shingles)
 
-    labelled = attach(signed.drop("prefix"), _label_sets(sets, materialized(links, "jaccard-links")), ["set"])
+    labelled = attach(signed.drop("prefix"), _label_sets(sets, links), ["set"])
     first_key = F.coalesce("first_key", "doc_key")
-    return labelled.select(
+    similar = labelled.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.nullif(first_key["id"], F.lit(LAST_ID)).alias("component_id"),
@@ -75,11 +85,13 @@ def similar_documents(
         "doc_key",
         first_key.alias("first_key"),
     )
+    return similar if count_links else similar.drop("n_links")
 
 
 def drop_similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of ``docs``, with all its columns, for each component of ``similar_documents``: the least id."""
-    firsts = similar_documents(docs, shingle_words, threshold).select(F.col("first_key").alias("doc_key")).distinct()
+    similar = similar_documents(docs, shingle_words, threshold, count_links=False)
+    firsts = similar.select(F.col("first_key").alias("doc_key")).distinct()
     return rows_with_keys(docs, firsts).select("row.*")
 
 
@@ -158,15 +170,62 @@ def _cell_members(sets: DataFrame, postings: DataFrame, threshold: Fraction) ->
     return residents.unionByName(sets.join(shuffled(calls.where("visitor")), "group"))
 
 
+def _compare(members: DataFrame, texts: DataFrame, rule: _Rule, block_shingles: int) -> DataFrame:
+    """What ``_join_tiles`` finds when the residents of each cell meet one another and its visitors."""
+    seated = rows_with_keys(texts.drop("doc_id"), _tiles(members, block_shingles), F.col("doc_key"))
+    seated = seated.select(F.inline("seats"), "set", "group", "copies", "row.text")
+    join_tiles = partial(_join_tiles, rule=rule)
+    links = map_groups(seated, "tile", join_tiles, "set binary, root binary, n_links bigint", CHUNK_BYTES)
+    return materialized(links, "jaccard-links")
+
+
+def _spanning_links(
+    sets: DataFrame, members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_shingles: int
+) -> DataFrame:
+    """Enough links to connect every component, without comparing all pairs of a large family.
+
+    A crowded cell first meets one block of its residents. The largest family that this connects then
+    becomes the cell's visitors, which do not meet one another, and everyone else its residents.
+    """
+    visitor, load = F.col("visitor"), _load(block_shingles)
+    blocks = F.ceil(F.sum(F.when(~visitor, load))).alias("blocks")
+    cells = members.groupBy("cell").agg(blocks, F.sum(load).alias("cell_load"))
+    crowded = materialized(cells.where(F.col("blocks") > CROWDED_BLOCKS), "jaccard-crowded")
+    if crowded.isEmpty():
+        return compare(members)
+
+    crowd = attach(members, crowded, ["cell"], "inner")
+    is_probe = ~visitor & (F.pmod(F.xxhash64("set", "cell"), F.col("blocks")) == 0)
+    probed = compare(crowd.withColumn("visitor", ~is_probe))
+    families = materialized(_label_sets(sets, probed).select("set", "first_key"), "jaccard-families")
+    largest = (
+        crowd.join(shuffled(families), "set")
+        .groupBy("cell", "blocks", "cell_load", "first_key")
+        .agg(F.sum(load).alias("load"))
+        .where(F.col("cell_load") - F.col("load") < F.col("blocks"))
+        .groupBy("cell")
+        .agg(F.max(F.struct("load", "first_key"))["first_key"].alias("largest"))
+    )
+    placed = attach(members, materialized(largest, "jaccard-largest"), ["cell"]).join(shuffled(families), "set", "left")
+    role = F.when(F.col("largest").isNull(), visitor).otherwise(F.col("first_key").eqNullSafe(F.col("largest")))
+    recast = materialized(placed.withColumn("visitor", role).select(*members.columns), "jaccard-recast")
+    return probed.union(compare(recast))
+
+
+def _load(block_shingles: int) -> Column:
+    """The share of a block that a set takes."""
+    return F.least(F.greatest(F.col("size") / block_shingles, F.lit(1 / MAX_BLOCK_SETS)), F.lit(1))
+
+
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Each set with its ``seats``: a ``tile``, and a ``side`` that is 0 on the diagonal, else -1 or 1.
 
     Residents and visitors are dealt into blocks. A tile pairs a block of residents with any block.
     """
-    load, visitor = F.greatest(F.col("size") / block_shingles, F.lit(1 / MAX_BLOCK_SETS)), F.col("visitor")
+    load, visitor = _load(block_shingles), F.col("visitor")
     cells = members.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(~visitor, F.least(load, F.lit(1))))).alias("home_blocks"),
-        F.ceil(F.sum(F.when(visitor, F.least(load, F.lit(1))).otherwise(0))).alias("guest_blocks"),
+        F.ceil(F.sum(F.when(~visitor, load))).alias("home_blocks"),
+        F.ceil(F.sum(F.when(visitor, load).otherwise(0))).alias("guest_blocks"),
     )
     home_blocks, guest_blocks, lot = F.col("home_blocks"), F.col("guest_blocks"), F.xxhash64("set")
     own = F.when(visitor, home_blocks + F.pmod(lot, guest_blocks)).otherwise(F.pmod(lot, home_blocks))
