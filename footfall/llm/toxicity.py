@@ -65,14 +65,13 @@ def fit_toxicity_model(
     smoothing: float = 1.0,
     min_ratio: float = 2.0,
     min_evidence: float = 6.63,
-    max_features: int = 8192,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit to all documents that have a ``label`` in ``labels``: 1 for toxic, 0 for harmless.
 
     ``orders`` are the n-gram lengths. An n-gram is used if it is ``min_ratio`` times as common in toxic
-    texts and the G statistic of its counts is at least ``min_evidence``, by default the 1% level, and
-    among the ``max_features`` highest.
+    texts and the G statistic of its counts is at least ``min_evidence``, by default the 1% level. Every
+    such n-gram gets a weight, so those of a much copied text cannot crowd out the others.
     ``penalty`` is the L2 weight against the summed log loss. Both labels weigh the same in that sum, so
     a score of one half means even evidence.
 
@@ -95,7 +94,7 @@ def fit_toxicity_model(
         all_ratios = log_count_ratios(counts, smoothing)
         telling = np.flatnonzero(all_ratios > max(np.log(min_ratio), 0))
         evidence = _evidence(counts[:, telling], np.array([n_rows - n_toxic, n_toxic]))
-        used = telling[np.argsort(-evidence, kind="stable")[: min(max_features, (evidence >= min_evidence).sum())]]
+        used = telling[evidence >= min_evidence]
         ratios[used] = all_ratios[used]
     if not ratios.any():
         share = np.clip(n_toxic / max(n_rows, 1), 1e-18, 1 - 1e-16)

@@ -82,6 +82,19 @@ def test_held_out_rows_are_classified_well(spark, data_root, query, label, recal
     assert rates[1] >= recall and rates[0] <= 0.02
 
 
+def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_texts(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir, "toxic")
+    rows = docs.select("doc_id", "text").join(labels, "doc_id")
+    long_toxic = rows.where("doc_id = 7517").first()
+    assert long_toxic.label == 1 and len(long_toxic.text.split()) > 1900
+    copies = spark.range(-100, 0, 1, 1).select("id", F.lit(long_toxic.text), F.lit(1))
+    training = rows.where("doc_id % 5 != 0").union(copies)
+    predicted = (fit_toxicity_model(training, training).score() >= 0.5).alias("predicted")
+    rates = rows.where("doc_id % 5 = 0").select("label", predicted).toPandas().groupby("label").predicted.mean()
+    assert rates[1] >= 0.88 and rates[0] <= 0.02
+
+
 @pytest.mark.parametrize("query, label", [(toxicity_scores, "toxic"), (quality_scores, "quality")])
 def test_held_out_labels_and_metadata_do_not_reach_a_score(spark, data_root, tmp_path, query, label):
     data_dir = f"{data_root}/sf0.001"
