@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.llm.arrays import GOLDEN, owners_of, run_bounds
+from footfall.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, run_bounds
 from footfall.llm.batches import Columns, apply_to_texts, chunks, map_texts, partition_sum, valid_text
 from footfall.llm.corpus import labelled_texts
 from footfall.llm.texts import code_points, simplified
@@ -30,6 +30,9 @@ BUCKET_BITS = 21
 # Counts are divided by the square root of 1 + length / DAMPING_CHARS, since a long text has a little of everything.
 DAMPING_CHARS = 1000
 
+# A window starts every so many characters and is twice as long, about the size of the texts that a model learns from.
+WINDOW_STEP = 500
+
 
 class Ngrams(NamedTuple):
     """Sorted, distinct pairs of a text's number and a hash bucket, with the damped logarithm of their count."""
@@ -48,12 +51,26 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, how toxic the whole text is. A null or empty text scores as one without a used n-gram."""
+        """From 0 to 1, how toxic a text is: the highest score of the whole and of overlapping windows that cover it.
+
+        So a toxic passage does not fade in a long text. A null or empty text scores as one without a used n-gram.
+        """
+
+        def margins(owners: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            owners, buckets, values = _counted(owners, buckets, lengths)
+            return self.intercept + np.bincount(owners, self.weights.value[buckets] * values, len(lengths))
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            owners, buckets, values = count_ngrams(texts, self.orders, self.weights.value)
-            margins = self.intercept + np.bincount(owners, self.weights.value[buckets] * values, len(texts))
-            return (1 + np.tanh(margins / 2)) / 2
+            starts, buckets, bounds = _located_ngrams(texts, self.orders, self.weights.value)
+            owners, lengths = owners_of(bounds)[starts], np.diff(bounds)
+            whole = margins(owners, buckets, lengths)
+
+            n_windows = np.maximum((lengths - 1) // WINDOW_STEP, 1)
+            firsts, steps = bounds_of(n_windows)[:-1], (starts - bounds[owners]) // WINDOW_STEP
+            windows, opens, closes = firsts[owners] + steps, steps < n_windows[owners], steps > 0
+            sizes = np.minimum(np.repeat(lengths, n_windows) - WINDOW_STEP * ranges(0, n_windows), 2 * WINDOW_STEP)
+            local = margins(np.r_[windows[opens], windows[closes] - 1], np.r_[buckets[opens], buckets[closes]], sizes)
+            return (1 + np.tanh(np.maximum(whole, np.maximum.reduceat(local, firsts)) / 2)) / 2
 
         return apply_to_texts(probabilities, "double", text)
 
@@ -113,21 +130,32 @@ def count_ngrams(texts: pa.Array, orders: Sequence[int], wanted: np.ndarray | No
 
     Case is ignored, and punctuation and both ends of a text read as a space.
     """
+    starts, buckets, bounds = _located_ngrams(texts, orders, wanted)
+    return _counted(owners_of(bounds)[starts], buckets, np.diff(bounds))
+
+
+def _located_ngrams(texts: pa.Array, orders: Sequence[int], wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The start and the bucket of each occurrence of an n-gram, and the bounds of the texts, in characters."""
     points, bounds = code_points(simplified(texts))
     points = np.maximum(np.concatenate([[32], points]), 32).astype(np.uint64)
-    owners, in_word, used = owners_of(bounds), points != 32, None if wanted is None else wanted != 0
-    hashes, unbroken, pairs = points * GOLDEN, np.ones(len(points), bool), []
+    in_word, used = points != 32, None if wanted is None else wanted != 0
+    hashes, unbroken, found = points * GOLDEN, np.ones(len(points), bool), []
     for order in range(2, max(orders) + 1):
         hashes = (hashes[:-1] + points[order - 1 :]) * GOLDEN
         unbroken = unbroken[:-1] & (order == 2 or in_word[order - 2 : -1])
         if order in orders:
             buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
             starts = np.flatnonzero(unbroken if used is None else unbroken & used.take(buckets))
-            pairs.append(owners[starts] << BUCKET_BITS | buckets[starts])
-    pairs = np.sort(np.concatenate(pairs))
+            found.append(np.stack([starts, buckets[starts]]))
+    return *np.concatenate(found, axis=1), bounds
+
+
+def _counted(owners: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> Ngrams:
+    """The occurrences counted by owner and bucket, and damped by the owners' ``lengths``."""
+    pairs = np.sort(owners << BUCKET_BITS | buckets)
     runs = run_bounds(pairs)
     owners, buckets = pairs[runs[:-1]] >> BUCKET_BITS, pairs[runs[:-1]] & (2**BUCKET_BITS - 1)
-    return Ngrams(owners, buckets, np.log1p(np.diff(runs) / np.sqrt(1 + np.diff(bounds) / DAMPING_CHARS)[owners]))
+    return Ngrams(owners, buckets, np.log1p(np.diff(runs) / np.sqrt(1 + lengths / DAMPING_CHARS)[owners]))
 
 
 def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:

@@ -95,6 +95,18 @@ def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_texts(spark, data_r
     assert rates[1] >= 0.88 and rates[0] <= 0.02
 
 
+def test_a_toxic_passage_does_not_fade_in_a_long_harmless_text(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir, "toxic")
+    flagged = (fit_toxicity_model(docs, labels.where("doc_id % 5 != 0")).score() >= 0.5).cast("int")
+    known = docs.where("doc_id % 5 = 0").join(labels, "doc_id").withColumn("flagged", flagged).toPandas()
+    known = known[known.flagged == known.label].sort_values("doc_id")
+    harmless, toxic = "\n".join(known.text[known.label == 0])[:100_000], known.text[known.label == 1][:30]
+    texts = [f"{harmless[:at]}\n{text}\n{harmless[at:]}" for text, at in zip(toxic, [0, 50_250, 100_000] * 10)]
+    flags = dict(frame(spark, enumerate([harmless, *texts])).select("doc_id", flagged).collect())
+    assert flags.pop(0) == 0 and sum(flags.values()) >= 28
+
+
 @pytest.mark.parametrize("query, label", [(toxicity_scores, "toxic"), (quality_scores, "quality")])
 def test_held_out_labels_and_metadata_do_not_reach_a_score(spark, data_root, tmp_path, query, label):
     data_dir = f"{data_root}/sf0.001"
