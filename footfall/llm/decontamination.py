@@ -6,7 +6,7 @@ weighted shingles. The items are broadcast in blocks of bounded size, and the co
 
 Lengths are rounded down to four significant bits, which is by less than a ninth, so that a few dozen
 window lengths serve any benchmark. An item is indexed by its first and its last window of that length,
-and verified at its own.
+and verified at its own. An item shorter than a shingle is looked up by the hash of all its words instead.
 """
 
 import math
@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from footfall.llm.batches import Columns, map_texts, valid_text
 from footfall.llm.corpus import doc_key
 from footfall.llm.shingles import shingle_sets
 from footfall.llm.simhash import HammingIndex, window_fingerprints
-from footfall.llm.texts import Words, simplified
+from footfall.llm.texts import Words, simplified, utf8
 from footfall.storage import materialized
 
 # An item's entries in the tables count as this many bytes of text.
@@ -33,6 +34,9 @@ ITEM_OVERHEAD = 256
 # Shorter words are the same in every text. If they shaped the fingerprints, unrelated windows would come close.
 MIN_VOTER_BYTES = 4
 
+# The characters of scripts that put no space between words. In UTF-8 each starts with a byte from _WIDE_LEAD up.
+_UNSPACED, _WIDE_LEAD = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ー]", 0xE0
+
 _WINDOWS_AT_ONCE, _SHINGLES_AT_ONCE = 2**15, 2**20
 _MATCH = "doc_id bigint, doc_key struct<id: bigint, tag: bigint>, item_id bigint, start int, end int, similarity double"
 
@@ -52,7 +56,8 @@ def benchmark_matches(
     Case, punctuation and spacing are ignored. An unchanged item is always found, and an edited one if
     its fingerprint stays within ``radius`` bits. The corpus is read once per ``block_bytes`` of items.
 
-    Null and empty texts match nothing, nor do items shorter than a shingle, which occur by chance.
+    An item shorter than a shingle matches wherever all its words stand in a row, however common they are.
+    In scripts without spaces each character is a word. Texts and items without words match nothing.
     Null ids pass through, each repeated row or item matches on its own, and other columns are ignored.
     """
     texts = docs.select("doc_id", doc_key().alias("doc_key"), valid_text().alias("text"))
@@ -96,8 +101,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """``item_id``, the simplified ``text``, and ``shingles``: each ``shingle`` weighs 1 over the texts that have it."""
 
     def with_shingles(batch: pa.RecordBatch) -> Columns:
-        texts = simplified(batch["text"])
-        usable = np.flatnonzero(Words.of(texts).counts >= shingle_words)
+        texts = _spaced(batch["text"])
+        usable = np.flatnonzero(Words.of(texts).counts)
         sets = shingle_sets(texts, shingle_words).take(usable)
         shingles = pa.ListArray.from_arrays(sets.bounds, sets.items.view(np.int64))
         return {"item_id": batch["item_id"].take(usable), "text": texts.take(usable), "shingles": shingles}
@@ -112,7 +117,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 class _ItemIndex:
-    """One block of items, with a Hamming index for each window length."""
+    """One block of items, with a Hamming index for each window length and sorted hashes for the short items."""
 
     def __init__(self, items: pa.Table, radius: int, shingle_words: int, threshold: float):
         words, shingles = Words.of(items["text"].combine_chunks()), items["shingles"].combine_chunks()
@@ -125,7 +130,14 @@ class _ItemIndex:
         self.totals = np.bincount(owners[order], self.weights)
 
         entries, hashes, voters = {}, words.hashes(), _voters(words)
+        self.short = {}
+        for length in np.unique(self.lengths[self.lengths < shingle_words]).tolist():
+            numbers = np.flatnonzero(self.lengths == length)
+            keys = window_hashes(hashes, length)[words.bounds[numbers]]
+            self.short[length] = np.sort(keys), numbers[np.argsort(keys)]
         for item, (first, last) in enumerate(pairwise(words.bounds.tolist())):
+            if last - first < shingle_words:
+                continue
             length = window_length(last - first)
             prints = window_fingerprints(hashes[first:last], voters[first:last], [length])[length].view(np.int64)
             entries.setdefault(length, []).extend((prints[at], item, at) for at in {0, len(prints) - 1})
@@ -135,7 +147,7 @@ class _ItemIndex:
             self.by_length[length] = HammingIndex(prints.view(np.uint64), radius), numbers, offsets
 
     def matches(self, batch: pa.RecordBatch) -> Columns:
-        words = Words.of(simplified(batch["text"]))
+        words = Words.of(_spaced(batch["text"]))
         hashes = words.hashes()
         shingles, found = window_hashes(hashes, self.shingle_words), [np.empty((5, 0))]
         for rows, items, starts in self._candidates(hashes, words):
@@ -145,7 +157,7 @@ class _ItemIndex:
             verified = np.stack([rows, items, first - words.bounds[rows], end - words.bounds[rows], similarity])
             found.append(verified[:, similarity >= self.threshold])
 
-        found = np.concatenate(found, axis=1)
+        found = np.concatenate([*found, *self._short_matches(hashes, words)], axis=1)
         (rows, items, starts, ends), similarity = found[:4].astype(np.int64), found[4]
         order = np.lexsort([starts, -similarity, items, rows])
         best = order[run_bounds(rows[order], items[order])[:-1]]
@@ -153,6 +165,19 @@ class _ItemIndex:
         identities = {name: batch[name].take(rows[best]) for name in ("doc_id", "doc_key")}
         return identities | {"item_id": self.item_ids.take(items[best])} | located
 
+    def _short_matches(self, hashes: np.ndarray, words: Words) -> Iterator[np.ndarray]:
+        """For the first copy of each short item in a text: the text, the item, its start and end, and similarity 1."""
+        for length, (keys, items) in self.short.items():
+            starts, rows = words.windows(length)
+            runs = window_hashes(hashes, length)[starts]
+            places = np.searchsorted(keys[:-1], runs)
+            hits = np.flatnonzero(keys[places] == runs)
+            hits = hits[np.unique(rows[hits] << 32 | places[hits], return_index=True)[1]]
+            counts = np.searchsorted(keys, runs[hits], "right") - places[hits]
+            matched, hits = items[ranges(places[hits], counts)], np.repeat(hits, counts)
+            first = starts[hits] - words.bounds[rows[hits]]
+            yield np.stack([rows[hits], matched, first, first + length, np.ones(len(hits))])
+
     def _candidates(self, hashes: np.ndarray, words: Words) -> Iterator[np.ndarray]:
         """For close windows within a text, in bounded portions: the text, the item, and where the item would start."""
         longest, voters = max(self.by_length, default=1), _voters(words)
@@ -178,8 +203,15 @@ class _ItemIndex:
         return np.bincount(held >> 32, self.weights[held & 0xFFFFFFFF], len(items)) / self.totals[items]
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The simplified texts, in which each character of a script without spaces is a word."""
+    texts = simplified(texts)
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ") if (utf8(texts)[0] >= _WIDE_LEAD).any() else texts
+
+
 def _voters(words: Words) -> np.ndarray:
-    return words.ends - words.starts >= MIN_VOTER_BYTES
+    """The words that shape a fingerprint. A wide character does, or a script without spaces would have none."""
+    return (words.ends - words.starts >= MIN_VOTER_BYTES) | (words.data[words.starts] >= _WIDE_LEAD)
 
 
 def _keyed(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:

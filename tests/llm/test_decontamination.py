@@ -80,12 +80,28 @@ def test_form_is_ignored_but_fragments_and_shared_templates_do_not_count(spark):
     docs = with_clashing_columns(frame(spark, rows + awkward_rows(), partitions=1))
     flags = flag_contaminated(docs, items).collect()
     assert len(flags) == docs.count()
-    expected = [(1, True, [1], 1.0), (2, True, [1, 13], 1.0), (None, True, [], 1.0)]
+    expected = [(1, True, [1], 1.0), (2, True, [1, 13], 1.0), (None, True, [], 1.0), (9004, True, [4], 1.0)]
     assert_same_rows([row for row in flags if row.contaminated], expected)
 
     clean = drop_contaminated(docs, items)
     assert clean.dtypes == docs.dtypes
-    assert_same_rows(clean.select("doc_id", "text"), rows[2:5] + awkward_rows())
+    assert_same_rows(clean.select("doc_id", "text"), rows[2:5] + [row for row in awkward_rows() if row[0] != 9004])
+
+
+def test_short_items_and_items_without_spaces_are_found_as_a_whole(spark):
+    # The questions are made up for the test.
+    items = [(1, "Zuka"), (2, "Who built Zuka?"), (3, "who built zuka"), (4, "a b c d"), (5, "祖卡城的第一座桥是谁建的？")]
+    rows = [
+        (1, "So, WHO built Zuka? Who built Zuka!"),
+        (2, "who built zukas, a b c"),
+        (3, "d c b a"),
+        (4, "x a b c d"),
+        (5, "请问祖卡城的第一座桥是谁建的呢"),
+        (6, "请问祖卡城的天气怎么样"),
+    ]
+    matches = benchmark_matches(frame(spark, rows, partitions=1), benchmark(spark, items))
+    expected = [(1, 1, 3, 4, 1.0), (1, 2, 1, 4, 1.0), (1, 3, 1, 4, 1.0), (4, 4, 1, 5, 1.0), (5, 5, 2, 14, 1.0)]
+    assert_same_rows(matches.drop("doc_key"), expected)
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
