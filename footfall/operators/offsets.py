@@ -10,6 +10,10 @@ from footfall.schemas import PARTITION_KEY
 # Offsets are unique in a partition, so this bounds the records of a block.
 OFFSETS_PER_BLOCK = 1 << 14
 
+# Whole records are sorted in blocks and tasks of about these sizes. Each counts as its value plus the overhead.
+BYTES_PER_BLOCK, BYTES_PER_TASK = 2**23, 2**25
+RECORD_OVERHEAD = 200
+
 
 def offset_block(name: str = "record_offset") -> Column:
     """The block of an offset, or of any other unique rising number, for ``operators.ordered``."""
@@ -60,19 +64,27 @@ def with_records_below(marks: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def with_steps(records: DataFrame, max_bytes: int, max_records: int) -> DataFrame:
+def with_steps(records: DataFrame, max_bytes: int, max_records: int, total: tuple[int, int] | None = None) -> DataFrame:
     """Add ``step``, a number that rises with each partition's offsets and cuts the records into bounded batches.
 
     No step of several records exceeds either limit. Filling each to the brim would take a sequential
     pass, so steps begin at multiples of half the bytes, and a record above that half is a step of its own.
+
+    Spark would make a limited number of tasks and size them by compressed bytes, but records are sorted
+    unpacked. So blocks and tasks follow from the ``total`` of value bytes and of records, which is
+    measured unless it is given. It does not affect the steps.
     """
     half, size = max_bytes // 2, value_bytes()
+    n_bytes, n_records = total or records.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
+    volume = max(n_bytes + RECORD_OVERHEAD * n_records, 1)
+    block_width = min(BYTES_PER_BLOCK * n_records // volume + 1, OFFSETS_PER_BLOCK)
     is_large = (size > half).cast("int")
     counted = with_running(
         records,
         [],
         ["record_offset"],
-        F.struct(*PARTITION_KEY, offset_block()),
+        F.struct(*PARTITION_KEY, floor_div(F.col("record_offset"), block_width)),
+        tasks=max(volume // BYTES_PER_TASK + 1, records.sparkSession.sparkContext.defaultParallelism),
         bytes_so_far=Running(F.sum, size),
         large_so_far=Running(F.sum, is_large),
         records_so_far=Running(F.sum, F.lit(1)),

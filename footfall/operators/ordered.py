@@ -39,11 +39,17 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    tasks: int | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, run over each key's rows in ``order`` (nulls first).
 
-    ``block`` must not fall as ``order`` rises. Null is a key like any other.
+    ``block`` must not fall as ``order`` rises. Null is a key like any other. The blocks are dealt out
+    to ``tasks`` if that is given, else to as many as Spark chooses.
     """
     rows = rows.withColumns({"_block": block, "_is_row": F.lit(True)})
     slots = {f"_{name}": measure for name, measure in measures.items()}
@@ -63,11 +69,11 @@ def with_running(
         .dropna("all", subset=list(slots))
         .withColumn("_is_row", F.lit(False))
     )
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    dealt = both.repartition(tasks, *keys, "_block") if tasks else both.repartition(*keys, "_block")
     # Values often repeat columns of the row, so they are computed after the shuffle.
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .repartition(*keys, "_block")
-        .withColumns({slot: F.when(F.col("_is_row"), m.value).otherwise(F.col(slot)) for slot, m in slots.items()})
+        dealt.withColumns({slot: F.when(F.col("_is_row"), m.value).otherwise(F.col(slot)) for slot, m in slots.items()})
         .withColumns({name: m.combine(f"_{name}").over(own_block(m)) for name, m in measures.items()})
         .where("_is_row")
         .drop("_block", "_is_row", *slots)

@@ -107,7 +107,8 @@ class Consumer:
             return
         spark = waiting.sparkSession
         staged = Folder(spark, new_folder(spark, "backlog"))
-        with_steps(waiting, self.max_batch_bytes, MAX_BATCH_RECORDS).write.partitionBy("step").parquet(staged.path)
+        stepped = with_steps(waiting, self.max_batch_bytes, MAX_BATCH_RECORDS, total=(n_bytes, n_records))
+        stepped.write.partitionBy("step").parquet(staged.path)
         for step in sorted(int(path.rpartition("=")[2]) for path in staged.matching("step=*")):
             records = spark.read.schema(waiting.schema).parquet(staged.child(f"step={step}"))
             yield spread_records(records, records), _measured(records)

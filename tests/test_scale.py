@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators.bounded import local_frame
+from footfall.operators.offsets import value_bytes, with_steps
 from footfall.operators.sessions import with_next_in_session
 from footfall.operators.totals import count_events
 from footfall.plans.models.recommendations import recommend
@@ -84,6 +85,22 @@ def test_a_single_log_partition_is_searched_by_many_tasks(uncoalesced):
     assert gaps.count() == 49_999 and largest_task_share(gaps) < 0.25
 
 
+@pytest.mark.parametrize("record_bytes", [2**10, 2**16], ids=["many records", "large records"])
+def test_a_backlog_is_cut_by_small_tasks_however_few_shuffle_partitions_there_are(spark, record_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    backlog_bytes, step_bytes = 2**28, 2**25
+    # The values are filler, made up for the test.
+    log = session.range(backlog_bytes // record_bytes).selectExpr(
+        "'t' AS topic", "0 AS partition_id", "id AS record_offset", f"rpad(id, {record_bytes}, 'x') AS record_value"
+    )
+    is_misplaced = F.col("step") != F.floor(F.col("record_offset") * record_bytes / step_bytes)
+    by_task = with_steps(log, 2 * step_bytes, 10**6).groupBy(F.spark_partition_id())
+    _, sizes, misplaced = zip(*by_task.agg(F.sum(value_bytes()), F.count_if(is_misplaced)).collect())
+    assert sum(sizes) == backlog_bytes and not any(misplaced)
+    assert max(sizes) < 0.3 * backlog_bytes
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     events = read_table(spark, odd_dir, "event_history")
     for top in (rank_targets(events, 10), recommend(events, 10)):
